@@ -1,0 +1,27 @@
+"""Small helpers for combining and fetching DataFrames."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Concatenate frames, keeping repeats. Columns pair up by name, never by position."""
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+def fetch_bounded(summary: DataFrame, limit: int, what: str) -> list[Row]:
+    """Fetch a summary that should be small, and fail instead of truncating it if it is not."""
+    rows = summary.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} {what}")
+    return rows
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A frame without rows, which the optimizer recognises as such."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
