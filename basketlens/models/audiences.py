@@ -1,12 +1,12 @@
 """Audiences built from what households buy: segments and lookalikes."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.models.features import as_features, purchase_mix, share_profiles
+from basketlens.models.features import purchase_mix
 from basketlens.operators.attribution import coupon_lines
 from basketlens.operators.frames import empty_frame, fetch_bounded
 from basketlens.operators.joins import flag_members
@@ -37,9 +37,8 @@ def household_segments(
     found = fetch_bounded(mix.select("department").distinct(), MAX_DEPARTMENTS, "departments")
     if not found:
         return empty_frame(spark, SEGMENTS)
-    slot = F.array_position(F.lit(sorted(name for (name,) in found)), F.col("department")) - 1
-    profiles = materialize(share_profiles(mix, slot, len(found)), "department-shares")
-    profiles = profiles.select("*", as_features(F.col("shares")))
+    profiles = materialize(_share_profiles(mix, sorted(name for (name,) in found)), "shares")
+    profiles = profiles.withColumn("features", array_to_vector("shares"))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, maxIter=50, tol=1e-3, seed=seed).fit(profiles)
@@ -49,6 +48,22 @@ def household_segments(
     return _fill_and_measure(assigned, segments).select(*SEGMENTS.names)
 
 
+def _share_profiles(mix: DataFrame, departments: list[str]) -> DataFrame:
+    """Per household: ``line_count``, and its ``shares`` of lines in the given departments."""
+    places = list(range(1, len(departments) + 1))
+    households = (
+        mix.withColumn("place", F.array_position(F.lit(departments), F.col("department")))
+        .groupBy("household_key")
+        .pivot("place", places)
+        .sum("lines")
+        .fillna(0)
+        .select("household_key", F.array(*map(str, places)).alias("lines"))
+        .withColumn("line_count", F.expr("aggregate(lines, 0L, (total, n) -> total + n)"))
+    )
+    shares = F.transform("lines", lambda lines: lines / F.col("line_count"))
+    return households.select("household_key", "line_count", shares.alias("shares"))
+
+
 def _fill_and_measure(assigned: DataFrame, segments: int) -> DataFrame:
     """Add ``distance``, first giving each empty segment the profile that fits its own worst."""
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")

@@ -29,7 +29,8 @@ COMMON_SUPPORT = (0.02, 0.98)
 
 MAX_CAMPAIGN_TYPES = 100
 UPLIFT_DAYS = 28
-UPLIFT_FEATURES = ["usual_spend", "log_visits_91", "log_coupon_lines", "log_recency"]
+# Only features over a fixed window: all-time counts grow between training and scoring.
+UPLIFT_FEATURES = ["usual_spend", "log_visits_91", "log_coupon_lines_91", "log_recency"]
 UPLIFTS = layout(
     household_key=TEXT,
     description=TEXT,
@@ -78,13 +79,32 @@ def _campaign_panel(tables: Tables, visits: DataFrame) -> DataFrame:
     return materialize(scored.withColumnRenamed("probability", "propensity"), "scored-panel")
 
 
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return F.try_divide(F.sum(value * weight), F.sum(weight))
+
+
+def _group_summary(members: Column, weight: Column) -> Column:
+    """The size of a group, its mean earlier spend, and its mean change with the squared error."""
+    weight = F.when(members, weight)
+    change = F.when(members, F.col("during") - F.col("before"))
+    variance = F.coalesce(F.var_samp(change), F.lit(0.0))
+    return F.struct(
+        F.count_if(members).alias("size"),
+        F.avg(F.when(members, F.col("before"))).alias("raw_before"),
+        _weighted_mean(F.col("before"), weight).alias("before"),
+        _weighted_mean(change, weight).alias("change"),
+        F.try_divide(variance * F.sum(weight**2), F.sum(weight) ** 2).alias("squared_error"),
+    )
+
+
 def matched_control_lift(spark: SparkSession, source: Source, strata: int = 5) -> DataFrame:
     """Estimate each campaign's effect on the spend of the active households it targeted.
 
-    Households are cut into ``strata`` of similar propensity to be targeted, and compared only
-    within them. ``lift`` is the targeted households' change in spend less that of their
-    controls, with its ``std_error``. ``raw_gap_before`` and ``matched_gap_before`` show how
-    different the two groups were before the campaign, without and with matching.
+    Households are cut into ``strata`` of similar propensity to be targeted and compared only
+    within them, where each control weighs its odds of having been targeted. ``lift`` is the
+    targeted households' change in spend less that of their controls, with its ``std_error``.
+    ``raw_gap_before`` and ``matched_gap_before`` show how different the two groups were before
+    the campaign, without and with matching.
     """
     tables = open_tables(spark, source)
     visits = materialize(household_visits(tables["transaction_data"]), "visits")
@@ -95,31 +115,25 @@ def matched_control_lift(spark: SparkSession, source: Source, strata: int = 5) -
     cuts = panel.groupBy("campaign").agg(quantiles.alias("cuts"))
     stratum = F.size(F.filter("cuts", lambda cut: cut < F.col("propensity"))).alias("stratum")
 
-    def side(members: Column, name: str) -> Column:
-        change = F.when(members, F.col("during") - F.col("before"))
-        variance = F.coalesce(F.var_samp(change), F.lit(0.0))
-        return F.struct(
-            F.count_if(members).alias("size"),
-            F.avg(F.when(members, F.col("before"))).alias("before"),
-            F.avg(change).alias("change"),
-            F.try_divide(variance, F.count_if(members)).alias("squared_error"),
-        ).alias(name)
-
+    propensity = F.least("propensity", F.lit(COMMON_SUPPORT[1]))
     cells = (
         splittable_join(panel, cuts, "campaign")
         .groupBy("campaign", stratum)
-        .agg(side(F.col("targeted"), "mailed"), side(~F.col("targeted"), "control"))
+        .agg(
+            _group_summary(F.col("targeted"), F.lit(1.0)).alias("mailed"),
+            _group_summary(~F.col("targeted"), propensity / (1 - propensity)).alias("control"),
+        )
         .withColumn("matched", F.when(F.col("control.size") > 0, F.col("mailed.size")).otherwise(0))
     )
 
     def mean(value: str, weight: str) -> Column:
-        return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
+        return _weighted_mean(F.col(value), F.col(weight))
 
     def matched_gap(measure: str) -> Column:
         return mean(f"mailed.{measure}", "matched") - mean(f"control.{measure}", "matched")
 
     weighted_error = F.expr("(mailed.squared_error + control.squared_error) * matched * matched")
-    raw_gap = mean("mailed.before", "mailed.size") - mean("control.before", "control.size")
+    raw_gap = mean("mailed.raw_before", "mailed.size") - mean("control.raw_before", "control.size")
     return cells.groupBy("campaign").agg(
         F.sum("mailed.size").alias("targeted"),
         F.sum("control.size").alias("controls"),
@@ -131,6 +145,19 @@ def matched_control_lift(spark: SparkSession, source: Source, strata: int = 5) -
     )
 
 
+def _with_expected_spend(panel: DataFrame) -> DataFrame:
+    """Add ``expected``: ``spend`` as history predicts it, rescaled to each campaign's season."""
+    examples = assemble(panel, ["usual_spend", "propensity", *HISTORY_FEATURES])
+    regression = LinearRegression(labelCol="spend", weightCol="days", regParam=0.01)
+    predicted = regression.fit(examples).transform(examples).drop("features")
+    seasons = predicted.groupBy("campaign").agg(
+        F.coalesce(F.regr_slope("spend", "prediction"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("spend", "prediction"), F.avg("spend")).alias("intercept"),
+    )
+    rescaled = splittable_join(predicted, materialize(seasons, "seasons"), "campaign")
+    return rescaled.withColumn("expected", F.expr("intercept + slope * prediction"))
+
+
 def household_uplift_model(
     spark: SparkSession, source: Source, margin: float = 0.25, mailing_cost: float = 0.5
 ) -> DataFrame:
@@ -155,13 +182,11 @@ def household_uplift_model(
         return empty_frame(spark, UPLIFTS)
 
     # A longer campaign measures a rate of spend more precisely, so its rows weigh more.
-    examples = assemble(panel, ["usual_spend", "propensity", *HISTORY_FEATURES])
-    expected = LinearRegression(labelCol="spend", weightCol="days", regParam=0.01).fit(examples)
     surprise = F.col("targeted").cast("double") - F.col("propensity")
-    residuals = expected.transform(examples).select(
+    residuals = _with_expected_spend(panel).select(
         "description",
         *UPLIFT_FEATURES,
-        ((F.col("spend") - F.col("prediction")) / surprise).alias("label"),
+        ((F.col("spend") - F.col("expected")) / surprise).alias("label"),
         (surprise**2 * F.col("days")).alias("weight"),
     )
 

@@ -1,6 +1,5 @@
 """What was known about a household on a given day, and what it tends to buy."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,24 +62,3 @@ def purchase_mix(lines: DataFrame, product: DataFrame, attribute: str) -> DataFr
         .groupBy("household_key", attribute)
         .agg(F.count("*").alias("lines"))
     )
-
-
-def share_profiles(mix: DataFrame, slot: Column, width: int) -> DataFrame:
-    """Per household: ``line_count``, and its ``shares`` of lines in slots 0 to ``width`` - 1."""
-    slots = mix.groupBy("household_key", slot.cast("int").alias("slot")).agg(
-        F.sum("lines").alias("lines")
-    )
-    households = slots.groupBy("household_key").agg(
-        F.sum("lines").alias("line_count"),
-        F.map_from_entries(F.collect_list(F.struct("slot", "lines"))).alias("lines"),
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda at: F.coalesce(F.try_element_at("lines", at), F.lit(0)) / F.col("line_count"),
-    )
-    return households.select("household_key", "line_count", shares.alias("shares"))
-
-
-def as_features(array: Column) -> Column:
-    """An array of numbers as the ``features`` vector that Spark's estimators take."""
-    return array_to_vector(array).alias("features")

@@ -1,16 +1,11 @@
 """Predictions about single households: who will redeem, who will lapse, who has children."""
 
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.models.classifier import Classifier, assemble
-from basketlens.models.features import (
-    HISTORY_FEATURES,
-    as_features,
-    purchase_mix,
-    share_profiles,
-    with_history,
-)
+from basketlens.models.features import HISTORY_FEATURES, purchase_mix, with_history
 from basketlens.operators.attribution import answered_contacts
 from basketlens.operators.campaigns import campaign_spans, offered_products
 from basketlens.operators.dimensions import with_demographics
@@ -25,7 +20,7 @@ from basketlens.sources.tables import Source, open_tables, read_lines
 WITH_CHILDREN = ["1", "2", "3+"]
 WITHOUT_CHILDREN = "0"
 
-COMMODITY_SLOTS = 1_024
+COMMODITY_SLOTS = 8_192
 LAPSE_SNAPSHOTS = 6
 
 
@@ -100,23 +95,30 @@ def infer_household_children(spark: SparkSession, source: Source, folds: int = 3
     """
     tables = open_tables(spark, source)
     lines = tables["transaction_data"]
-    mix = purchase_mix(lines, tables["product"], "commodity_desc")
-    slot = F.pmod(F.xxhash64("commodity_desc"), F.lit(COMMODITY_SLOTS))
-    households = (
-        lines.select("household_key")
-        .dropna()
-        .distinct()
-        .join(share_profiles(mix, slot, COMMODITY_SLOTS), "household_key", "left")
+    # A commodity is named once for each doubling of its lines, so no household's list grows long.
+    mentions = F.array_repeat("commodity_desc", (F.log2("lines") + 1).cast("int"))
+    mentioned = (
+        purchase_mix(lines, tables["product"], "commodity_desc")
+        .groupBy("household_key")
+        .agg(F.flatten(F.collect_list(mentions)).alias("commodities"))
+    )
+    shoppers = lines.select("household_key").dropna().distinct()
+    households = with_demographics(
+        shoppers.join(mentioned, "household_key", "left"),
+        tables["hh_demographic"],
+        "kid_category_desc",
     )
     kids = F.col("kid_category_desc")
     has_children = F.when(kids.isin(WITH_CHILDREN), True).when(kids == WITHOUT_CHILDREN, False)
-    shares = F.coalesce("shares", F.array_repeat(F.lit(0.0), COMMODITY_SLOTS))
-    examples = with_demographics(households, tables["hh_demographic"], "kid_category_desc").select(
+    examples = households.select(
         "household_key",
         has_children.alias("has_children"),
         F.pmod(F.xxhash64("household_key"), F.lit(folds)).alias("fold"),
-        as_features(shares),
+        F.coalesce("commodities", F.array()).alias("commodities"),
     )
+    counter = HashingTF(numFeatures=COMMODITY_SLOTS, inputCol="commodities", outputCol="counts")
+    scaler = Normalizer(inputCol="counts", outputCol="features")
+    examples = scaler.transform(counter.transform(examples)).drop("commodities", "counts")
     examples = materialize(examples, "household-commodities")
 
     def score_fold(fold: int) -> DataFrame:

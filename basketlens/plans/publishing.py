@@ -192,3 +192,16 @@ def publish_and_query_days(
     model_root = model_root or work_folder(spark, "model")
     Publication(spark, source, model_root, days, matches).run()
     return select_days(declare_model(spark, model_root)["transaction_data"], days)
+
+
+def retry_publish(
+    spark: SparkSession,
+    source: Source,
+    model_root: str,
+    days: DayRange | None = None,
+    matches: Matches = Matches.EVERY,
+) -> DataFrame:
+    """Write the tables that an earlier run for ``days`` left unfinished, and sum up all five."""
+    publication = Publication(spark, source, model_root, days, matches)
+    publication.retry()
+    return publication.summary()

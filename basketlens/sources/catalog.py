@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from basketlens.schemas import SCHEMAS
 from basketlens.sources.csv_files import READ_OPTIONS
 from basketlens.sources.storage import make_folder
 from basketlens.sources.tables import Tables
@@ -37,6 +38,16 @@ def declare_tables(
     return declared
 
 
+def declared_tables(spark: SparkSession, schema_name: str) -> Tables:
+    """The datasets that a catalog schema holds, as a source for any job."""
+    names = {dataset: f"{schema_name}.{declared_name(dataset)}" for dataset in SCHEMAS}
+    return {
+        dataset: spark.table(name)
+        for dataset, name in names.items()
+        if spark.catalog.tableExists(name)
+    }
+
+
 def drop_tables(spark: SparkSession, schema_name: str, table_names: Iterable[str]) -> None:
     """Drop the definitions that exist and leave their files.
 

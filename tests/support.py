@@ -7,8 +7,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from basketlens.definitions import sql_definition, with_shared_terms
 from basketlens.schemas import SCHEMAS
@@ -36,7 +37,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -45,13 +47,25 @@ def sql_rows(folder: str, statement: str) -> list[tuple]:
     return database(folder).sql(with_shared_terms(statement)).fetchall()
 
 
+def frame_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small frame with ``columns`` such as ``"day int, name string"``."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
+def files_in(folder: Path) -> dict[str, int]:
+    """Every file under ``folder`` with the time it was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows of a frame as plain tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [repr(round(value, 6) + 0.0) for value in row if isinstance(value, float)]
 
 
