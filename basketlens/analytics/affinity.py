@@ -2,23 +2,17 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators.baskets import in_baskets
 from basketlens.operators.components import both_directions, connected_components
 from basketlens.operators.dimensions import with_product
-from basketlens.operators.frames import empty_frame
-from basketlens.operators.joins import splittable_join
+from basketlens.operators.itemsets import frequent_sets
 from basketlens.operators.pairs import frequent_pairs
-from basketlens.schemas import BIGINT, DOUBLE, INT, TEXT, layout
-from basketlens.session import task_count
 from basketlens.sources.storage import materialize
 from basketlens.sources.tables import Source, open_tables, read_lines
 
-COMMODITY_SETS = layout(commodities=TEXT, set_size=INT, baskets=BIGINT, support=DOUBLE)
-
 
 def product_pair_affinity(spark: SparkSession, source: Source, min_baskets: int = 5) -> DataFrame:
     """Pairs of products found together in at least ``min_baskets`` baskets.
@@ -61,32 +55,17 @@ def frequent_commodity_sets(
 ) -> DataFrame:
     """All sets of commodities held by at least ``min_baskets`` and one in ``one_in`` baskets.
 
-    Rare commodities are dropped before baskets are gathered, which bounds a basket's list by the
-    number of frequent commodities.
+    However many lines a basket has, its list holds each commodity of the range at most once.
     """
     tables = open_tables(spark, source)
     lines = with_product(tables["transaction_data"], tables["product"], "commodity_desc")
-    held = in_baskets(lines).select("basket_id", "commodity_desc").distinct()
-    held = materialize(held, "basket-commodities")
-    all_baskets = held.select("basket_id").distinct().count()
-    needed = max(min_baskets, math.ceil(all_baskets / one_in))
-
-    frequent = held.groupBy("commodity_desc").count().where(F.col("count") >= needed)
-    baskets = (
-        splittable_join(held, frequent, "commodity_desc", how="left_semi")
-        .groupBy("basket_id")
-        .agg(F.collect_list("commodity_desc").alias("items"))
-    )
-    baskets = materialize(baskets.select("items"), "basket-items")
-    mined_baskets = baskets.count()
-    if mined_baskets < needed:
-        return empty_frame(spark, COMMODITY_SETS)
-
-    # The miner takes a share and raises it to a whole count; aiming half a basket low is exact.
-    miner = FPGrowth(minSupport=(needed - 0.5) / mined_baskets, numPartitions=task_count(spark))
-    return miner.fit(baskets).freqItemsets.select(
+    items = F.collect_set("commodity_desc").alias("items")
+    baskets = in_baskets(lines).groupBy("basket_id").agg(items).drop("basket_id")
+    baskets = materialize(baskets, "basket-commodities")
+    all_baskets = baskets.count()
+    return frequent_sets(baskets, max(min_baskets, math.ceil(all_baskets / one_in))).select(
         F.array_join(F.sort_array("items"), "|").alias("commodities"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / all_baskets).alias("support"),
+        "baskets",
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )

@@ -2,10 +2,8 @@
 
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketlens.functions.money import dollars, in_dollars, sum_cents, sum_where
 from basketlens.operators.attribution import (
@@ -18,7 +16,7 @@ from basketlens.operators.attribution import (
     matched_lines,
 )
 from basketlens.operators.campaigns import campaign_spans
-from basketlens.operators.frames import fetch_bounded
+from basketlens.operators.frames import fetch_bounded, local_frame
 from basketlens.operators.intervals import day_bounds
 from basketlens.schemas import BIGINT, DOUBLE, TEXT, layout
 from basketlens.sources.tables import Source, open_tables
@@ -146,10 +144,10 @@ def campaign_removal_effect(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("paths"), F.count_if("answered").alias("successes"))
     )
     effects = _removal_effects(fetch_bounded(steps, MAX_STEP_KINDS, "kinds of step"))
-    return spark.createDataFrame(pa.Table.from_pylist(effects, to_arrow_schema(REMOVAL_EFFECTS)))
+    return local_frame(spark, effects, REMOVAL_EFFECTS)
 
 
-def _removal_effects(steps: list[Row]) -> list[dict]:
+def _removal_effects(steps: list[Row]) -> list[tuple]:
     """Solve the chain, whose start is the state None.
 
     Steps only lead to later campaigns, so no walk passes a campaign twice, and removing one loses
@@ -171,12 +169,5 @@ def _removal_effects(steps: list[Row]) -> list[dict]:
         succeed[step.previous] += succeed[step.campaign] * step.paths / paths[step.previous]
 
     overall = succeed[None]
-    return [
-        {
-            "campaign": name,
-            "paths": paths[name],
-            "successes": successes[name],
-            "removal_effect": reach[name] * succeed[name] / overall if overall else None,
-        }
-        for name in campaigns
-    ]
+    lost = {name: reach[name] * succeed[name] / overall if overall else None for name in campaigns}
+    return [(name, paths[name], successes[name], lost[name]) for name in campaigns]

@@ -8,6 +8,7 @@ from basketlens.functions.days import is_clock_time, week_day
 from basketlens.functions.money import AMOUNTS, dollars, in_dollars, sum_cents
 from basketlens.operators.attribution import Offers
 from basketlens.operators.baskets import (
+    FLAGS,
     basket_totals,
     flag_campaign_baskets,
     flag_coupon_baskets,
@@ -34,16 +35,21 @@ def basket_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     lines = in_baskets(tables["transaction_data"])
-    baskets = lines.groupBy("basket_id").agg(
+    totals = lines.groupBy("basket_id").agg(
         F.min("household_key").alias("household_key"),
         F.min("day").alias("day"),
         F.count("*").alias("line_count"),
-        F.count_distinct("product_id").alias("products"),
         *_units_and_amounts(),
         F.bool_or(is_coupon_line()).alias("basket_with_disc"),
     )
-    flagged = flag_campaign_baskets(baskets, lines, Offers.from_tables(tables))
-    return flagged.withColumns(in_dollars(*AMOUNTS))
+    # On its own, the distinct count shuffles two columns per line instead of all the totals.
+    variety = lines.groupBy("basket_id").agg(F.count_distinct("product_id").alias("products"))
+    sizes = ["line_count", "products", "units"]
+    return (
+        flag_campaign_baskets(totals.join(variety, "basket_id"), lines, Offers.from_tables(tables))
+        .withColumns(in_dollars(*AMOUNTS))
+        .select("basket_id", "household_key", "day", *sizes, *AMOUNTS, *FLAGS)
+    )
 
 
 def basket_value_by_coupon(spark: SparkSession, source: Source) -> DataFrame:

@@ -72,16 +72,26 @@ def department_coupon_uplift(spark: SparkSession, source: Source) -> DataFrame:
 def product_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Drill sales and coupon sales down from the total (``depth`` 0) to sub-commodities (3)."""
     tables = open_tables(spark, source)
-    nodes = (
-        with_product(tables["transaction_data"], tables["product"], *HIERARCHY)
-        .rollup(*HIERARCHY)
-        .agg(
-            (len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("basket_id").alias("baskets"),
-            sum_cents().alias("sales"),
-            sum_cents(where=is_coupon_line()).alias("coupon_sales"),
-        )
+    lines = tables["transaction_data"]
+    products = lines.groupBy("product_id").agg(
+        F.count("*").alias("line_count"),
+        sum_cents().alias("sales"),
+        sum_cents(where=is_coupon_line()).alias("coupon_sales"),
+    )
+    leaves = with_product(products, tables["product"], *HIERARCHY).unionByName(
+        _first_visits(with_product(in_baskets(lines), tables["product"], *HIERARCHY)),
+        allowMissingColumns=True,
+    )
+    level = len(HIERARCHY) - F.bit_count(F.grouping_id())
+    baskets_by_level = [
+        sum_where(F.col("count"), F.col("new_from") <= at) for at in range(len(HIERARCHY) + 1)
+    ]
+    nodes = leaves.rollup(*HIERARCHY).agg(
+        level.alias("depth"),
+        F.sum("line_count").alias("line_count"),
+        F.array(*baskets_by_level)[level].alias("baskets"),
+        F.sum("sales").alias("sales"),
+        F.sum("coupon_sales").alias("coupon_sales"),
     )
     depth = F.col("depth")
     parent = [F.when(depth > level, F.col(name)) for level, name in enumerate(HIERARCHY, start=1)]
@@ -93,6 +103,24 @@ def product_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _first_visits(lines: DataFrame) -> DataFrame:
+    """Make distinct basket counts add up along the hierarchy, with a single shuffle.
+
+    A basket's sub-commodities are sorted, and each is ``new_from`` the first depth at which it
+    differs from the one before. A node's baskets are then its entries that are new at its depth.
+    """
+    baskets = lines.groupBy("basket_id").agg(
+        F.sort_array(F.collect_set(F.struct(*HIERARCHY))).alias("leaves")
+    )
+    entries = baskets.select("leaves", F.posexplode("leaves").alias("place", "leaf"))
+    previous = F.get("leaves", F.col("place") - 1)
+    new_from = F.when(F.col("place") == 0, 0)
+    for depth, name in enumerate(HIERARCHY, start=1):
+        new_from = new_from.when(~previous[name].eqNullSafe(F.col("leaf")[name]), depth)
+    marked = entries.select("leaf.*", new_from.alias("new_from"))
+    return marked.groupBy(*marked.columns).count()
+
+
 def manufacturer_coupon_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Total the three discounts for each manufacturer and brand label that had a coupon used."""
     tables = open_tables(spark, source)

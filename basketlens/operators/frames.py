@@ -1,11 +1,13 @@
 """Small helpers for combining and fetching DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,7 +23,12 @@ def fetch_bounded(summary: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
+    """A frame of a few rows held in the plan itself, so that no task needs Python to read it."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame without rows, which the optimizer recognises as such."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return local_frame(spark, [], schema)

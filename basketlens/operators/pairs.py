@@ -25,28 +25,37 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block: int = BLOCK_PRODUC
     held = lines.select("basket_id", "product_id").dropna().distinct()
     held = materialize(flag_coupon_baskets(held, lines), "basket-products")
     wide = held.groupBy("basket_id").agg(F.count("*").alias("width")).where(F.col("width") > block)
+    wide = materialize(wide, "wide-baskets")
     widest = wide.orderBy(F.desc("width"), "basket_id").take(min_baskets - 1)
     set_aside = F.col("basket_id").isin([basket.basket_id for basket in widest])
 
+    # Pairs are counted on numbers instead of text. Storing the numbers keeps them fixed on retry.
     aside = F.collect_list(F.when(set_aside, F.struct("basket_id", "basket_with_disc")))
-    products = held.groupBy("product_id").agg(F.count("*").alias("baskets"), aside.alias("aside"))
-    products = materialize(products.where(F.col("baskets") >= min_baskets), "frequent-products")
-    pairable = splittable_join(held.where(~set_aside), products, "product_id", how="left_semi")
+    products = (
+        held.groupBy("product_id")
+        .agg(F.count("*").alias("baskets"), aside.alias("aside"))
+        .where(F.col("baskets") >= min_baskets)
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    products = materialize(products, "frequent-products")
+    pairable = splittable_join(held.where(~set_aside), products, "product_id", how="inner")
     pairs = _count_pairs(splittable_join(pairable, wide, "basket_id"), block)
     pairs = pairs.where(F.col("baskets") >= min_baskets - len(widest))
 
-    for side in "ab":
-        product = products.toDF(f"product_{side}", f"baskets_{side}", f"aside_{side}")
-        pairs = splittable_join(pairs, product, f"product_{side}", how="inner")
-    in_both = F.array_intersect("aside_a", "aside_b")
+    described = products.select("item", F.struct("product_id", "baskets", "aside"))
+    for end in ("low", "high"):
+        pairs = splittable_join(pairs, described.toDF(end, f"{end}_product"), end, how="inner")
+    ends = ["low_product", "high_product"]
+    in_order = pairs.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
+    in_both = F.array_intersect("a.aside", "b.aside")
     with_coupon = F.filter(in_both, lambda basket: basket["basket_with_disc"])
-    return pairs.select(
-        "product_a",
-        "product_b",
+    return in_order.select(
+        F.col("a.product_id").alias("product_a"),
+        F.col("b.product_id").alias("product_b"),
         (F.col("baskets") + F.size(in_both)).alias("baskets"),
         (F.col("coupon_baskets") + F.size(with_coupon)).alias("coupon_baskets"),
-        "baskets_a",
-        "baskets_b",
+        F.col("a.baskets").alias("baskets_a"),
+        F.col("b.baskets").alias("baskets_b"),
     ).where(F.col("baskets") >= min_baskets)
 
 
@@ -54,8 +63,8 @@ def _count_pairs(held: DataFrame, block: int) -> DataFrame:
     """Count pairs block against block; ``width`` is null for baskets that fit in one block."""
     block_count = F.coalesce(F.ceil(F.col("width") / block), F.lit(1))
     blocks = held.groupBy(
-        "basket_id", "basket_with_disc", F.pmod(F.xxhash64("product_id"), block_count).alias("no")
-    ).agg(F.collect_list("product_id").alias("products"))
+        "basket_id", "basket_with_disc", F.pmod(F.xxhash64("item"), block_count).alias("no")
+    ).agg(F.collect_list("item").alias("items"))
 
     tiles = (
         blocks.alias("one")
@@ -64,12 +73,12 @@ def _count_pairs(held: DataFrame, block: int) -> DataFrame:
         .repartition(task_count(held.sparkSession), "basket_id", "one.no", "other.no")
     )
     return (
-        tiles.withColumn("first", F.explode("one.products"))
-        .withColumn("second", F.explode("other.products"))
+        tiles.withColumn("first", F.explode("one.items"))
+        .withColumn("second", F.explode("other.items"))
         .where((F.col("one.no") < F.col("other.no")) | (F.col("first") < F.col("second")))
         .groupBy(
-            F.least("first", "second").alias("product_a"),
-            F.greatest("first", "second").alias("product_b"),
+            F.least("first", "second").alias("low"),
+            F.greatest("first", "second").alias("high"),
         )
         .agg(
             F.count("*").alias("baskets"),

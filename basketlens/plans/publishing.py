@@ -191,7 +191,8 @@ def publish_and_query_days(
     """Publish one promotion's days, declare the model and read those days through the catalog."""
     model_root = model_root or work_folder(spark, "model")
     Publication(spark, source, model_root, days, matches).run()
-    return select_days(declare_model(spark, model_root)["transaction_data"], days)
+    fact = declare_model(spark, model_root)["transaction_data"]
+    return select_days(fact, model_folder(model_root, "transaction_data"), days)
 
 
 def retry_publish(

@@ -9,10 +9,14 @@ from basketlens.functions.days import DayRange, period_start
 from basketlens.sources.csv_files import write_csv
 from basketlens.sources.storage import list_names, rename
 
-FOLDER_FORMAT = "day%d-day%d_transactions.csv"
 FOLDER_PATTERN = r"day(-?\d+)-day(-?\d+)_transactions\.csv"
 
 
+def range_folder(days: DayRange) -> str:
+    """The name of the folder that holds a range."""
+    return f"{days.label}_transactions.csv"
+
+
 def stored_ranges(spark: SparkSession, root: str) -> list[DayRange]:
     """The day ranges that have a folder under ``root``, in order."""
     found = (re.fullmatch(FOLDER_PATTERN, name) for name in list_names(spark, root))
@@ -28,7 +32,7 @@ def write_range(lines: DataFrame, root: str, days: DayRange) -> None:
     for other in stored_ranges(lines.sparkSession, root):
         if other != days and other.overlaps(days):
             raise ValueError(f"{days.label} overlaps {other.label}, which is already in {root}")
-    write_csv(lines, f"{root}/{FOLDER_FORMAT % (days.first, days.last)}", replace=True)
+    write_csv(lines, f"{root}/{range_folder(days)}", replace=True)
 
 
 def write_ranges(lines: DataFrame, root: str, range_days: int) -> None:
@@ -39,19 +43,17 @@ def write_ranges(lines: DataFrame, root: str, range_days: int) -> None:
     for name in list_names(spark, root):
         if name.startswith("first="):
             first = int(name.removeprefix("first="))
-            folder = FOLDER_FORMAT % (first, first + range_days - 1)
+            folder = range_folder(DayRange(first, first + range_days - 1))
             rename(spark, f"{root}/{name}", f"{root}/{folder}")
 
 
 def folder_name() -> Column:
     """The name of the folder from which a row was read."""
-    return F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1)
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
 
-def select_days(table: DataFrame, days: DayRange) -> DataFrame:
-    """Keep ``days`` of a table of range folders, without opening the files of other ranges."""
-    first, last = (
-        F.regexp_extract(folder_name(), FOLDER_PATTERN, group).try_cast("long") for group in (1, 2)
-    )
-    may_hold_days = first.isNull() | ((first <= days.last) & (last >= days.first))
-    return table.where(may_hold_days & days.holds())
+def select_days(table: DataFrame, root: str, days: DayRange) -> DataFrame:
+    """Keep ``days`` of a table over ``root``, without opening the files of other ranges."""
+    stored = stored_ranges(table.sparkSession, root)
+    others = [range_folder(other) for other in stored if not other.overlaps(days)]
+    return table.where(~folder_name().isin(others) & days.holds())

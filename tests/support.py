@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketlens.definitions import sql_definition, with_shared_terms
+from basketlens.operators.frames import local_frame
 from basketlens.schemas import SCHEMAS
 
 SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -49,9 +50,7 @@ def sql_rows(folder: str, statement: str) -> list[tuple]:
 
 def frame_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """A small frame with ``columns`` such as ``"day int, name string"``."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+    return local_frame(spark, rows, StructType.fromDDL(columns))
 
 
 def files_in(folder: Path) -> dict[str, int]:

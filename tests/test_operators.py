@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators.components import connected_components
+from basketlens.operators.itemsets import frequent_sets
 from basketlens.operators.joins import flag_members, splittable_join
 from basketlens.operators.neighbours import nearest_neighbours
 from basketlens.operators.pairs import frequent_pairs
@@ -109,3 +110,21 @@ def test_neighbours_are_exact_at_full_recall_however_cells_are_tiled(spark, dist
     for key, rank, neighbour, similarity in rows:
         assert similarity == pytest.approx(cosines[int(key), int(neighbour)])
         assert similarity == pytest.approx(np.sort(cosines[int(key)])[-rank])
+
+
+@pytest.mark.parametrize("max_candidates", [3, 60, 10_000])
+def test_frequent_sets_are_the_same_with_and_without_room_for_candidates(spark, max_candidates):
+    dice = random.Random(2)
+    baskets = [sorted(dice.sample("abcdefgh", dice.randrange(8))) for _ in range(150)] + [["rare"]]
+    counts = Counter(
+        "".join(members)
+        for basket in baskets
+        for size in range(1, 9)
+        for members in combinations(basket, size)
+    )
+    table = frame_of(spark, "items array<string>", [(basket,) for basket in baskets])
+    found = frequent_sets(table, min_baskets=15, max_candidates=max_candidates)
+    assert_rows(
+        found.select(F.array_join(F.sort_array("items"), ""), "baskets"),
+        [(members, count) for members, count in counts.items() if count >= 15],
+    )

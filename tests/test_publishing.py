@@ -85,7 +85,7 @@ def test_reading_days_does_not_open_other_ranges(spark, awkward, tmp_path):
     other_range.mkdir()
     (other_range / "part-0.csv").write_text("wrong,header\n1,2\n")
     fact = declare_model(spark, str(tmp_path))["transaction_data"]
-    selected = select_days(fact, DayRange(10, 20))
+    selected = select_days(fact, str(tmp_path / "transactions"), DayRange(10, 20))
     assert_rows(
         selected.select("basket_id", "day", "product_id", "campaign"),
         attributed_between(awkward, 10, 20),
