@@ -7,8 +7,8 @@ from basketlens.functions.coupons import is_coupon_line
 from basketlens.functions.money import dollars, sum_cents
 from basketlens.operators.attribution import attributed_lines, coupon_purchases, matched_lines
 from basketlens.operators.campaigns import active_days, contacts
-from basketlens.operators.joins import flag_members
-from basketlens.operators.redemptions import fitting_codes
+from basketlens.operators.joins import flag_members, splittable_join
+from basketlens.operators.redemptions import CODE, fitting_codes
 from basketlens.schemas import DATASETS
 from basketlens.sources.storage import materialize
 from basketlens.sources.tables import Source, open_tables
@@ -108,3 +108,31 @@ def coupon_code_recovery(spark: SparkSession, source: Source) -> DataFrame:
         F.when(F.col("codes") == 1, F.col("code")).alias("coupon_upc"),
     )
     return flag_members(recovered, log.select("household_key"), "household_logged")
+
+
+def coupon_code_performance(spark: SparkSession, source: Source) -> DataFrame:
+    """For each code of each campaign: the products it covers, their uptake and its log entries.
+
+    The tills do not record codes, so a line counts for every code that covers its product in a
+    campaign it matches. A code without such lines and without entries was printed in vain.
+    """
+    tables = open_tables(spark, source)
+    redeemed = (
+        matched_lines(tables)
+        .groupBy("campaign", "product_id")
+        .agg(F.count("*").alias("lines"), sum_cents().alias("sales"))
+    )
+    covered = tables["coupon"].select(*CODE, "product_id").dropna().distinct()
+    logged = tables["coupon_redempt"].groupBy(*CODE).agg(F.count("*").alias("log_rows"))
+    return (
+        splittable_join(covered, redeemed, "campaign", "product_id")
+        .groupBy(*CODE)
+        .agg(
+            F.count("*").alias("products"),
+            F.count("lines").alias("redeemed_products"),
+            F.sum("lines").alias("matched_lines"),
+            dollars(F.sum("sales")).alias("sales"),
+        )
+        .join(logged, CODE, "left")
+        .fillna(0)
+    )

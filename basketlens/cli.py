@@ -51,7 +51,8 @@ def _add_command(commands: Any, command: Callable) -> argparse.ArgumentParser:
             form = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
         required = option.default is option.empty
         hint = None if required or option.default is None else f"default: {option.default}"
-        parser.add_argument(f"--{option.name.replace('_', '-')}", required=required, help=hint, **form)
+        flag = "--" + option.name.replace("_", "-")
+        parser.add_argument(flag, required=required, help=hint, **form)
     return parser
 
 

@@ -14,9 +14,11 @@ from basketlens.analytics import (
     households,
     products,
     redemptions,
+    side_effects,
 )
 from basketlens.models import audiences, effects, forecast, propensity, recommendations, weighting
 from basketlens.plans import (
+    audit,
     backfill,
     end_to_end,
     exports,
@@ -26,7 +28,7 @@ from basketlens.plans import (
     refresh,
     staging,
 )
-from basketlens.quality import keys, values
+from basketlens.quality import feeds, keys, values
 from basketlens.streaming import campaigns as live_campaigns
 from basketlens.streaming import households as live_households
 from basketlens.streaming import intake as live_intake
@@ -46,6 +48,7 @@ BATCH_JOBS: list[Job] = [
     publishing.publish_model,
     publishing.publish_and_query_days,
     publishing.retry_publish,
+    audit.stale_days,
     end_to_end.files_to_model,
     backfill.backfill,
     refresh.refresh_days,
@@ -64,6 +67,9 @@ BATCH_JOBS: list[Job] = [
     values.basket_conflicts,
     values.daily_volume_check,
     values.dataset_profile,
+    feeds.line_consistency_checks,
+    feeds.repeated_lines,
+    feeds.store_feed_gaps,
     # Coupon impact
     baskets.basket_summary,
     baskets.basket_value_by_coupon,
@@ -115,6 +121,10 @@ BATCH_JOBS: list[Job] = [
     redemptions.redemption_reconciliation,
     redemptions.redemption_log_audit,
     redemptions.coupon_code_recovery,
+    redemptions.coupon_code_performance,
+    side_effects.campaign_sales_shift,
+    side_effects.coupon_brand_switching,
+    side_effects.returned_coupon_purchases,
     # Models
     propensity.campaign_response_model,
     propensity.household_lapse_model,

@@ -46,7 +46,7 @@ def frequent_sets(
         candidates = list(islice(_extensions(level), room + 1))
         room -= len(candidates)
         if not candidates:
-            rows = [([names[place] for place in members], count) for members, count in found.items()]
+            rows = [([names[at] for at in members], count) for members, count in found.items()]
             return local_frame(baskets.sparkSession, rows, ITEMSETS)
         if room >= 0:
             level = _count(baskets, names, candidates, min_baskets)

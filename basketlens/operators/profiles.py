@@ -24,8 +24,8 @@ def column_profile(tables: Tables) -> DataFrame:
         cells.append(table.select(F.expr(f"stack({len(slots)}, {', '.join(slots)})")))
 
     values = union_all(cells).toDF("id", "text", "number").groupBy("id", "text", "number").count()
-    every_column = values.sparkSession.range(len(columns), numPartitions=1)
-    values = values.unionByName(every_column.withColumn("count", F.lit(0)), allowMissingColumns=True)
+    ids = values.sparkSession.range(len(columns), numPartitions=1)
+    values = values.unionByName(ids.withColumn("count", F.lit(0)), allowMissingColumns=True)
 
     copies = F.col("count")
     filled = F.isnotnull("text") | F.isnotnull("number")

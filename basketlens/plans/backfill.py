@@ -19,6 +19,8 @@ from basketlens.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
 
+RANGE_DAYS = 91
+
 
 class Backfill:
     """Writes the fact under ``root`` in ranges of ``range_days``, one row per purchase line.
@@ -27,7 +29,9 @@ class Backfill:
     writes over whatever an unfinished one left. Basket flags see the lines of their own range.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, root: str, range_days: int = 91) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, root: str, range_days: int = RANGE_DAYS
+    ) -> None:
         self.spark = spark
         self.tables = open_tables(spark, source)
         self.root = root
@@ -89,7 +93,7 @@ class Backfill:
 
 
 def backfill(
-    spark: SparkSession, source: Source, root: str | None = None, range_days: int = 91
+    spark: SparkSession, source: Source, root: str | None = None, range_days: int = RANGE_DAYS
 ) -> DataFrame:
     """Start or resume a backfill, and return the stored fact's control totals per day."""
     job = Backfill(spark, source, root or work_folder(spark, "backfill"), range_days)

@@ -131,9 +131,8 @@ class Publication:
         try:
             self._write(dataset)
         except Exception as error:
-            cause = " ".join(str(error).splitlines()[:2])
-            log.error("Could not publish %s: %s", declared_name(dataset), cause)
-            record(Attempt("failed", cause))
+            log.exception("Could not publish %s", declared_name(dataset))
+            record(Attempt("failed", " ".join(str(error).splitlines()[:2])))
         else:
             record(Attempt("written"))
 

@@ -34,7 +34,7 @@ def write_csv(
     replace: bool = False,
     partition_by: str | None = None,
 ) -> None:
-    """Write ``table`` as CSV part files. An existing folder is refused unless ``replace`` is set."""
+    """Write ``table`` as CSV files. An existing folder is refused unless ``replace`` is set."""
     table.write.options(header=header, **WRITE_OPTIONS).save(
         folder, "csv", mode="overwrite" if replace else "errorifexists", partitionBy=partition_by
     )

@@ -21,7 +21,9 @@ def read_text_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
     """Present the files in ``folder`` as a ``stage_files`` table or stream."""
     path = F.col("_metadata.file_path")
     return reader.text(folder, wholetext=True).select(
-        F.xxhash64(path).alias("file_id"), path.alias("file_path"), F.col("value").alias("file_text")
+        F.xxhash64(path).alias("file_id"),
+        path.alias("file_path"),
+        F.col("value").alias("file_text"),
     )
 
 

@@ -90,7 +90,7 @@ def stream_redemption_match(
         reach = _shift_days(arrived.where(~is_entry).select(*VISIT), 0, max_delay_days)
         reached = splittable_join(table.read(), reach.distinct(), *VISIT, how="left_semi")
         entries = arrived.where(is_entry).select(*ENTRY).unionByName(reached.select(*ENTRY))
-        entries = store(entries.distinct(), f"{root}/recounts/batch={batch_no}")
+        entries = store(entries.distinct(), f"{root}/recount")
 
         purchases = spark.read.schema(arrived.schema).parquet(f"{root}/arrivals").where(~is_entry)
         purchases = purchases.select(*VISIT, "product_id", "count")

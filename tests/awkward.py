@@ -140,7 +140,8 @@ def _source_files(tables: Mapping[str, list[tuple]]) -> list[tuple]:
         backwards = csv_text(
             [name.upper() for name in names[::-1]], (row[::-1] for row in rows[4::6]), "\r\n"
         )
-        ragged = "\n" + csv_text(names[:-1], (row[: 2 + at % 3] for at, row in enumerate(rows[5::6])))
+        cut_short = (row[: 2 + at % 3] for at, row in enumerate(rows[5::6]))
+        ragged = "\n" + csv_text(names[:-1], cut_short)
         intact = archive({"a.csv": part[0], "b.csv": part[1] + "END"}, zipfile.ZIP_STORED)
         deliveries = [
             (1, plain, part[3].encode()),

@@ -5,21 +5,33 @@ from pathlib import Path
 
 import pytest
 
+from basketlens.definitions import sql_definition
 from basketlens.jobs import JOBS
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, sql_rows
 
 DEFINED = sorted(path.stem for path in Path(files("basketlens")).glob("*/sql/*.sql"))
+MAIN_JOBS = [
+    "enrich_transactions",
+    "publish_model",
+    "csv_scan_typed",
+    "campaign_performance",
+    "coupon_impact_kpis",
+]
 
 # Operators that compare every row with every other, or that call Python once per row.
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["awkward", "small_sample"])
-def test_job_matches_its_definition(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    result = JOBS[name](spark, folder)
-    assert_matches_definition(result, folder, name)
+def test_job_matches_its_definition_on_awkward_tables(spark, awkward, name):
+    result = JOBS[name](spark, awkward)
+    assert_matches_definition(result, awkward, name)
+    assert sql_rows(awkward, sql_definition(name)), "the tables give this job nothing to do"
 
     plan = result._jdf.queryExecution().sparkPlan().toString()
     assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_job_matches_its_definition_on_the_sample(spark, sample, name):
+    assert_matches_definition(JOBS[name](spark, sample), sample, name)

@@ -94,8 +94,8 @@ def test_the_sample_keeps_whole_baskets_and_is_repeatable(spark, folder):
 def test_the_interval_agrees_with_a_plain_bootstrap(spark, folder):
     households = sql_rows(
         folder,
-        """SELECT sum(total * coupon), sum(coupon), sum(total * (1 - coupon)), sum(1 - coupon) FROM (
-            SELECT min(household_key) AS owner, bool_or(is_coupon)::INT AS coupon, sum(paid) AS total
+        """SELECT sum(total * used), sum(used), sum(total * (1 - used)), sum(1 - used) FROM (
+            SELECT min(household_key) AS owner, bool_or(is_coupon)::INT AS used, sum(paid) AS total
             FROM lines WHERE basket_id IS NOT NULL GROUP BY basket_id
         ) WHERE owner IS NOT NULL GROUP BY owner ORDER BY owner""",
     )

@@ -54,10 +54,8 @@ def test_day_ranges_include_both_ends():
 
 def test_fields_are_split_as_the_csv_module_splits_them(spark):
     dice = random.Random(3)
-    rows = [
-        ["".join(dice.choices('ab,"\\ é', k=dice.randrange(5))) for _ in range(dice.randrange(2, 6))]
-        for _ in range(500)
-    ]
+    texts = ["".join(dice.choices('ab,"\\ é', k=dice.randrange(5))) for _ in range(2_000)]
+    rows = [dice.sample(texts, dice.randrange(2, 6)) for _ in range(500)]
     rows.append(['"",' * 20_000, "x" * 100_000])
     records = csv_text(rows[0], rows[1:]).splitlines()
     fields = evaluate(spark, "record string", records, split_fields(F.col("record")))

@@ -41,8 +41,9 @@ def records_of(content: bytes, names: list[str]) -> list[tuple]:
 def chosen_files(folder: str) -> dict[tuple, tuple | None]:
     usable = defaultdict(list)
     for file_id, export, dataset, path, content in sql_rows(folder, "FROM source_files"):
-        members = members_of(path, content)
-        usable[dataset, export] += [] if members is None else [(path[-4:] != ".zip", file_id, members)]
+        files, members = usable[dataset, export], members_of(path, content)
+        if members is not None:
+            files.append((not path.endswith(".zip"), file_id, members))
     return {export: min(files)[1:] if files else None for export, files in usable.items()}
 
 

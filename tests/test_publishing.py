@@ -4,9 +4,11 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.functions.days import DayRange
 from basketlens.operators.attribution import Matches
+from basketlens.plans.audit import stale_days
 from basketlens.plans.backfill import Backfill, backfill
 from basketlens.plans.exports import preview_tables
 from basketlens.plans.publishing import (
@@ -21,6 +23,7 @@ from basketlens.quality.keys import enforce_keys
 from basketlens.schemas import DATASETS, DIMENSION_RULES
 from basketlens.sources.csv_files import read_csv
 from basketlens.sources.range_folders import select_days
+from basketlens.sources.tables import open_tables
 from tests.support import assert_matches_definition, assert_rows, files_in, rows_of, sql_rows
 
 PUBLISHED = {
@@ -33,8 +36,8 @@ PUBLISHED = {
 
 
 def attributed_between(folder: str, first: int, last: int) -> list[tuple]:
-    columns = "basket_id, day, product_id, campaign"
-    return sql_rows(folder, f"SELECT {columns} FROM attributed WHERE day BETWEEN {first} AND {last}")
+    lines = "SELECT basket_id, day, product_id, campaign FROM attributed"
+    return sql_rows(folder, f"{lines} WHERE day BETWEEN {first} AND {last}")
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +115,25 @@ def test_a_failed_write_spares_the_others_and_is_retried_alone(spark, awkward, t
     assert_rows(stored, sql_rows(awkward, PUBLISHED["campaign_table"]))
 
 
+def test_the_audit_finds_the_days_that_changed(spark, awkward, tmp_path):
+    publish_model(spark, awkward, str(tmp_path))
+    assert stale_days(spark, awkward, str(tmp_path)).isEmpty()
+
+    tables = dict(open_tables(spark, awkward))
+    tables["campaign_desc"] = tables["campaign_desc"].where("campaign != '3'")
+    tables["transaction_data"] = tables["transaction_data"].withColumns(
+        {
+            "store_id": F.expr("if(day = 7, 'moved', store_id)"),
+            "day": F.expr("if(day = 365, 366, day)"),
+        }
+    )
+    stale = {day: counts for day, *counts in rows_of(stale_days(spark, tables, str(tmp_path)))}
+    assert sorted(stale) == [7, 30, 365, 366]
+    moved = "SELECT count(*), sum(paid)::DOUBLE FROM lines WHERE day = 365"
+    [(rows, sales)] = sql_rows(awkward, moved)
+    assert (stale[365], stale[366]) == ([rows, 0, -sales], [0, rows, sales])
+
+
 def test_a_source_without_rows_publishes_an_empty_model(spark, no_rows):
     assert publish_model(spark, no_rows).isEmpty()
 
