@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlens.frames import fetch_bounded, local_frame
 from basketlens.functions.money import dollars, in_dollars, sum_cents, sum_where
 from basketlens.operators.attribution import (
     Matches,
@@ -16,7 +17,6 @@ from basketlens.operators.attribution import (
     matched_lines,
 )
 from basketlens.operators.campaigns import campaign_spans
-from basketlens.operators.frames import fetch_bounded, local_frame
 from basketlens.operators.intervals import day_bounds
 from basketlens.schemas import BIGINT, DOUBLE, TEXT, layout
 from basketlens.sources.tables import Source, open_tables

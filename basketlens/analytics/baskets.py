@@ -1,5 +1,8 @@
 """Coupon baskets against the rest: the figures behind the coupon dashboard."""
 
+from collections.abc import Mapping
+from itertools import compress, product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,34 +95,41 @@ def hourly_coupon_traffic(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def coupon_impact_kpis(spark: SparkSession, source: Source) -> DataFrame:
-    """KPIs of coupon baskets and of all other lines, by week and store, with subtotals.
+def coupon_kpis(lines: DataFrame, by: Mapping[str, str]) -> DataFrame:
+    """KPIs of coupon baskets and of all other lines, for every combination of dimensions.
 
-    ``grain`` tells a subtotal from a null week or store. Distinct counts are exact at each grain.
+    ``by`` maps each dimension's name to its column in ``lines``. ``grain`` joins the names that
+    apply to a row, or is ``total``, which tells a subtotal from a null value. Distinct counts are
+    exact at each grain.
     """
-    lines = read_lines(spark, source)
-    visits = lines.groupBy("basket_id", "household_key", "week_no", "store_id").agg(
+    columns, flag = list(by.values()), "basket_with_disc"
+    visits = lines.groupBy("basket_id", "household_key", *columns).agg(
         F.count("*").alias("line_count"), *_units_and_amounts()
     )
-    flag = "basket_with_disc"
-    grains = [[flag, "week_no", "store_id"], [flag, "week_no"], [flag, "store_id"], [flag]]
-    grain = F.lit(["week_store", "week", "store", "total"])[F.grouping_id()]
-    counts = ["line_count", "baskets", "households", "units"]
+    # In this order, a combination's place in the list is its grouping id.
+    combinations = list(product([True, False], repeat=len(by)))
+    grains = ["_".join(compress(by, chosen)) or "total" for chosen in combinations]
+    grouping_sets = [[flag, *compress(columns, chosen)] for chosen in combinations]
     return (
         flag_coupon_baskets(visits, lines)
-        .groupingSets(grains, flag, "week_no", "store_id")
+        .groupingSets(grouping_sets, flag, *columns)
         .agg(
-            grain.alias("grain"),
+            F.lit(grains)[F.grouping_id()].alias("grain"),
             F.sum("line_count").alias("line_count"),
             F.count_distinct("basket_id").alias("baskets"),
             F.count_distinct("household_key").alias("households"),
             F.sum("units").alias("units"),
             *(dollars(F.sum(name)).alias(name) for name in AMOUNTS),
         )
-        .select("grain", "week_no", "store_id", flag, *counts, *AMOUNTS)
+        .select("grain", *columns, flag, "line_count", "baskets", "households", "units", *AMOUNTS)
     )
 
 
+def coupon_impact_kpis(spark: SparkSession, source: Source) -> DataFrame:
+    """KPIs of coupon baskets and of all other lines, by week and store, with subtotals."""
+    return coupon_kpis(read_lines(spark, source), {"week": "week_no", "store": "store_id"})
+
+
 def demographic_coupon_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Compare coupon baskets with the rest under every value of every demographic attribute.
 

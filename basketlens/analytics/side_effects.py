@@ -28,20 +28,19 @@ def campaign_sales_shift(spark: SparkSession, source: Source) -> DataFrame:
     offered = offered_products(tables["coupon"])
     commodities = with_product(offered, tables["product"], "commodity_desc").drop("product_id")
 
-    lines = with_product(tables["transaction_data"], tables["product"], "commodity_desc")
     first = F.col("first_day").cast("long")
-    around = (
-        splittable_join(lines, audiences, "household_key", how="inner")
-        .withColumn("stretch", F.floor((F.col("day") - first) / (F.col("last_day") - first + 1)))
-        .where(F.col("stretch").isin(*STRETCHES.values()))
+    stretch = F.floor((F.col("day") - first) / (F.col("last_day") - first + 1))
+    products = (
+        splittable_join(tables["transaction_data"], audiences, "household_key", how="inner")
+        .where(stretch.isin(*STRETCHES.values()))
+        .groupBy("campaign", "product_id")
+        .agg(*(sum_cents(where=stretch == at).alias(name) for name, at in STRETCHES.items()))
     )
-    flagged = flag_members(flag_members(around, offered, "offered"), commodities, "related")
     group = F.when(F.col("offered"), "offered").when(F.col("related"), "same_commodity")
-    return flagged.groupBy("campaign", group.otherwise("other").alias("product_group")).agg(
-        *(
-            dollars(sum_cents(where=F.col("stretch") == stretch)).alias(name)
-            for name, stretch in STRETCHES.items()
-        )
+    return (
+        flag_members(flag_members(products, offered, "offered"), commodities, "related")
+        .groupBy("campaign", group.otherwise("other").alias("product_group"))
+        .agg(*(dollars(F.sum(name)).alias(name) for name in STRETCHES))
     )
 
 

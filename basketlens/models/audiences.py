@@ -6,9 +6,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.frames import empty_frame, fetch_bounded
 from basketlens.models.features import purchase_mix
 from basketlens.operators.attribution import coupon_lines
-from basketlens.operators.frames import empty_frame, fetch_bounded
 from basketlens.operators.joins import flag_members
 from basketlens.operators.neighbours import nearest_neighbours
 from basketlens.schemas import BIGINT, DOUBLE, INT, TEXT, layout

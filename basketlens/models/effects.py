@@ -8,13 +8,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.frames import empty_frame, fetch_bounded, union_all
 from basketlens.functions.money import dollars, sum_where
 from basketlens.models.classifier import Classifier, assemble
 from basketlens.models.features import HISTORY_FEATURES, with_history
 from basketlens.models.weighting import BANDS
 from basketlens.operators.campaigns import campaign_spans, contacts
 from basketlens.operators.dimensions import campaign_types, with_demographics
-from basketlens.operators.frames import empty_frame, fetch_bounded, union_all
 from basketlens.operators.joins import flag_members, splittable_join
 from basketlens.operators.visits import household_visits
 from basketlens.schemas import BOOLEAN, DOUBLE, TEXT, layout

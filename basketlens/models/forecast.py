@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlens.frames import empty_frame
 from basketlens.functions.days import DayRange, week_day
 from basketlens.functions.money import dollars, sum_cents, sum_where
 from basketlens.operators.dimensions import with_product
-from basketlens.operators.frames import empty_frame
 from basketlens.operators.intervals import day_span
 from basketlens.schemas import DOUBLE, INT, TEXT, layout
 from basketlens.sources.storage import materialize

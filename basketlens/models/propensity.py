@@ -4,12 +4,12 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.frames import union_all
 from basketlens.models.classifier import Classifier, assemble
 from basketlens.models.features import HISTORY_FEATURES, purchase_mix, with_history
 from basketlens.operators.attribution import answered_contacts
 from basketlens.operators.campaigns import campaign_spans, offered_products
 from basketlens.operators.dimensions import with_demographics
-from basketlens.operators.frames import union_all
 from basketlens.operators.joins import splittable_join
 from basketlens.operators.visits import household_visits
 from basketlens.session import run_together

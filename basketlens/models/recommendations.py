@@ -1,10 +1,12 @@
 """Coupon products to recommend to each household."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.frames import empty_frame
+from basketlens.frames import empty_frame
 from basketlens.operators.joins import flag_members, splittable_join
 from basketlens.operators.ranking import number_rows
 from basketlens.schemas import DOUBLE, INT, TEXT, layout
@@ -16,6 +18,7 @@ RECOMMENDATIONS = layout(household_key=TEXT, product_rank=INT, product_id=TEXT,
 
 TASTE_FACTORS = 8
 ALS_PASSES = 5
+RATINGS_PER_BLOCK_PAIR = 25_000
 # A shortlist is spelled out in stretches of this many products, which different tasks can take.
 STRETCH = 1_024
 
@@ -53,14 +56,16 @@ def coupon_recommendations(
     ratings = splittable_join(bought, households, "household_key", how="inner")
     ratings = materialize(ratings.select("user", "item", F.lit(1.0).alias("rating")), "ratings")
 
+    # Every block of households meets every block of products, so keep those meetings worthwhile.
+    blocks = min(task_count(spark), math.isqrt(ratings.count() // RATINGS_PER_BLOCK_PAIR) + 1)
     tastes = ALS(
         rank=TASTE_FACTORS,
         maxIter=ALS_PASSES,
         regParam=0.05,
         implicitPrefs=True,
         alpha=3.0,
-        numUserBlocks=task_count(spark),
-        numItemBlocks=task_count(spark),
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         seed=1,
     ).fit(ratings)
 

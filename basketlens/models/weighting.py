@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from basketlens.frames import fetch_bounded
 from basketlens.operators.dimensions import attributes_of
-from basketlens.operators.frames import fetch_bounded
 from basketlens.operators.joins import splittable_join
 from basketlens.schemas import BIGINT, DOUBLE, TEXT, layout
 from basketlens.sources.tables import Source, open_tables

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.operators.frames import local_frame
+from basketlens.frames import local_frame
 from basketlens.schemas import BIGINT, TEXT, layout
 from basketlens.session import task_count
 

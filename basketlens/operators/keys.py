@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.operators.joins import splittable_join
 from basketlens.schemas import KeyRule
 
 
@@ -51,13 +52,11 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    versions = drop_null_keys(table, key).groupBy(*table.columns).count()
-    return (
-        versions.groupBy(F.col(key).alias("key_value"))
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *map(differs, table.columns)).alias("differing_columns"),
-        )
-        .where(F.col("copies") > 1)
+    repeated = table.groupBy(key).count().where(F.col("count") > 1)
+    rows = splittable_join(table, repeated, key, how="left_semi")
+    versions = rows.groupBy(*table.columns).count()
+    return versions.groupBy(F.col(key).alias("key_value")).agg(
+        F.sum("count").alias("copies"),
+        F.count("*").alias("versions"),
+        F.concat_ws(",", *map(differs, table.columns)).alias("differing_columns"),
     )

@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.frames import empty_frame
+from basketlens.frames import empty_frame
 from basketlens.operators.joins import splittable_join
 from basketlens.schemas import DOUBLE, INT, TEXT, layout
 from basketlens.session import task_count

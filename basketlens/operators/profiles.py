@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.frames import union_all
 from basketlens.functions.money import sum_where
-from basketlens.operators.frames import union_all
 from basketlens.sources.tables import Tables
 
 

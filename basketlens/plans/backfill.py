@@ -6,12 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.frames import fetch_bounded
 from basketlens.functions.coupons import is_coupon_line
 from basketlens.functions.days import DayRange, period_start
 from basketlens.functions.money import dollars, sum_cents
 from basketlens.operators.attribution import Offers, split_by_coupon
 from basketlens.operators.baskets import assemble_fact
-from basketlens.operators.frames import fetch_bounded
 from basketlens.schemas import FACT, INT, layout
 from basketlens.sources.day_table import MAX_DAYS
 from basketlens.sources.storage import make_folder, materialize, read_note, work_folder, write_note

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.money import dollars, sum_cents
 from basketlens.plans.landing import land
-from basketlens.plans.publishing import Publication, declare_model
-from basketlens.plans.staging import declare_stage
+from basketlens.plans.publishing import MODEL_SCHEMA, Publication, declare_model
+from basketlens.plans.staging import STAGE_SCHEMA, declare_stage
 from basketlens.sources.storage import work_folder
 from basketlens.sources.tables import Source, open_tables
 
 
-def files_to_model(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+def files_to_model(
+    spark: SparkSession,
+    source: Source,
+    root: str | None = None,
+    stage_schema: str = STAGE_SCHEMA,
+    model_schema: str = MODEL_SCHEMA,
+) -> DataFrame:
     """Land, declare, clean, enrich and publish, with the zones ``stage`` and ``prod`` in ``root``.
 
     Every line is published once. Returns the stored fact's lines and sales per day and campaign,
@@ -19,9 +25,9 @@ def files_to_model(spark: SparkSession, source: Source, root: str | None = None)
     """
     root = root or work_folder(spark, "lake")
     land(open_tables(spark, source)["source_files"], f"{root}/stage")
-    stage = declare_stage(spark, f"{root}/stage")
+    stage = declare_stage(spark, f"{root}/stage", stage_schema)
     Publication(spark, stage, f"{root}/prod").run()
-    fact = declare_model(spark, f"{root}/prod")["transaction_data"]
+    fact = declare_model(spark, f"{root}/prod", model_schema)["transaction_data"]
     return fact.groupBy("day", "campaign").agg(
         F.count("*").alias("line_count"), dollars(sum_cents()).alias("sales")
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.frames import union_all
 from basketlens.functions.money import dollars, sum_cents
-from basketlens.operators.frames import union_all
 from basketlens.operators.intervals import day_bounds
 from basketlens.operators.keys import apply_key_rule
 from basketlens.schemas import DIMENSION_RULES

@@ -5,16 +5,17 @@ around it. The two coupon tables are left out, since the fact's campaign replace
 """
 
 import logging
-from collections.abc import Callable
+import operator
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.frames import union_all
 from basketlens.functions.days import DayRange
 from basketlens.operators.attribution import Matches, Offers
 from basketlens.operators.baskets import enrich
-from basketlens.operators.frames import union_all
 from basketlens.operators.intervals import day_span
 from basketlens.operators.keys import apply_key_rule
 from basketlens.quality.keys import report_key_problems
@@ -84,17 +85,14 @@ class Publication:
 
     def run(self) -> None:
         """Write all five tables and the key report; raise ``PublishError`` if any table failed."""
-        steps: list[Callable[[], None]] = [
-            lambda dataset=dataset: self._attempt(dataset, earlier=[]) for dataset in MODEL_TABLES
-        ]
-        run_together(self.spark, lambda step: step(), [*steps, self._report_keys])
+        writes = [partial(self._attempt, dataset, []) for dataset in MODEL_TABLES]
+        run_together(self.spark, operator.call, [*writes, self._report_keys])
         self._require_written()
 
     def retry(self) -> None:
         """Write only the tables that the last run did not finish."""
-        run_together(
-            self.spark, lambda name: self._attempt(name, self.attempts(name)), self.unfinished()
-        )
+        writes = [partial(self._attempt, name, self.attempts(name)) for name in self.unfinished()]
+        run_together(self.spark, operator.call, writes)
         self._require_written()
 
     def attempts(self, dataset: str) -> list[Attempt]:
@@ -186,11 +184,12 @@ def publish_and_query_days(
     model_root: str | None = None,
     days: DayRange = PROMOTION_DAYS,
     matches: Matches = Matches.EVERY,
+    schema_name: str = MODEL_SCHEMA,
 ) -> DataFrame:
     """Publish one promotion's days, declare the model and read those days through the catalog."""
     model_root = model_root or work_folder(spark, "model")
     Publication(spark, source, model_root, days, matches).run()
-    fact = declare_model(spark, model_root)["transaction_data"]
+    fact = declare_model(spark, model_root, schema_name)["transaction_data"]
     return select_days(fact, model_folder(model_root, "transaction_data"), days)
 
 

@@ -2,7 +2,8 @@
 
 Applying batches one after another would rewrite a day as often as it is reloaded. Since a batch
 replaces its days entirely, only the last one per day matters, so any number of waiting batches
-is applied in a single write with the same outcome.
+is applied in a single write with the same outcome. A batch is applied once, so it should be listed
+in ``refresh_batches`` only when its lines are complete.
 """
 
 from dataclasses import dataclass
@@ -10,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.frames import empty_frame
 from basketlens.functions.coupons import line_totals
 from basketlens.functions.money import cents, dollars, in_dollars, sum_cents, sum_where
 from basketlens.operators.attribution import Offers
 from basketlens.operators.baskets import enrich
-from basketlens.operators.frames import empty_frame
 from basketlens.operators.joins import splittable_join
 from basketlens.operators.reloads import day_owners, lines_in_range, owned_rows
 from basketlens.schemas import BIGINT, DOUBLE, FACT, INT, LINES, SCHEMAS, TEXT, layout

@@ -48,7 +48,10 @@ def declare_stage(spark: SparkSession, stage_root: str, schema_name: str = STAGE
 
 
 def register_stage_tables(
-    spark: SparkSession, source: Source, stage_root: str | None = None
+    spark: SparkSession,
+    source: Source,
+    stage_root: str | None = None,
+    schema_name: str = STAGE_SCHEMA,
 ) -> DataFrame:
     """Set up a stage zone from ``source`` and describe its columns as the catalog serves them.
 
@@ -56,8 +59,8 @@ def register_stage_tables(
     again after it, so that no definition keeps a stale list of files.
     """
     stage_root = stage_root or work_folder(spark, "stage")
-    declare_stage(spark, stage_root)
+    declare_stage(spark, stage_root, schema_name)
     store_stage(spark, open_tables(spark, source), stage_root)
-    declared = declare_stage(spark, stage_root)
+    declared = declare_stage(spark, stage_root, schema_name)
     profile = column_profile({declared_name(name): table for name, table in declared.items()})
     return profile.drop("repeated_values", "max_copies", "characters")

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.frames import union_all
+from basketlens.frames import union_all
 from basketlens.operators.keys import apply_key_rule, drop_null_keys, key_losses, repeated_keys
 from basketlens.operators.profiles import column_profile
 from basketlens.schemas import DATASETS, KEY_RULES, KeyRule
@@ -47,16 +47,18 @@ def report_key_problems(tables: Tables, rules: Mapping[str, KeyRule], folder: st
         )
         for name, rule in rules.items()
     )
-    write_csv(losses.repartition(1), f"{folder}/key_losses", replace=True)
-    write_csv(_repeated_keys(tables, rules), f"{folder}/repeated_keys", replace=True)
+    spark = losses.sparkSession
+    reports = {"key_losses": losses, "repeated_keys": _repeated_keys(tables, rules)}
 
-    stored = read_csv(losses.sparkSession, f"{folder}/key_losses", losses.schema)
+    def write(name: str) -> None:
+        write_csv(reports[name], f"{folder}/{name}", replace=True)
+
+    run_together(spark, write, reports)
+    stored = read_csv(spark, f"{folder}/key_losses", losses.schema)
     for table_name, key, _, nulls, duplicates in stored.collect():
         if nulls or duplicates:
-            log.warning(
-                "%s loses %d rows with a null %s and %d with a repeated one; see %s",
-                *(table_name, nulls, key, duplicates, folder),
-            )
+            message = "%s loses %d rows with a null %s and %d with a repeated one; see %s"
+            log.warning(message, table_name, nulls, key, duplicates, folder)
     return stored
 
 

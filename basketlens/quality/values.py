@@ -5,9 +5,9 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.frames import union_all
 from basketlens.functions.money import dollars, sum_cents
 from basketlens.operators.baskets import in_baskets
-from basketlens.operators.frames import union_all
 from basketlens.operators.intervals import day_bounds, explode_days
 from basketlens.schemas import DATASETS, TEXT
 from basketlens.sources.storage import materialize

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from basketlens.operators.frames import fetch_bounded
+from basketlens.frames import fetch_bounded
 from basketlens.sources.storage import list_names
 
 MAX_DAYS = 100_000

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from basketlens.schemas import BIGINT, BOOLEAN, TEXT, layout
 
 ARCHIVE_SUFFIX = ".zip"
-PIECE_BYTES = 8 * 1024 * 1024
+PIECE_BYTES = 1024 * 1024
 
 # A download ends in x.csv.zip, x.csv/x.csv or x.csv, where x is its dataset.
 DOWNLOAD_PATH = r"\A(.*?)/([^/]+)\.csv(?:\.zip|/\2\.csv)?\z"
@@ -68,7 +68,7 @@ def is_archive() -> Column:
 def unpack(source_files: DataFrame) -> DataFrame:
     """Turn each file into one row saying whether it is ``readable``, and rows of ``file_text``.
 
-    Every CSV file or archive member is streamed into pieces of a few megabytes that each begin
+    Every CSV file or archive member is streamed into pieces of about a megabyte that each begin
     with its header, so none has to fit in memory once inflated. An unreadable archive is logged
     and gives no text, not even from the members that are intact.
     """

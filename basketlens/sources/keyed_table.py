@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.operators.frames import empty_frame
+from basketlens.frames import empty_frame
 from basketlens.schemas import BIGINT, BOOLEAN, layout
 from basketlens.sources.storage import list_names, write_note
 
@@ -20,8 +20,8 @@ class KeyedTable:
     """A table in which the newest version that mentions a key holds all rows of that key.
 
     A version stores only the keys that changed, and every ``snapshot_every``-th stores them all
-    so that reads stay short. It becomes visible once it is complete, and writing it again does
-    nothing, which makes replayed micro-batches harmless. Older versions are never removed.
+    so that reads stay short. It becomes visible once it is complete, and writing the last one
+    again does nothing, which makes a replayed micro-batch harmless. No version is ever removed.
     """
 
     spark: SparkSession
@@ -68,6 +68,8 @@ class KeyedTable:
         """Replace the rows of every key in ``rows``, and delete the other keys in ``replaced``."""
         next_version = self.next_version()
         version = next_version if version is None else version
+        if version < next_version - 1:
+            raise ValueError(f"{self.path} is already past version {version}")
         if version < next_version:
             # A replayed micro-batch must still run to its end for Spark to save its state.
             rows.write.format("noop").mode("append").save()

@@ -34,11 +34,12 @@ def split_records(files: DataFrame, *carried: str) -> DataFrame:
     to all tasks before any parsing. The columns ``carried`` stay with each record.
     """
     body = F.regexp_replace("file_text", HEADER, "")
-    blocks = files.select(
-        *carried,
-        header_names(F.regexp_extract("file_text", HEADER, 1)).alias("header"),
-        F.explode(F.regexp_extract_all(body, F.lit(BLOCK), 0)).alias("block"),
-    ).repartition(task_count(files.sparkSession))
+    block = F.explode(F.regexp_extract_all(body, F.lit(BLOCK), 0)).alias("block")
+    blocks = (
+        files.withColumn("header", header_names(F.regexp_extract("file_text", HEADER, 1)))
+        .select(*carried, "header", block)
+        .repartition(task_count(files.sparkSession))
+    )
     records = blocks.select(
         *carried, "header", F.explode(F.split("block", LINE_END)).alias("record_text")
     )

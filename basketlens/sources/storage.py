@@ -38,7 +38,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # One string instead of several calls into the JVM for each of what may be many entries.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

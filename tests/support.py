@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketlens.definitions import sql_definition, with_shared_terms
-from basketlens.operators.frames import local_frame
+from basketlens.frames import local_frame
 from basketlens.schemas import SCHEMAS
 
 SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int"}

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.errors import AnalysisException
 
-from basketlens.operators.frames import fetch_bounded
+from basketlens.frames import fetch_bounded
 from basketlens.plans.exports import export_day_ranges, headerless_csv_export
 from basketlens.plans.staging import STAGE_TABLES, declare_stage, store_stage
 from basketlens.schemas import INT, TEXT, layout
@@ -95,6 +95,8 @@ def test_a_keyed_table_ignores_replays_and_unfinished_versions(spark, tmp_path):
     assert_rows(table.read(), [("a", 1)])
     table.upsert(rows.selectExpr("key", "4 AS n"), 1)
     assert_rows(table.read(), [("a", 4)])
+    with pytest.raises(ValueError, match="already past version 0"):
+        table.upsert(rows, 0)
 
 
 def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
