@@ -36,6 +36,7 @@ def campaign_sales_shift(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("campaign", "product_id")
         .agg(*(sum_cents(where=stretch == at).alias(name) for name, at in STRETCHES.items()))
     )
+    products = with_product(products, tables["product"], "commodity_desc")
     group = F.when(F.col("offered"), "offered").when(F.col("related"), "same_commodity")
     return (
         flag_members(flag_members(products, offered, "offered"), commodities, "related")

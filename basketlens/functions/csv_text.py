@@ -39,13 +39,7 @@ def header_names(header: Column) -> Column:
     return split_fields(F.lower(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}"))))
 
 
-def field_at(fields: Column, position: Column | int) -> Column:
-    """The field at a position counted from 0; null if it is empty or absent."""
-    return F.nullif(F.get(fields, position), F.lit(""))
-
-
-def parse_as(text: Column, data_type: T.DataType) -> Column:
-    """Convert text to a column's type. Numbers that are malformed or too large become null."""
-    if data_type not in NUMBER_FORMS:
-        return text.try_cast(data_type)
-    return F.when(text.rlike(NUMBER_FORMS[data_type]), text.try_cast(data_type))
+def parse_as(field: Column, data_type: T.DataType) -> Column:
+    """Convert a field to a column's type. Empty fields and unfit numbers become null."""
+    usable = field.rlike(NUMBER_FORMS[data_type]) if data_type in NUMBER_FORMS else field != ""
+    return F.when(usable, field.try_cast(data_type))

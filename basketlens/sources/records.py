@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from basketlens.functions.csv_text import LINE_END, field_at, header_names, parse_as, split_fields
+from basketlens.functions.csv_text import (
+    LINE_END,
+    NUMBER_FORMS,
+    header_names,
+    parse_as,
+    split_fields,
+)
+from basketlens.schemas import TEXT
 from basketlens.session import task_count
 
 BLOCK_CHARACTERS = 1 << 16
@@ -54,10 +61,8 @@ def _evaluated_once(value: Column) -> Column:
 
 def fields_by_name(names: Sequence[str]) -> list[Column]:
     """The text of the named columns, wherever the record's own header puts them."""
-    return [
-        field_at(F.col("fields"), F.array_position("header", name).cast("int") - 1).alias(name)
-        for name in names
-    ]
+    places = {name: F.array_position("header", name).cast("int") - 1 for name in names}
+    return [parse_as(F.get("fields", place), TEXT).alias(name) for name, place in places.items()]
 
 
 def check_records(files: DataFrame, schema: T.StructType) -> DataFrame:
@@ -67,25 +72,30 @@ def check_records(files: DataFrame, schema: T.StructType) -> DataFrame:
     columns in order), ``field_count`` and ``bad_number``, for which ``bad_column`` is the first
     unfit column. It is null for accepted records. Only rejected ones keep their ``record_text``.
     """
-    texts = {name: field_at(F.col("fields"), place) for place, name in enumerate(schema.names)}
+    texts = {name: F.get("fields", place) for place, name in enumerate(schema.names)}
     values = [parse_as(texts[field.name], field.dataType).alias(field.name) for field in schema]
-    typed = split_records(files, "file_id").withColumn("row", _evaluated_once(F.struct(*values)))
-
     unfit = [
-        F.when(text.isNotNull() & F.isnull(f"row.{name}"), name) for name, text in texts.items()
+        F.when(F.isnull(f"row.{field.name}") & (texts[field.name] != ""), field.name)
+        for field in schema
+        if field.dataType in NUMBER_FORMS
     ]
     reason = (
         F.when(F.col("header") != F.lit(schema.names), "header")
         .when(F.size("fields") != len(schema), "field_count")
         .when(F.isnotnull("first_unfit"), "bad_number")
     )
-    judged = typed.withColumn("first_unfit", F.coalesce(*unfit)).withColumn("reason", reason)
-    return judged.select(
-        "file_id",
-        "row.*",
-        F.when(F.isnotnull("reason"), F.col("record_text")).alias("record_text"),
-        "reason",
-        F.when(F.col("reason") == "bad_number", F.col("first_unfit")).alias("bad_column"),
+    return (
+        split_records(files, "file_id")
+        .withColumn("row", _evaluated_once(F.struct(*values)))
+        .withColumn("first_unfit", _evaluated_once(F.coalesce(*unfit, F.lit(None))))
+        .withColumn("reason", reason)
+        .select(
+            "file_id",
+            "row.*",
+            F.when(F.isnotnull("reason"), F.col("record_text")).alias("record_text"),
+            "reason",
+            F.when(F.col("reason") == "bad_number", F.col("first_unfit")).alias("bad_column"),
+        )
     )
 
 
