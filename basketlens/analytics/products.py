@@ -3,7 +3,7 @@
 Lines of unknown products stay in the sales reports, under null attributes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.coupons import is_coupon_line
@@ -72,53 +72,51 @@ def department_coupon_uplift(spark: SparkSession, source: Source) -> DataFrame:
 def product_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Drill sales and coupon sales down from the total (``depth`` 0) to sub-commodities (3)."""
     tables = open_tables(spark, source)
-    lines = tables["transaction_data"]
-    products = lines.groupBy("product_id").agg(
+    lines, product = tables["transaction_data"], tables["product"]
+    totals = lines.groupBy("product_id").agg(
+        F.lit(0).alias("from_depth"),
         F.count("*").alias("line_count"),
         sum_cents().alias("sales"),
         sum_cents(where=is_coupon_line()).alias("coupon_sales"),
     )
-    leaves = with_product(products, tables["product"], *HIERARCHY).unionByName(
-        _first_visits(with_product(in_baskets(lines), tables["product"], *HIERARCHY)),
-        allowMissingColumns=True,
-    )
-    level = len(HIERARCHY) - F.bit_count(F.grouping_id())
-    baskets_by_level = [
-        sum_where(F.col("count"), F.col("new_from") <= at) for at in range(len(HIERARCHY) + 1)
-    ]
-    nodes = leaves.rollup(*HIERARCHY).agg(
-        level.alias("depth"),
-        F.sum("line_count").alias("line_count"),
-        F.array(*baskets_by_level)[level].alias("baskets"),
-        F.sum("sales").alias("sales"),
-        F.sum("coupon_sales").alias("coupon_sales"),
-    )
+    baskets = _additive_basket_counts(with_product(in_baskets(lines), product, *HIERARCHY))
+    measures = ["line_count", "baskets", "sales", "coupon_sales"]
+
     depth = F.col("depth")
-    parent = [F.when(depth > level, F.col(name)) for level, name in enumerate(HIERARCHY, start=1)]
-    parent_sales = F.sum("sales").over(Window.partitionBy(depth, *parent))
+    parent_sales = F.sum("sales").over(Window.partitionBy(depth, *_node_at(depth - 1).values()))
     return (
-        nodes.select(depth, *nodes.drop("depth").columns)
+        with_product(totals, product, *HIERARCHY)
+        .unionByName(baskets, allowMissingColumns=True)
+        .withColumn("depth", F.explode(F.sequence("from_depth", F.lit(len(HIERARCHY)))))
+        .withColumns(_node_at(depth))
+        .groupBy(depth, *HIERARCHY)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
         .withColumn("parent_share", F.when(depth > 0, F.try_divide("sales", parent_sales)))
         .withColumns(in_dollars("sales", "coupon_sales"))
     )
 
 
-def _first_visits(lines: DataFrame) -> DataFrame:
-    """Make distinct basket counts add up along the hierarchy, with a single shuffle.
+def _node_at(depth: Column) -> dict[str, Column]:
+    """The hierarchy's columns, with nulls below ``depth``."""
+    return {name: F.when(depth >= level, F.col(name)) for level, name in enumerate(HIERARCHY, 1)}
+
+
+def _additive_basket_counts(lines: DataFrame) -> DataFrame:
+    """Count ``baskets`` per sub-commodity so that they add up, at ``from_depth`` and below.
 
-    A basket's sub-commodities are sorted, and each is ``new_from`` the first depth at which it
-    differs from the one before. A node's baskets are then its entries that are new at its depth.
+    A basket's sub-commodities are sorted, and each counts from the first depth at which it differs
+    from the one before. Lines are shuffled once, not once per depth as for a distinct count.
     """
     baskets = lines.groupBy("basket_id").agg(
         F.sort_array(F.collect_set(F.struct(*HIERARCHY))).alias("leaves")
     )
     entries = baskets.select("leaves", F.posexplode("leaves").alias("place", "leaf"))
     previous = F.get("leaves", F.col("place") - 1)
-    new_from = F.when(F.col("place") == 0, 0)
+    from_depth = F.when(F.col("place") == 0, 0)
     for depth, name in enumerate(HIERARCHY, start=1):
-        new_from = new_from.when(~previous[name].eqNullSafe(F.col("leaf")[name]), depth)
-    marked = entries.select("leaf.*", new_from.alias("new_from"))
-    return marked.groupBy(*marked.columns).count()
+        from_depth = from_depth.when(~previous[name].eqNullSafe(F.col("leaf")[name]), depth)
+    marked = entries.select("leaf.*", from_depth.alias("from_depth"))
+    return marked.groupBy(*marked.columns).agg(F.count("*").alias("baskets"))
 
 
 def manufacturer_coupon_cost(spark: SparkSession, source: Source) -> DataFrame:

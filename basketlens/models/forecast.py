@@ -24,12 +24,13 @@ PATTERN_PRIOR_DAYS = 200
 
 
 def department_sales_forecast(
-    spark: SparkSession, source: Source, horizon_days: int = 28
+    spark: SparkSession, source: Source, horizon_days: int = 28, held_out_days: int = 28
 ) -> DataFrame:
-    """Forecast the last ``horizon_days`` of the data from the days before them.
+    """Forecast each department's daily sales ``horizon_days`` ahead.
 
-    The forecast is an exponentially smoothed level times a weekday pattern. ``actual_sales`` and
-    ``naive_sales``, the mean of the preceding horizon, show how well it does.
+    The forecast is an exponentially smoothed level times a weekday pattern. It starts
+    ``held_out_days`` before the end of the data, so that ``actual_sales`` and ``naive_sales``, the
+    mean of the preceding horizon, show how well it does; pass 0 to forecast the days to come.
     """
     tables = open_tables(spark, source)
     lines = tables["transaction_data"].dropna(subset="day")
@@ -40,10 +41,10 @@ def department_sales_forecast(
     )
     daily = materialize(daily, "department-days")
     span = day_span(daily)
-    if span is None or span.last - horizon_days < span.first:
+    if span is None or span.last - held_out_days < span.first:
         return empty_frame(spark, FORECAST)
 
-    known = DayRange(span.first, span.last - horizon_days)
+    known = DayRange(span.first, span.last - held_out_days)
     history = daily.where(known.holds() & F.isnotnull("department"))
     half_life = _best_half_life(history, known, horizon_days)
     levels = history.groupBy("department").agg(
@@ -51,15 +52,17 @@ def department_sales_forecast(
         _level(known, half_life).alias("level"),
     )
     forecast = F.greatest(F.col("level") * F.col("weekday_factor"), F.lit(0.0))
+    actual = F.when(F.col("day") <= span.last, dollars(F.coalesce("sales", F.lit(0))))
+    days_ahead = F.sequence(F.lit(known.last + 1), F.lit(known.last + horizon_days))
     return (
-        levels.withColumn("day", F.explode(F.sequence(F.lit(known.last + 1), F.lit(span.last))))
+        levels.withColumn("day", F.explode(days_ahead))
         .withColumn("week_day", week_day(F.col("day")))
         .join(_weekday_factors(history, known), ["department", "week_day"])
         .join(daily, ["department", "day"], "left")
         .select(
             "department",
             "day",
-            dollars(F.coalesce("sales", F.lit(0))).alias("actual_sales"),
+            actual.alias("actual_sales"),
             "naive_sales",
             forecast.alias("forecast_sales"),
         )

@@ -61,14 +61,17 @@ def campaign_response_model(spark: SparkSession, source: Source, split_day: int
     )
 
 
-def household_lapse_model(spark: SparkSession, source: Source, away_days: int = 56) -> DataFrame:
-    """Score each household's risk of staying away for the last ``away_days`` of the data.
+def household_lapse_model(
+    spark: SparkSession, source: Source, away_days: int = 56, held_out_days: int = 56
+) -> DataFrame:
+    """Score each household's risk of staying away for the ``away_days`` after a cutoff.
 
+    The cutoff is ``held_out_days`` before the end of the data; pass 0 to score the weeks to come.
     The model is trained by asking the same question at earlier cutoffs, whose answers were all
-    known by the real one. ``lapsed`` is the outcome, for checking the scores.
+    known by then. ``lapsed`` is the outcome, for checking the scores, and null until it is known.
     """
     visits = materialize(household_visits(read_lines(spark, source)), "visits")
-    cutoff = visits.agg(F.max("day").cast("long") - away_days).scalar()
+    cutoff = visits.agg(F.max("day").cast("long") - held_out_days).scalar()
     snapshots = (
         visits.select("household_key")
         .distinct()
@@ -82,8 +85,9 @@ def household_lapse_model(spark: SparkSession, source: Source, away_days: int =
     )
 
     model = Classifier.fit(examples.where(F.col("steps_back") > 0), "lapsed")
+    outcome = F.when(F.lit(held_out_days >= away_days), F.col("lapsed")).alias("lapsed")
     return model.score(examples.where(F.col("steps_back") == 0)).select(
-        "household_key", F.col("recency_days").cast("int"), "lapsed", "probability"
+        "household_key", F.col("recency_days").cast("int"), outcome, "probability"
     )
 
 

@@ -18,15 +18,17 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block: int = BLOCK_PRODUC
     each. Baskets of every size count. Three exact steps keep the work in check:
 
     - A product in too few baskets cannot be part of a frequent pair, and is dropped first.
-    - Fewer than ``min_baskets`` baskets cannot make a pair frequent on their own. That many of
-      the widest baskets are never paired up; pairs found elsewhere are looked up in them.
+    - A runaway basket has more pairs than the table has rows. Fewer than ``min_baskets`` baskets
+      cannot make a pair frequent, so that many runaways are never paired up; the pairs found
+      elsewhere are looked up in them.
     - Any other basket wider than ``block`` is cut into blocks, which separate tasks pair up.
     """
     held = lines.select("basket_id", "product_id").dropna().distinct()
     held = materialize(flag_coupon_baskets(held, lines), "basket-products")
     wide = held.groupBy("basket_id").agg(F.count("*").alias("width")).where(F.col("width") > block)
     wide = materialize(wide, "wide-baskets")
-    widest = wide.orderBy(F.desc("width"), "basket_id").take(min_baskets - 1)
+    runaways = wide.where(F.col("width") ** 2 / 2 > held.count())
+    widest = runaways.orderBy(F.desc("width"), "basket_id").take(min_baskets - 1)
     set_aside = F.col("basket_id").isin([basket.basket_id for basket in widest])
 
     # Pairs are counted on numbers instead of text. Storing the numbers keeps them fixed on retry.
@@ -40,8 +42,12 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block: int = BLOCK_PRODUC
     products = materialize(products, "frequent-products")
     pairable = splittable_join(held.where(~set_aside), products, "product_id", how="inner")
     pairs = _count_pairs(splittable_join(pairable, wide, "basket_id"), block)
-    pairs = pairs.where(F.col("baskets") >= min_baskets - len(widest))
+    within_reach = pairs.where(F.col("baskets") >= min_baskets - len(widest))
+    return _complete_pairs(within_reach, products).where(F.col("baskets") >= min_baskets)
 
+
+def _complete_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Name both products of each pair, and add the baskets that were set aside."""
     described = products.select("item", F.struct("product_id", "baskets", "aside"))
     for end in ("low", "high"):
         pairs = splittable_join(pairs, described.toDF(end, f"{end}_product"), end, how="inner")
@@ -56,7 +62,7 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block: int = BLOCK_PRODUC
         (F.col("coupon_baskets") + F.size(with_coupon)).alias("coupon_baskets"),
         F.col("a.baskets").alias("baskets_a"),
         F.col("b.baskets").alias("baskets_b"),
-    ).where(F.col("baskets") >= min_baskets)
+    )
 
 
 def _count_pairs(held: DataFrame, block: int) -> DataFrame:

@@ -7,7 +7,7 @@ from basketlens.frames import union_all
 from basketlens.functions.money import dollars, sum_cents
 from basketlens.operators.intervals import day_bounds
 from basketlens.operators.keys import apply_key_rule
-from basketlens.schemas import DIMENSION_RULES
+from basketlens.schemas import DIMENSION_RULES, KeyRule
 from basketlens.sources.csv_files import read_csv, write_csv
 from basketlens.sources.range_folders import folder_name, write_ranges
 from basketlens.sources.storage import work_folder
@@ -59,9 +59,10 @@ def preview(table: DataFrame, key: str, rows: int = 10) -> DataFrame:
 
 def preview_tables(spark: SparkSession, source: Source, rows: int = 10) -> DataFrame:
     """Show a few rows of each table around the fact, cleaned as it is for publishing."""
-    return union_all(
-        preview(apply_key_rule(open_tables(spark, source)[name], rule), rule.column, rows).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, rule in DIMENSION_RULES.items()
-    )
+    tables = open_tables(spark, source)
+
+    def preview_of(name: str, rule: KeyRule) -> DataFrame:
+        shown = preview(apply_key_rule(tables[name], rule), rule.column, rows)
+        return shown.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(preview_of(name, rule) for name, rule in DIMENSION_RULES.items())

@@ -19,7 +19,7 @@ from basketlens.operators.baskets import enrich
 from basketlens.operators.intervals import day_span
 from basketlens.operators.keys import apply_key_rule
 from basketlens.quality.keys import report_key_problems
-from basketlens.schemas import DATASETS, DIMENSION_RULES, FACT, LINES
+from basketlens.schemas import DATASETS, DIMENSION_RULES, FACT
 from basketlens.session import run_together
 from basketlens.sources.catalog import declare_tables, declared_name
 from basketlens.sources.csv_files import read_csv, write_csv
@@ -136,7 +136,7 @@ class Publication:
 
     def _write(self, dataset: str) -> None:
         folder = model_folder(self.model_root, dataset)
-        table = self.tables[dataset].select(*DATASETS[dataset].names)
+        table = self.tables[dataset]
         if dataset in DIMENSION_RULES:
             cleaned = apply_key_rule(table, DIMENSION_RULES[dataset])
             write_csv(cleaned, f"{folder}/{dataset}.csv", replace=True)
@@ -158,7 +158,7 @@ class Publication:
 def enrich_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Every purchase line, once, with at most one campaign and its basket's two flags."""
     tables = open_tables(spark, source)
-    return enrich(tables["transaction_data"].select(*LINES.names), Offers.from_tables(tables))
+    return enrich(tables["transaction_data"], Offers.from_tables(tables))
 
 
 def publish_model(

@@ -25,8 +25,7 @@ def store_stage(spark: SparkSession, tables: Tables, stage_root: str) -> None:
     """Fill the stage zone from tables that are already typed, in place of landing files."""
 
     def store(dataset: str) -> None:
-        table = tables[dataset].select(*DATASETS[dataset].names)
-        write_csv(table, stage_folder(stage_root, dataset), replace=True)
+        write_csv(tables[dataset], stage_folder(stage_root, dataset), replace=True)
 
     run_together(spark, store, STAGE_TABLES)
 

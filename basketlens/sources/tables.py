@@ -34,9 +34,22 @@ class ParquetTables(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
 
+class _GivenTables(dict[str, DataFrame]):
+    def __missing__(self, name: str) -> DataFrame:
+        raise KeyError(f"this job needs the table {name}, but its source has only {sorted(self)}")
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Resolve a job's ``source``: a folder of Parquet tables, or DataFrames by table name."""
-    return source if isinstance(source, Mapping) else ParquetTables(spark, str(source))
+    """Resolve a job's ``source``: a folder of Parquet tables, or DataFrames by table name.
+
+    Either way a table has exactly its declared columns, so a published fact can stand in for the
+    purchase lines.
+    """
+    if not isinstance(source, Mapping):
+        return ParquetTables(spark, str(source))
+    if isinstance(source, ParquetTables | _GivenTables):
+        return source
+    return _GivenTables({name: source[name].select(*SCHEMAS[name].names) for name in source})
 
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -29,7 +29,10 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
             ]
             table_folder.mkdir(parents=True, exist_ok=True)
             part = table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet"
-            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), part)
+            # A running stream must not see the file before it is complete.
+            unfinished = folder / "unfinished"
+            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), unfinished)
+            unfinished.rename(part)
     return str(folder)
 
 

@@ -138,6 +138,21 @@ def test_downloads_land_from_a_folder_and_replace_the_last_delivery(spark, tmp_p
     assert deliver("second", {"coupon.csv": f"{header}2,new,".encode()}) == [("new", None, "2")]
 
 
+def test_a_damaged_archive_gives_all_of_its_records_or_none(spark, tmp_path):
+    # Made up for the test: one archive cut off at every length, and with every byte changed.
+    intact = archive({"coupon.csv": "coupon_upc\na\nb\n"})
+    cut_off = [intact[:length] for length in range(len(intact))]
+    changed = [
+        intact[:at] + bytes([intact[at] ^ bits]) + intact[at + 1 :]
+        for at in range(len(intact))
+        for bits in (0x01, 0x04, 0xFF)
+    ]
+    files = [(n, n, "coupon", "coupon.csv.zip", data) for n, data in enumerate(cut_off + changed)]
+    pieces = unpack(open_tables(spark, write_tables(tmp_path, source_files=files))["source_files"])
+    assert pieces.select("file_id").distinct().count() == len(files)
+    assert_rows(pieces.select("file_text").distinct(), [(None,), ("coupon_upc\na\nb\n",)])
+
+
 def test_one_large_archive_is_cut_up_and_parsed_by_many_tasks(spark, tmp_path):
     count = PIECE_BYTES // 150
     text = "coupon_upc,product_id\r\n" + "".join(f"{n},{'é' * 100}\r\n" for n in range(count))

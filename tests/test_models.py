@@ -240,6 +240,19 @@ def test_forecasts_beat_the_mean_of_the_last_four_weeks(spark, folder, has_signa
         assert np.abs(forecast - actual).sum() < 0.9 * np.abs(naive - actual).sum()
 
 
+def test_nothing_held_out_looks_past_the_end_of_the_data(spark, tmp_path):
+    line = {"household_key": "h", "product_id": "p"}
+    source = write_tables(
+        tmp_path,
+        product=[{"product_id": "p", "department": "d"}],
+        transaction_data=[line | {"day": day, "sales_value": 1 + day % 7} for day in range(1, 141)],
+    )
+    forecasts = department_sales_forecast(spark, source, horizon_days=7, held_out_days=0)
+    assert_rows(forecasts, [("d", day, None, 4.0, 1.0 + day % 7) for day in range(141, 148)])
+    risk = household_lapse_model(spark, source, held_out_days=0).first()
+    assert (risk.recency_days, risk.lapsed) == (0, None) and risk.probability < 0.5
+
+
 @pytest.fixture(scope="module")
 def experiment(tmp_path_factory) -> str:
     """Made-up shoppers with a known effect, and audiences that favour big spenders.

@@ -33,7 +33,7 @@ def test_membership_is_never_null_and_never_repeats_rows(spark):
 @pytest.mark.parametrize("wide_baskets", [1, 6])
 def test_pairs_are_exact_with_baskets_wider_than_a_block(spark, wide_baskets):
     dice = random.Random(wide_baskets)
-    widths = [dice.randrange(1, 6) for _ in range(150)] + [35] * wide_baskets
+    widths = [dice.randrange(1, 6) for _ in range(150)] + [39] * wide_baskets + [20]
     baskets = [sorted(map(str, dice.sample(range(40), width))) for width in widths]
     lines = [
         (str(number), product, -float(number % 3 == 0))

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.analytics.exposure import active_campaigns
 from basketlens.functions.days import DayRange
 from basketlens.operators.attribution import Matches
 from basketlens.plans.audit import stale_days
@@ -66,6 +67,16 @@ def test_the_other_tables_are_published_clean(spark, awkward, model_root, datase
     assert_rows(published, sql_rows(awkward, PUBLISHED[dataset]))
 
 
+def test_reports_run_on_the_published_model(spark, awkward, model_root):
+    model = declare_model(spark, str(model_root))
+    tables = dict(open_tables(spark, awkward))
+    tables["campaign_desc"] = model["campaign_desc"]
+    tables["transaction_data"] = tables["transaction_data"].where(DayRange(-5, 60).holds())
+    assert_rows(active_campaigns(spark, model), rows_of(active_campaigns(spark, tables)))
+    with pytest.raises(KeyError, match="needs the table coupon"):
+        stale_days(spark, model, str(model_root))
+
+
 def test_repeated_keys_are_reported(spark, model_root):
     report = read_csv(spark, str(model_root / "reports" / "repeated_keys"))
     assert_rows(

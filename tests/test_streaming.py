@@ -1,12 +1,15 @@
 """Streams end at their definition, whatever the order of arrival and however they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from basketlens.jobs import STREAM_JOBS
 from basketlens.sources.tables import open_tables
+from basketlens.streaming import runner
 from basketlens.streaming.households import stream_redemption_match, stream_shopping_spells
 from basketlens.streaming.kpis import stream_rolling_kpis
-from basketlens.streaming.runner import STATE_SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_rows, write_tables
 
@@ -31,6 +34,40 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(spark, tmp_path, job):
     assert_matches_definition(result, source, job.__name__)
 
 
+def test_a_backlog_is_worked_off_in_several_micro_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    lines = awkward_tables()["transaction_data"]
+    for delivery in range(3):
+        source = write_tables(tmp_path / "inbox", transaction_data=lines[delivery::3])
+    result = stream_rolling_kpis(spark, source, str(tmp_path / "out"))
+    assert_matches_definition(result, source, "stream_rolling_kpis")
+    assert (tmp_path / "out" / "checkpoint" / "commits" / "2").exists()
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    def deliver(day: int) -> str:
+        line = {"household_key": "h", "day": day}
+        return write_tables(tmp_path / "inbox", transaction_data=[line])
+
+    def wait_for(batch_no: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "out" / "checkpoint" / "commits" / str(batch_no)).exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        root = str(tmp_path / "out")
+        running = pool.submit(stream_shopping_spells, spark, deliver(1), root, every="1 second")
+        try:
+            wait_for(0)
+            deliver(2)
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_rows(running.result(), [("h", 1, 2, 2, 0, 0.0)])
+
+
 def test_a_late_line_joins_two_spells(spark, tmp_path):
     def deliver(*days: int):
         lines = [{"household_key": "h", "day": day, "sales_value": 0.1} for day in days]
@@ -52,9 +89,9 @@ def test_a_late_purchase_backs_an_entry_that_stood_alone(spark, tmp_path):
 
 
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, no_rows):
-    before = [spark.conf.get(name, None) for name in STATE_SETTINGS]
+    before = [spark.conf.get(name, None) for name in runner.STATE_SETTINGS]
     assert stream_rolling_kpis(spark, no_rows).isEmpty()
-    assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == before
+    assert [spark.conf.get(name, None) for name in runner.STATE_SETTINGS] == before
 
 
 def test_a_static_frame_is_not_taken_for_a_stream(spark, awkward):
