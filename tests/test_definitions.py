@@ -1,15 +1,20 @@
-"""Every job that has a SQL definition returns exactly what the definition says."""
+"""Every batch job that has a SQL definition returns exactly what the definition says.
 
+The streams are held to theirs in ``test_streaming``.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from pathlib import Path
 
 import pytest
 
 from basketlens.definitions import sql_definition
-from basketlens.jobs import JOBS
+from basketlens.jobs import BATCH_JOBS, JOBS
 from tests.support import assert_matches_definition, sql_rows
 
-DEFINED = sorted(path.stem for path in Path(files("basketlens")).glob("*/sql/*.sql"))
+STATEMENTS = Path(files("basketlens")).glob("*/sql/*.sql")
+DEFINED = sorted(path.stem for path in STATEMENTS if JOBS[path.stem] in BATCH_JOBS)
 MAIN_JOBS = [
     "enrich_transactions",
     "publish_model",
@@ -22,16 +27,30 @@ MAIN_JOBS = [
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_awkward_tables(spark, awkward, name):
-    result = JOBS[name](spark, awkward)
-    assert_matches_definition(result, awkward, name)
-    assert sql_rows(awkward, sql_definition(name)), "the tables give this job nothing to do"
+def check(spark, folder: str, name: str) -> None:
+    result = JOBS[name](spark, folder)
+    assert_matches_definition(result, folder, name)
+    assert sql_rows(folder, sql_definition(name)), "the tables give this job nothing to do"
 
     plan = result._jdf.queryExecution().sparkPlan().toString()
     assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward):
+    """The selected checks, run a few at a time because a job on tiny tables leaves cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark, awkward, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_definition_on_awkward_tables(checks, name):
+    checks[name].result()
+
+
 @pytest.mark.parametrize("name", MAIN_JOBS)
 def test_job_matches_its_definition_on_the_sample(spark, sample, name):
-    assert_matches_definition(JOBS[name](spark, sample), sample, name)
+    check(spark, sample, name)
