@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from enum import Enum
 from typing import Any, get_args
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,14 @@ SOURCE_OPTIONS = {
 }
 
 
+class _StoreDays(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        try:
+            setattr(namespace, self.dest, DayRange(*values))
+        except ValueError as error:
+            raise argparse.ArgumentError(self, str(error)) from error
+
+
 def _options(command: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(command).parameters.values()
     return [parameter for parameter in parameters if parameter.name not in ("spark", "source")]
@@ -48,7 +57,9 @@ def _add_command(commands: Any, command: Callable) -> argparse.ArgumentParser:
     for option in _options(command):
         form = {"type": _kind(option)}
         if _kind(option) is DayRange:
-            form = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
+            form = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "action": _StoreDays}
+        elif issubclass(_kind(option), Enum):
+            form["choices"] = list(_kind(option))
         required = option.default is option.empty
         hint = None if required or option.default is None else f"default: {option.default}"
         flag = "--" + option.name.replace("_", "-")
@@ -90,10 +101,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("basketlens").setLevel(logging.INFO)
 
-    given = {}
-    for option in _options(arguments.command):
-        if (value := getattr(arguments, option.name)) is not None:
-            given[option.name] = DayRange(*value) if _kind(option) is DayRange else value
+    values = {option.name: vars(arguments)[option.name] for option in _options(arguments.command)}
+    given = {name: value for name, value in values.items() if value is not None}
 
     spark = build_session()
     if arguments.command in CATALOG_COMMANDS:

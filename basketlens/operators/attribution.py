@@ -9,7 +9,7 @@ once, however often the inputs repeat, and the joins never multiply a purchase.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from basketlens.sources.tables import Tables
 PERIOD_FIELDS = ["start_day", "campaign", "first_day", "last_day"]
 
 
-class Matches(Enum):
+class Matches(StrEnum):
     """What becomes of a coupon line that matches more than once."""
 
     ONE = "one"
@@ -53,7 +53,7 @@ class Offers:
 
         def entries(table: DataFrame, *columns: str) -> DataFrame:
             filled = table.select(*columns).dropna()
-            if matches is Matches.ONE:
+            if matches == Matches.ONE:
                 return filled.withColumn("copies", F.lit(1))
             return filled.groupBy(*columns).agg(F.count("*").alias("copies"))
 
@@ -96,7 +96,7 @@ class Offers:
             return F.try_element_at("coupon_rows", period["campaign"])
 
         found = F.filter("periods", lambda period: counts(period) & coupon_rows(period).isNotNull())
-        if self.matches is Matches.EVERY:
+        if self.matches == Matches.EVERY:
             found = F.transform(
                 found, lambda match: match.withField("copies", match["copies"] * coupon_rows(match))
             )
@@ -113,7 +113,7 @@ class Offers:
     def attribute(self, purchases: DataFrame) -> DataFrame:
         """Add ``campaign``, which is null for rows without a match."""
         matched = self.match(purchases)
-        if self.matches is Matches.ONE:
+        if self.matches == Matches.ONE:
             winner = F.array_max("matches")["campaign"]
             return matched.select(*purchases.columns, winner.alias("campaign"))
         return (

@@ -30,10 +30,11 @@ def declare_tables(
     drop_tables(spark, schema_name, map(declared_name, layouts))
     declared = {}
     for dataset, layout in layouts.items():
-        make_folder(spark, folders[dataset])
+        # The catalog would take a relative path as relative to the schema's own folder.
+        location = make_folder(spark, folders[dataset])
         name = f"{schema_name}.{declared_name(dataset)}"
         declared[dataset] = spark.catalog.createTable(
-            name, folders[dataset], "csv", layout, header="true", **READ_OPTIONS
+            name, location, "csv", layout, header="true", **READ_OPTIONS
         )
     return declared
 

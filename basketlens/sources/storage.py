@@ -27,10 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it exists."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents, unless it exists, and return its absolute address."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

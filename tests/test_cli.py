@@ -12,10 +12,12 @@ def test_help_lists_every_job():
     assert not [name for name in JOBS if name not in text]
 
 
-def test_a_job_needs_exactly_one_source():
-    for sources in [[], ["--tables", "a", "--stage", "b"]]:
-        with pytest.raises(SystemExit):
-            build_parser().parse_args(["dataset_profile", *sources])
+@pytest.mark.parametrize(
+    "options", ["", "--tables a --stage b", "--tables a --days 9 3", "--tables a --matches some"]
+)
+def test_wrong_options_are_refused_before_spark_starts(options):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["publish_model", *options.split()])
 
 
 def test_from_downloads_to_a_report_on_the_declared_model(spark, awkward, tmp_path):

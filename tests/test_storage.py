@@ -1,6 +1,7 @@
 """CSV folders, the catalog and the keyed table."""
 
 import math
+import os
 from itertools import product
 
 import pytest
@@ -64,6 +65,12 @@ def test_declaring_and_dropping_tables_leaves_their_files(spark, awkward, tmp_pa
     assert files_in(tmp_path) == written
 
 
+def test_tables_can_be_declared_over_a_relative_path_with_a_space(spark, awkward, tmp_path):
+    root = os.path.relpath(tmp_path / "stage zone")
+    store_stage(spark, open_tables(spark, awkward), root)
+    assert_rows(declare_stage(spark, root, "nearby")["coupon"], sql_rows(awkward, "FROM coupon"))
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.sql("CREATE SCHEMA occupied")
     spark.range(3).write.saveAsTable("occupied.product")
