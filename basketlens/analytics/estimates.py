@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.coupons import is_coupon_line
 from basketlens.functions.money import dollars, sum_where
-from basketlens.operators.baskets import basket_totals, flag_coupon_baskets, in_baskets
+from basketlens.operators.baskets import basket_totals, baskets_where, in_baskets
 from basketlens.operators.dimensions import with_product
+from basketlens.operators.joins import flag_members
 from basketlens.schemas import DOUBLE, INT, LINES, layout
+from basketlens.session import task_count
 from basketlens.sources.storage import materialize, store, work_folder
 from basketlens.sources.tables import Source, open_tables, read_lines
 
@@ -116,8 +118,9 @@ def basket_sample(spark: SparkSession, source: Source, one_in: int = 10) -> Data
     lines = in_baskets(read_lines(spark, source))
     drawn = F.xxhash64("basket_id") / 2.0**64 + 0.5 < 1 / one_in
     weight = F.when(F.col("basket_with_disc"), 1).otherwise(one_in)
+    coupon_baskets = materialize(baskets_where(lines, is_coupon_line()), "coupon-baskets")
     return (
-        flag_coupon_baskets(lines, lines)
+        flag_members(lines, coupon_baskets, "basket_with_disc")
         .where(F.col("basket_with_disc") | drawn)
         .select(*LINES.names, weight.alias("sample_weight"))
     )
@@ -158,7 +161,8 @@ def coupon_gap_interval(spark: SparkSession, source: Source, resamples: int = 2_
         return F.try_divide(dollars(F.sum(f"sales_{kind}")), F.sum(f"baskets_{kind}"))
 
     gap = (mean_value("with") - mean_value("without")).alias("gap")
-    gaps = households.mapInPandas(resample, RESAMPLE_TOTALS).groupBy("resample").agg(gap)
+    spread = households.repartition(task_count(spark), "seed")
+    gaps = spread.mapInPandas(resample, RESAMPLE_TOTALS).groupBy("resample").agg(gap)
     return (
         households.agg(F.count("*").alias("households"), gap)
         .withColumn("bounds", gaps.agg(F.percentile("gap", [0.025, 0.975])).scalar())

@@ -1,6 +1,6 @@
 """Audiences built from what households buy: segments and lookalikes."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketlens.frames import empty_frame, fetch_bounded
 from basketlens.models.features import purchase_mix
 from basketlens.operators.attribution import coupon_lines
+from basketlens.operators.clustering import fit_clusters
 from basketlens.operators.joins import flag_members
 from basketlens.operators.neighbours import nearest_neighbours
 from basketlens.schemas import BIGINT, DOUBLE, INT, TEXT, layout
@@ -41,7 +42,7 @@ def household_segments(
     profiles = profiles.withColumn("features", array_to_vector("shares"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, maxIter=50, tol=1e-3, seed=seed).fit(profiles)
+        return fit_clusters(profiles, segments, seed, maxIter=50, tol=1e-3)
 
     best = min(run_together(spark, fit, range(starts)), key=lambda run: run.summary.trainingCost)
     assigned = best.transform(profiles).withColumnRenamed("prediction", "segment")

@@ -1,12 +1,21 @@
-"""Coupon products to recommend to each household."""
+"""Coupon products to recommend to each household.
+
+Matrix factorisation finds the products that the same households buy, and these form a shelf. A
+score is the product's popularity times the household's affinity for its shelf. All households
+therefore rank a shelf in the same order, and their best-scoring products are found exactly by
+reading the top of each shelf, without scoring every product for everyone.
+"""
 
 import math
 
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.frames import empty_frame
+from basketlens.operators.clustering import fit_clusters
 from basketlens.operators.joins import flag_members, splittable_join
 from basketlens.operators.ranking import number_rows
 from basketlens.schemas import DOUBLE, INT, TEXT, layout
@@ -19,23 +28,21 @@ RECOMMENDATIONS = layout(household_key=TEXT, product_rank=INT, product_id=TEXT,
 TASTE_FACTORS = 8
 ALS_PASSES = 5
 RATINGS_PER_BLOCK_PAIR = 25_000
-# A shortlist is spelled out in stretches of this many products, which different tasks can take.
+
+SHELVES = 8
+# Each household starts as if it had bought this many products per shelf at the average rate.
+AFFINITY_PRIOR = 5
+# A shelf is read in stretches of this many products, which different tasks can take.
 STRETCH = 1_024
 
 
 def coupon_recommendations(
-    spark: SparkSession,
-    source: Source,
-    count: int = 10,
-    held_out_days: int = 91,
-    shortlist: int = 100,
+    spark: SparkSession, source: Source, count: int = 10, held_out_days: int = 91
 ) -> DataFrame:
     """Recommend to each household ``count`` coupon products that it has not bought yet.
 
-    Tastes are learned by matrix factorisation from all purchases but those of the last
-    ``held_out_days``, which are left for checking; pass 0 to use everything. Scoring every product
-    for every household would not scale, so each household ranks a ``shortlist`` of the most
-    widely bought coupon products that are new to it.
+    Tastes are learned from all purchases but those of the last ``held_out_days``, which are left
+    for checking; pass 0 to use everything.
     """
     tables = open_tables(spark, source)
     lines = tables["transaction_data"].select("household_key", "product_id", "day").dropna()
@@ -44,50 +51,83 @@ def coupon_recommendations(
     if bought.isEmpty():
         return empty_frame(spark, RECOMMENDATIONS)
 
-    # Coupon products come first, by popularity, so an item's number is its place in a shortlist.
-    products = flag_members(
-        bought.groupBy("product_id").count(), tables["coupon"].select("product_id"), "has_coupon"
-    )
-    products = number_rows(products, "item", F.desc("has_coupon"), F.desc("count"), "product_id")
-    products = materialize(products.drop("count"), "items")
-    bought = splittable_join(bought, products, "product_id", how="inner")
-    households = bought.groupBy("household_key").agg(F.count_if("has_coupon").alias("known"))
-    households = materialize(number_rows(households, "user", "household_key"), "users")
-    ratings = splittable_join(bought, households, "household_key", how="inner")
-    ratings = materialize(ratings.select("user", "item", F.lit(1.0).alias("rating")), "ratings")
+    products = _shelve(bought, tables["coupon"])
+    known = splittable_join(bought, products, "product_id", how="inner")
+    candidates = _top_places(_affinities(known, products), count)
+    new = candidates.join(known.where("has_coupon"), ["household_key", "place"], "left_anti")
 
-    # Every block of households meets every block of products, so keep those meetings worthwhile.
-    blocks = min(task_count(spark), math.isqrt(ratings.count() // RATINGS_PER_BLOCK_PAIR) + 1)
-    tastes = ALS(
-        rank=TASTE_FACTORS,
-        maxIter=ALS_PASSES,
-        regParam=0.05,
-        implicitPrefs=True,
-        alpha=3.0,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=1,
-    ).fit(ratings)
-
-    offered = products.where("has_coupon").count()
-    candidates = _leading_items(households, max(shortlist, count), offered)
-    best_first = Window.partitionBy("household_key").orderBy(F.desc("score"), "item")
-    chosen = (
-        tastes.transform(candidates.join(ratings, ["user", "item"], "left_anti"))
-        .withColumn("score", F.col("prediction").cast("double"))
+    best_first = Window.partitionBy("household_key").orderBy(F.desc("score"), "product_id")
+    return (
+        splittable_join(new, products, "place", how="inner")
+        .withColumn("score", F.col("affinity") * F.col("buyers"))
         .withColumn("product_rank", F.row_number().over(best_first))
         .where(F.col("product_rank") <= count)
+        .select(*RECOMMENDATIONS.names)
+    )
+
+
+def _product_directions(bought: DataFrame) -> DataFrame:
+    """Factorise who bought what, and give each product ``id`` its unit vector as ``features``.
+
+    Keys are hashed to the integers that the method needs; two that collide share a vector.
+    """
+    ratings = bought.selectExpr("hash(household_key) user", "hash(product_id) item", "1F rating")
+    # Every block of households meets every block of products, so keep those meetings worthwhile.
+    worthwhile = math.isqrt(bought.count() // RATINGS_PER_BLOCK_PAIR) + 1
+    learner = ALS(
+        rank=TASTE_FACTORS, maxIter=ALS_PASSES, regParam=0.05, implicitPrefs=True, alpha=3.0, seed=1
+    )
+    learner.setNumBlocks(min(worthwhile, task_count(bought.sparkSession)))
+    factors = learner.fit(ratings).itemFactors
+    vectors = factors.select("id", array_to_vector("features").alias("raw"))
+    return Normalizer(inputCol="raw", outputCol="features").transform(vectors).drop("raw")
+
+
+def _shelve(bought: DataFrame, coupon: DataFrame) -> DataFrame:
+    """Give each product a ``shelf`` and a ``place``: coupon products first, by ``buyers``."""
+    directions = materialize(_product_directions(bought), "product-directions")
+    clusters = fit_clusters(directions, SHELVES, maxIter=10, predictionCol="shelf")
+    products = (
+        bought.groupBy("product_id")
+        .agg(F.count("*").alias("buyers"))
+        .join(clusters.transform(directions), F.hash("product_id") == F.col("id"))
+        .select("product_id", "buyers", "shelf")
+    )
+    products = flag_members(products, coupon.select("product_id"), "has_coupon")
+    order = ["shelf", F.desc("has_coupon"), F.desc("buyers"), "product_id"]
+    return materialize(number_rows(products, "place", *order), "shelves")
+
+
+def _affinities(known: DataFrame, products: DataFrame) -> DataFrame:
+    """Per household and shelf: how many times more than expected it buys there."""
+    shelves = products.groupBy("shelf").agg(
+        F.sum("buyers").alias("shelf_buyers"),
+        F.min("place").alias("top"),
+        F.count_if("has_coupon").alias("offered"),
+    )
+    seen = known.groupBy("household_key", "shelf").agg(
+        F.count("*").alias("seen"), F.count_if("has_coupon").alias("seen_offers")
+    )
+    household = Window.partitionBy("household_key")
+    share = F.col("shelf_buyers") / F.sum("shelf_buyers").over(household)
+    expected = F.sum("seen").over(household) * share
+    every_shelf = F.explode(F.sequence(F.lit(0), F.lit(SHELVES - 1)))
+    households = seen.select("household_key").distinct().withColumn("shelf", every_shelf)
+    return (
+        splittable_join(households, shelves, "shelf", how="inner")
+        .join(seen, ["household_key", "shelf"], "left")
+        .fillna(0)
+        .withColumn("affinity", (F.col("seen") + AFFINITY_PRIOR) / (expected + AFFINITY_PRIOR))
     )
-    return splittable_join(chosen, products, "item", how="inner").select(*RECOMMENDATIONS.names)
 
 
-def _leading_items(households: DataFrame, unseen: int, offered: int) -> DataFrame:
-    """Per household, enough of the first ``offered`` items to include ``unseen`` new ones."""
-    depth = F.least(F.col("known") + unseen, F.lit(offered))
-    stretch_end = F.least(F.col("start") + STRETCH, depth) - 1
+def _top_places(affinities: DataFrame, count: int) -> DataFrame:
+    """Spell out each household's shelves by ``place``, far enough for ``count`` new products."""
+    last = F.col("top") + F.least(F.col("seen_offers") + count, "offered") - 1
+    stretch = F.sequence("start", F.least(F.col("start") + STRETCH - 1, last))
     return (
-        households.where(depth > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(STRETCH))))
-        .repartition(task_count(households.sparkSession), "user", "start")
-        .select("household_key", "user", F.explode(F.sequence("start", stretch_end)).alias("item"))
+        affinities.where(F.col("offered") > 0)
+        .withColumn("start", F.explode(F.sequence("top", last, F.lit(STRETCH))))
+        .repartition(task_count(affinities.sparkSession), "household_key", "start")
+        .select("household_key", "affinity", F.explode(stretch).alias("place"))
     )

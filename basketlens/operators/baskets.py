@@ -75,8 +75,8 @@ def enrich(lines: DataFrame, offers: Offers, within: Sequence[str] = ()) -> Data
     """Turn purchase lines into fact rows by adding ``campaign`` and the two basket flags.
 
     The few coupon lines are attributed at once and stored. That saves matching them again for
-    the flags, and it lets Spark see how small the flags are before it plans the join, so a daily
-    run attaches them without shuffling the lines.
+    the flags, and it lets Spark see their size before it plans the join: flags that are small
+    enough to broadcast are attached without shuffling the lines, and others cost one shuffle.
     """
     with_coupon, without_coupon = split_by_coupon(lines)
     attributed = materialize(offers.attribute(with_coupon), "attributed-lines")

@@ -9,12 +9,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.frames import empty_frame
+from basketlens.operators.clustering import fit_clusters
 from basketlens.operators.joins import splittable_join
 from basketlens.schemas import DOUBLE, INT, TEXT, layout
 from basketlens.session import task_count
@@ -73,8 +73,8 @@ def _fit_centres(candidates: DataFrame, cells: int) -> np.ndarray:
         return pd.Series(list(_fold(features, weights)))
 
     points = candidates.select(array_to_vector(folded("features", "weights")).alias("features"))
-    clustering = KMeans(k=cells, initMode="random", maxIter=5, distanceMeasure="cosine", seed=1)
-    return np.array(clustering.fit(points).clusterCenters(), dtype=np.float32)
+    clusters = fit_clusters(points, cells, initMode="random", maxIter=5, distanceMeasure="cosine")
+    return np.array(clusters.clusterCenters(), dtype=np.float32)
 
 
 def _nearest_cells(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.days import DayRange
 from basketlens.functions.money import dollars, sum_cents
 from basketlens.plans.landing import land
 from basketlens.plans.publishing import MODEL_SCHEMA, Publication, declare_model
@@ -15,18 +16,19 @@ def files_to_model(
     spark: SparkSession,
     source: Source,
     root: str | None = None,
+    days: DayRange | None = None,
     stage_schema: str = STAGE_SCHEMA,
     model_schema: str = MODEL_SCHEMA,
 ) -> DataFrame:
     """Land, declare, clean, enrich and publish, with the zones ``stage`` and ``prod`` in ``root``.
 
-    Every line is published once. Returns the stored fact's lines and sales per day and campaign,
-    as control totals.
+    Every line of ``days``, by default all days, is published once. Returns the stored fact's
+    lines and sales per day and campaign, as control totals.
     """
     root = root or work_folder(spark, "lake")
     land(open_tables(spark, source)["source_files"], f"{root}/stage")
     stage = declare_stage(spark, f"{root}/stage", stage_schema)
-    Publication(spark, stage, f"{root}/prod").run()
+    Publication(spark, stage, f"{root}/prod", days).run()
     fact = declare_model(spark, f"{root}/prod", model_schema)["transaction_data"]
     return fact.groupBy("day", "campaign").agg(
         F.count("*").alias("line_count"), dollars(sum_cents()).alias("sales")

@@ -31,7 +31,9 @@ def write_range(lines: DataFrame, root: str, days: DayRange) -> None:
     """
     for other in stored_ranges(lines.sparkSession, root):
         if other != days and other.overlaps(days):
-            raise ValueError(f"{days.label} overlaps {other.label}, which is already in {root}")
+            raise ValueError(
+                f"{days.label} overlaps {other.label} in {root}; repeat that range or add new days"
+            )
     write_csv(lines, f"{root}/{range_folder(days)}", replace=True)
 
 

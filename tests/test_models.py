@@ -63,6 +63,14 @@ def test_no_rows_in_gives_no_rows_out(spark, no_rows, model):
     assert rows_of(model(spark, no_rows)) == []
 
 
+def test_a_single_product_can_be_recommended(spark, tmp_path):
+    purchases = [("a", "p"), ("a", "q"), ("b", "q")]
+    lines = [{"household_key": key, "product_id": name, "day": 1} for key, name in purchases]
+    source = write_tables(tmp_path, transaction_data=lines, coupon=[("u", "p", "1")])
+    found = coupon_recommendations(spark, source, held_out_days=0)
+    assert_rows(found.drop("score"), [("b", 1, "p")])
+
+
 def test_response_scores_match_past_coupon_use_or_better(spark, folder, has_signal):
     expected = sql_rows(
         folder,
@@ -220,6 +228,12 @@ def test_recommendations_are_new_products_and_beat_popularity(spark, folder, has
         assert hits > popular_hits
 
 
+def test_recommendations_are_the_top_of_the_ranking_of_all_candidates(spark, sample):
+    everything = rows_of(coupon_recommendations(spark, sample, count=10_000))
+    best = [row for row in everything if row[1] <= 3]
+    assert_rows(coupon_recommendations(spark, sample, count=3), best)
+
+
 def test_forecasts_beat_the_mean_of_the_last_four_weeks(spark, folder, has_signal):
     expected = sql_rows(
         folder,

@@ -3,6 +3,7 @@
 import math
 import os
 from itertools import product
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -121,6 +122,12 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")
+
+
 def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
     assert len(fetch_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):
