@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
