@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.coupons import is_coupon_line
-from basketlens.functions.money import dollars, sum_cents
+from basketlens.functions.money import dollars, sum_cents, sum_where
 from basketlens.operators.campaigns import campaign_spans, contacts, offered_products
 from basketlens.operators.dimensions import with_product
 from basketlens.operators.joins import flag_members, splittable_join
@@ -88,9 +88,10 @@ def coupon_brand_switching(spark: SparkSession, source: Source) -> DataFrame:
 def returned_coupon_purchases(
     spark: SparkSession, source: Source, within_days: int = 28
 ) -> DataFrame:
-    """List the coupon purchases whose product the household brought back ``within_days``.
+    """Per household, how many of its coupon purchases it brought back ``within_days``.
 
-    The discount was granted, but the sale did not last. A return is a line with negative quantity.
+    For those the discount was granted but the sale did not last, and a high rate suggests misuse.
+    A purchase is a product and day, and a return is a line of that product with negative quantity.
     """
     discounted = is_coupon_line() & (F.col("quantity") > 0)
     days = (
@@ -100,11 +101,20 @@ def returned_coupon_purchases(
         .groupBy("household_key", "product_id", "day")
         .agg(
             F.count_if(discounted).alias("coupon_lines"),
-            dollars(sum_cents("coupon_disc", where=discounted)).alias("coupon_disc"),
+            sum_cents("coupon_disc", where=discounted).alias("coupon_disc"),
             F.min(F.when(~discounted, F.col("day"))).alias("return_day"),
         )
     )
     from_then_on = Window.partitionBy("household_key", "product_id").orderBy(F.desc("day"))
     in_time = F.col("return_day").cast("long") - F.col("day") <= within_days
-    next_returns = days.withColumn("return_day", F.min("return_day").over(from_then_on))
-    return next_returns.where((F.col("coupon_lines") > 0) & in_time)
+    return (
+        days.withColumn("return_day", F.min("return_day").over(from_then_on))
+        .where(F.col("coupon_lines") > 0)
+        .groupBy("household_key")
+        .agg(
+            F.count("*").alias("coupon_purchases"),
+            F.count_if(in_time).alias("returned_purchases"),
+            dollars(sum_where(F.col("coupon_disc"), in_time)).alias("returned_coupon_disc"),
+        )
+        .withColumn("return_rate", F.col("returned_purchases") / F.col("coupon_purchases"))
+    )

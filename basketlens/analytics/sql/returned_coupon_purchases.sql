@@ -1,12 +1,18 @@
-SELECT p.*, min(r.day) AS return_day
-FROM (
-    SELECT household_key, product_id, day,
-        count(*) AS coupon_lines,
-        sum(coupon_off)::DOUBLE AS coupon_disc
-    FROM lines
+WITH purchases AS (
+    SELECT household_key, sum(coupon_off) AS granted, EXISTS (
+        FROM transaction_data r
+        WHERE r.household_key = p.household_key AND r.product_id = p.product_id
+            AND r.quantity < 0 AND r.day BETWEEN p.day AND p.day + 28
+    ) AS came_back
+    FROM lines p
     WHERE is_coupon AND quantity > 0
+        AND household_key IS NOT NULL AND product_id IS NOT NULL AND day IS NOT NULL
     GROUP BY household_key, product_id, day
-) p
-JOIN lines r USING (household_key, product_id)
-WHERE r.quantity < 0 AND r.day BETWEEN p.day AND p.day + 28
-GROUP BY ALL
+)
+SELECT household_key,
+    count(*) AS coupon_purchases,
+    count(*) FILTER (came_back) AS returned_purchases,
+    sum(if(came_back, granted, 0))::DOUBLE AS returned_coupon_disc,
+    returned_purchases / coupon_purchases AS return_rate
+FROM purchases
+GROUP BY household_key
