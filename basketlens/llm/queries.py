@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.bpe import encode_texts, read_ranks
 from basketlens.llm.decontamination import find_leaks
 from basketlens.llm.html_extraction import elect_host_paths, extract_main_text
+from basketlens.llm.jaccard_join import similarity_components
 from basketlens.llm.language_id import fit_language_model, identify_languages
 from basketlens.llm.quality_classifier import fit_quality_model, score_quality
 from basketlens.llm.sharding import (
@@ -16,6 +17,7 @@ from basketlens.llm.sharding import (
     number_within_shards,
     update_slot_map,
 )
+from basketlens.llm.surrogates import replace_personal_data
 from basketlens.llm.tables import in_fold, read_corpus_table
 from basketlens.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from basketlens.llm.weak_supervision import judge_quality, measure_texts
@@ -23,6 +25,10 @@ from basketlens.sources.storage import materialize, work_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Spark hides settings with "secret" in their name from its logs. The fallback is for trials only.
+KEY_SETTING = "spark.basketlens.surrogates.secret"
+TRIAL_KEY = "not a secret"
+
 URL_RULES = (
     (ALLOW, "com", "/"),
     (BLOCK, "example.com", "/en/"),
@@ -37,6 +43,17 @@ def multilingual_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key for surrogates, from the session setting ``KEY_SETTING``."""
+    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text with surrogates for personal data, and how many were put in."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark))
+
+
 def token_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -106,6 +123,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group under 85% Jaccard similarity of four-word shingles."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return similarity_components(docs, width=4, min_percent=85)
+
+
 def shard_assignments(
     spark: SparkSession, folder: str, shards: int = 8, map_folder: str | None = None
 ) -> DataFrame:
