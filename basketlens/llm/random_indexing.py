@@ -61,8 +61,8 @@ def _add_neighbours(table: np.ndarray, batch: pa.RecordBatch) -> None:
 def pool(text: bytes, vectors: np.ndarray) -> np.ndarray:
     """``POOLED_SIZE`` numbers that sum up the word vectors of a whole text; zeros if it has none.
 
-    They are the mean vector, its length, the mean cosine between neighbours and the mean of its
-    eighth power, which only near-equal neighbours raise, and the logarithm of the token count.
+    They are the mean vector, its length, the mean cosine between neighbours, the share of
+    neighbours that point the same way, and the logarithm of the token count.
     """
     rows = _rows(token_hashes(text))
     total, likeness = np.zeros(DIMENSIONS), np.zeros(2)
@@ -70,7 +70,7 @@ def pool(text: bytes, vectors: np.ndarray) -> np.ndarray:
         stretch = vectors.take(rows[first : first + TOKENS_AT_ONCE + 1], axis=0)
         total += stretch[:TOKENS_AT_ONCE].sum(axis=0)
         cosines = np.einsum("td,td->t", stretch[:-1], stretch[1:])
-        likeness += cosines.sum(), np.square(np.square(np.square(cosines))).sum()
+        likeness += cosines.sum(), np.count_nonzero(cosines > 0.999)
     tokens = max(1, len(rows))
     mean = total / tokens
     return np.concatenate([mean, [np.linalg.norm(mean)], likeness / tokens, [np.log(tokens)]])
