@@ -86,13 +86,25 @@ class Outline:
         return "".join(reversed(steps))
 
     def text_at(self, path: str) -> str:
-        """The blocks of text in the containers with this path, less the furniture inside them."""
-        matched, wanted = [0], [path == ""]
+        """The blocks of text in the containers with this path, less the furniture inside them.
+
+        Containers without a class need have nothing in common, so only the best of those counts.
+        """
+        matched = [0]
         for element, parent in self._with_parents():
             step, done = self._steps[element], matched[parent]
             matched.append(done + len(step) if done >= 0 and path.startswith(step, done) else -1)
-            is_container = bool(step) and matched[element] == len(path)
-            wanted.append(is_container or wanted[parent])
+        chosen = {
+            element
+            for element, tag in enumerate(self._tags)
+            if matched[element] == len(path) and tag in CONTAINER_TAGS
+        }
+        if len(chosen) > 1 and "." not in self._steps[min(chosen)]:
+            scores = self._scores()
+            chosen = {max(sorted(chosen), key=lambda element: scores.get(element, 0))}
+        wanted = [0 in chosen]
+        for element, parent in self._with_parents():
+            wanted.append(wanted[parent] or element in chosen)
 
         shown, blocks = self._shown(), defaultdict(list)
         for element, block, text in self._runs:
