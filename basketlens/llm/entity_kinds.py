@@ -39,6 +39,9 @@ ALPHABETS = {
 KEY_PREFIXES = "AKIA|ASIA|gh[pousr]_|sk-|[sr]k_live_|xox[abp]-"
 SECRET_WORDS = "token|secret|password|passwd|api[_-]?key|access[_-]?key|secret[_-]?key"
 
+# The leading digits of the major payment card networks.
+CARD_PREFIXES = "2[2-7]|3[04-8]|4|5[1-5]|6011|62|64[4-9]|65"
+
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
 START, END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
@@ -242,7 +245,7 @@ PATTERNS = {
     "ipv6": rf"{START}{HEXTET}:(?:(?:{HEXTET}:){{6}}|(?:{HEXTET}:){{1,5}}:(?:{HEXTET}:){{0,4}})"
     rf"{HEXTET}{END}",
     "iban": rf"{START}[A-Z]{{2}}\d\d(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9A-Z]{{1,3}})?{END}",
-    "card": rf"{START}(?<!\d\.)[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}"
+    "card": rf"{START}(?<!\d\.)(?={CARD_PREFIXES})\d{{4}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}"
     rf"|[ -]\d{{6}}[ -]\d{{4,5}}){END}",
     "ssn": rf"{START}\d{{3}}-\d\d-\d{{4}}{END}",
     "phone": rf"{START}(?:(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}"

@@ -104,14 +104,15 @@ def name_words(full_names: Column) -> Column:
 
 
 def name_kind(word: Column, full_names: Column) -> Column:
-    """Whether a word is a woman's or a man's given name, by the lists or its title, or a surname."""
+    """A word's kind: a woman's or a man's given name, by the lists or its title, or a surname."""
     lower, listed = F.lower(word), F.lower(F.array_join(full_names, "\n"))
 
     def is_listed(kind: str) -> Column:
         return F.array_contains(constant(common_names(kind), "array<string>"), lower)
 
     def follows(titles: str) -> Column:
-        return F.rlike(listed, F.concat(F.lit(rf"(?m)^(?:{titles.lower()})\.? "), lower, F.lit(" ")))
+        title = F.lit(rf"(?m)^(?:{titles.lower()})\.? ")
+        return F.rlike(listed, F.concat(title, lower, F.lit(" ")))
 
     return (
         F.when(is_listed(FEMALE), FEMALE)
