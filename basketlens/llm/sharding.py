@@ -37,8 +37,9 @@ class SlotMap:
 
     def slot(self, id_col: str) -> Column:
         """The virtual slot of a row of ``describe_records``."""
-        is_spread = F.array_contains(constant(self.spread_groups, "array<long>"), F.col("text_hash"))
-        key = F.when(is_spread, F.xxhash64(id_col)).otherwise(F.col("text_hash"))
+        group = F.col("text_hash")
+        is_spread = F.array_contains(constant(self.spread_groups, "array<long>"), group)
+        key = F.when(is_spread, F.xxhash64(id_col)).otherwise(group)
         return F.pmod(key, F.lit(len(self.shard_of_slot))).cast("int")
 
     def save(self, spark: SparkSession, folder: str) -> None:
