@@ -17,9 +17,15 @@ AMOUNTS = {
 
 
 def cents(amount: str) -> Column:
-    """A dollar column in cents, halves away from zero. Null, NaN and infinity count as 0."""
-    scaled = f"nanvl(`{amount}`, 0D) * 100"
-    return F.expr(f"coalesce(try_cast({scaled} + signum({scaled}) / 2 AS bigint), 0L)")
+    """A dollar column in cents, halves away from zero. Null, NaN and infinity count as 0.
+
+    Scaling can carry an amount such as 1.005 across the half, so those near one are rounded first,
+    as the decimals that they were written as. That is too slow to do for all.
+    """
+    value = f"nanvl(`{amount}`, 0D)"
+    nearest = f"rint({value} * 100)"
+    exact = f"if(abs({value} * 100 - {nearest}) > 0.49D, rint(round({value}, 2) * 100), {nearest})"
+    return F.expr(f"coalesce(try_cast({exact} AS bigint), 0L)")
 
 
 def sum_cents(amount: str = "sales_value", where: Column | None = None) -> Column:

@@ -27,6 +27,11 @@ def test_cents_are_exact_and_ignore_what_is_not_an_amount(spark):
     assert evaluate(spark, "x double", amounts, cents("x")) == expected
 
 
+def test_half_a_cent_rounds_as_it_was_written(spark):
+    amounts = [1.005, -1.005, 2.675, 1.0049999]
+    assert evaluate(spark, "x double", amounts, cents("x")) == [101, -101, 268, 100]
+
+
 def test_a_coupon_line_has_a_discount_of_either_sign(spark):
     discounts = [-0.5, 0.5, 0.001, 0.0, -0.0, None, math.nan]
     expected = [True] * 3 + [False] * 4
