@@ -12,6 +12,7 @@ from basketlens.operators.attribution import (
     Offers,
     contact_history,
     coupon_lines,
+    coupon_lines_with_campaign,
     coupon_purchases,
     matched_campaigns,
     matched_lines,
@@ -47,13 +48,12 @@ def attribution_coverage(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     first_campaign_day = campaign_spans(tables["campaign_desc"]).agg(F.min("first_day")).scalar()
     status = (
-        F.when(F.size("matches") > 0, "attributed")
+        F.when(F.isnotnull("campaign"), "attributed")
         .when(F.col("day") < first_campaign_day, "before_first_campaign")
         .otherwise("unmatched")
     )
     return (
-        Offers.from_tables(tables)
-        .match(coupon_lines(tables))
+        coupon_lines_with_campaign(tables)
         .withColumn("status", status)
         .groupBy("status")
         .agg(

@@ -11,19 +11,25 @@ from pyspark.sql import SparkSession
 
 from basketlens.functions.days import DayRange
 from basketlens.jobs import JOBS, STREAM_JOBS
-from basketlens.plans.publishing import declare_model
+from basketlens.plans.model_reports import write_model_reports
+from basketlens.plans.publishing import declare_model, open_model
 from basketlens.plans.staging import declare_stage, read_stage
 from basketlens.session import build_session
-from basketlens.sources.catalog import declared_tables, drop_schema
+from basketlens.sources.catalog import declared_tables, drop_schema, table_folder
 from basketlens.sources.downloads import read_downloads
 from basketlens.sources.records import read_text_files
 from basketlens.sources.tables import Source
 
-CATALOG_COMMANDS = [declare_stage, declare_model, drop_schema]
+# Commands that take no source.
+PLAIN_COMMANDS = [declare_stage, declare_model, drop_schema, write_model_reports]
+
+# In Python these default to a work folder, which would be gone by the time the command returns.
+OUTPUT_LOCATIONS = {"root", "stage_root", "model_root", "folder"}
 
 SOURCE_OPTIONS = {
     "--tables": "folder that holds each table as <name>.parquet",
     "--stage": "root of a stage zone",
+    "--model": "root of a model that was published with one row per line",
     "--schema": "catalog schema with declared tables",
     "--downloads": "folder of downloaded files, zipped or plain",
     "--purchase-files": "folder of unchecked CSV files of purchases",
@@ -58,9 +64,11 @@ def _add_command(commands: Any, command: Callable) -> argparse.ArgumentParser:
         form = {"type": _kind(option)}
         if _kind(option) is DayRange:
             form = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "action": _StoreDays}
+        elif _kind(option) is bool:
+            form = {"action": "store_true"}
         elif issubclass(_kind(option), Enum):
             form["choices"] = list(_kind(option))
-        required = option.default is option.empty
+        required = option.default is option.empty or option.name in OUTPUT_LOCATIONS
         hint = None if required or option.default is None else f"default: {option.default}"
         flag = "--" + option.name.replace("_", "-")
         parser.add_argument(flag, required=required, help=hint, **form)
@@ -68,7 +76,7 @@ def _add_command(commands: Any, command: Callable) -> argparse.ArgumentParser:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, and three that manage the catalog."""
+    """One subcommand per job, and a few that take no source."""
     parser = argparse.ArgumentParser("basketlens", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS.values():
@@ -77,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         for flag, meaning in SOURCE_OPTIONS.items():
             sources.add_argument(flag, help=meaning)
         job_parser.add_argument("--output", help="new folder for the result; else it is previewed")
-    for command in CATALOG_COMMANDS:
+    for command in PLAIN_COMMANDS:
         _add_command(commands, command)
     return parser
 
@@ -85,8 +93,14 @@ def build_parser() -> argparse.ArgumentParser:
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     if arguments.stage:
         return read_stage(spark, arguments.stage)
+    if arguments.model:
+        return open_model(spark, arguments.model)
     if arguments.schema:
-        return declared_tables(spark, arguments.schema)
+        tables = declared_tables(spark, arguments.schema)
+        if "transaction_data" in tables and "campaign" in tables["transaction_data"].columns:
+            fact_folder = table_folder(spark, f"{arguments.schema}.transactions")
+            return open_model(spark, fact_folder.rpartition("/")[0])
+        return tables
     if arguments.downloads:
         return {"source_files": read_downloads(spark, arguments.downloads)}
     if arguments.purchase_files:
@@ -105,7 +119,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = {name: value for name, value in values.items() if value is not None}
 
     spark = build_session()
-    if arguments.command in CATALOG_COMMANDS:
+    if arguments.command in PLAIN_COMMANDS:
         arguments.command(spark, **given)
         return
     result = arguments.command(spark, _source(spark, arguments), **given)

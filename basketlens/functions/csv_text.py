@@ -17,6 +17,9 @@ NUMBER_FORMS = {
     T.DoubleType(): r"\A-?[0-9]+(?:\.[0-9]+)?\z",
 }
 
+# The further forms in which Spark itself writes a double.
+WRITTEN_DOUBLE = r"\A(?:-?[0-9]\.[0-9]+E-?[0-9]+|-?Infinity|NaN)\z"
+
 
 def split_fields(record: Column) -> Column:
     """Split one record into an array of fields, unquoted but not trimmed."""
@@ -43,3 +46,11 @@ def parse_as(field: Column, data_type: T.DataType) -> Column:
     """Convert a field to a column's type. Empty fields and unfit numbers become null."""
     usable = field.rlike(NUMBER_FORMS[data_type]) if data_type in NUMBER_FORMS else field != ""
     return F.when(usable, field.try_cast(data_type))
+
+
+def parse_staged(field: Column, data_type: T.DataType) -> Column:
+    """Like ``parse_as``, for a stored field that was either delivered or written by Spark."""
+    if data_type == T.DoubleType():
+        written = F.when(field.rlike(WRITTEN_DOUBLE), field.try_cast(data_type))
+        return F.coalesce(parse_as(field, data_type), written)
+    return parse_as(field, data_type) if data_type in NUMBER_FORMS else field

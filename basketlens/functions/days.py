@@ -1,10 +1,17 @@
 """Arithmetic on day numbers. Day 1 opens the first week and the first period of any length."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The date of day 1, which ties arrival times to day numbers.
+FIRST_DATE = "2021-01-04"
+
+# The most distinct days that a job will list outside Spark; that is nearly three centuries.
+MAX_DAYS = 100_000
+
 
 @dataclass(frozen=True, order=True)
 class DayRange:
@@ -30,6 +37,66 @@ class DayRange:
         """Whether the two ranges share a day."""
         return self.first <= other.last and other.first <= self.last
 
+    def covers(self, other: "DayRange") -> bool:
+        """Whether every day of ``other`` is one of these."""
+        return other.is_within(self.stretches())
+
+    def is_within(self, stretches: Iterable["DayRange"]) -> bool:
+        """Whether ``stretches`` together leave no day from ``first`` to ``last`` out."""
+        missing = self.first
+        for stretch in sorted(stretches):
+            if stretch.first <= missing <= stretch.last:
+                missing = stretch.last + 1
+        return missing > self.last
+
+    def stretches(self) -> list["DayRange"]:
+        """The days as ranges without gaps."""
+        return [self]
+
+    def listed(self) -> list[int] | None:
+        """The days one by one if there may be gaps between them, and otherwise None."""
+        return None
+
+    def meets_period(self, start: Column, length: int) -> Column:
+        """Whether any of the days is in the period of ``length`` days that begins at ``start``."""
+        return start.between(self.first - length + 1, self.last)
+
+
+@dataclass(frozen=True)
+class DaySet(DayRange):
+    """Only some of the days from ``first`` to ``last``, such as those that a delivery touches."""
+
+    members: tuple[int, ...]
+
+    @classmethod
+    def of(cls, days: Iterable[int]) -> "DaySet":
+        """The set of one or more given days."""
+        members = tuple(sorted(set(days)))
+        return cls(members[0], members[-1], members)
+
+    def holds(self, day: str = "day") -> Column:
+        return super().holds(day) & F.expr(f"`{day}` IN ({', '.join(map(str, self.members))})")
+
+    def overlaps(self, other: DayRange) -> bool:
+        return any(other.first <= day <= other.last for day in self.members)
+
+    def stretches(self) -> list[DayRange]:
+        members = set(self.members)
+        firsts = (day for day in self.members if day - 1 not in members)
+        lasts = (day for day in self.members if day + 1 not in members)
+        return list(map(DayRange, firsts, lasts))
+
+    def listed(self) -> list[int]:
+        return list(self.members)
+
+    def meets_period(self, start: Column, length: int) -> Column:
+        return start.isin(sorted({day - (day - 1) % length for day in self.members}))
+
+
+def day_number(moment: Column | str) -> Column:
+    """The day number of a timestamp's date."""
+    return F.date_diff(F.to_date(moment), F.lit(FIRST_DATE).cast("date")).cast("long") + 1
+
 
 def period_number(day: Column, length: int) -> Column:
     """Number the consecutive periods of ``length`` days from 0; days before 1 get negatives."""

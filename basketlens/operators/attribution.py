@@ -10,6 +10,7 @@ once, however often the inputs repeat, and the joins never multiply a purchase.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from basketlens.functions.coupons import is_coupon_line
 from basketlens.functions.days import DayRange
 from basketlens.operators.campaigns import campaign_periods, campaign_spans, contacts
 from basketlens.operators.intervals import clip
-from basketlens.operators.joins import flag_members, splittable_join
+from basketlens.operators.joins import flag_members, salted_join, splittable_join
+from basketlens.schemas import LINES
 from basketlens.sources.storage import materialize
-from basketlens.sources.tables import Tables
+from basketlens.sources.tables import ModelTables, Tables
 
 # The fields of a match. Their order is the precedence among competing campaigns.
 PERIOD_FIELDS = ["start_day", "campaign", "first_day", "last_day"]
@@ -44,6 +46,7 @@ class Offers:
     by_household: DataFrame
     by_product: DataFrame
     matches: Matches
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = splittable_join
 
     @classmethod
     def from_tables(
@@ -84,6 +87,10 @@ class Offers:
             by_product=materialize(self.by_product, "product-offers"),
         )
 
+    def salted(self, ways: int) -> "Offers":
+        """Spread each household and product over ``ways`` tasks, where Spark cannot split them."""
+        return replace(self, join=partial(salted_join, ways=ways))
+
     def made_to(self, purchases: DataFrame, counts: Callable[[Column], Column]) -> DataFrame:
         """Add ``matches``: the periods that offer each row's product to its household.
 
@@ -100,8 +107,8 @@ class Offers:
             found = F.transform(
                 found, lambda match: match.withField("copies", match["copies"] * coupon_rows(match))
             )
-        mailed = splittable_join(purchases, self.by_household, "household_key")
-        offered = splittable_join(mailed, self.by_product, "product_id")
+        mailed = self.join(purchases, self.by_household, "household_key")
+        offered = self.join(mailed, self.by_product, "product_id")
         return offered.select(*purchases.columns, F.coalesce(found, F.array()).alias("matches"))
 
     def match(self, purchases: DataFrame) -> DataFrame:
@@ -147,9 +154,16 @@ def coupon_purchases(lines: DataFrame) -> DataFrame:
     )
 
 
+def coupon_lines_with_campaign(tables: Tables) -> DataFrame:
+    """Each coupon line, once, with the ``campaign`` that wins it or null; a model has it stored."""
+    if isinstance(tables, ModelTables):
+        return tables.fact.where(is_coupon_line()).select(*LINES.names, "campaign")
+    return Offers.from_tables(tables).attribute(coupon_lines(tables))
+
+
 def attributed_lines(tables: Tables) -> DataFrame:
     """Each coupon line that has a match, once, with the ``campaign`` that wins it."""
-    return Offers.from_tables(tables).attribute(coupon_lines(tables)).dropna(subset="campaign")
+    return coupon_lines_with_campaign(tables).dropna(subset="campaign")
 
 
 def matched_lines(tables: Tables) -> DataFrame:

@@ -1,20 +1,25 @@
 """Finding the days of a published fact that its source has moved away from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlens.frames import local_frame, union_all
 from basketlens.functions.money import dollars, sum_cents
-from basketlens.operators.attribution import Matches, Offers, split_by_coupon
-from basketlens.plans.publishing import read_published
-from basketlens.schemas import LINES
+from basketlens.operators.attribution import Matches, Offers
+from basketlens.operators.baskets import enrich
+from basketlens.operators.intervals import explode_days
+from basketlens.operators.joins import splittable_join
+from basketlens.schemas import FACT, INT, TEXT, layout
+from basketlens.sources.published_fact import PublishedFact, Run
+from basketlens.sources.storage import materialize
 from basketlens.sources.tables import Source, open_tables
 
-COMPARED = [*LINES.names, "campaign"]
+RUN_STRETCHES = layout(run_no=INT, rule=TEXT, first_day=INT, last_day=INT)
 
 
 def _daily_checksums(rows: DataFrame, side: str) -> DataFrame:
     # The hash skips nulls, so it is also told which columns they are in.
-    row_hash = F.xxhash64(*COMPARED, *map(F.isnull, COMPARED)).cast("decimal(20, 0)")
+    row_hash = F.xxhash64(*FACT.names, *map(F.isnull, FACT.names)).cast("decimal(20, 0)")
     return rows.groupBy("day").agg(
         F.count("*").alias(f"{side}_rows"),
         sum_cents().alias(f"{side}_sales"),
@@ -22,24 +27,40 @@ def _daily_checksums(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
-def stale_days(
-    spark: SparkSession, source: Source, model_root: str, matches: Matches = Matches.EVERY
-) -> DataFrame:
+def _run_days(spark: SparkSession, runs: list[Run]) -> DataFrame:
+    """Each ``day`` of each run, and whether a later run has ``replaced`` it."""
+    stretches = [
+        (number, matches, stretch.first, stretch.last)
+        for number, (days, matches) in enumerate(runs)
+        for stretch in days.stretches()
+    ]
+    days = explode_days(local_frame(spark, stretches, RUN_STRETCHES))
+    replaced = F.col("run_no") < F.max("run_no").over(Window.partitionBy("day"))
+    return materialize(days.withColumn("replaced", replaced), "run-days")
+
+
+def stale_days(spark: SparkSession, source: Source, model_root: str) -> DataFrame:
     """List the days that publishing ``source`` again would change in the stored fact.
 
-    Late lines, corrections and changes to the campaign tables all show. Days are compared by a
-    checksum that ignores row order, so neither side's lines are shuffled. ``matches`` must be the
-    rule that the fact was published with.
+    Each recorded run is repeated with its own days and rule, so a late line that only changes the
+    flags of its basket's lines on another day shows too, as do corrections, changes to the
+    campaign tables and days never published. Days are compared by a checksum that ignores order.
     """
-    tables = open_tables(spark, source)
-    lines = tables["transaction_data"].dropna(subset="day")
-    with_coupon, without_coupon = split_by_coupon(lines)
-    attributed = Offers.from_tables(tables, matches).attribute(with_coupon)
-    current = attributed.unionByName(without_coupon, allowMissingColumns=True)
-    published = read_published(spark, model_root, "transaction_data")
+    tables, fact = open_tables(spark, source), PublishedFact(spark, model_root)
+    runs = fact.runs()
+    latest_rule = runs[-1].matches if runs else Matches.EVERY.value
+    lines = splittable_join(
+        tables["transaction_data"].dropna(subset="day"), _run_days(spark, runs), "day"
+    ).fillna({"run_no": len(runs), "rule": latest_rule, "replaced": False})
+
+    def republished(rule: str) -> DataFrame:
+        offers = Offers.from_tables(tables, Matches(rule))
+        return enrich(lines.where(F.col("rule") == rule), offers, within=["run_no"])
+
+    current = union_all(map(republished, {latest_rule, *(run.matches for run in runs)}))
     return (
-        _daily_checksums(published, "published")
-        .join(_daily_checksums(current, "current"), "day", "full")
+        _daily_checksums(fact.read(), "published")
+        .join(_daily_checksums(current.where(~F.col("replaced")), "current"), "day", "full")
         .fillna(0)
         .where(F.col("published_checksum") != F.col("current_checksum"))
         .select(

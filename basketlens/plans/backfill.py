@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from basketlens.frames import fetch_bounded
 from basketlens.functions.coupons import is_coupon_line
-from basketlens.functions.days import DayRange, period_start
+from basketlens.functions.days import MAX_DAYS, DayRange, period_start
 from basketlens.functions.money import dollars, sum_cents
 from basketlens.operators.attribution import Offers, split_by_coupon
 from basketlens.operators.baskets import assemble_fact
 from basketlens.schemas import FACT, INT, layout
-from basketlens.sources.day_table import MAX_DAYS
-from basketlens.sources.storage import make_folder, materialize, read_note, work_folder, write_note
+from basketlens.sources.storage import (
+    make_folder,
+    materialize,
+    read_note,
+    require_layout,
+    work_folder,
+    write_note,
+)
 from basketlens.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
@@ -36,6 +42,7 @@ class Backfill:
         self.tables = open_tables(spark, source)
         self.root = root
         self.range_days = range_days
+        require_layout(spark, f"{root}/transactions", r"range_start=-?\d+")
         self._fix_range_length()
 
     def _fix_range_length(self) -> None:

@@ -7,7 +7,7 @@ from basketlens.functions.days import DayRange
 from basketlens.functions.money import dollars, sum_cents
 from basketlens.plans.landing import land
 from basketlens.plans.publishing import MODEL_SCHEMA, Publication, declare_model
-from basketlens.plans.staging import STAGE_SCHEMA, declare_stage
+from basketlens.plans.staging import STAGE_SCHEMA, declare_stage, read_stage
 from basketlens.sources.storage import work_folder
 from basketlens.sources.tables import Source, open_tables
 
@@ -27,8 +27,8 @@ def files_to_model(
     """
     root = root or work_folder(spark, "lake")
     land(open_tables(spark, source)["source_files"], f"{root}/stage")
-    stage = declare_stage(spark, f"{root}/stage", stage_schema)
-    Publication(spark, stage, f"{root}/prod", days).run()
+    declare_stage(spark, f"{root}/stage", stage_schema)
+    Publication(spark, read_stage(spark, f"{root}/stage"), f"{root}/prod", days).run()
     fact = declare_model(spark, f"{root}/prod", model_schema)["transaction_data"]
     return fact.groupBy("day", "campaign").agg(
         F.count("*").alias("line_count"), dollars(sum_cents()).alias("sales")

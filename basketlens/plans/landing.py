@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.joins import splittable_join
 from basketlens.operators.profiles import column_profile
-from basketlens.plans.staging import stage_folder
+from basketlens.plans.staging import stage_dataset, stage_folder
 from basketlens.schemas import DATASETS, LINES
 from basketlens.session import run_together
-from basketlens.sources.csv_files import as_text, read_csv, write_csv
+from basketlens.sources.csv_files import as_text, read_csv
 from basketlens.sources.downloads import is_archive, unpack
 from basketlens.sources.records import fields_by_name, split_records
-from basketlens.sources.storage import materialize, store, work_folder
+from basketlens.sources.storage import exists, materialize, store, work_folder
 from basketlens.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
@@ -34,11 +34,12 @@ def choose_files(pieces: DataFrame) -> DataFrame:
     )
 
 
-def land(source_files: DataFrame, stage_root: str) -> DataFrame:
+def land(source_files: DataFrame, stage_root: str, partial: bool = False) -> DataFrame:
     """Write each dataset's records to its stage folder, replacing what was landed before.
 
     Columns are bound by header name and values stay text. The choice of file per export is kept
-    in ``reports/exports`` under the stage root and returned.
+    in ``reports/exports`` under the stage root and returned. A dataset without any usable file is
+    emptied, with a warning, unless the delivery is marked ``partial``: then it stays as it was.
     """
     spark = source_files.sparkSession
     known = source_files.where(F.col("dataset").isin(*DATASETS))
@@ -49,20 +50,31 @@ def land(source_files: DataFrame, stage_root: str) -> DataFrame:
     if unusable := exports.where(F.isnull("file_id")).count():
         log.warning("%d exports have no usable file; see %s", unusable, report)
     chosen = splittable_join(pieces, exports.select("file_id"), "file_id", how="left_semi")
+    usable = exports.dropna(subset="file_id").select("dataset").distinct()
+    delivered = {row.dataset for row in usable.collect()}
 
     def land_dataset(dataset: str) -> None:
+        if dataset not in delivered and exists(spark, stage_folder(stage_root, dataset)):
+            if partial:
+                return
+            log.warning("The delivery has no usable file of %s, so it is emptied", dataset)
         records = split_records(chosen.where(F.col("dataset") == dataset))
         table = records.select(*fields_by_name(DATASETS[dataset].names))
-        write_csv(table, stage_folder(stage_root, dataset), replace=True)
+        stage_dataset(table, stage_root, dataset)
 
     run_together(spark, land_dataset, DATASETS)
     return exports
 
 
-def land_datasets(spark: SparkSession, source: Source, stage_root: str | None = None) -> DataFrame:
-    """Land the seven datasets and profile each landed column, as a receipt for the delivery."""
+def land_datasets(
+    spark: SparkSession, source: Source, stage_root: str | None = None, partial: bool = False
+) -> DataFrame:
+    """Land the seven datasets and profile each landed column, as a receipt for the delivery.
+
+    A ``partial`` delivery leaves the datasets that it lacks as they were.
+    """
     stage_root = stage_root or work_folder(spark, "stage")
-    land(open_tables(spark, source)["source_files"], stage_root)
+    land(open_tables(spark, source)["source_files"], stage_root, partial)
     landed = {
         dataset: read_csv(spark, stage_folder(stage_root, dataset), as_text(schema))
         for dataset, schema in DATASETS.items()

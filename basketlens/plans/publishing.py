@@ -23,9 +23,10 @@ from basketlens.schemas import DATASETS, DIMENSION_RULES, FACT
 from basketlens.session import run_together
 from basketlens.sources.catalog import declare_tables, declared_name
 from basketlens.sources.csv_files import read_csv, write_csv
-from basketlens.sources.range_folders import select_days, write_range
+from basketlens.sources.published_fact import PublishedFact, Run
+from basketlens.sources.range_folders import select_days
 from basketlens.sources.storage import make_folder, read_note, work_folder, write_note
-from basketlens.sources.tables import Source, Tables, open_tables
+from basketlens.sources.tables import ModelTables, Source, Tables, lines_of_days, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -53,11 +54,29 @@ def model_folder(model_root: str, dataset: str) -> str:
 
 def read_published(spark: SparkSession, model_root: str, dataset: str) -> DataFrame:
     """A published table, read from its files. The fact spans every published day range."""
+    if dataset == "transaction_data":
+        return PublishedFact(spark, model_root).read()
     return read_csv(spark, model_folder(model_root, dataset), MODEL_TABLES[dataset])
 
 
+def open_model(spark: SparkSession, model_root: str) -> ModelTables:
+    """The published model as a source for reports, which then use its stored campaigns.
+
+    It is refused if any day has one row per match, since that day's sales would count twice.
+    """
+    fact = PublishedFact(spark, model_root)
+    if repeating := [run.days.label for run in fact.runs() if run.matches != Matches.ONE]:
+        raise ValueError(
+            f"{', '.join(repeating)} of {model_root} has one row per match; "
+            "publish it with one row per line to report on it"
+        )
+    dimensions = {name: read_published(spark, model_root, name) for name in DIMENSION_RULES}
+    return ModelTables(dimensions, fact.read())
+
+
 def declare_model(spark: SparkSession, model_root: str, schema_name: str = MODEL_SCHEMA) -> Tables:
     """Declare the five published tables in the catalog. Safe to repeat."""
+    PublishedFact(spark, model_root).finish_swap()
     folders = {dataset: model_folder(model_root, dataset) for dataset in MODEL_TABLES}
     return declare_tables(spark, schema_name, MODEL_TABLES, folders)
 
@@ -65,8 +84,10 @@ def declare_model(spark: SparkSession, model_root: str, schema_name: str = MODEL
 class Publication:
     """One run of the publishing job over ``days``, by default all days of the source.
 
-    The five writes are independent, and each one's attempts are recorded under ``runs``, so
-    that a later process can retry only what failed.
+    The run takes the place of whatever was published for those days. Its five writes are
+    independent, and a failed one leaves its table as it was. The attempts, the rule for matches and
+    the lines dropped for having no day are recorded under ``runs``, so that a later process can
+    retry only what failed.
     """
 
     def __init__(
@@ -82,15 +103,22 @@ class Publication:
         self.model_root = model_root
         self.days = days or day_span(self.tables["transaction_data"])
         self.matches = matches
+        self.fact = PublishedFact(spark, model_root)
+        self.fact.require_own_layout()
 
     def run(self) -> None:
         """Write all five tables and the key report; raise ``PublishError`` if any table failed."""
+        write_note(self.spark, self._record("settings"), {"matches": self.matches})
         writes = [partial(self._attempt, dataset, []) for dataset in MODEL_TABLES]
-        run_together(self.spark, operator.call, [*writes, self._report_keys])
+        run_together(self.spark, operator.call, [*writes, self._report_keys, self._report_undated])
         self._require_written()
 
     def retry(self) -> None:
-        """Write only the tables that the last run did not finish."""
+        """Write only the tables that the last run did not finish, by that run's own rule."""
+        settings = read_note(self.spark, self._record("settings"))
+        if settings is None:
+            raise PublishError(f"no run is recorded in {self._record('settings')}")
+        self.matches = Matches(settings["matches"])
         writes = [partial(self._attempt, name, self.attempts(name)) for name in self.unfinished()]
         run_together(self.spark, operator.call, writes)
         self._require_written()
@@ -99,6 +127,10 @@ class Publication:
         """The recorded attempts at a table since the last full run, oldest first."""
         return [Attempt(**entry) for entry in read_note(self.spark, self._record(dataset)) or []]
 
+    def undated_lines(self) -> int | None:
+        """How many lines of the source the last full run dropped for having no day."""
+        return (read_note(self.spark, self._record("dropped_lines")) or {}).get("null_day")
+
     def unfinished(self) -> list[str]:
         """The tables whose last attempt failed, was cut short or never began."""
         return [name for name in MODEL_TABLES if self.attempts(name)[-1:] != [Attempt("written")]]
@@ -136,19 +168,25 @@ class Publication:
 
     def _write(self, dataset: str) -> None:
         folder = model_folder(self.model_root, dataset)
-        table = self.tables[dataset]
         if dataset in DIMENSION_RULES:
-            cleaned = apply_key_rule(table, DIMENSION_RULES[dataset])
+            cleaned = apply_key_rule(self.tables[dataset], DIMENSION_RULES[dataset])
             write_csv(cleaned, f"{folder}/{dataset}.csv", replace=True)
         elif self.days:
             offers = Offers.from_tables(self.tables, self.matches, self.days)
-            write_range(enrich(table.where(self.days.holds()), offers), folder, self.days)
+            rows = enrich(lines_of_days(self.tables, self.days), offers)
+            self.fact.replace(rows, Run(self.days, self.matches))
         else:
             make_folder(self.spark, folder)
 
     def _report_keys(self) -> None:
         report_key_problems(self.tables, DIMENSION_RULES, f"{self.model_root}/reports")
 
+    def _report_undated(self) -> None:
+        dropped = lines_of_days(self.tables, None).count()
+        write_note(self.spark, self._record("dropped_lines"), {"null_day": dropped})
+        if dropped:
+            log.warning("transactions loses %d lines with a null day", dropped)
+
     def _require_written(self) -> None:
         if failed := self.unfinished():
             errors = (f"{declared_name(name)}: {self.attempts(name)[-1].error}" for name in failed)
@@ -170,6 +208,7 @@ def publish_model(
 ) -> DataFrame:
     """Publish the model for ``days`` and return the stored fact.
 
+    The run replaces those days wherever they were published before, and leaves all others.
     By default a coupon line is listed once per match, so that every campaign sees its lines;
     ``attribution_inflation`` measures the sales this repeats and ``Matches.ONE`` avoids it.
     """
@@ -189,18 +228,13 @@ def publish_and_query_days(
     """Publish one promotion's days, declare the model and read those days through the catalog."""
     model_root = model_root or work_folder(spark, "model")
     Publication(spark, source, model_root, days, matches).run()
-    fact = declare_model(spark, model_root, schema_name)["transaction_data"]
-    return select_days(fact, model_folder(model_root, "transaction_data"), days)
+    return select_days(declare_model(spark, model_root, schema_name)["transaction_data"], days)
 
 
 def retry_publish(
-    spark: SparkSession,
-    source: Source,
-    model_root: str,
-    days: DayRange | None = None,
-    matches: Matches = Matches.EVERY,
+    spark: SparkSession, source: Source, model_root: str, days: DayRange | None = None
 ) -> DataFrame:
     """Write the tables that an earlier run for ``days`` left unfinished, and sum up all five."""
-    publication = Publication(spark, source, model_root, days, matches)
+    publication = Publication(spark, source, model_root, days)
     publication.retry()
     return publication.summary()

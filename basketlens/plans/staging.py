@@ -1,14 +1,24 @@
-"""The stage zone: one CSV folder per dataset, and the typed tables declared over them."""
+"""The stage zone: one CSV folder per dataset, and the typed tables declared over them.
+
+Purchase lines lie in a subfolder per delivery and period, so that new days can be added and a few
+days can be read without touching the rest.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from basketlens.functions.csv_text import parse_staged
 from basketlens.operators.profiles import column_profile
-from basketlens.schemas import DATASETS
+from basketlens.schemas import DATASETS, LINES
 from basketlens.session import run_together
 from basketlens.sources.catalog import declare_tables, declared_name
-from basketlens.sources.csv_files import read_csv, write_csv
+from basketlens.sources.csv_files import as_text, read_csv, write_csv
+from basketlens.sources.range_folders import PERIOD, with_period
 from basketlens.sources.storage import exists, work_folder
-from basketlens.sources.tables import Source, Tables, open_tables
+from basketlens.sources.tables import Source, Tables, ZoneTables, open_tables
 
 STAGE_SCHEMA = "stage"
 
@@ -21,23 +31,42 @@ def stage_folder(stage_root: str, dataset: str) -> str:
     return f"{stage_root}/{dataset}"
 
 
+def stage_dataset(table: DataFrame, stage_root: str, dataset: str) -> None:
+    """Make ``table`` the whole content of a dataset, in place of all that was staged for it."""
+    folder = stage_folder(stage_root, dataset)
+    if dataset == "transaction_data":
+        write_csv(with_period(table), folder, replace=True, partition_by=PERIOD)
+    else:
+        write_csv(table, folder, replace=True)
+
+
+def stage_delivery(lines: DataFrame, stage_root: str, delivery: str) -> DataFrame:
+    """Add purchase lines to those staged, in place of any earlier delivery of the same name.
+
+    Returns the delivery as it is stored.
+    """
+    if not re.fullmatch(r"[\w.-]+", delivery):
+        raise ValueError("a delivery's name may hold only letters, digits, dots and hyphens")
+    folder = f"{stage_folder(stage_root, 'transaction_data')}/delivery-{delivery}"
+    write_csv(with_period(lines.select(*LINES.names)), folder, replace=True, partition_by=PERIOD)
+    return read_csv(lines.sparkSession, folder, LINES)
+
+
 def store_stage(spark: SparkSession, tables: Tables, stage_root: str) -> None:
     """Fill the stage zone from tables that are already typed, in place of landing files."""
+    run_together(spark, lambda name: stage_dataset(tables[name], stage_root, name), STAGE_TABLES)
 
-    def store(dataset: str) -> None:
-        write_csv(tables[dataset], stage_folder(stage_root, dataset), replace=True)
 
-    run_together(spark, store, STAGE_TABLES)
+def read_stage(spark: SparkSession, stage_root: str) -> Tables:
+    """The datasets present in a stage zone, typed. Unreadable numbers such as ``2d`` are null."""
 
+    def typed(folder: str, schema: T.StructType) -> DataFrame:
+        values = (parse_staged(F.col(f.name), f.dataType).alias(f.name) for f in schema)
+        return read_csv(spark, folder, as_text(schema)).select(*values)
 
-def read_stage(spark: SparkSession, stage_root: str) -> Tables:
-    """The datasets present in a stage zone, typed. Unreadable numbers become null."""
     folders = {dataset: stage_folder(stage_root, dataset) for dataset in DATASETS}
-    return {
-        dataset: read_csv(spark, folder, DATASETS[dataset])
-        for dataset, folder in folders.items()
-        if exists(spark, folder)
-    }
+    present = (dataset for dataset, folder in folders.items() if exists(spark, folder))
+    return ZoneTables({dataset: typed(folders[dataset], DATASETS[dataset]) for dataset in present})
 
 
 def declare_stage(spark: SparkSession, stage_root: str, schema_name: str = STAGE_SCHEMA) -> Tables:

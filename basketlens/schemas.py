@@ -66,7 +66,7 @@ DATASETS = {
     ),
 }
 
-# The forms in which those datasets arrive: downloads, unchecked purchase files and reloads.
+# The forms in which those datasets arrive: downloads, unchecked files, reloads and a live feed.
 DELIVERIES = {
     "source_files": layout(
         file_id=BIGINT, export_id=BIGINT, dataset=TEXT, file_path=TEXT, file_bytes=T.BinaryType()
@@ -76,6 +76,7 @@ DELIVERIES = {
         batch_id=BIGINT, received_at=T.TimestampNTZType(), start_day=INT, end_day=INT
     ),
     "refresh_lines": layout(T.StructField("batch_id", BIGINT), *LINES),
+    "transaction_feed": layout(T.StructField("received_at", T.TimestampNTZType()), *LINES),
 }
 
 SCHEMAS = DATASETS | DELIVERIES

@@ -11,6 +11,12 @@ lines AS MATERIALIZED (
         coalesce(try_cast(coupon_match_disc AS DECIMAL(18, 2)), 0) AS match_off
     FROM transaction_data
 ),
+feed_lines AS MATERIALIZED (
+    SELECT *,
+        coalesce(coupon_disc <> 0 AND NOT isnan(coupon_disc), false) AS is_coupon,
+        coalesce(try_cast(sales_value AS DECIMAL(18, 2)), 0) AS paid
+    FROM transaction_feed
+),
 baskets AS (
     SELECT basket_id, bool_or(is_coupon) AS basket_with_disc, sum(paid) AS basket_paid
     FROM lines

@@ -49,6 +49,12 @@ def declared_tables(spark: SparkSession, schema_name: str) -> Tables:
     }
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder over which a table is declared."""
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name})
+    return details.where("col_name = 'Location'").first().data_type
+
+
 def drop_tables(spark: SparkSession, schema_name: str, table_names: Iterable[str]) -> None:
     """Drop the definitions that exist and leave their files.
 

@@ -4,9 +4,14 @@ Null is an empty field and the empty string is ``""``. Quotes are doubled, nothi
 values may hold line breaks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.sources.storage import replacing
+
 DIALECT = {"escape": '"', "lineSep": "\n"}
 
 # A file whose values may span lines is read by one task, so no file is allowed to grow large.
@@ -17,9 +22,9 @@ WRITE_OPTIONS = DIALECT | {
 }
 
 # The reader turns empty fields into ``nullValue`` and then every ``nullValue`` into null. Setting
-# it to a Unicode noncharacter keeps a quoted empty string apart from null.
+# it to a text that no file holds keeps a quoted empty string apart from null.
 READ_OPTIONS = DIALECT | {
-    "nullValue": chr(0xFFFF),
+    "nullValue": f"null-{uuid.uuid4().hex}",
     "multiLine": "true",
     "enforceSchema": "false",
     "recursiveFileLookup": "true",
@@ -32,18 +37,42 @@ def write_csv(
     *,
     header: bool = True,
     replace: bool = False,
-    partition_by: str | None = None,
+    partition_by: str | list[str] | None = None,
 ) -> None:
-    """Write ``table`` as CSV files. An existing folder is refused unless ``replace`` is set."""
-    table.write.options(header=header, **WRITE_OPTIONS).save(
-        folder, "csv", mode="overwrite" if replace else "errorifexists", partitionBy=partition_by
-    )
+    """Write ``table`` as CSV files.
+
+    An existing folder is refused unless ``replace`` is set, and then it gives way only to a
+    complete new one.
+    """
+    if replace:
+        with replacing(table.sparkSession, folder) as incoming:
+            write_csv(table, incoming, header=header, partition_by=partition_by)
+    elif header:
+        table.write.save(folder, "csv", partitionBy=partition_by, header=True, **WRITE_OPTIONS)
+    else:
+        records = table.select(F.concat_ws(",", *map(_quoted_field, table.schema)))
+        records.write.save(folder, "text", partitionBy=partition_by, **WRITE_OPTIONS)
+
+
+def _quoted_field(field: T.StructField) -> Column:
+    """Text in quotes, so that a reader cannot take a file's first character for a byte order mark.
+
+    The CSV writer's own option for that would quote nulls as well.
+    """
+    value = F.col(field.name).cast("string")
+    if field.dataType == T.StringType():
+        value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(value, F.lit(""))
 
 
 def read_csv(
-    spark: SparkSession, folder: str, schema: T.StructType | None = None, *, header: bool = True
+    spark: SparkSession,
+    folder: str | list[str],
+    schema: T.StructType | None = None,
+    *,
+    header: bool = True,
 ) -> DataFrame:
-    """Read all CSV files under ``folder``, at any depth, as one table.
+    """Read all CSV files under one or more folders, at any depth, as one table.
 
     A header that disagrees with ``schema`` fails the read instead of mislabelling columns.
     Without a schema the header names the columns and all values are text; without a header the

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketlens.frames import fetch_bounded
-from basketlens.sources.storage import list_names
-
-MAX_DAYS = 100_000
+from basketlens.functions.days import MAX_DAYS
+from basketlens.sources.storage import list_names, require_layout
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """Plain ``day=N`` folders, which any engine can read and prune."""
+    """Plain ``day=N`` folders, which any engine can read and prune. Others are refused."""
 
     spark: SparkSession
     path: str
     schema: T.StructType
 
+    def __post_init__(self) -> None:
+        require_layout(self.spark, self.path, r"day=-?\d+")
+
     def read(self) -> DataFrame:
         """All stored rows; a filter on ``day`` reads only those folders."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -1,10 +1,10 @@
 """Upserts on plain Parquet, for summaries in which each change touches few keys."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ class KeyedTable:
     A version stores only the keys that changed, and every ``snapshot_every``-th stores them all
     so that reads stay short. It becomes visible once it is complete, and writing the last one
     again does nothing, which makes a replayed micro-batch harmless. No version is ever removed.
+    With ``part``, an integer that follows from the keys, versions are partitioned by it.
     """
 
     spark: SparkSession
@@ -29,6 +30,7 @@ class KeyedTable:
     schema: T.StructType
     keys: Sequence[str]
     snapshot_every: int = 20
+    part: Column | None = None
 
     def _commits(self) -> list[str]:
         names = list_names(self.spark, f"{self.path}/_commits")
@@ -41,7 +43,7 @@ class KeyedTable:
 
     def _stored(self, folders: list[str]) -> DataFrame:
         stored_schema = layout(*self.schema, _removed=BOOLEAN, _version=BIGINT)
-        return self.spark.read.schema(stored_schema).parquet(*folders)
+        return self.spark.read.schema(stored_schema).parquet(*folders, recursiveFileLookup=True)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
@@ -53,13 +55,20 @@ class KeyedTable:
         commits = self._commits()
         return int(COMMIT_NAME.fullmatch(commits[-1])[1]) + 1 if commits else 0
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        folders = self._live_folders()
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows; with ``parts``, only those, and no other file is opened."""
+        folders = versions = self._live_folders()
+        if parts is not None:
+            wanted = {f"part={part}" for part in parts}
+            folders = [
+                f"{version}/{name}"
+                for version in versions
+                for name in wanted.intersection(list_names(self.spark, version))
+            ]
         if not folders:
             return empty_frame(self.spark, self.schema)
         stored = self._stored(folders)
-        current = self._newest(stored) if len(folders) > 1 else stored.where(~F.col("_removed"))
+        current = self._newest(stored) if len(versions) > 1 else stored.where(~F.col("_removed"))
         return current.select(*self.schema.names)
 
     def upsert(
@@ -86,5 +95,9 @@ class KeyedTable:
         if len(folders) >= self.snapshot_every:
             changes = self._newest(self._stored(folders).unionByName(changes))
             name = f"{version:012d}-snapshot"
-        changes.write.parquet(f"{self.path}/{name}", mode="overwrite")
+        writer = changes.write
+        if self.part is not None:
+            placed = changes.withColumn("part", self.part).hint("rebalance", "part")
+            writer = placed.write.partitionBy("part")
+        writer.parquet(f"{self.path}/{name}", mode="overwrite")
         write_note(self.spark, f"{self.path}/_commits/{name}", {"version": version})

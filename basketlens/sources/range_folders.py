@@ -1,15 +1,24 @@
-"""Purchase lines kept as CSV in folders named for their days: ``day1-day28_transactions.csv``."""
+"""Purchase lines kept as CSV in folders named for their days: ``day1-day28_transactions.csv``.
+
+In the stage zone and the model, such a folder is divided further into periods of four weeks, as
+in ``from_day=29``. A job on a few days then opens or rewrites only the periods that hold them.
+"""
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.csv_text import parse_as
 from basketlens.functions.days import DayRange, period_start
+from basketlens.schemas import INT, TEXT
+from basketlens.session import run_together
 from basketlens.sources.csv_files import write_csv
-from basketlens.sources.storage import list_names, rename
+from basketlens.sources.storage import exists, list_names, make_folder, store, work_folder
 
-FOLDER_PATTERN = r"day(-?\d+)-day(-?\d+)_transactions\.csv"
+FOLDER_NAME = re.compile(r"day(-?\d+)-day(-?\d+)_transactions\.csv")
+PERIOD = "from_day"
+PERIOD_DAYS = 28
 
 
 def range_folder(days: DayRange) -> str:
@@ -17,36 +26,37 @@ def range_folder(days: DayRange) -> str:
     return f"{days.label}_transactions.csv"
 
 
-def stored_ranges(spark: SparkSession, root: str) -> list[DayRange]:
-    """The day ranges that have a folder under ``root``, in order."""
-    found = (re.fullmatch(FOLDER_PATTERN, name) for name in list_names(spark, root))
-    return sorted(DayRange(int(match[1]), int(match[2])) for match in found if match)
+def write_ranges(lines: DataFrame, root: str, range_days: int) -> None:
+    """Cut the lines that have a day into consecutive ranges, under a new ``root``.
 
+    The lines are sorted into ranges once, and then all ranges are written side by side, each
+    straight to its final name.
+    """
+    spark = lines.sparkSession
+    if exists(spark, root):
+        raise FileExistsError(f"{root} already exists")
+    by_range = f"{work_folder(spark, 'ranges')}/rows"
+    dated = lines.dropna(subset="day").withColumn(PERIOD, period_start(F.col("day"), range_days))
+    stored = store(dated, by_range, partition_by=PERIOD)
 
-def write_range(lines: DataFrame, root: str, days: DayRange) -> None:
-    """Write the folder of one range, replacing an earlier run of the same range.
+    def write(first: int) -> None:
+        folder = range_folder(DayRange(first, first + range_days - 1))
+        write_csv(stored.where(F.col(PERIOD) == first).drop(PERIOD), f"{root}/{folder}")
 
-    All folders are read as one table, so a range that overlaps a different one is refused: the
-    days they share would count twice.
-    """
-    for other in stored_ranges(lines.sparkSession, root):
-        if other != days and other.overlaps(days):
-            raise ValueError(
-                f"{days.label} overlaps {other.label} in {root}; repeat that range or add new days"
-            )
-    write_csv(lines, f"{root}/{range_folder(days)}", replace=True)
+    make_folder(spark, root)
+    run_together(spark, write, period_starts(list_names(spark, by_range)))
 
 
-def write_ranges(lines: DataFrame, root: str, range_days: int) -> None:
-    """Cut the lines that have a day into consecutive ranges, in one pass, under a new ``root``."""
-    spark = lines.sparkSession
-    dated = lines.dropna(subset="day").withColumn("first", period_start(F.col("day"), range_days))
-    write_csv(dated, root, partition_by="first")
-    for name in list_names(spark, root):
-        if name.startswith("first="):
-            first = int(name.removeprefix("first="))
-            folder = range_folder(DayRange(first, first + range_days - 1))
-            rename(spark, f"{root}/{name}", f"{root}/{folder}")
+def period_starts(names: list[str]) -> list[int]:
+    """The first days of the period folders among ``names``."""
+    found = (re.fullmatch(rf"{PERIOD}=(-?\d+)", name) for name in names)
+    return sorted(int(match[1]) for match in found if match)
+
+
+def with_period(lines: DataFrame) -> DataFrame:
+    """Add the column to partition by, from a ``day`` that is a number or still text."""
+    day = parse_as(F.col("day"), INT) if lines.schema["day"].dataType == TEXT else F.col("day")
+    return lines.withColumn(PERIOD, period_start(day, PERIOD_DAYS))
 
 
 def folder_name() -> Column:
@@ -54,8 +64,12 @@ def folder_name() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
 
-def select_days(table: DataFrame, root: str, days: DayRange) -> DataFrame:
-    """Keep ``days`` of a table over ``root``, without opening the files of other ranges."""
-    stored = stored_ranges(table.sparkSession, root)
-    others = [range_folder(other) for other in stored if not other.overlaps(days)]
-    return table.where(~folder_name().isin(others) & days.holds())
+def select_days(table: DataFrame, days: DayRange | None) -> DataFrame:
+    """The lines of ``days``, or for None those without a day, skipping other periods' files.
+
+    ``table`` must come straight from its files. Those outside any period folder are always read.
+    """
+    first = F.substring_index(folder_name(), "=", -1).try_cast("long")
+    in_period = days.meets_period(first, PERIOD_DAYS) if days else first.isNull()
+    in_reach = in_period | ~folder_name().startswith(f"{PERIOD}=")
+    return table.where(in_reach & (days.holds() if days else F.isnull("day")))

@@ -1,14 +1,20 @@
 """Folders and small bookkeeping files on any file system that Spark can reach."""
 
 import json
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Where replaced output is kept. Spark's readers skip names that begin with an underscore.
+SUPERSEDED = "_superseded"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -48,10 +54,45 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     _, new_location = _locate(spark, new_path)
     if file_system.exists(new_location):
         raise FileExistsError(new_path)
+    file_system.mkdirs(new_location.getParent())
     if not file_system.rename(location, new_location):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+@contextmanager
+def incoming_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden name in ``parent`` to write to. What a failed write leaves there is removed."""
+    name = f"_incoming-{uuid.uuid4().hex}"
+    try:
+        yield name
+    except Exception:
+        file_system, location = _locate(spark, f"{parent}/{name}")
+        file_system.delete(location, True)
+        raise
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path to write to, which takes the place of ``folder`` only if the write succeeds.
+
+    The earlier content is not deleted but moved to ``SUPERSEDED`` beside it.
+    """
+    file_system, location = _locate(spark, folder)
+    parent = file_system.makeQualified(location).getParent().toString()
+    with incoming_folder(spark, parent) as incoming:
+        yield f"{parent}/{incoming}"
+    if file_system.exists(location):
+        rename(spark, folder, f"{parent}/{SUPERSEDED}/{location.getName()}-{uuid.uuid4().hex}")
+    rename(spark, f"{parent}/{incoming}", folder)
+
+
+def require_layout(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Refuse a table's folder if it holds any data whose name does not fit ``pattern``."""
+    for name in list_names(spark, folder):
+        if not name.startswith(("_", ".")) and not re.fullmatch(pattern, name):
+            raise ValueError(f"{folder} holds {name}, which another kind of job wrote")
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small JSON document, such as the record of a finished step."""
     file_system, location = _locate(spark, path)

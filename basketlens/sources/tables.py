@@ -4,7 +4,9 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.schemas import SCHEMAS
+from basketlens.functions.days import DayRange
+from basketlens.schemas import LINES, SCHEMAS
+from basketlens.sources.range_folders import select_days
 
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
@@ -39,6 +41,21 @@ class _GivenTables(dict[str, DataFrame]):
         raise KeyError(f"this job needs the table {name}, but its source has only {sorted(self)}")
 
 
+class ZoneTables(_GivenTables):
+    """Tables whose purchase lines come straight from folders by period, which can be skipped."""
+
+
+class ModelTables(ZoneTables):
+    """A published model with one row per purchase line.
+
+    ``fact`` has each line's stored campaign and basket flags, and stands in for the coupon table.
+    """
+
+    def __init__(self, dimensions: Tables, fact: DataFrame) -> None:
+        super().__init__(dimensions, transaction_data=fact.select(*LINES.names))
+        self.fact = fact
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Resolve a job's ``source``: a folder of Parquet tables, or DataFrames by table name.
 
@@ -55,3 +72,11 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The purchase lines of ``source``, for jobs that need no other table."""
     return open_tables(spark, source)["transaction_data"]
+
+
+def lines_of_days(tables: Tables, days: DayRange | None) -> DataFrame:
+    """The purchase lines of ``days``, or for None those without a day; others are skipped."""
+    lines = tables["transaction_data"]
+    if isinstance(tables, ZoneTables):
+        return select_days(lines, days)
+    return lines.where(days.holds() if days else "day IS NULL")

@@ -9,7 +9,7 @@ import math
 import random
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from basketlens.schemas import DATASETS, LINES
 
@@ -100,6 +100,15 @@ class _Dice(random.Random):
         self.shuffle(made)
         return made
 
+    def feed(self, baskets: int) -> list[tuple]:
+        """Lines in order of arrival: early, at midnight, around closing time, and far too late."""
+        hours = [-30, 0, 9, 9, 9, 23.99, 24, 30.99, 31, 48, 1_000]
+        made = [
+            (datetime(2021, 1, 3) + timedelta(line[2] or 0, hours=self.choice(hours)), *line)
+            for line in self.lines(baskets)
+        ]
+        return sorted(made, key=lambda line: line[0])
+
 
 def _stage_files(lines: list[tuple]) -> list[tuple]:
     header = ",".join(LINES.names)
@@ -192,4 +201,5 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "stage_files": _stage_files(tables["transaction_data"]),
         "refresh_batches": REFRESH_BATCHES,
         "refresh_lines": dice.sample(reloaded, len(reloaded)),
+        "transaction_feed": dice.feed(150),
     }

@@ -46,19 +46,26 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(name, value)
 
 
+def sample_folder(name: str) -> str:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

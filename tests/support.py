@@ -1,7 +1,8 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -61,6 +62,18 @@ def files_in(folder: Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@contextmanager
+def unreadable(folder: Path, chosen: Callable[[Path], bool]) -> Iterator[None]:
+    """Fill the chosen data files with junk for a while, so that a job that opens one fails."""
+    saved = {path: path.read_bytes() for path in folder.rglob("part-*") if chosen(path)}
+    assert saved
+    for path, content in saved.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path in filter(Path.exists, saved):
+        path.write_bytes(saved[path])
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows of a frame as plain tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

@@ -17,7 +17,14 @@ def test_help_lists_every_job():
 )
 def test_wrong_options_are_refused_before_spark_starts(options):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["publish_model", *options.split()])
+        build_parser().parse_args(["publish_model", "--model-root", "m", *options.split()])
+
+
+@pytest.mark.parametrize("job", ["publish_model", "land_datasets", "stream_rolling_kpis"])
+def test_a_job_that_stores_tables_must_be_told_where(job, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "--tables", "a"])
+    assert "arguments are required" in capsys.readouterr().err
 
 
 def test_from_downloads_to_a_report_on_the_declared_model(spark, awkward, tmp_path):
@@ -32,6 +39,8 @@ def test_from_downloads_to_a_report_on_the_declared_model(spark, awkward, tmp_pa
     main(["declare_stage", "--stage-root", stage, "--schema-name", "landed"])
     main(["declare_model", "--model-root", model, "--schema-name", "published"])
     main(["dataset_profile", "--schema", "published", "--output", out])
+    main(["campaign_performance", "--schema", "published"])
+    main(["attribution_coverage", "--model", model])
 
     staged = spark.table("landed.transactions").where("day BETWEEN 10 AND 20").count()
     profile = spark.read.parquet(out).select("line_count", "first_day", "last_day")

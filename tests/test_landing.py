@@ -9,10 +9,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.frames import local_frame
 from basketlens.plans.end_to_end import files_to_model
 from basketlens.plans.landing import export_file_choices, land, land_datasets, zip_csv_scan
 from basketlens.plans.staging import read_stage
-from basketlens.schemas import DATASETS, DOUBLE, INT, LINES, TEXT
+from basketlens.schemas import DATASETS, DOUBLE, INT, LINES, SCHEMAS, TEXT
 from basketlens.sources.downloads import PIECE_BYTES, read_downloads, unpack
 from basketlens.sources.records import split_records
 from basketlens.sources.tables import open_tables
@@ -138,6 +139,23 @@ def test_downloads_land_from_a_folder_and_replace_the_last_delivery(spark, tmp_p
     assert deliver("second", {"coupon.csv": f"{header}2,new,".encode()}) == [("new", None, "2")]
 
 
+def test_a_partial_delivery_can_leave_the_other_datasets(spark, tmp_path, caplog):
+    def deliver(dataset: str, partial: bool = False) -> int:
+        files = [(1, 1, dataset, f"{dataset}.csv", b"product_id\np")]
+        land(local_frame(spark, files, SCHEMAS["source_files"]), str(tmp_path), partial)
+        return read_stage(spark, str(tmp_path))["coupon"].count()
+
+    assert (deliver("coupon"), deliver("product", partial=True)) == (1, 1)
+    assert "emptied" not in caplog.text
+    assert deliver("product") == 0 and "of coupon, so it is emptied" in caplog.text
+
+
+def test_numbers_with_a_type_suffix_are_unreadable(spark, tmp_path):
+    content = b"day,sales_value\n1,2d\n1,7f\n1,0.5\n1d,9"
+    source = write_tables(tmp_path, source_files=[(1, 1, "transaction_data", "a.csv", content)])
+    assert_rows(files_to_model(spark, source), [(1, None, 3, 0.5)])
+
+
 def test_a_damaged_archive_gives_all_of_its_records_or_none(spark, tmp_path):
     # Made up for the test: one archive cut off at every length, and with every byte changed.
     intact = archive({"coupon.csv": "coupon_upc\na\nb\n"})

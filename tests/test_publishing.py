@@ -85,21 +85,14 @@ def test_repeated_keys_are_reported(spark, model_root):
     )
 
 
-def test_a_range_that_overlaps_another_is_refused(spark, awkward, model_root):
-    fact_files = files_in(model_root / "transactions")
-    with pytest.raises(PublishError, match="day10-day20 overlaps day-5-day15"):
-        publish_model(spark, awkward, str(model_root), DayRange(10, 20))
-    assert files_in(model_root / "transactions") == fact_files
-
-
 def test_reading_days_does_not_open_other_ranges(spark, awkward, tmp_path):
     publish_model(spark, awkward, str(tmp_path), DayRange(1, 30), Matches.ONE)
     # A file made up to be unreadable: opening it would fail the query.
-    other_range = tmp_path / "transactions" / "day31-day60_transactions.csv"
-    other_range.mkdir()
+    other_range = tmp_path / "transactions" / "day31-day60_transactions.csv" / "from_day=29"
+    other_range.mkdir(parents=True)
     (other_range / "part-0.csv").write_text("wrong,header\n1,2\n")
     fact = declare_model(spark, str(tmp_path))["transaction_data"]
-    selected = select_days(fact, str(tmp_path / "transactions"), DayRange(10, 20))
+    selected = select_days(fact, DayRange(10, 20))
     assert_rows(
         selected.select("basket_id", "day", "product_id", "campaign"),
         attributed_between(awkward, 10, 20),

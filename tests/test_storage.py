@@ -20,6 +20,7 @@ from basketlens.sources.tables import open_tables
 from tests.support import assert_rows, files_in, frame_of, rows_of, sql_rows
 
 TEXTS = [None, "", " ", "NULL", "\\N", '"', '""', 'a\\"b', ",", "x\ny", "x\r\ny", "\r", "#a", "é😀"]
+TEXTS += ["\uffff", "\ufeffa"]
 
 
 @pytest.mark.parametrize("header", [True, False])
@@ -31,6 +32,21 @@ def test_csv_gives_back_what_was_written(spark, tmp_path, header):
     assert sorted(map(repr, rows_of(stored))) == sorted(map(repr, rows))
 
 
+def test_a_byte_order_mark_survives_as_the_first_character_of_a_file(spark, tmp_path):
+    table = frame_of(spark, "a string, b string", [("\ufeffa", "\uffff")])
+    write_csv(table, str(tmp_path / "out"), header=False)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), table.schema, header=False), rows_of(table))
+
+
+def test_a_failed_rewrite_keeps_the_good_copy(spark, tmp_path):
+    good, folder = spark.range(3), str(tmp_path / "out")
+    write_csv(good, folder, replace=True)
+    with pytest.raises(Exception, match="broken"):
+        write_csv(good.selectExpr("if(id = 2, raise_error('broken'), id) id"), folder, replace=True)
+    assert_rows(read_csv(spark, folder, good.schema), rows_of(good))
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
 def test_without_a_schema_the_header_names_text_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("day,store_id\n007,x\n")
     assert read_csv(spark, str(tmp_path)).first().asDict() == {"day": "007", "store_id": "x"}
@@ -46,7 +62,7 @@ def test_a_header_in_another_order_fails_the_read(spark, tmp_path):
 def test_an_export_refuses_existing_output(spark, awkward, tmp_path, export):
     export(spark, awkward, str(tmp_path / "out"))
     written = files_in(tmp_path)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises((AnalysisException, FileExistsError), match="already exists"):
         export(spark, awkward, str(tmp_path / "out"))
     assert files_in(tmp_path) == written
 
