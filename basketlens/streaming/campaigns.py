@@ -15,6 +15,9 @@ from basketlens.streaming.runner import keep_current, open_stream, run
 
 LINE_COLUMNS = ["household_key", "basket_id", "day", "product_id", "sales_value", "coupon_disc"]
 
+# Streams with state run without adaptive execution, so they split busy keys themselves.
+KEY_PARTS = 8
+
 
 def _lines_and_offers(spark: SparkSession, source: Source) -> tuple[DataFrame, Offers]:
     lines = open_stream(spark, source, "transaction_data").select(*LINE_COLUMNS)
@@ -37,13 +40,21 @@ def stream_attribute_lines(
 
 
 def stream_basket_flags(
-    spark: SparkSession, source: Source, root: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    root: str | None = None,
+    every: str | None = None,
+    key_parts: int = KEY_PARTS,
 ) -> DataFrame:
-    """Keep each basket's value and flags current; a late line updates its basket's row."""
+    """Keep each basket's value and flags current; a late line updates its basket's row.
+
+    The coupon lines of one household or product are matched in ``key_parts`` separate tasks.
+    """
     lines, offers = _lines_and_offers(spark, source)
     with_coupon, without_coupon = split_by_coupon(in_baskets(lines))
     baskets = (
-        offers.attribute(with_coupon)
+        offers.salted(key_parts)
+        .attribute(with_coupon)
         .unionByName(without_coupon, allowMissingColumns=True)
         .groupBy("basket_id")
         .agg(
@@ -57,15 +68,20 @@ def stream_basket_flags(
 
 
 def stream_campaign_responders(
-    spark: SparkSession, source: Source, root: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    root: str | None = None,
+    every: str | None = None,
+    key_parts: int = KEY_PARTS,
 ) -> DataFrame:
     """Keep an exact, live count of each campaign's responding households.
 
     Streams cannot count distinct values, and a set of households per campaign would be one huge
     state row. Instead each household's first response passes a deduplication and is counted.
+    The coupon lines of one household or product are matched in ``key_parts`` separate tasks.
     """
     lines, offers = _lines_and_offers(spark, source)
-    matches = offers.match(lines.where(is_coupon_line())).select(
+    matches = offers.salted(key_parts).match(lines.where(is_coupon_line())).select(
         F.explode(matched_campaigns()).alias("campaign"), "household_key", "day"
     )
     first_responses = matches.select("campaign", "household_key").dropDuplicates()

@@ -1,7 +1,8 @@
 """Live tables about single households, in which a late line can rewrite earlier results.
 
 Both jobs keep their state in stored tables. A micro-batch is first reduced by ordinary
-aggregation, so a card with a large share of all lines never reaches one task as raw rows.
+aggregation, so a card with a large share of all lines never reaches one task as raw rows. It
+then reads only the parts of those tables that hold its households or its days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from basketlens.schemas import BIGINT, DATASETS, DOUBLE, INT, TEXT, layout
 from basketlens.sources.keyed_table import KeyedTable
 from basketlens.sources.storage import store, work_folder
 from basketlens.sources.tables import Source, open_tables
+from basketlens.streaming.arrivals import Arrivals, period_of_day, periods_of
 from basketlens.streaming.runner import open_stream, run
 
 SPELLS = layout(
@@ -28,6 +30,10 @@ SPELLS = layout(
     sales=DOUBLE,
 )
 
+# Stored spells are filed by a hash of the household, so this is fixed for the life of a table.
+SPELL_BUCKETS = 64
+
+PURCHASES = layout(household_key=TEXT, day=INT, product_id=TEXT, count=BIGINT)
 ENTRY = DATASETS["coupon_redempt"].names
 BACKED_ENTRIES = layout(*DATASETS["coupon_redempt"], backing_lines=BIGINT, purchase_day=INT)
 
@@ -45,13 +51,15 @@ def stream_shopping_spells(
     a household's rows, so two spells that a late line joins give way to one.
     """
     root = root or work_folder(spark, "spells")
-    table = KeyedTable(spark, f"{root}/table", SPELLS, ["household_key"])
+    bucket = F.pmod(F.xxhash64("household_key"), F.lit(SPELL_BUCKETS))
+    table = KeyedTable(spark, f"{root}/table", SPELLS, ["household_key"], part=bucket)
 
     def merge_batch(lines: DataFrame, batch_no: int) -> None:
         visits = household_visits(lines).withColumn("last_day", F.col("day"))
         visits = visits.withColumnRenamed("day", "first_day")
         touched = visits.select("household_key").distinct()
-        known = table.read().join(touched, "household_key", "left_semi")
+        buckets = [number for (number,) in lines.select(bucket).distinct().collect()]
+        known = table.read(buckets).join(touched, "household_key", "left_semi")
         pieces = visits.unionByName(known.withColumn("sales", cents("sales")))
         totals = (F.sum(name).alias(name) for name in ("line_count", "coupon_lines", "sales"))
         spells = (
@@ -82,19 +90,22 @@ def stream_redemption_match(
     """
     root = root or work_folder(spark, "redemptions")
     coupon = open_tables(spark, source)["coupon"]
-    table = KeyedTable(spark, f"{root}/table", BACKED_ENTRIES, ENTRY)
+    table = KeyedTable(spark, f"{root}/table", BACKED_ENTRIES, ENTRY, part=period_of_day())
+    purchases = Arrivals(spark, f"{root}/arrivals", PURCHASES)
     is_entry = F.isnotnull("coupon_upc")
 
     def match_batch(rows: DataFrame, batch_no: int) -> None:
-        arrived = store(rows.groupBy(*rows.columns).count(), f"{root}/arrivals/batch={batch_no}")
+        arrived = store(rows.groupBy(*rows.columns).count(), f"{root}/arrived")
+        purchases.add(arrived.where(~is_entry), batch_no)
+
         reach = _shift_days(arrived.where(~is_entry).select(*VISIT), 0, max_delay_days)
-        reached = splittable_join(table.read(), reach.distinct(), *VISIT, how="left_semi")
+        known = table.read(periods_of(reach))
+        reached = splittable_join(known, reach.distinct(), *VISIT, how="left_semi")
         entries = arrived.where(is_entry).select(*ENTRY).unionByName(reached.select(*ENTRY))
         entries = store(entries.distinct(), f"{root}/recount")
 
-        purchases = spark.read.schema(arrived.schema).parquet(f"{root}/arrivals").where(~is_entry)
-        purchases = purchases.select(*VISIT, "product_id", "count")
-        table.upsert(_count_backing(entries, purchases, coupon, max_delay_days), batch_no)
+        nearby = purchases.read(periods_of(_shift_days(entries, -max_delay_days, 0)))
+        table.upsert(_count_backing(entries, nearby, coupon, max_delay_days), batch_no)
 
     log = open_stream(spark, source, "coupon_redempt").select(*ENTRY).dropna()
     lines = open_stream(spark, source, "transaction_data").where(is_coupon_line())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.money import dollars, sum_cents
+from basketlens.plans.staging import stage_delivery
 from basketlens.schemas import LINES
 from basketlens.sources.records import accepted_records, check_records, rejected_records
 from basketlens.sources.storage import make_folder, work_folder
@@ -14,36 +15,34 @@ from basketlens.streaming.runner import open_stream, run
 def stream_ingest_files(
     spark: SparkSession, source: Source, root: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append good records to ``transactions`` under ``root`` and bad ones to ``quarantine``.
+    """Add good records to the purchase lines of the stage zone ``root``, and quarantine bad ones.
 
-    Each micro-batch has its own folder in both, which a replay writes again, so every file counts
-    exactly once. Returns the records accepted and rejected and the sales loaded, per file.
+    Each micro-batch is one delivery to the zone and has its own folder in ``quarantine`` and
+    ``receipts``, all of which a replay writes again, so every file counts exactly once. Returns
+    the receipts: the records accepted and rejected and the sales loaded, per file.
     """
     root = root or work_folder(spark, "ingest")
     records = check_records(open_stream(spark, source, "stage_files"), LINES)
-    outputs = {f"{root}/transactions": accepted_records, f"{root}/quarantine": rejected_records}
 
     def write_batch(checked: DataFrame, batch_no: int) -> None:
         checked.persist()
         try:
-            for folder, select in outputs.items():
-                select(checked).write.parquet(f"{folder}/batch={batch_no}", mode="overwrite")
+            stage_delivery(accepted_records(checked), root, f"stream-{batch_no}")
+            for name, select in {"quarantine": rejected_records, "receipts": _receipts}.items():
+                select(checked).write.parquet(f"{root}/{name}/batch={batch_no}", mode="overwrite")
         finally:
             checked.unpersist()
 
-    for folder in outputs:
-        make_folder(spark, folder)
+    receipts = make_folder(spark, f"{root}/receipts")
     run(spark, records.writeStream.foreachBatch(write_batch), root, every)
+    schema = _receipts(records).schema
+    return spark.read.schema(schema).parquet(receipts, recursiveFileLookup=True)
 
-    accepted, rejected = (
-        spark.read.schema(select(records).schema).parquet(folder)
-        for folder, select in outputs.items()
-    )
-    outcomes = accepted.select("file_id", "sales_value").unionByName(
-        rejected.select("file_id", "copies"), allowMissingColumns=True
-    )
-    return outcomes.groupBy("file_id").agg(
-        F.count_if(F.isnull("copies")).alias("accepted"),
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("rejected"),
-        dollars(sum_cents()).alias("sales"),
+
+def _receipts(checked: DataFrame) -> DataFrame:
+    is_accepted = F.isnull("reason")
+    return checked.groupBy("file_id").agg(
+        F.count_if(is_accepted).alias("accepted"),
+        F.count_if(~is_accepted).alias("rejected"),
+        dollars(sum_cents(where=is_accepted)).alias("sales"),
     )

@@ -2,16 +2,21 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
 from basketlens.jobs import STREAM_JOBS
+from basketlens.plans.intake import csv_scan_typed
+from basketlens.plans.staging import declare_stage
 from basketlens.sources.tables import open_tables
 from basketlens.streaming import runner
+from basketlens.streaming.closing import stream_close_days
 from basketlens.streaming.households import stream_redemption_match, stream_shopping_spells
+from basketlens.streaming.intake import stream_ingest_files
 from basketlens.streaming.kpis import stream_rolling_kpis
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, assert_rows, write_tables
+from tests.support import assert_matches_definition, assert_rows, rows_of, unreadable, write_tables
 
 STREAMED = ["transaction_data", "coupon_redempt", "refresh_lines", "stage_files"]
 
@@ -25,8 +30,10 @@ def forget_commit(root, batch_no: int) -> None:
 @pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
 def test_shuffled_deliveries_and_a_crash_change_nothing(spark, tmp_path, job):
     tables, inbox, root = awkward_tables(), tmp_path / "inbox", tmp_path / "out"
+    feed = tables.pop("transaction_feed")
     write_tables(inbox, **{name: rows for name, rows in tables.items() if name not in STREAMED})
-    for delivery in range(3):
+    for delivery, in_order in enumerate([feed[:200], feed[200:400], feed[400:]]):
+        write_tables(inbox, transaction_feed=in_order)
         source = write_tables(inbox, **{name: tables[name][delivery::3] for name in STREAMED})
         result = job(spark, source, str(root))
         if delivery == 1:
@@ -88,6 +95,65 @@ def test_a_late_purchase_backs_an_entry_that_stood_alone(spark, tmp_path):
     assert_rows(stream_redemption_match(spark, source, root), [(*entry, 3, 9)])
 
 
+def test_a_small_delivery_reads_only_its_own_bucket_of_spells(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", tmp_path / "out"
+    history = [{"household_key": str(number), "day": 1} for number in range(12)]
+    stream_shopping_spells(spark, write_tables(inbox, transaction_data=history), str(root))
+    [(own,)] = rows_of(spark.sql("SELECT pmod(xxhash64('0'), 64)"))
+
+    source = write_tables(inbox, transaction_data=[{"household_key": "0", "day": 2}])
+    with unreadable(root / "table", lambda path: path.parent.name != f"part={own}"):
+        spells = stream_shopping_spells(spark, source, str(root))
+    expected = [(str(number), 1 if number else 2) for number in range(12)]
+    assert_rows(spells.select("household_key", "last_day"), expected)
+
+
+def test_a_new_entry_reads_only_the_purchases_of_nearby_days(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", tmp_path / "out"
+    line = {"household_key": "h", "product_id": "p", "coupon_disc": -1.0}
+    source = write_tables(
+        inbox,
+        coupon=[("u", "p", "1")],
+        coupon_redempt=[("h", 10, "u", "1")],
+        transaction_data=[line | {"day": day} for day in (10, 100, 200)],
+    )
+    stream_redemption_match(spark, source, str(root))
+
+    entry = ("h", 101, "u", "1")
+    write_tables(inbox, coupon_redempt=[entry], transaction_data=[line | {"day": 99}])
+    with unreadable(root, lambda path: "=85/" not in str(path)):
+        entries = stream_redemption_match(spark, source, str(root))
+    assert_rows(entries, [("h", 10, "u", "1", 1, 10), (*entry, 2, 100)])
+
+
+def test_streamed_files_reach_the_declared_stage_table(spark, awkward, tmp_path):
+    stream_ingest_files(spark, awkward, str(tmp_path))
+    staged = declare_stage(spark, str(tmp_path), "streamed")["transaction_data"]
+    assert_rows(staged, rows_of(csv_scan_typed(spark, awkward).drop("file_id")))
+
+
+def test_a_closed_day_never_changes(spark, tmp_path):
+    def deliver(*lines: tuple[int, str], end_of_feed: bool = False):
+        feed = [
+            {"day": day, "received_at": datetime.fromisoformat(f"2021-01-{time}"), "sales_value": 1}
+            for day, time in lines
+        ]
+        source = write_tables(tmp_path / "inbox", transaction_feed=feed)
+        totals = stream_close_days(spark, source, str(tmp_path / "out"), end_of_feed=end_of_feed)
+        return totals.select("day", "line_count", "late_lines")
+
+    def closed():
+        return spark.read.parquet(str(tmp_path / "out" / "closed")).select("day", "line_count")
+
+    first = deliver((1, "04 12:00"), (1, "05 06:59"), (1, "05 07:00"), (2, "05 07:00"))
+    assert_rows(first, [(1, 2, 1), (2, 1, 0)])
+    assert_rows(closed(), [(1, 2)])
+    # The first of these was received in time, but reaches the stream after its day has closed.
+    second = deliver((1, "04 13:00"), (2, "05 09:00"), (None, "05 09:00"), end_of_feed=True)
+    assert_rows(second, [(1, 2, 2), (2, 2, 0), (None, 0, 1)])
+    assert_rows(closed(), [(1, 2), (2, 2)])
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, no_rows):
     before = [spark.conf.get(name, None) for name in runner.STATE_SETTINGS]
     assert stream_rolling_kpis(spark, no_rows).isEmpty()
