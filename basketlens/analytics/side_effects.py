@@ -1,17 +1,22 @@
 """What a coupon sale may have displaced, and whether it lasted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.coupons import is_coupon_line
+from basketlens.functions.days import period_number
 from basketlens.functions.money import dollars, sum_cents, sum_where
 from basketlens.operators.campaigns import campaign_spans, contacts, offered_products
 from basketlens.operators.dimensions import with_product
+from basketlens.operators.intervals import day_bounds
 from basketlens.operators.joins import flag_members, splittable_join
 from basketlens.sources.tables import Source, open_tables, read_lines
 
 # The stretches compared, by how many campaign lengths they start after the campaign does.
-STRETCHES = {"sales_before": -1, "sales_during": 0, "sales_after": 1}
+STRETCHES = {"before": -1, "during": 0, "after": 1}
+
+# Purchases meet only the campaigns whose stretches touch their period of this many days.
+JOIN_DAYS = 28
 
 
 def campaign_sales_shift(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,28 +25,48 @@ def campaign_sales_shift(spark: SparkSession, source: Source) -> DataFrame:
     The audience's sales before, during and after the campaign, over equally many days, are split
     by ``product_group``: ``offered``, ``same_commodity`` as an offered product, or ``other``. A
     dip in the second during the campaign is substitution, and a dip in the first afterwards is
-    stocking up. A stretch that runs past the end of the data has only the sales seen so far.
+    stocking up. A stretch can run past either end of the data, so each also has its observed
+    ``days`` and its ``daily`` sales, which are the ones to compare and are null without any day.
     """
     tables = open_tables(spark, source)
-    spans = campaign_spans(tables["campaign_desc"])
-    audiences = splittable_join(contacts(tables["campaign_table"]), spans, "campaign", how="inner")
+    lines, spans = tables["transaction_data"], campaign_spans(tables["campaign_desc"])
     offered = offered_products(tables["coupon"])
     commodities = with_product(offered, tables["product"], "commodity_desc").drop("product_id")
 
     first = F.col("first_day").cast("long")
-    stretch = F.floor((F.col("day") - first) / (F.col("last_day") - first + 1))
+    length = F.col("last_day") - first + 1
+    reach = (period_number(day, JOIN_DAYS) for day in (first - length, first + 2 * length - 1))
+    periods = spans.withColumn("period", F.explode(F.sequence(*reach)))
+    audiences = splittable_join(contacts(tables["campaign_table"]), periods, "campaign")
+    purchases = (
+        lines.groupBy("household_key", "product_id", "day")
+        .agg(sum_cents().alias("sales"))
+        .withColumn("period", period_number(F.col("day"), JOIN_DAYS))
+    )
+    stretch, sales = F.floor((F.col("day") - first) / length), F.col("sales")
     products = (
-        splittable_join(tables["transaction_data"], audiences, "household_key", how="inner")
+        splittable_join(purchases, audiences, "household_key", "period", how="inner")
         .where(stretch.isin(*STRETCHES.values()))
         .groupBy("campaign", "product_id")
-        .agg(*(sum_cents(where=stretch == at).alias(name) for name, at in STRETCHES.items()))
+        .agg(*(sum_where(sales, stretch == at).alias(name) for name, at in STRETCHES.items()))
     )
     products = with_product(products, tables["product"], "commodity_desc")
     group = F.when(F.col("offered"), "offered").when(F.col("related"), "same_commodity")
+    data = lines.agg(F.struct(*day_bounds())).scalar()
+
+    def observed_days(at: int) -> Column:
+        start = first + at * length
+        end = F.least(start + length - 1, data["last_day"])
+        return F.greatest(end - F.greatest(start, data["first_day"]) + 1, F.lit(0))
+
     return (
         flag_members(flag_members(products, offered, "offered"), commodities, "related")
         .groupBy("campaign", group.otherwise("other").alias("product_group"))
-        .agg(*(dollars(F.sum(name)).alias(name) for name in STRETCHES))
+        .agg(*(dollars(F.sum(name)).alias(f"sales_{name}") for name in STRETCHES))
+        .join(spans, "campaign")
+        .withColumns({f"days_{name}": observed_days(at) for name, at in STRETCHES.items()})
+        .withColumns({f"daily_{s}": F.try_divide(f"sales_{s}", f"days_{s}") for s in STRETCHES})
+        .drop("first_day", "last_day")
     )
 
 
@@ -92,29 +117,37 @@ def returned_coupon_purchases(
 
     For those the discount was granted but the sale did not last, and a high rate suggests misuse.
     A purchase is a product and day, and a return is a line of that product with negative quantity.
+    Each return undoes only the household's latest purchase of the product up to that day, whether
+    or not that one had a coupon.
     """
+    item = ["household_key", "product_id"]
+    lines = read_lines(spark, source).dropna(subset=[*item, "day"])
     discounted = is_coupon_line() & (F.col("quantity") > 0)
+    with_coupons = lines.where(discounted).select(*item).distinct()
     days = (
-        read_lines(spark, source)
-        .dropna(subset=["household_key", "product_id", "day"])
-        .where(discounted | (F.col("quantity") < 0))
-        .groupBy("household_key", "product_id", "day")
+        splittable_join(lines, with_coupons, *item, how="left_semi")
+        .groupBy(*item, "day")
         .agg(
             F.count_if(discounted).alias("coupon_lines"),
             sum_cents("coupon_disc", where=discounted).alias("coupon_disc"),
-            F.min(F.when(~discounted, F.col("day"))).alias("return_day"),
+            F.min(F.when(F.col("quantity") > 0, F.col("day"))).alias("purchase_day"),
+            F.min(F.when(F.col("quantity") < 0, F.col("day"))).alias("return_day"),
         )
     )
-    from_then_on = Window.partitionBy("household_key", "product_id").orderBy(F.desc("day"))
-    in_time = F.col("return_day").cast("long") - F.col("day") <= within_days
+    from_then_on = Window.partitionBy(*item).orderBy(F.desc("day"))
+    afterwards = from_then_on.rowsBetween(Window.unboundedPreceding, -1)
+    last_chance = F.least(
+        F.col("day").cast("long") + within_days, F.min("purchase_day").over(afterwards) - 1
+    )
+    came_back = F.col("came_back")
     return (
-        days.withColumn("return_day", F.min("return_day").over(from_then_on))
+        days.withColumn("came_back", F.min("return_day").over(from_then_on) <= last_chance)
         .where(F.col("coupon_lines") > 0)
         .groupBy("household_key")
         .agg(
             F.count("*").alias("coupon_purchases"),
-            F.count_if(in_time).alias("returned_purchases"),
-            dollars(sum_where(F.col("coupon_disc"), in_time)).alias("returned_coupon_disc"),
+            F.count_if(came_back).alias("returned_purchases"),
+            dollars(sum_where(F.col("coupon_disc"), came_back)).alias("returned_coupon_disc"),
         )
         .withColumn("return_rate", F.col("returned_purchases") / F.col("coupon_purchases"))
     )

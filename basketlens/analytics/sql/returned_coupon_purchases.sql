@@ -3,6 +3,11 @@ WITH purchases AS (
         FROM transaction_data r
         WHERE r.household_key = p.household_key AND r.product_id = p.product_id
             AND r.quantity < 0 AND r.day BETWEEN p.day AND p.day + 28
+            AND NOT EXISTS (
+                FROM transaction_data later
+                WHERE later.household_key = p.household_key AND later.product_id = p.product_id
+                    AND later.quantity > 0 AND later.day > p.day AND later.day <= r.day
+            )
     ) AS came_back
     FROM lines p
     WHERE is_coupon AND quantity > 0

@@ -24,12 +24,15 @@ from basketlens.plans import (
     exports,
     intake,
     landing,
+    model_reports,
     publishing,
     refresh,
     staging,
+    updates,
 )
 from basketlens.quality import feeds, keys, values
 from basketlens.streaming import campaigns as live_campaigns
+from basketlens.streaming import closing
 from basketlens.streaming import households as live_households
 from basketlens.streaming import intake as live_intake
 from basketlens.streaming import kpis as live_kpis
@@ -48,6 +51,9 @@ BATCH_JOBS: list[Job] = [
     publishing.publish_model,
     publishing.publish_and_query_days,
     publishing.retry_publish,
+    updates.publish_delivery,
+    updates.publish_reloaded_days,
+    model_reports.reports_from_model,
     audit.stale_days,
     end_to_end.files_to_model,
     backfill.backfill,
@@ -70,6 +76,7 @@ BATCH_JOBS: list[Job] = [
     feeds.line_consistency_checks,
     feeds.repeated_lines,
     feeds.store_feed_gaps,
+    feeds.late_line_profile,
     # Coupon impact
     baskets.basket_summary,
     baskets.basket_value_by_coupon,
@@ -145,6 +152,7 @@ STREAM_JOBS: list[Job] = [
     live_campaigns.stream_campaign_responders,
     live_kpis.stream_rolling_kpis,
     live_kpis.stream_latest_day_load,
+    closing.stream_close_days,
     live_households.stream_shopping_spells,
     live_households.stream_redemption_match,
 ]

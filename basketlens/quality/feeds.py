@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.coupons import is_coupon_line
-from basketlens.functions.days import day_sequence, is_clock_time, period_number
+from basketlens.functions.coupons import is_coupon_line, line_totals
+from basketlens.functions.days import day_number, day_sequence, is_clock_time, period_number
 from basketlens.functions.money import cents, dollars
 from basketlens.schemas import LINES
 from basketlens.sources.storage import materialize
-from basketlens.sources.tables import Source, read_lines
+from basketlens.sources.tables import Source, open_tables, read_lines
 
 
 def line_consistency_checks(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,10 +53,11 @@ def repeated_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def store_feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """List the runs of days on which a store sent no line, between two days on which it did.
+    """List the runs of days on which a store sent no line, after a day on which it did.
 
     A single store barely moves the chain's daily volume. ``expected_lines`` is the store's usual
-    share of the chain's lines on those days, which tells a lost feed from a quiet shop.
+    share of the chain's lines on those days, which tells a lost feed from a quiet shop. A gap that
+    lasts to the chain's last day ``is_open``: the store is still silent.
     """
     dated = read_lines(spark, source).dropna(subset=["store_id", "day"])
     volumes = materialize(dated.groupBy("store_id", "day").count(), "store-days")
@@ -65,7 +66,8 @@ def store_feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
     gaps = volumes.select(
         "store_id",
         F.try_add("day", F.lit(1)).alias("first_day"),
-        (next_day - 1).alias("last_day"),
+        F.coalesce(next_day - 1, volumes.agg(F.max("day")).scalar()).alias("last_day"),
+        next_day.isNull().alias("is_open"),
         F.sum("count").over(store).alias("store_lines"),
     )
     chain = volumes.groupBy("day").agg(F.sum("count").alias("chain_lines"))
@@ -78,3 +80,34 @@ def store_feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("expected_lines", share * F.col("chain_lines"))
         .drop("store_lines", "chain_lines")
     )
+
+
+def late_line_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how many days late lines arrive, to choose how far back each nightly reload must reach.
+
+    ``covered_share`` is the share of lines that a reload over ``days_late`` days would catch, and
+    ``complete_day_share`` the share of days that it would get entirely right. Lines that come
+    before their day count as on time, and lines without a day are left out.
+    """
+    days_late = F.greatest(day_number("received_at") - F.col("day"), F.lit(0)).alias("days_late")
+    dated = open_tables(spark, source)["transaction_feed"].dropna(subset="day")
+    is_last = F.col("days_late") == F.max("days_late").over(Window.partitionBy("day"))
+    delays = (
+        dated.groupBy("day", days_late)
+        .agg(*line_totals())
+        .withColumn("completes_day", is_last)
+        .groupBy("days_late")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("coupon_lines").alias("coupon_lines"),
+            dollars(F.sum("sales")).alias("sales"),
+            F.count_if("completes_day").alias("days"),
+        )
+    )
+    so_far = Window.orderBy("days_late")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shares = {
+        name: F.sum(measure).over(so_far) / F.sum(measure).over(overall)
+        for name, measure in {"covered_share": "line_count", "complete_day_share": "days"}.items()
+    }
+    return delays.withColumns(shares).drop("days")

@@ -5,8 +5,9 @@ WITH volumes AS (
     GROUP BY ALL
 ),
 gaps AS (
-    SELECT a.store_id, a.day + 1 AS first_day, b.day - 1 AS last_day
-    FROM volumes a ASOF JOIN volumes b ON a.store_id = b.store_id AND a.day < b.day
+    SELECT a.store_id, a.day + 1 AS first_day,
+        coalesce(b.day - 1, (SELECT max(day) FROM volumes)) AS last_day, b.day IS NULL AS is_open
+    FROM volumes a ASOF LEFT JOIN volumes b ON a.store_id = b.store_id AND a.day < b.day
 )
 SELECT *,
     (SELECT sum(n) FROM volumes WHERE store_id = g.store_id) / (SELECT sum(n) FROM volumes)
