@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 CATEGORY_SLOTS = 4_096
 
 
-def assemble(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> DataFrame:
+def assemble(
+    rows: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str] = (),
+    slots: int = CATEGORY_SLOTS,
+) -> DataFrame:
     """Add ``features``: numeric columns as they are, and text columns as hashed indicators."""
     inputs = list(numbers)
     if categories:
-        hasher = FeatureHasher(
-            numFeatures=CATEGORY_SLOTS, inputCols=list(categories), outputCol="_categories"
-        )
-        rows, inputs = hasher.transform(rows), [*inputs, "_categories"]
+        hasher = FeatureHasher(numFeatures=slots, inputCols=list(categories), outputCol="_hashed")
+        rows, inputs = hasher.transform(rows), [*inputs, "_hashed"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    return assembler.transform(rows).drop("_categories")
+    return assembler.transform(rows).drop("_hashed")
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.frames import empty_frame, fetch_bounded, union_all
-from basketlens.functions.money import dollars, sum_where
+from basketlens.functions.coupons import line_totals
+from basketlens.functions.money import dollars
 from basketlens.models.classifier import Classifier, assemble
 from basketlens.models.features import HISTORY_FEATURES, with_history
 from basketlens.models.weighting import BANDS
-from basketlens.operators.campaigns import campaign_spans, contacts
-from basketlens.operators.dimensions import campaign_types, with_demographics
+from basketlens.operators.campaigns import campaign_spans, contacts, offered_products
+from basketlens.operators.dimensions import attributes_of, campaign_types, with_demographics
 from basketlens.operators.joins import flag_members, splittable_join
 from basketlens.operators.visits import household_visits
 from basketlens.schemas import BOOLEAN, DOUBLE, TEXT, layout
@@ -22,56 +23,47 @@ from basketlens.session import run_together
 from basketlens.sources.storage import materialize
 from basketlens.sources.tables import Source, Tables, open_tables
 
-# A household takes part in a comparison if it shopped within this many days before the campaign.
-ACTIVE_DAYS = 91
-# Households that were all but certain to be targeted, or not to be, have no counterpart.
-COMMON_SUPPORT = (0.02, 0.98)
-
 MAX_CAMPAIGN_TYPES = 100
 UPLIFT_DAYS = 28
+BAND_SLOTS = 256
 # Only features over a fixed window: all-time counts grow between training and scoring.
 UPLIFT_FEATURES = ["usual_spend", "log_visits_91", "log_coupon_lines_91", "log_recency"]
 UPLIFTS = layout(
     household_key=TEXT,
     description=TEXT,
     usual_spend=DOUBLE,
+    offer_fit=DOUBLE,
     extra_spend=DOUBLE,
     worth_mailing=BOOLEAN,
 )
 
 
+def _shoppers(tables: Tables) -> DataFrame:
+    return tables["transaction_data"].select("household_key").dropna().distinct()
+
+
 def _campaign_panel(tables: Tables, visits: DataFrame) -> DataFrame:
-    """One row per campaign and household that was active before it.
+    """One row per campaign and household that ever shopped, lapsed and new ones included.
 
     A row has the household's history up to the campaign's start, whether it was ``targeted`` and
     its ``propensity`` to be, and what it spent ``during`` the campaign's observed ``days`` and
-    in as many days ``before``.
+    in as many days ``before``. Both are null for a campaign that starts after the data ends.
     """
     last_observed = F.least("last_day", visits.agg(F.max("day")).scalar())
-    campaigns = (
+    calendar = (
         campaign_spans(tables["campaign_desc"])
         .join(campaign_types(tables["campaign_desc"]), "campaign")
         .withColumn("as_of", F.col("first_day").cast("long") - 1)
-        .select("campaign", "description", "as_of", (last_observed - F.col("as_of")).alias("days"))
-        .where(F.col("days") > 0)
-    )
-    run_up = F.explode(F.sequence(F.col("as_of") - (ACTIVE_DAYS - 1), "as_of"))
-    active = splittable_join(
-        visits.select("household_key", F.col("day").cast("long")),
-        campaigns.withColumn("day", run_up),
-        "day",
-        how="inner",
-    )
-    subjects = flag_members(
-        active.drop("day").distinct(), contacts(tables["campaign_table"]), "targeted"
+        .withColumn("days", F.greatest(last_observed - F.col("as_of"), F.lit(0)))
+        .agg(F.collect_list(F.struct("campaign", "description", "as_of", "days")))
     )
+    pairs = _shoppers(tables).withColumn("calendar", calendar.scalar())
+    pairs = pairs.select("household_key", F.inline("calendar"))
+    subjects = flag_members(pairs, contacts(tables["campaign_table"]), "targeted")
 
-    offset, days = F.col("day") - F.col("as_of"), F.col("days")
-    described = with_history(
-        subjects,
-        visits,
-        dollars(sum_where(F.col("sales"), offset.between(1 - days, 0))).alias("before"),
-        dollars(sum_where(F.col("sales"), offset.between(1, days))).alias("during"),
+    days = F.col("days")
+    described = with_history(subjects, visits, before=-days, during=days).withColumns(
+        {name: F.when(days > 0, dollars(f"{name}.sales")) for name in ("before", "during")}
     )
     panel = materialize(with_demographics(described, tables["hh_demographic"], *BANDS), "panel")
     examples = assemble(panel, HISTORY_FEATURES, ["campaign", *BANDS])
@@ -98,7 +90,7 @@ def _group_summary(members: Column, weight: Column) -> Column:
 
 
 def matched_control_lift(spark: SparkSession, source: Source, strata: int = 5) -> DataFrame:
-    """Estimate each campaign's effect on the spend of the active households it targeted.
+    """Estimate each campaign's effect on the spend of the households it targeted.
 
     Households are cut into ``strata`` of similar propensity to be targeted and compared only
     within them, where each control weighs its odds of having been targeted. ``lift`` is the
@@ -115,13 +107,13 @@ def matched_control_lift(spark: SparkSession, source: Source, strata: int = 5) -
     cuts = panel.groupBy("campaign").agg(quantiles.alias("cuts"))
     stratum = F.size(F.filter("cuts", lambda cut: cut < F.col("propensity"))).alias("stratum")
 
-    propensity = F.least("propensity", F.lit(COMMON_SUPPORT[1]))
+    odds = F.try_divide("propensity", 1 - F.col("propensity"))
     cells = (
         splittable_join(panel, cuts, "campaign")
         .groupBy("campaign", stratum)
         .agg(
             _group_summary(F.col("targeted"), F.lit(1.0)).alias("mailed"),
-            _group_summary(~F.col("targeted"), propensity / (1 - propensity)).alias("control"),
+            _group_summary(~F.col("targeted"), odds).alias("control"),
         )
         .withColumn("matched", F.when(F.col("control.size") > 0, F.col("mailed.size")).otherwise(0))
     )
@@ -158,52 +150,99 @@ def _with_expected_spend(panel: DataFrame) -> DataFrame:
     return rescaled.withColumn("expected", F.expr("intercept + slope * prediction"))
 
 
+def _visits_with_offers(tables: Tables, types: list[str]) -> DataFrame:
+    """Visits with ``offered_0`` and so on: how many of their lines each campaign type could cover.
+
+    A line counts with the share of its commodity's products that the type has had coupons for.
+    """
+    products = attributes_of(tables["product"], "product_id", "commodity_desc")
+    offers = splittable_join(
+        offered_products(tables["coupon"]), campaign_types(tables["campaign_desc"]), "campaign"
+    )
+    offering = offers.groupBy("product_id").agg(F.collect_set("description").alias("types"))
+    names = [f"offered_{number}" for number in range(len(types))]
+    shares = (
+        (F.count_if(F.array_contains("types", description)) / F.count("*")).alias(name)
+        for name, description in zip(names, types)
+    )
+    coverage = products.join(offering, "product_id", "left").groupBy("commodity_desc").agg(*shares)
+    covered = splittable_join(products, coverage, "commodity_desc")
+    return (
+        splittable_join(tables["transaction_data"], covered, "product_id")
+        .dropna(subset=["household_key", "day"])
+        .groupBy("household_key", "day")
+        .agg(*line_totals(), *(F.sum(name).alias(name) for name in names))
+    )
+
+
+def _residuals(panel: DataFrame) -> DataFrame:
+    """Add the R-learner's ``label`` and ``weight``.
+
+    A household that was all but certain to be targeted, or not to be, weighs next to nothing. A
+    longer campaign measures a rate of spend more precisely, so its rows weigh more.
+    """
+    surprise = F.col("targeted").cast("double") - F.col("propensity")
+    label = F.coalesce(F.try_divide(F.col("spend") - F.col("expected"), surprise), F.lit(0.0))
+    weight = surprise**2 * F.col("days")
+    return _with_expected_spend(panel).withColumns({"label": label, "weight": weight})
+
+
 def household_uplift_model(
     spark: SparkSession, source: Source, margin: float = 0.25, mailing_cost: float = 0.5
 ) -> DataFrame:
     """Predict the ``extra_spend`` over four weeks that each campaign type would cause next.
 
     This is an R-learner (Nie and Wager, 2021): the spend that history does not explain is
-    regressed on the targeting that history does not explain, once per campaign type. A household
-    is ``worth_mailing`` if the ``margin`` on its extra spend exceeds the ``mailing_cost``.
+    regressed on the targeting that history does not explain, once per campaign type. The effect
+    varies with recent shopping, demographics and ``offer_fit``, the share of the household's
+    earlier lines that the type's coupons could cover. A household is ``worth_mailing`` if the
+    ``margin`` on its extra spend exceeds the ``mailing_cost``. Both are null for a type that has
+    not been observed with targeted as well as untargeted households.
     """
     tables = open_tables(spark, source)
-    visits = materialize(household_visits(tables["transaction_data"]), "visits")
-    usual_spend = F.expm1("log_sales_91") * UPLIFT_DAYS / ACTIVE_DAYS
+    named = tables["campaign_desc"].dropna(subset=["campaign", "description"])
+    found = fetch_bounded(named.select("description").distinct(), MAX_CAMPAIGN_TYPES, "types")
+    types = sorted(row.description for row in found)
+    if not types:
+        return empty_frame(spark, UPLIFTS)
+
+    visits = materialize(_visits_with_offers(tables, types), "visits")
+    usual_spend = F.expm1("log_sales_91") * UPLIFT_DAYS / 91
     panel = (
         _campaign_panel(tables, visits)
-        .where(F.col("propensity").between(*COMMON_SUPPORT) & F.isnotnull("description"))
+        .where(F.col("days") > 0)
         .withColumn("usual_spend", usual_spend)
         .withColumn("spend", F.col("during") * UPLIFT_DAYS / F.col("days"))
     )
-    comparable = panel.groupBy("description").agg(F.count_distinct("targeted").alias("sides"))
-    types = fetch_bounded(comparable.where("sides = 2"), MAX_CAMPAIGN_TYPES, "campaign types")
-    if not types:
-        return empty_frame(spark, UPLIFTS)
-
-    # A longer campaign measures a rate of spend more precisely, so its rows weigh more.
-    surprise = F.col("targeted").cast("double") - F.col("propensity")
-    residuals = _with_expected_spend(panel).select(
-        "description",
-        *UPLIFT_FEATURES,
-        ((F.col("spend") - F.col("expected")) / surprise).alias("label"),
-        (surprise**2 * F.col("days")).alias("weight"),
-    )
+    sides = dict(panel.groupBy("description").agg(F.count_distinct("targeted")).collect())
+    residuals = _residuals(panel) if 2 in sides.values() else None
 
-    today = visits.agg(F.max("day")).scalar()
-    households = visits.select("household_key").distinct().withColumn("as_of", today)
+    households = _shoppers(tables).withColumn("as_of", visits.agg(F.max("day")).scalar())
     households = with_history(households, visits).withColumn("usual_spend", usual_spend)
-    households = assemble(materialize(households, "households"), UPLIFT_FEATURES)
+    households = with_demographics(households, tables["hh_demographic"], *BANDS)
+    households = materialize(households, "households")
 
     def score_type(description: str) -> DataFrame:
-        training = assemble(residuals.where(F.col("description") == description), UPLIFT_FEATURES)
-        effect = LinearRegression(weightCol="weight", regParam=1.0).fit(training)
-        return effect.transform(households).select(
+        offered = f"so_far.offered_{types.index(description)}"
+        fit = F.coalesce(F.try_divide(offered, "so_far.line_count"), F.lit(0.0))
+
+        def described(rows: DataFrame) -> DataFrame:
+            fitted = rows.withColumn("offer_fit", fit)
+            return assemble(fitted, [*UPLIFT_FEATURES, "offer_fit"], BANDS, BAND_SLOTS)
+
+        if sides.get(description) == 2:
+            learner = LinearRegression(weightCol="weight", regParam=1.0, predictionCol="effect")
+            model = learner.fit(described(residuals.where(F.col("description") == description)))
+            scored = model.transform(described(households))
+        else:
+            scored = described(households).withColumn("effect", F.lit(None).cast("double"))
+        return scored.select(
             "household_key",
             F.lit(description).alias("description"),
             "usual_spend",
-            F.col("prediction").alias("extra_spend"),
-            (F.col("prediction") * margin > mailing_cost).alias("worth_mailing"),
+            "offer_fit",
+            F.col("effect").alias("extra_spend"),
+            (F.col("effect") * margin > mailing_cost).alias("worth_mailing"),
         )
 
-    return union_all(run_together(spark, score_type, sorted(row.description for row in types)))
+    return union_all(run_together(spark, score_type, types))

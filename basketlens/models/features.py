@@ -1,9 +1,9 @@
 """What was known about a household on a given day, and what it tends to buy."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.money import dollars, sum_where
+from basketlens.functions.money import dollars
 from basketlens.operators.dimensions import with_product
 
 # Stands in for the days since the last visit of a household that has not shopped yet.
@@ -22,36 +22,71 @@ HISTORY_FEATURES = [
 ]
 
 
-def with_history(subjects: DataFrame, visits: DataFrame, *outcomes: Column) -> DataFrame:
+def with_history(subjects: DataFrame, visits: DataFrame, **stretches: Column | int) -> DataFrame:
     """Add ``HISTORY_FEATURES`` to distinct rows that have a ``household_key`` and ``as_of`` day.
 
-    The features and ``recency_days`` use only the visits up to and including ``as_of``.
-    ``outcomes`` are further aggregates over all of the household's visits, for labels.
+    The features, ``recency_days`` and the struct ``so_far`` use only the visits up to and
+    including ``as_of``. ``so_far`` has their number as ``visits``, and the total of each of their
+    measures. Each of the ``stretches`` adds such a struct for that many days after ``as_of``, or
+    for as many up to it if the number is negative.
+
+    Every total is the difference of a household's running totals at two days, which one sorted
+    pass looks up. So the work grows with subjects plus visits, not with their product.
     """
-    age = F.col("as_of") - F.col("day")
-    past, month, quarter = age >= 0, age.between(0, 27), age.between(0, 90)
-    recency, tenure = F.min(F.when(past, age)), F.max(F.when(past, age))
-    usual_gap = (tenure - recency + 28) / (F.count_if(past) + 1)
-    measures = [
+    visits = visits.withColumns({"visits": F.lit(1), "visit_day": F.col("day")})
+    measures = visits.drop("household_key", "day", "visit_day").columns
+    offsets = {"so_far": 0, "month": -28, "quarter": -91} | stretches
+    days = F.array(*(F.col("as_of").cast("long") + offset for offset in offsets.values()))
+    probes = subjects.select("*", F.posexplode(days).alias("probe", "day"))
+
+    to_date = (
+        Window.partitionBy("household_key")
+        .orderBy("day", F.asc_nulls_first("probe"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = F.struct(
+        F.min("visit_day").over(to_date).alias("first_day"),
+        F.max("visit_day").over(to_date).alias("last_day"),
+        *(F.coalesce(F.sum(name).over(to_date), F.lit(0)).alias(name) for name in measures),
+    )
+    at_probes = (
+        F.max(F.when(F.col("probe") == probe, F.col("running"))).alias(name)
+        for probe, name in enumerate(offsets)
+    )
+    looked_up = (
+        probes.unionByName(visits, allowMissingColumns=True)
+        .withColumn("running", running)
+        .where(F.isnotnull("probe"))
+        .groupBy(*subjects.columns)
+        .agg(*at_probes)
+    )
+
+    def within(stretch: str) -> Column:
+        sign = F.when(F.lit(offsets[stretch]) < 0, -1).otherwise(1)
+        changes = {name: F.col(stretch)[name] - F.col("so_far")[name] for name in measures}
+        return F.struct(*((sign * change).alias(name) for name, change in changes.items()))
+
+    past, month, quarter = F.col("so_far"), within("month"), within("quarter")
+    recency, tenure = F.col("as_of") - past["last_day"], F.col("as_of") - past["first_day"]
+    usual_gap = (tenure - recency + 28) / (past["visits"] + 1)
+    values = [
         F.coalesce(recency, F.lit(NEVER_SEEN_DAYS)),
         tenure,
         recency / usual_gap,
-        F.count_if(past),
-        F.count_if(month),
-        F.count_if(quarter),
-        dollars(sum_where(F.col("sales"), quarter)),
-        sum_where(F.col("coupon_lines"), past),
-        sum_where(F.col("coupon_lines"), quarter),
+        past["visits"],
+        month["visits"],
+        quarter["visits"],
+        dollars(quarter["sales"]),
+        past["coupon_lines"],
+        quarter["coupon_lines"],
     ]
     features = [
-        F.log1p(F.greatest(measure, F.lit(0))).alias(name)
-        for name, measure in zip(HISTORY_FEATURES, measures, strict=True)
+        F.log1p(F.greatest(value, F.lit(0))).alias(name)
+        for name, value in zip(HISTORY_FEATURES, values, strict=True)
     ]
-    return (
-        subjects.join(visits, "household_key", "left")
-        .groupBy(*subjects.columns)
-        .agg(recency.alias("recency_days"), *features, *outcomes)
-    )
+    totals = [within(name).alias(name) for name in stretches]
+    known = [recency.alias("recency_days"), *features, "so_far"]
+    return looked_up.select(*subjects.columns, *known, *totals)
 
 
 def purchase_mix(lines: DataFrame, product: DataFrame, attribute: str) -> DataFrame:

@@ -78,8 +78,8 @@ def household_lapse_model(
         .withColumn("steps_back", F.explode(F.sequence(F.lit(0), F.lit(LAPSE_SNAPSHOTS))))
         .withColumn("as_of", cutoff - F.col("steps_back") * away_days)
     )
-    returns = F.count_if((F.col("day") - F.col("as_of")).between(1, away_days))
-    described = with_history(snapshots, visits, (returns == 0).alias("lapsed"))
+    described = with_history(snapshots, visits, ahead=away_days)
+    described = described.withColumn("lapsed", F.col("ahead.visits") == 0)
     examples = assemble(
         materialize(described.dropna(subset="recency_days"), "snapshots"), HISTORY_FEATURES
     )

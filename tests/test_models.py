@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.analytics.campaigns import campaign_lift
 from basketlens.models.audiences import household_segments, lookalike_households
 from basketlens.models.effects import household_uplift_model, matched_control_lift
+from basketlens.models.features import with_history
 from basketlens.models.forecast import department_sales_forecast
 from basketlens.models.propensity import (
     campaign_response_model,
@@ -17,7 +19,7 @@ from basketlens.models.propensity import (
 )
 from basketlens.models.recommendations import coupon_recommendations
 from basketlens.sources.tables import open_tables
-from tests.support import assert_rows, rows_of, sql_rows, write_tables
+from tests.support import assert_rows, frame_of, rows_of, sql_rows, write_tables
 
 MODELS = [
     campaign_response_model,
@@ -323,3 +325,59 @@ def test_effects_are_finite_on_awkward_tables(spark, awkward, model):
     rows = rows_of(model(spark, awkward))
     assert rows and len({row[:2] for row in rows}) == len(rows)
     assert np.isfinite([value for row in rows for value in row if isinstance(value, float)]).all()
+
+
+def test_matching_covers_the_whole_audience_lapsed_households_included(spark, sample):
+    sizes = ["campaign", "targeted", "controls"]
+    expected = rows_of(campaign_lift(spark, sample).select(sizes))
+    assert_rows(matched_control_lift(spark, sample).select(sizes), expected)
+
+
+def test_a_type_without_controls_has_an_offer_fit_but_no_effect(spark, tmp_path):
+    purchases = [("a", "tea"), ("a", "soap"), ("b", "soap")]
+    source = write_tables(
+        tmp_path,
+        transaction_data=[{"household_key": h, "product_id": p, "day": 5} for h, p in purchases],
+        product=[
+            {"product_id": name, "commodity_desc": commodity}
+            for name, commodity in [("tea", "drinks"), ("coffee", "drinks"), ("soap", "care")]
+        ],
+        coupon=[("u", "coffee", "1")],
+        campaign_desc=[("TypeA", "1", 1, 9)],
+        campaign_table=[(None, "a", "1"), (None, "b", "1")],
+    )
+    assert_rows(
+        household_uplift_model(spark, source).drop("usual_spend"),
+        [("a", "TypeA", 0.25, None, None), ("b", "TypeA", 0.0, None, None)],
+    )
+
+
+def test_history_is_read_off_running_totals(spark):
+    visits = frame_of(
+        spark,
+        "household_key string, day int, coupon_lines long, sales long",
+        [("h", 9, 0, 1), ("h", 10, 1, 10), ("h", 100, 0, 100), ("h", 105, 0, 1_000)],
+    )
+    subjects = frame_of(spark, "household_key string, as_of int", [("h", 100), ("h", 8), ("x", 8)])
+    described = with_history(subjects, visits, last=-91, next=5)
+    totals = ["so_far.visits", "last.sales AS before", "next.sales AS after"]
+    assert_rows(
+        described.selectExpr("as_of", "recency_days", *totals),
+        [(100, 0, 3, 110, 1_000), (8, None, 0, 0, 11), (8, None, 0, 0, 0)],
+    )
+
+
+def test_weeks_older_than_a_year_still_shape_the_weekday_pattern(spark, tmp_path):
+    def sales(day: int) -> int:
+        return 100 if day <= 140 and day % 7 == 1 else 1
+
+    source = write_tables(
+        tmp_path,
+        product=[{"product_id": "p", "department": "d"}],
+        transaction_data=[
+            {"product_id": "p", "day": day, "sales_value": sales(day)} for day in range(1, 561)
+        ],
+    )
+    forecasts = department_sales_forecast(spark, source, horizon_days=2, held_out_days=0)
+    busy, quiet = forecasts.orderBy("day").collect()
+    assert busy.forecast_sales > 2 * quiet.forecast_sales
