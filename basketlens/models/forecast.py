@@ -21,6 +21,7 @@ HALF_LIVES = (4, 2, 8, 16)
 BACKTESTS = 3
 # A department's own weekly pattern weighs as much as the chain's after this many trading days.
 PATTERN_PRIOR_DAYS = 200
+PATTERN_HALF_LIFE = 52
 
 
 def department_sales_forecast(
@@ -74,13 +75,22 @@ def _mean_sales(after: int, days: int) -> Column:
     return dollars(sum_where(F.col("sales"), DayRange(after + 1, after + days).holds())) / days
 
 
-def _level(known: DayRange, half_life: int) -> Column:
-    """Weighted mean daily sales. Weights fall by whole weeks, so that weekdays cancel out."""
+def _day_weight(known: DayRange, half_life: int) -> Column:
+    """Weights fall by whole weeks, so that weekdays cancel out."""
+    return F.pow(F.lit(0.5), F.floor((known.last - F.col("day").cast("long")) / 7) / half_life)
+
+
+def _weekday_weights(known: DayRange, half_life: int) -> list[float]:
+    """The total weight of each weekday's known days, whether or not they have sales."""
     decay = 0.5 ** (1 / half_life)
-    weeks, odd_days = divmod(known.last - known.first + 1, 7)
-    all_weights = 7 * (1 - decay**weeks) / (1 - decay) + odd_days * decay**weeks
-    weight = F.pow(F.lit(decay), F.floor((known.last - F.col("day").cast("long")) / 7))
-    return dollars(sum_where(F.col("sales") * weight, known.holds())) / all_weights
+    days = [(known.last - no) // 7 - (known.first - 1 - no) // 7 for no in range(1, 8)]
+    return [(1 - decay**count) / (1 - decay) for count in days]
+
+
+def _level(known: DayRange, half_life: int) -> Column:
+    """Weighted mean daily sales."""
+    weighted = sum_where(F.col("sales") * _day_weight(known, half_life), known.holds())
+    return dollars(weighted) / sum(_weekday_weights(known, half_life))
 
 
 def _best_half_life(history: DataFrame, known: DayRange, horizon_days: int) -> int:
@@ -98,11 +108,16 @@ def _best_half_life(history: DataFrame, known: DayRange, horizon_days: int) -> i
 
 
 def _weekday_factors(history: DataFrame, known: DayRange) -> DataFrame:
-    """Each department's sales per weekday relative to its mean, drawn towards the chain's."""
-    whole_weeks = min(52, (known.last - known.first + 1) // 7)
-    counted = (F.col("day") > known.last - 7 * whole_weeks) & (F.col("sales") > 0)
-    weekday = week_day(F.col("day"))
-    by_weekday = [sum_where(F.col("sales"), counted & (weekday == no)) for no in range(1, 8)]
+    """Each department's sales per weekday relative to its mean, drawn towards the chain's.
+
+    All known weeks count, older ones for less. A weekday that is not known yet has the factor 1.
+    """
+    counted, weekday = F.col("sales") > 0, week_day(F.col("day"))
+    weighted = F.col("sales") * _day_weight(known, PATTERN_HALF_LIFE)
+    by_weekday = [
+        F.try_divide(sum_where(weighted, counted & (weekday == no)), F.lit(weight))
+        for no, weight in enumerate(_weekday_weights(known, PATTERN_HALF_LIFE), 1)
+    ]
     weekdays = (
         history.groupBy("department")
         .agg(F.count_if(counted).alias("days"), F.array(*by_weekday).alias("sales"))

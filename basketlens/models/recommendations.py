@@ -6,8 +6,6 @@ therefore rank a shelf in the same order, and their best-scoring products are fo
 reading the top of each shelf, without scoring every product for everyone.
 """
 
-import math
-
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -27,7 +25,6 @@ RECOMMENDATIONS = layout(household_key=TEXT, product_rank=INT, product_id=TEXT,
 
 TASTE_FACTORS = 8
 ALS_PASSES = 5
-RATINGS_PER_BLOCK_PAIR = 25_000
 
 SHELVES = 8
 # Each household starts as if it had bought this many products per shelf at the average rate.
@@ -37,12 +34,13 @@ STRETCH = 1_024
 
 
 def coupon_recommendations(
-    spark: SparkSession, source: Source, count: int = 10, held_out_days: int = 91
+    spark: SparkSession, source: Source, count: int = 10, held_out_days: int = 91, blocks: int = 4
 ) -> DataFrame:
     """Recommend to each household ``count`` coupon products that it has not bought yet.
 
     Tastes are learned from all purchases but those of the last ``held_out_days``, which are left
-    for checking; pass 0 to use everything.
+    for checking; pass 0 to use everything. The factorisation cuts households and products into
+    ``blocks`` each; raise that with the cluster. It also fixes the random start, and so the scores.
     """
     tables = open_tables(spark, source)
     lines = tables["transaction_data"].select("household_key", "product_id", "day").dropna()
@@ -51,7 +49,7 @@ def coupon_recommendations(
     if bought.isEmpty():
         return empty_frame(spark, RECOMMENDATIONS)
 
-    products = _shelve(bought, tables["coupon"])
+    products = _shelve(bought, tables["coupon"], blocks)
     known = splittable_join(bought, products, "product_id", how="inner")
     candidates = _top_places(_affinities(known, products), count)
     new = candidates.join(known.where("has_coupon"), ["household_key", "place"], "left_anti")
@@ -66,31 +64,28 @@ def coupon_recommendations(
     )
 
 
-def _product_directions(bought: DataFrame) -> DataFrame:
-    """Factorise who bought what, and give each product ``id`` its unit vector as ``features``.
-
-    Keys are hashed to the integers that the method needs; two that collide share a vector.
-    """
-    ratings = bought.selectExpr("hash(household_key) user", "hash(product_id) item", "1F rating")
-    # Every block of households meets every block of products, so keep those meetings worthwhile.
-    worthwhile = math.isqrt(bought.count() // RATINGS_PER_BLOCK_PAIR) + 1
+def _product_directions(bought: DataFrame, blocks: int) -> DataFrame:
+    """Factorise who bought what, and give each ``product_id`` its unit vector as ``features``."""
+    users = number_rows(bought.select("household_key").distinct(), "user", "household_key")
+    items = number_rows(bought.select("product_id").distinct(), "item", "product_id")
+    ratings = splittable_join(splittable_join(bought, users, "household_key"), items, "product_id")
     learner = ALS(
         rank=TASTE_FACTORS, maxIter=ALS_PASSES, regParam=0.05, implicitPrefs=True, alpha=3.0, seed=1
     )
-    learner.setNumBlocks(min(worthwhile, task_count(bought.sparkSession)))
-    factors = learner.fit(ratings).itemFactors
-    vectors = factors.select("id", array_to_vector("features").alias("raw"))
+    model = learner.setNumBlocks(blocks).fit(ratings.selectExpr("user", "item", "1F AS rating"))
+    factors = model.itemFactors.join(items, F.col("id") == F.col("item"))
+    vectors = factors.select("product_id", array_to_vector("features").alias("raw"))
     return Normalizer(inputCol="raw", outputCol="features").transform(vectors).drop("raw")
 
 
-def _shelve(bought: DataFrame, coupon: DataFrame) -> DataFrame:
+def _shelve(bought: DataFrame, coupon: DataFrame, blocks: int) -> DataFrame:
     """Give each product a ``shelf`` and a ``place``: coupon products first, by ``buyers``."""
-    directions = materialize(_product_directions(bought), "product-directions")
+    directions = materialize(_product_directions(bought, blocks), "product-directions")
     clusters = fit_clusters(directions, SHELVES, maxIter=10, predictionCol="shelf")
     products = (
         bought.groupBy("product_id")
         .agg(F.count("*").alias("buyers"))
-        .join(clusters.transform(directions), F.hash("product_id") == F.col("id"))
+        .join(clusters.transform(directions), "product_id")
         .select("product_id", "buyers", "shelf")
     )
     products = flag_members(products, coupon.select("product_id"), "has_coupon")
