@@ -34,7 +34,7 @@ def product_affinity_groups(
     one in ``one_in`` of the baskets that hold either. A family is named after its least product.
     """
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("baskets")
-    pairs = frequent_pairs(read_lines(spark, source), min_baskets)
+    pairs = frequent_pairs(read_lines(spark, source), min_baskets, max_ratio=one_in)
     links = pairs.where(F.col("baskets") * one_in >= either).select("product_a", "product_b")
     links = materialize(links, "product-links")
     degrees = both_directions(links).groupBy("node").count()

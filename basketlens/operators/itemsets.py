@@ -1,105 +1,25 @@
-"""Frequent sets of items, by count distribution (Agrawal and Shafer, 1996).
+"""Frequent sets of items, by Spark's parallel FP-growth."""
 
-Each pass sends the candidate sets of one size to all tasks, which count them in their own baskets
-with bitmaps. Only counts are shuffled, so the work divides evenly however popular an item is.
-With support as a share of all baskets, the number of candidates does not grow with the data.
-"""
-
-from collections.abc import Iterable, Iterator
-from itertools import combinations, groupby, islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.frames import local_frame
+from basketlens.frames import empty_frame
 from basketlens.schemas import BIGINT, TEXT, layout
 from basketlens.session import task_count
 
-MAX_CANDIDATES = 500_000
-CANDIDATES_AT_ONCE = 4_096
-
 ITEMSETS = layout(items=T.ArrayType(TEXT), baskets=BIGINT)
 
-Itemset = tuple[int, ...]
-
 
-def frequent_sets(
-    baskets: DataFrame, min_baskets: int, max_candidates: int = MAX_CANDIDATES
-) -> DataFrame:
+def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """All sets of ``items`` that at least ``min_baskets`` baskets hold, with their ``baskets``.
 
-    ``items`` is an array of distinct text per basket. Should the passes need more than
-    ``max_candidates`` in all, the job goes to FP-growth, which is slower but has no candidates.
+    ``items`` is an array of distinct text per basket. The result stays on the executors.
     """
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    singles = sorted(singles.where(F.col("count") >= min_baskets).take(max_candidates + 1))
-    names = [name for name, _ in singles]
-
-    level = {(place,): count for place, (_, count) in enumerate(singles)}
-    found, room = dict(level), max_candidates - len(level)
-    while room >= 0:
-        candidates = list(islice(_extensions(level), room + 1))
-        room -= len(candidates)
-        if not candidates:
-            rows = [([names[at] for at in members], count) for members, count in found.items()]
-            return local_frame(baskets.sparkSession, rows, ITEMSETS)
-        if room >= 0:
-            level = _count(baskets, names, candidates, min_baskets)
-            found |= level
-    return _fp_growth(baskets, min_baskets)
-
-
-def _extensions(level: dict[Itemset, int]) -> Iterator[Itemset]:
-    """The sets one item larger than those in ``level`` whose subsets are all in it."""
-    for stem, sets in groupby(sorted(level), key=lambda members: members[:-1]):
-        for ending in combinations([members[-1] for members in sets], 2):
-            candidate = stem + ending
-            if all(subset in level for subset in combinations(candidate, len(stem) + 1)):
-                yield candidate
-
-
-def _count(
-    baskets: DataFrame, names: list[str], candidates: list[Itemset], min_baskets: int
-) -> dict[Itemset, int]:
-    members = np.array(candidates, dtype=np.int32)
-
-    def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(members), dtype=np.int64)
-        for batch in batches:
-            bitmaps = _bitmaps(batch["items"], names)
-            for start in range(0, len(members), CANDIDATES_AT_ONCE):
-                some = slice(start, start + CANDIDATES_AT_ONCE)
-                holding = np.bitwise_and.reduce(bitmaps[members[some].T])
-                counts[some] += np.bitwise_count(holding).sum(axis=1, dtype=np.int64)
-        (seen,) = counts.nonzero()
-        yield pa.record_batch({"candidate": seen, "baskets": counts[seen]})
-
-    totals = (
-        baskets.select("items")
-        .mapInArrow(count_partition, layout(candidate=BIGINT, baskets=BIGINT))
-        .groupBy("candidate")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    return {candidates[place]: count for place, count in totals.collect()}
-
-
-def _bitmaps(baskets: pa.ListArray, names: list[str]) -> np.ndarray:
-    """For each name, a row of 64-bit words with one bit per basket that holds it."""
-    places = pc.index_in(pc.list_flatten(baskets), value_set=pa.array(names))
-    holders = pc.list_parent_indices(baskets).filter(places.is_valid())
-    held = np.zeros((len(names), len(baskets) + -len(baskets) % 64), dtype=bool)
-    held[places.drop_null().to_numpy(), holders.to_numpy()] = True
-    return np.packbits(held, axis=1).view(np.uint64)
-
-
-def _fp_growth(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    all_baskets = baskets.count()
+    if all_baskets < min_baskets:
+        return empty_frame(baskets.sparkSession, ITEMSETS)
     # The miner takes a share and raises it to a whole count; aiming half a basket low is exact.
-    support = (min_baskets - 0.5) / baskets.count()
+    support = (min_baskets - 0.5) / all_baskets
     miner = FPGrowth(minSupport=support, numPartitions=task_count(baskets.sparkSession))
     return miner.fit(baskets).freqItemsets.toDF(*ITEMSETS.names)

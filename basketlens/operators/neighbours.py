@@ -1,16 +1,18 @@
 """Nearest neighbours by cosine among sparse profiles, through an inverted-file index.
 
 Profiles are frames of ``key``, ``features`` (64-bit ids, ascending) and ``weights``. Candidates
-are clustered into cells, and a seeker is compared only with the cells nearest to it. How many
-cells that takes depends on the data, so it is measured on a sample of seekers.
+are clustered into cells. A seeker is compared with its most promising cells first, and then with
+just those others whose bound on the cosine exceeds what it has found so far.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.frames import empty_frame
@@ -20,15 +22,15 @@ from basketlens.schemas import DOUBLE, INT, TEXT, layout
 from basketlens.session import task_count
 from basketlens.sources.storage import materialize
 
-# Profiles are folded into this many dimensions to choose cells. With the limit on cells, the
-# centres that every task needs never exceed 32 MB.
+# Profiles are folded into this many dimensions to choose cells. There are as many cells as the
+# square root of the candidates, so a billion of those need 130 MB of statistics in each executor.
 FOLDED_WIDTH = 512
-MAX_CELLS = 16_384
+MAX_INDEX_BYTES = 1 << 30
 
-SAMPLE_SEEKERS = 256
+FIRST_CANDIDATES_PER_NEIGHBOUR = 4
 TILE_ROWS = 2_048
 
-MATCHES = layout(key=TEXT, neighbour=TEXT, similarity=DOUBLE, cell=INT)
+MATCHES = layout(key=TEXT, neighbour=TEXT, similarity=DOUBLE)
 NEIGHBOURS = layout(key=TEXT, rank=INT, neighbour=TEXT, similarity=DOUBLE)
 
 
@@ -36,13 +38,13 @@ def nearest_neighbours(
     seekers: DataFrame,
     candidates: DataFrame,
     count: int,
-    recall: float = 0.93,
+    caution: float = 2.5,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each seeker's ``key``, ``count`` candidates as ``rank``, ``neighbour``, ``similarity``.
 
-    Similarities are exact. The choice is approximate: about the share ``recall`` of the true
-    nearest neighbours is found.
+    Similarities are exact. The choice is approximate: a cell's bound is its mean cosine with the
+    seeker plus ``caution`` standard deviations, so more caution compares more and misses less.
     """
     # Identical candidates tie for every seeker, so more than ``count`` of them are never needed.
     copy_no = F.row_number().over(Window.partitionBy("features", "weights").orderBy("key"))
@@ -52,63 +54,76 @@ def nearest_neighbours(
     if not candidate_count:
         return empty_frame(seekers.sparkSession, NEIGHBOURS)
 
-    centres = _fit_centres(candidates, min(MAX_CELLS, math.isqrt(candidate_count) + 1))
-    placed = candidates.withColumn("cell", _nearest_cells(centres, probes=1)[0])
-    placed = materialize(placed, "placed-candidates")
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for cell, size in placed.groupBy("cell").count().collect():
-        sizes[cell] = size
+    placed, cell_bounds, sizes = _build_index(candidates, math.isqrt(candidate_count) + 1, caution)
 
-    probes = _probes_needed(seekers, placed, centres, count, recall)
-    cells = _nearest_cells(centres, probes, sizes, at_least=min(count, candidate_count))
-    routed = materialize(seekers.withColumn("cells", cells), "routed-seekers")
-    probing = routed.withColumn("cell", F.explode("cells")).drop("cells")
-    matches = _compare_in_tiles(probing, placed, count, tile_rows)
-    return _best(matches, count).select(*NEIGHBOURS.names)
+    def first_cells(bounds: np.ndarray) -> np.ndarray:
+        """The best cells, up to those that hold a few times the wanted neighbours together."""
+        enough = FIRST_CANDIDATES_PER_NEIGHBOUR * count
+        best = np.argpartition(-bounds, min(enough, len(sizes)) - 1, axis=1)[:, :enough]
+        rows = np.arange(len(bounds))[:, None]
+        best = best[rows, np.argsort(-bounds[rows, best], axis=1)]
+        chosen = np.zeros(bounds.shape, bool)
+        chosen[rows, best] = sizes[best].cumsum(axis=1) - sizes[best] < enough
+        return chosen
 
+    @F.pandas_udf("array<int>")
+    def promising(features: pd.Series, weights: pd.Series) -> pd.Series:
+        return _listed(lambda at: first_cells(cell_bounds(features[at], weights[at])), features)
+
+    @F.pandas_udf("array<int>")
+    def above(features: pd.Series, weights: pd.Series, to_beat: pd.Series) -> pd.Series:
+        floors = to_beat.to_numpy()[:, None]
+        return _listed(lambda at: cell_bounds(features[at], weights[at]) > floors[at], features)
+
+    def search(routed: DataFrame) -> DataFrame:
+        probing = routed.select("key", "features", "weights", F.explode("cells").alias("cell"))
+        return _compare_in_tiles(probing, placed, count, tile_rows)
+
+    routed = materialize(seekers.withColumn("cells", promising("features", "weights")), "seekers")
+    first = materialize(_best(search(routed), count).drop("rank"), "first-neighbours")
+    standards = first.groupBy("key").agg(F.min("similarity").alias("to_beat"))
+    further = F.array_except(above("features", "weights", "to_beat"), "cells")
+    rerouted = materialize(routed.join(standards, "key").withColumn("cells", further), "seekers")
+    return _best(first.unionByName(search(rerouted)), count).select(*NEIGHBOURS.names)
+
+
+def _build_index(
+    candidates: DataFrame, cells: int, caution: float
+) -> tuple[DataFrame, Callable[[pd.Series, pd.Series], np.ndarray], np.ndarray]:
+    """The candidates with their ``cell``, a function for seekers' bounds, and the cells' sizes."""
+    moments = np.zeros((2, cells, FOLDED_WIDTH), np.float32)
+    if moments.nbytes > MAX_INDEX_BYTES:
+        raise ValueError(f"the statistics of {cells} cells are too large to broadcast")
 
-def _fit_centres(candidates: DataFrame, cells: int) -> np.ndarray:
     @F.pandas_udf("array<double>")
     def folded(features: pd.Series, weights: pd.Series) -> pd.Series:
         return pd.Series(list(_fold(features, weights)))
 
-    points = candidates.select(array_to_vector(folded("features", "weights")).alias("features"))
-    clusters = fit_clusters(points, cells, initMode="random", maxIter=5, distanceMeasure="cosine")
-    return np.array(clusters.clusterCenters(), dtype=np.float32)
+    points = candidates.withColumn("point", array_to_vector(folded("features", "weights")))
+    settings = {"initMode": "random", "maxIter": 5, "distanceMeasure": "cosine"}
+    clusters = fit_clusters(points, cells, featuresCol="point", predictionCol="cell", **settings)
+    placed = materialize(clusters.transform(points), "placed-candidates")
+    summary = Summarizer.metrics("mean", "variance", "count").summary(F.col("point"))
+    sizes = np.zeros(cells, np.int64)
+    for cell, (mean, variance, size) in placed.groupBy("cell").agg(summary).collect():
+        moments[:, cell], sizes[cell] = (mean.toArray(), variance.toArray()), size
+    shared = candidates.sparkSession.sparkContext.broadcast(moments)
 
+    def cell_bounds(features: pd.Series, weights: pd.Series) -> np.ndarray:
+        profiles, (means, variances) = _fold(features, weights), shared.value
+        bounds = profiles @ means.T + caution * np.sqrt(profiles**2 @ variances.T + 1e-12)
+        return np.where(sizes > 0, bounds, -np.inf)
 
-def _nearest_cells(
-    centres: np.ndarray, probes: int, sizes: np.ndarray | None = None, at_least: int = 0
-) -> Column:
-    """A profile's ``probes`` nearest cells, or as many as hold ``at_least`` candidates."""
+    return placed.drop("point"), cell_bounds, sizes
 
-    @F.pandas_udf("array<int>")
-    def nearest(features: pd.Series, weights: pd.Series) -> pd.Series:
-        chosen = []
-        for start in range(0, len(features), TILE_ROWS):
-            rows = slice(start, start + TILE_ROWS)
-            for order in _cell_order(features.iloc[rows], weights.iloc[rows], centres):
-                enough = np.searchsorted(sizes[order].cumsum(), at_least) + 1 if at_least else 0
-                chosen.append(order[: max(probes, enough)].astype(np.int32))
-        return pd.Series(chosen)
-
-    return nearest("features", "weights")
-
-
-def _probes_needed(
-    seekers: DataFrame, placed: DataFrame, centres: np.ndarray, count: int, recall: float
-) -> int:
-    """Find a sample's true neighbours in one pass, and see how far out their cells lie."""
-    sample = seekers.orderBy(F.xxhash64("key")).limit(SAMPLE_SEEKERS).toArrow().to_pandas()
-    if sample.empty:
-        return 1
-    exact = placed.mapInPandas(
-        lambda batches: (_top_matches(sample, batch, count) for batch in batches), MATCHES
-    )
-    places = _cell_order(sample["features"], sample["weights"], centres).argsort(axis=1)
-    place_of_cell = dict(zip(sample["key"], places))
-    found_at = [place_of_cell[match.key][match.cell] for match in _best(exact, count).collect()]
-    return int(np.quantile(found_at, recall, method="higher")) + 1
+
+def _listed(choose: Callable[[slice], np.ndarray], rows: pd.Series) -> pd.Series:
+    """For each row, the cells that ``choose`` marks, asking it about one tile of rows at a time."""
+    lists = []
+    for start in range(0, len(rows), TILE_ROWS):
+        chosen = choose(slice(start, start + TILE_ROWS))
+        lists += np.split(chosen.nonzero()[1].astype(np.int32), chosen.sum(axis=1).cumsum()[:-1])
+    return pd.Series(lists)
 
 
 def _compare_in_tiles(
@@ -159,10 +174,6 @@ def _fold(features: pd.Series, weights: pd.Series) -> np.ndarray:
     return folded
 
 
-def _cell_order(features: pd.Series, weights: pd.Series, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-_fold(features, weights) @ centres.T, axis=1, kind="stable")
-
-
 def _top_matches(seekers: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:
     """Each seeker's best ``count`` candidates by exact cosine, over the features they share."""
     if seekers.empty or candidates.empty:
@@ -184,6 +195,5 @@ def _top_matches(seekers: pd.DataFrame, candidates: pd.DataFrame, count: int) ->
             "key": seekers["key"].to_numpy()[seeker],
             "neighbour": candidates["key"].to_numpy()[best],
             "similarity": similarity[seeker, best].clip(max=1),
-            "cell": candidates["cell"].to_numpy()[best],
         }
     )

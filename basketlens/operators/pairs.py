@@ -1,6 +1,6 @@
 """Exact counts of the products that are bought together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.baskets import flag_coupon_baskets
@@ -11,83 +11,129 @@ from basketlens.sources.storage import materialize
 BLOCK_PRODUCTS = 512
 
 
-def frequent_pairs(lines: DataFrame, min_baskets: int, block: int = BLOCK_PRODUCTS) -> DataFrame:
+def frequent_pairs(
+    lines: DataFrame, min_baskets: int, max_ratio: int | None = None, block: int = BLOCK_PRODUCTS
+) -> DataFrame:
     """The pairs ``product_a`` < ``product_b`` that at least ``min_baskets`` baskets hold.
 
     Gives ``baskets`` and ``coupon_baskets`` with both, and ``baskets_a`` and ``baskets_b`` with
-    each. Baskets of every size count. Three exact steps keep the work in check:
+    each. With ``max_ratio``, pairs in which one product is more than that many times as common as
+    the other are not wanted, and are skipped before the shuffle. Baskets of every size count, and
+    three exact steps keep the work in check:
 
     - A product in too few baskets cannot be part of a frequent pair, and is dropped first.
-    - A runaway basket has more pairs than the table has rows. Fewer than ``min_baskets`` baskets
-      cannot make a pair frequent, so that many runaways are never paired up; the pairs found
-      elsewhere are looked up in them.
-    - Any other basket wider than ``block`` is cut into blocks, which separate tasks pair up.
+    - Of the baskets wider than ``block``, each product sits out its ``min_baskets - 1`` widest. A
+      frequent pair still meets in its narrowest basket, and is then looked up in those.
+    - What is left of a wide basket is cut into blocks, which separate tasks pair up.
     """
     held = lines.select("basket_id", "product_id").dropna().distinct()
     held = materialize(flag_coupon_baskets(held, lines), "basket-products")
-    wide = held.groupBy("basket_id").agg(F.count("*").alias("width")).where(F.col("width") > block)
-    wide = materialize(wide, "wide-baskets")
-    runaways = wide.where(F.col("width") ** 2 / 2 > held.count())
-    widest = runaways.orderBy(F.desc("width"), "basket_id").take(min_baskets - 1)
-    set_aside = F.col("basket_id").isin([basket.basket_id for basket in widest])
 
     # Pairs are counted on numbers instead of text. Storing the numbers keeps them fixed on retry.
-    aside = F.collect_list(F.when(set_aside, F.struct("basket_id", "basket_with_disc")))
     products = (
         held.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), aside.alias("aside"))
+        .agg(F.count("*").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
         .withColumn("item", F.monotonically_increasing_id())
     )
     products = materialize(products, "frequent-products")
-    pairable = splittable_join(held.where(~set_aside), products, "product_id", how="inner")
-    pairs = _count_pairs(splittable_join(pairable, wide, "basket_id"), block)
-    within_reach = pairs.where(F.col("baskets") >= min_baskets - len(widest))
-    return _complete_pairs(within_reach, products).where(F.col("baskets") >= min_baskets)
+    entries = splittable_join(held, products, "product_id", how="inner").drop("product_id")
 
+    wide = held.groupBy("basket_id").agg(F.count("*").alias("width")).where(F.col("width") > block)
+    widest_first = Window.partitionBy("item").orderBy(F.desc("width"), F.desc("basket_id"))
+    aside = (
+        splittable_join(entries, wide, "basket_id", how="inner")
+        .withColumn("place", F.row_number().over(widest_first))
+        .where(F.col("place") < min_baskets)
+    )
+    aside = materialize(aside, "entries-set-aside")
 
-def _complete_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Name both products of each pair, and add the baskets that were set aside."""
-    described = products.select("item", F.struct("product_id", "baskets", "aside"))
-    for end in ("low", "high"):
-        pairs = splittable_join(pairs, described.toDF(end, f"{end}_product"), end, how="inner")
-    ends = ["low_product", "high_product"]
-    in_order = pairs.withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
-    in_both = F.array_intersect("a.aside", "b.aside")
-    with_coupon = F.filter(in_both, lambda basket: basket["basket_with_disc"])
-    return in_order.select(
-        F.col("a.product_id").alias("product_a"),
-        F.col("b.product_id").alias("product_b"),
-        (F.col("baskets") + F.size(in_both)).alias("baskets"),
-        (F.col("coupon_baskets") + F.size(with_coupon)).alias("coupon_baskets"),
-        F.col("a.baskets").alias("baskets_a"),
-        F.col("b.baskets").alias("baskets_b"),
+    paired = entries.join(aside, ["basket_id", "item"], "left_anti")
+    pairs = _count_pairs(splittable_join(paired, wide, "basket_id"), block, max_ratio)
+    most_aside = aside.agg(F.max("place")).first()[0] or 0
+    pairs = materialize(pairs.where(F.col("baskets") + most_aside >= min_baskets), "pairs")
+    totals = (
+        pairs.unionByName(_meetings_aside(pairs, aside, entries, min_baskets))
+        .groupBy("low", "high")
+        .agg(F.sum("baskets").alias("baskets"), F.sum("coupon_baskets").alias("coupon_baskets"))
     )
+    return _name_products(totals.where(F.col("baskets") >= min_baskets), products)
 
 
-def _count_pairs(held: DataFrame, block: int) -> DataFrame:
-    """Count pairs block against block; ``width`` is null for baskets that fit in one block."""
-    block_count = F.coalesce(F.ceil(F.col("width") / block), F.lit(1))
-    blocks = held.groupBy(
-        "basket_id", "basket_with_disc", F.pmod(F.xxhash64("item"), block_count).alias("no")
-    ).agg(F.collect_list("item").alias("items"))
+def _count_pairs(entries: DataFrame, block: int, max_ratio: int | None) -> DataFrame:
+    """Count pairs block against block; ``width`` is null for baskets that fit in one block.
 
+    An entry goes to the tile of its own block with each block of its basket, so one shuffle
+    serves both the ordinary basket, which is a single tile, and the wide one.
+    """
+    blocks = F.coalesce(F.ceil(F.col("width") / block), F.lit(1))
+    own = F.pmod(F.xxhash64("item"), blocks)
+    tile = ["basket_id", "basket_with_disc", "row", "column"]
+    member = F.struct("item", "baskets")
     tiles = (
-        blocks.alias("one")
-        .join(blocks.alias("other"), "basket_id")
-        .where(F.col("one.no") <= F.col("other.no"))
-        .repartition(task_count(held.sparkSession), "basket_id", "one.no", "other.no")
-    )
-    return (
-        tiles.withColumn("first", F.explode("one.items"))
-        .withColumn("second", F.explode("other.items"))
-        .where((F.col("one.no") < F.col("other.no")) | (F.col("first") < F.col("second")))
-        .groupBy(
-            F.least("first", "second").alias("low"),
-            F.greatest("first", "second").alias("high"),
-        )
+        entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"row": F.least(own, "other"), "column": F.greatest(own, "other")})
+        .repartition(task_count(entries.sparkSession), *tile)
+        .groupBy(*tile)
         .agg(
-            F.count("*").alias("baskets"),
-            F.count_if("one.basket_with_disc").alias("coupon_baskets"),
+            F.collect_list(F.when(own == F.col("row"), member)).alias("firsts"),
+            F.collect_list(F.when(own == F.col("column"), member)).alias("seconds"),
         )
     )
+    met = (
+        tiles.withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode("seconds"))
+        .where((F.col("row") < F.col("column")) | (F.col("first.item") < F.col("second.item")))
+    )
+    if max_ratio is not None:
+        supports = ["first.baskets", "second.baskets"]
+        met = met.where(F.greatest(*supports) <= max_ratio * F.least(*supports))
+    items = ["first.item", "second.item"]
+    return met.groupBy(F.least(*items).alias("low"), F.greatest(*items).alias("high")).agg(
+        F.count("*").alias("baskets"), F.count_if("basket_with_disc").alias("coupon_baskets")
+    )
+
+
+def _with_both_ends(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Add ``low_end`` and ``high_end`` from a frame of an item and one struct about it."""
+    for end in ("low", "high"):
+        pairs = splittable_join(pairs, described.toDF(end, f"{end}_end"), end, how="inner")
+    return pairs
+
+
+def _meetings_aside(
+    pairs: DataFrame, aside: DataFrame, entries: DataFrame, min_baskets: int
+) -> DataFrame:
+    """One row for each basket that holds both ends of a pair but that either of them sat out.
+
+    All of those are among the baskets of the end whose narrowest such basket is the narrower.
+    """
+    basket = F.struct("width", "basket_id", "basket_with_disc")
+    end = F.struct(F.min(basket).alias("narrowest"), "item", F.collect_list(basket).alias("aside"))
+    ends = ["low_end", "high_end"]
+    at_most = F.least(F.size("low_end.aside"), F.size("high_end.aside"))
+    probes = (
+        _with_both_ends(pairs, aside.groupBy("item").agg(end))
+        .where(F.col("baskets") + at_most >= min_baskets)
+        .withColumn("item", F.greatest(*ends)["item"])
+        .select("low", "high", "item", F.inline(F.least(*ends)["aside"]))
+    )
+    return splittable_join(probes, entries, "basket_id", "item", how="left_semi").select(
+        "low",
+        "high",
+        F.lit(1).alias("baskets"),
+        F.col("basket_with_disc").cast("int").alias("coupon_baskets"),
+    )
+
+
+def _name_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    named = _with_both_ends(pairs, products.select("item", F.struct("product_id", "baskets")))
+    first, second = F.least("low_end", "high_end"), F.greatest("low_end", "high_end")
+    return named.select(
+        first["product_id"].alias("product_a"),
+        second["product_id"].alias("product_b"),
+        "baskets",
+        "coupon_baskets",
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
+    )

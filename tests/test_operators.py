@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.components import connected_components
 from basketlens.operators.itemsets import frequent_sets
-from basketlens.operators.joins import flag_members, splittable_join
+from basketlens.operators.joins import flag_members, salted_join, splittable_join
 from basketlens.operators.neighbours import nearest_neighbours
 from basketlens.operators.pairs import frequent_pairs
 from basketlens.operators.ranking import count_greater, number_rows
-from tests.support import assert_rows, frame_of, rows_of
+from tests.support import assert_rows, final_plan, frame_of, rows_of
 
 
 def test_keys_of_different_widths_still_join(spark):
@@ -30,10 +30,10 @@ def test_membership_is_never_null_and_never_repeats_rows(spark):
     assert_rows(flag_members(rows, members, "found"), expected)
 
 
-@pytest.mark.parametrize("wide_baskets", [1, 6])
-def test_pairs_are_exact_with_baskets_wider_than_a_block(spark, wide_baskets):
-    dice = random.Random(wide_baskets)
-    widths = [dice.randrange(1, 6) for _ in range(150)] + [39] * wide_baskets + [20]
+@pytest.mark.parametrize("wide", [[39], [39] * 6, [9, 10, 12, 12, 15, 15, 18]])
+def test_pairs_are_exact_with_baskets_wider_than_a_block(spark, wide):
+    dice = random.Random(len(wide))
+    widths = [dice.randrange(1, 6) for _ in range(150)] + wide + [20]
     baskets = [sorted(map(str, dice.sample(range(40), width))) for width in widths]
     lines = [
         (str(number), product, -float(number % 3 == 0))
@@ -65,6 +65,24 @@ def test_a_basket_with_the_whole_range_is_never_paired_up(spark):
     assert_rows(counts, [(3, products // 2)])
 
 
+def test_any_number_of_runaway_baskets_with_their_own_products_is_never_paired_up(spark):
+    products = 120_000
+    runaways = spark.range(products).selectExpr("concat('runaway', id DIV 20000) basket_id", "id")
+    ordinary = spark.range(products * 2).selectExpr("string(id DIV 2)", f"id % {products}")
+    lines = runaways.union(ordinary).selectExpr("*", "string(id) product_id", "0D coupon_disc")
+    counts = frequent_pairs(lines, min_baskets=3).groupBy("baskets").count()
+    assert_rows(counts, [(3, products // 2)])
+
+
+def test_a_salted_join_spreads_one_key_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(1_000).selectExpr("if(id = 0, NULL, 'hot') AS key", "id")
+    joined = salted_join(rows, frame_of(spark, "key string, n int", [("hot", 7)]), "key", ways=8)
+    assert_rows(joined, [(None, 0, None), *(("hot", number, 7) for number in range(1, 1_000))])
+    loads = rows_of(joined.groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in loads) < 500
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = [(node, node + 1) for node in range(99)]
     hub = [(300, node) for node in range(200, 300)]
@@ -95,12 +113,12 @@ def profiles(spark, vectors: np.ndarray):
 
 
 @pytest.mark.parametrize("distinct, copies", [(1, 1), (2, 1), (120, 60)])
-def test_neighbours_are_exact_at_full_recall_however_cells_are_tiled(spark, distinct, copies):
+def test_neighbours_are_exact_with_full_caution_however_cells_are_tiled(spark, distinct, copies):
     vectors = np.random.default_rng(5).poisson(0.6, (distinct + 40, 12))
     vectors[:, 0] += ~vectors.any(axis=1)
     seekers, candidates = vectors[:40], np.vstack([vectors[40:], *[vectors[-1]] * (copies - 1)])
     found = nearest_neighbours(
-        profiles(spark, seekers), profiles(spark, candidates), count=3, recall=1.0, tile_rows=8
+        profiles(spark, seekers), profiles(spark, candidates), count=3, caution=1e9, tile_rows=8
     )
 
     unit = [side / np.linalg.norm(side, axis=1, keepdims=True) for side in (seekers, candidates)]
@@ -112,8 +130,7 @@ def test_neighbours_are_exact_at_full_recall_however_cells_are_tiled(spark, dist
         assert similarity == pytest.approx(np.sort(cosines[int(key)])[-rank])
 
 
-@pytest.mark.parametrize("max_candidates", [3, 60, 10_000])
-def test_frequent_sets_are_the_same_with_and_without_room_for_candidates(spark, max_candidates):
+def test_frequent_sets_are_exact_and_stay_on_the_executors(spark):
     dice = random.Random(2)
     baskets = [sorted(dice.sample("abcdefgh", dice.randrange(8))) for _ in range(150)] + [["rare"]]
     counts = Counter(
@@ -123,7 +140,8 @@ def test_frequent_sets_are_the_same_with_and_without_room_for_candidates(spark,
         for members in combinations(basket, size)
     )
     table = frame_of(spark, "items array<string>", [(basket,) for basket in baskets])
-    found = frequent_sets(table, min_baskets=15, max_candidates=max_candidates)
+    found = frequent_sets(table, min_baskets=15)
+    assert "LocalTableScan" not in final_plan(found)
     assert_rows(
         found.select(F.array_join(F.sort_array("items"), ""), "baskets"),
         [(members, count) for members, count in counts.items() if count >= 15],
