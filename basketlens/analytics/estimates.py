@@ -18,6 +18,8 @@ from basketlens.session import task_count
 from basketlens.sources.storage import materialize, store, work_folder
 from basketlens.sources.tables import Source, open_tables, read_lines
 
+HOUSEHOLDS_AT_ONCE = 256
+
 # 2 ** 13 registers give distinct counts a standard error of about 1.2%.
 SKETCH_BITS = 13
 # A quantile's position is off by at most the group's size divided by this.
@@ -126,6 +128,15 @@ def basket_sample(spark: SparkSession, source: Source, one_in: int = 10) -> Data
     )
 
 
+def poisson_weights(seeds: np.ndarray, draws: int) -> np.ndarray:
+    """For each 64-bit seed, ``draws`` Poisson variates of mean 1, by the SplitMix64 generator."""
+    bits = seeds[:, None] + np.arange(1, draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    at_most = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
+    return np.searchsorted(at_most, (bits ^ bits >> 31) / 2**64).astype(float)
+
+
 def coupon_gap_interval(spark: SparkSession, source: Source, resamples: int = 2_000) -> DataFrame:
     """The gap in mean value between coupon baskets and others, with a 95% bootstrap interval.
 
@@ -153,8 +164,10 @@ def coupon_gap_interval(spark: SparkSession, source: Source, resamples: int = 2_
         sums = np.zeros((len(HOUSEHOLD_TOTALS), resamples))
         for batch in batches:
             seeds = batch["seed"].to_numpy().view(np.uint64)
-            for seed, totals in zip(seeds, batch[HOUSEHOLD_TOTALS].to_numpy(float)):
-                sums += np.outer(totals, np.random.default_rng(seed).poisson(size=resamples))
+            totals = batch[HOUSEHOLD_TOTALS].to_numpy(float)
+            for first in range(0, len(seeds), HOUSEHOLDS_AT_ONCE):
+                block = slice(first, first + HOUSEHOLDS_AT_ONCE)
+                sums += totals[block].T @ poisson_weights(seeds[block], resamples)
         yield pd.DataFrame({"resample": range(resamples), **dict(zip(HOUSEHOLD_TOTALS, sums))})
 
     def mean_value(kind: str) -> Column:
