@@ -49,6 +49,8 @@ MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Classes that state a fact about a page, such as "has-sidebar", instead of naming a part of it.
+DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # What an element is taken for. A suspect looks like furniture, but may wrap the whole article.
@@ -212,9 +214,10 @@ def _describe(tag: str, source: str) -> tuple[str, int]:
     classes, words = [], set()
     if attributes:
         classes = sorted(set(re.sub(r"\d+", "", attributes.get("class", "")).split()))
-        # The id of a heading or section is often made from its wording, as in "social-history".
+        # The id of a heading is often made from its wording, as in "social-history".
         name = "" if tag in HEADINGS or tag == "span" else attributes.get("id", "")
-        words = set(re.findall("[a-z]+", " ".join([*classes, name])))
+        parts = (part for part in [*classes, name] if not part.startswith(DESCRIPTIVE))
+        words = set(re.findall("[a-z]+", " ".join(parts)))
 
     if (
         tag in FURNITURE_TAGS

@@ -36,10 +36,11 @@ def pages_of(spark, rows):
         ("<article>a<aside>x</aside><div class='ad-slot'>x</div><p hidden>x<p>b", "a\n\nb"),
         ("<article><header><h1>T</h1>by someone</header><p>a<form>x</form></article>", "T\n\na"),
         (f"<article>a</article><div id=comments><article>{STORY}</article></div>", "a"),
-        (f"<form><div class=with-sidebar><h1>T</h1><p>{STORY}</div></form>", f"T\n\n{STORY}"),
+        (f"<form><div class=sidebar-left><h1>T</h1><p>{STORY}</div></form>", f"T\n\n{STORY}"),
         (f"<div>hi</div><div><h1>T</h1><div class=body>{STORY}</div></div>", f"T\n\n{STORY}"),
         (f"<div class=a><a href=/>{STORY * 2}</a></div><div class=b>{STORY}</div>", STORY),
-        ("</div></b>plain text", "plain text"),
+        ("<div class='has-sidebar tag-social'><p>a</p><div class=sidebar>x</div></div>", "a"),
+    ("</div></b>plain text", "plain text"),
     ],
 )
 def test_one_page_on_its_own(page, expected):
