@@ -3,9 +3,11 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.tables import CORPUS_SCHEMAS
 from tests.support import final_plan, frame_of, rows_of
 
 SYLLABLES = "ba be do fi ga ke lo mi nu pa re si tu vo za".split()
@@ -40,6 +42,14 @@ def by_id(rows: DataFrame, column: str, id_col: str = "doc_id") -> list:
     return [value for _, value in sorted(rows_of(rows.select(id_col, column)), key=lambda r: r[0])]
 
 
+def corpus_sql(folder: str, statement: str) -> list[tuple]:
+    """The rows of a SQL statement over the corpus tables of ``folder``."""
+    connection = duckdb.connect()
+    for name in CORPUS_SCHEMAS:
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return connection.sql(statement).fetchall()
+
+
 def assert_native(rows: DataFrame) -> None:
     """The plan runs no Python in its tasks."""
     plan = final_plan(rows)

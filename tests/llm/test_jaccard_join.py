@@ -6,12 +6,12 @@ from itertools import combinations
 import pytest
 
 from basketlens.llm import jaccard_join
+from basketlens.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
 from basketlens.llm.jaccard_join import drop_near_duplicates, similarity_components
 from basketlens.llm.queries import near_duplicate_groups
 from basketlens.llm.shingle_sets import prefix_signatures
-from basketlens.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, words
-from tests.support import assert_rows, frame_of, rows_of
+from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, with_clashes, words
+from tests.support import assert_rows, frame_of
 
 
 def plain_components(texts: dict[int, str | None], width: int, percent: int) -> list[tuple]:
@@ -98,6 +98,5 @@ def test_an_empty_table(spark):
     assert similarity_components(documents(spark, [])).collect() == []
 
 
-def test_the_sample(spark, sample):
-    texts = dict(rows_of(read_corpus_table(spark, sample, "documents")["doc_id", "text"]))
-    assert_rows(near_duplicate_groups(spark, sample), plain_components(texts, 4, 85))
+def test_the_sample_has_the_groups_of_its_definition(spark, sample):
+    assert_rows(near_duplicate_groups(spark, sample), corpus_sql(sample, NEAR_DUPLICATE_GROUPS_SQL))

@@ -3,11 +3,12 @@
 import random
 import re
 
+from basketlens.llm.definitions import URL_VERDICTS_SQL
 from basketlens.llm.prefix_sweep import with_enclosing
 from basketlens.llm.queries import URL_RULES, url_verdicts
 from basketlens.llm.tables import read_corpus_table
 from basketlens.llm.url_filter import judge_urls, rule_table
-from tests.llm.corpus import assert_native, with_clashes
+from tests.llm.corpus import assert_native, corpus_sql, with_clashes
 from tests.support import assert_rows, frame_of, rows_of
 
 
@@ -68,4 +69,5 @@ def test_the_sample_is_judged_without_python(spark, sample):
     pages = rows_of(read_corpus_table(spark, sample, "pages"))
     judged = url_verdicts(spark, sample)
     assert_rows(judged, [(page_id, *plain_verdict(url, URL_RULES)) for page_id, url, _ in pages])
+    assert_rows(judged, corpus_sql(sample, URL_VERDICTS_SQL))
     assert_native(judged)
