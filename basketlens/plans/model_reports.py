@@ -19,7 +19,7 @@ from basketlens.operators.campaigns import audience_sizes
 from basketlens.plans.publishing import MODEL_SCHEMA, Publication, declare_model, open_model
 from basketlens.schemas import TEXT, layout
 from basketlens.session import run_together
-from basketlens.sources.storage import materialize, store, work_folder
+from basketlens.sources.storage import materialize, replacing, work_folder
 from basketlens.sources.tables import ModelTables, Source
 
 
@@ -34,8 +34,13 @@ def write_model_reports(spark: SparkSession, model_root: str, folder: str) -> di
     jobs = [campaign_performance, derived_redemptions, campaign_top_products, attribution_coverage]
     reports = {job.__name__: job(spark, coupons) for job in jobs}
     reports |= {"baskets_by_flags": _baskets_by_flags(model.fact), "overview": _overview(coupons)}
-    stored = run_together(spark, lambda name: store(reports[name], f"{folder}/{name}"), reports)
-    return dict(zip(reports, stored))
+
+    def write(name: str) -> DataFrame:
+        with replacing(spark, f"{folder}/{name}") as incoming:
+            reports[name].write.parquet(incoming)
+        return spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
+
+    return dict(zip(reports, run_together(spark, write, reports)))
 
 
 def reports_from_model(

@@ -40,10 +40,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of ``folder`` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
