@@ -8,7 +8,7 @@ HIDDEN_UNITS = 32
 STEPS = 1500
 BATCH_ROWS = 128
 LEARNING_RATE = 0.01
-WEIGHT_DECAY = 0.002
+WEIGHT_DECAY = 0.0005
 CALIBRATION_SHARE = 0.2
 TEMPERATURES = np.geomspace(0.25, 8, 151)
 
@@ -41,13 +41,18 @@ class Network:
         return sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
-    """Train on all rows, with the temperature that suits a twin on rows that it has not seen."""
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0, seed: int = 0
+) -> Network:
+    """Train on all rows, with the temperature that suits a twin on rows that it has not seen.
+
+    Each input is scaled to the standard deviation that ``emphasis`` gives it.
+    """
     unseen = np.random.default_rng(seed).random(len(labels)) < CALIBRATION_SHARE
-    network = _train(features, labels, seed)
+    network = _train(features, labels, emphasis, seed)
     if len(np.unique(labels[~unseen])) < 2 or len(np.unique(labels[unseen])) < 2:
         return network
-    twin = _train(features[~unseen], labels[~unseen], seed)
+    twin = _train(features[~unseen], labels[~unseen], emphasis, seed)
     temperature = fit_temperature(twin.logits(features[unseen]), labels[unseen])
     return replace(network, temperature=temperature)
 
@@ -67,7 +72,9 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(TEMPERATURES, key=loss))
 
 
-def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
+def _train(
+    features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float, seed: int
+) -> Network:
     """Minimise the log loss with Adam. Without both labels, predict the smoothed base rate."""
     random = np.random.default_rng(seed)
     width = features.shape[1]
@@ -80,7 +87,7 @@ def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     if len(np.unique(labels)) < 2:
         return Network(np.zeros(width), np.ones(width), *weights)
 
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
     means, squares = ([np.zeros_like(layer) for layer in weights] for _ in range(2))
     for step in range(1, STEPS + 1):
         batch = random.integers(len(labels), size=BATCH_ROWS)

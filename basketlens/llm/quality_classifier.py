@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.batches import as_bytes, sliced_udf
 from basketlens.llm.network import Network, fit_network
-from basketlens.llm.random_indexing import POOLED_SIZE, learn_word_vectors, pool
+from basketlens.llm.random_indexing import DIMENSIONS, POOLED_SIZE, learn_word_vectors, pool
+
+# The mean vector as a whole weighs as much as the few numbers that follow it. Otherwise a rare kind
+# of junk is learned by its words instead of its shape.
+EMPHASIS = np.where(np.arange(POOLED_SIZE) < DIMENSIONS, (POOLED_SIZE / DIMENSIONS - 1) ** 0.5, 1)
 
 
 @dataclass(frozen=True)
@@ -58,9 +62,8 @@ def fit_quality_model(
         .limit(max_examples)
         .toArrow()
     )
-    features = examples["features"].combine_chunks().flatten().to_numpy()
-    network = fit_network(features.reshape(-1, POOLED_SIZE), examples["label"].to_numpy())
-    return QualityModel(vectors, network)
+    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_SIZE)
+    return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), EMPHASIS))
 
 
 def score_quality(
