@@ -27,6 +27,9 @@ MAX_RULES = 12
 # more often than not, which names the two classes and steadies the fit on a small corpus.
 PRIOR_VOTES = np.array([[2.0, 2.0, 1.0], [0.1, 2.0, 2.9]])
 
+# No vote is taken to be rarer than this in either class, which limits what one rule can weigh.
+LEAST_VOTE_RATE = 0.01
+
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_ENDS = tuple(mark.encode() for mark in ".?!\"'”»。？！")
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -106,7 +109,9 @@ def prose_rules() -> dict[str, Column]:
     word_length = F.try_divide("word_chars", "n_words")
     repeats = F.try_divide("n_repeat_words", "n_words")
     top_word = F.try_divide(F.col("n_top_word") - 1, "n_words")
-    sentences = F.try_divide("n_sentence_lines", "n_lines")
+    # A share of one or two lines says nothing, so the rules on lines abstain there.
+    lines = F.when(F.col("n_lines") >= 3, F.col("n_lines"))
+    sentences = F.try_divide("n_sentence_lines", lines)
     return {
         "symbols": vote(bad=symbols > 0.1, good=symbols < 0.01),
         "punctuation": vote(bad=punctuation > 0.6, good=punctuation.between(0.03, 0.35)),
@@ -114,7 +119,7 @@ def prose_rules() -> dict[str, Column]:
         "capitals": vote(bad=F.try_divide("n_capitals", "word_chars") > 0.3),
         "digits": vote(bad=F.try_divide("n_digits", "word_chars") > 0.3),
         "repeated_phrases": vote(bad=repeats > 0.3, good=repeats < 0.1),
-        "repeated_lines": vote(bad=F.try_divide("n_dup_lines", "n_lines") > 0.3),
+        "repeated_lines": vote(bad=F.try_divide("n_dup_lines", lines) > 0.3),
         "dominant_word": vote(bad=top_word > 0.2, good=top_word.between(0.01, 0.12)),
         "sentence_ends": vote(bad=sentences < 0.4, good=sentences > 0.8),
     }
@@ -165,7 +170,7 @@ def fit_label_model(
         weights = np.stack([1 - good, good]) * counts
         shares = (weights.sum(axis=1) + 1) / (counts.sum() + 2)
         tallies = np.einsum("cp,prv->rcv", weights, cast) + PRIOR_VOTES
-        rates = tallies / tallies.sum(axis=2, keepdims=True)
+        rates = np.maximum(tallies / tallies.sum(axis=2, keepdims=True), LEAST_VOTE_RATE)
 
         joint = np.einsum("prv,rcv->cp", cast, np.log(rates)) + np.log(shares)[:, None]
         posterior = np.exp(joint[1] - np.logaddexp(*joint))

@@ -52,6 +52,7 @@ def test_accuracies_are_recovered_without_labels(spark):
 def test_one_objection_is_outvoted_but_several_are_not(spark):
     dice = random.Random(2)
     good = [prose(dice) for _ in range(150)] + [prose(dice) + "\nNo." * 4 for _ in range(5)]
+    good += [prose(dice).replace("\n", " ") + " and then"]
     junk = [mark.join(words(dice, 90)) for mark in ("$$$ ", " | ") for _ in range(15)]
     docs = with_clashes(documents(spark, good + junk + ODD_TEXTS), "kept", "count", "symbols")
     expected = [True] * len(good) + [False] * (len(junk) + len(ODD_TEXTS))
