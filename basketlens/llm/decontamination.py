@@ -1,16 +1,19 @@
 """Finding documents that contain passages of a benchmark, even in lightly edited form."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.frames import union_all
 from basketlens.llm.batches import as_strings, fold, sliced_udf
+from basketlens.llm.columns import unused_name
 from basketlens.llm.qgram_index import PassageIndex
+from basketlens.operators.joins import splittable_join
 from basketlens.sources.storage import materialize
 
 LEAKS = pa.list_(
@@ -71,32 +74,37 @@ def find_leaks(
     from its first matched passage to its last, the fewest ``edits`` in one of them, and the share
     of its passages that matched as ``coverage``. Of equally good places the first counts.
 
-    Documents are searched whole and never shuffled. The benchmark is broadcast in blocks of about
-    ``block_chars``, with one pass over the documents for each. Null and empty texts match nothing
-    on either side, so an empty benchmark leaves every document clean. Repeated items count once,
-    repeated documents stay repeated, and input columns with the added names are replaced.
+    Documents are searched whole, where they lie. The benchmark is broadcast in blocks of about
+    ``block_chars``, with one pass over the documents for each, and only the hits of the further
+    passes are stored and joined back. Null and empty texts match nothing on either side, so an
+    empty benchmark leaves every document clean. Repeated items count once, repeated documents stay
+    repeated, and input columns with the added names are replaced.
     """
-    for number, items in enumerate(_blocks(benchmark, block_chars)):
-        found = _leaks_of(docs.sparkSession, items, rule, text_col)
-        if number:
-            docs, found = materialize(docs, "searched-documents"), F.concat("leaks", found)
-        docs = docs.withColumn("leaks", F.sort_array(found))
-    return docs.withColumn("contaminated", F.size("leaks") > 0)
-
-
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
-    for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        yield [tuple(item) for item in items.where(in_block).distinct().collect()]
 
-
-def _leaks_of(
-    spark: SparkSession, items: list[tuple[int | None, str]], rule: LeakRule, text_col: str
-) -> Column:
-    shared = spark.sparkContext.broadcast(items)
-    return sliced_udf(lambda: LeakFinder(shared.value, rule).leaks, LEAKS)(text_col)
+    def leaks_of(block: int) -> Column:
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        chosen = [tuple(item) for item in items.where(in_block).distinct().collect()]
+        shared = docs.sparkSession.sparkContext.broadcast(chosen)
+        return sliced_udf(lambda: LeakFinder(shared.value, rule).leaks, LEAKS)(text_col)
+
+    searched = docs.withColumn("leaks", leaks_of(0))
+    if blocks > 1:
+        searched = _add_leaks(searched, map(leaks_of, range(1, blocks)), text_col)
+    ordered = searched.withColumn("leaks", F.sort_array("leaks"))
+    return ordered.withColumn("contaminated", F.size("leaks") > 0)
+
+
+def _add_leaks(docs: DataFrame, searches: Iterable[Column], text_col: str) -> DataFrame:
+    """Run each search in a pass of its own, and add what they find to ``leaks``."""
+    key, more = unused_name(docs, "digest"), unused_name(docs, "leaks")
+    keyed = docs.withColumn(key, F.sha2(text_col, 256))
+    passes = (keyed.select(key, F.explode(search).alias("leak")).distinct() for search in searches)
+    hits = union_all(materialize(found, "benchmark-hits") for found in passes)
+    per_text = materialize(hits.groupBy(key).agg(F.collect_list("leak").alias(more)), "text-hits")
+    all_leaks = F.coalesce(F.concat("leaks", more), "leaks")
+    return splittable_join(keyed, per_text, key).withColumn("leaks", all_leaks).drop(key, more)
 
 
 class LeakFinder:
