@@ -121,14 +121,14 @@ class PublishedFact:
 
     def _periods(self) -> dict[str, DayRange]:
         """Each stored period's folder, relative to the root, with the days that it may hold."""
-        named = filter(None, map(FOLDER_NAME.fullmatch, list_names(self.spark, self.folder)))
-        return {
-            f"transactions/{name[0]}/{PERIOD}={first}": DayRange(
-                max(first, int(name[1])), min(first + PERIOD_DAYS - 1, int(name[2]))
-            )
-            for name in named
-            for first in period_starts(list_names(self.spark, f"{self.folder}/{name[0]}"))
-        }
+        periods = {}
+        for name in filter(None, map(FOLDER_NAME.fullmatch, list_names(self.spark, self.folder))):
+            folder = f"{self.folder}/{name[0]}"
+            require_layout(self.spark, folder, rf"{PERIOD}=-?\d+")
+            for start in period_starts(list_names(self.spark, folder)):
+                first, last = max(start, int(name[1])), min(start + PERIOD_DAYS - 1, int(name[2]))
+                periods[f"transactions/{name[0]}/{PERIOD}={start}"] = DayRange(first, last)
+        return periods
 
     def _surviving(self, replaced: DayRange) -> list[Run]:
         """The recorded runs that keep at least one day once ``replaced`` is published again."""
