@@ -10,8 +10,9 @@ from basketlens.frames import empty_frame, fetch_bounded
 from basketlens.models.features import purchase_mix
 from basketlens.operators.attribution import coupon_lines
 from basketlens.operators.clustering import fit_clusters
-from basketlens.operators.joins import flag_members
+from basketlens.operators.joins import flag_members, splittable_join
 from basketlens.operators.neighbours import nearest_neighbours
+from basketlens.operators.ranking import number_rows
 from basketlens.schemas import BIGINT, DOUBLE, INT, TEXT, layout
 from basketlens.session import run_together
 from basketlens.sources.storage import materialize
@@ -90,9 +91,11 @@ def lookalike_households(spark: SparkSession, source: Source, count: int = 5) ->
     the search is approximate and finds about nine in ten of the true neighbours.
     """
     tables = open_tables(spark, source)
-    entry = F.expr("struct(xxhash64(commodity_desc) AS features, lines AS weights)")
+    names = tables["product"].select("commodity_desc").dropna().distinct()
+    mix = purchase_mix(tables["transaction_data"], tables["product"], "commodity_desc")
+    entry = F.struct("features", F.col("lines").alias("weights"))
     profiles = (
-        purchase_mix(tables["transaction_data"], tables["product"], "commodity_desc")
+        splittable_join(mix, number_rows(names, "features", "commodity_desc"), "commodity_desc")
         .groupBy("household_key")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.col("household_key").alias("key"), "entries.features", "entries.weights")

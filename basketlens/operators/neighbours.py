@@ -22,9 +22,11 @@ from basketlens.schemas import DOUBLE, INT, TEXT, layout
 from basketlens.session import task_count
 from basketlens.sources.storage import materialize
 
-# Profiles are folded into this many dimensions to choose cells. There are as many cells as the
-# square root of the candidates, so a billion of those need 130 MB of statistics in each executor.
+# Profiles are folded into this many dimensions to choose cells. Features that fall together loosen
+# the bounds, so consecutive ids work best.
 FOLDED_WIDTH = 512
+
+# The cells number the square root of the candidates; a billion of those need 130 MB of statistics.
 MAX_INDEX_BYTES = 1 << 30
 
 FIRST_CANDIDATES_PER_NEIGHBOUR = 4
