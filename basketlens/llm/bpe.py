@@ -41,9 +41,12 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``token_ids``: each match of ``pattern`` encoded on its own, without special tokens.
 
-    With ``decode_back`` the ids are also decoded into the bytes ``decoded`` in the same pass. A
-    null or empty text has no ids, texts and pre-tokens of any length are encoded whole, repeated
-    rows stay repeated, and input columns with the added names are replaced. Nothing is shuffled.
+    With ``decode_back`` the ids are also decoded into the bytes ``decoded`` in the same pass.
+    Nothing is shuffled.
+
+    A null or empty text has no ids, texts and pre-tokens of any length are encoded whole, and of
+    pairs that tie in rank the leftmost merges first. Repeated rows stay repeated, an empty table
+    stays empty, and input columns with the added names are replaced.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")

@@ -78,7 +78,7 @@ def find_leaks(
     ``block_chars``, with one pass over the documents for each, and only the hits of the further
     passes are stored and joined back. Null and empty texts match nothing on either side, so an
     empty benchmark leaves every document clean. Repeated items count once, repeated documents stay
-    repeated, and input columns with the added names are replaced.
+    repeated, an empty table stays empty, and input columns with the added names are replaced.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1

@@ -56,14 +56,17 @@ def extract_main_text(
     """Add each page's main ``text``, the ``path`` that it came from, and ``by_consensus``.
 
     The text comes from the first of the host's winning paths that holds any on this page, or else
-    from the page's own best container. Menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles and reader comments are left out. Character references are decoded, white
-    space and ``<br>`` within a block become one space, and blocks are joined by an empty line.
+    from the page's own best container, the first if several tie. Menus, headers, footers, sidebars,
+    notices, adverts, forms, scripts, styles and reader comments are left out. Character references
+    are decoded, white space and ``<br>`` within a block become one space, and blocks are joined by
+    an empty line.
 
     Null, empty and content-free HTML gives an empty text and a null path; a null URL only forgoes
     the consensus. Broken markup and pages of any length or depth are read whole. Repeated rows
-    stay repeated, and input columns with the added names are replaced. Pages are shuffled only if
-    ``host_paths`` is too large for Spark to broadcast, and then a busy host is split.
+    stay repeated, an empty table stays empty, and input columns with the added names are replaced.
+
+    Pages are shuffled only if ``host_paths`` is too large for Spark to broadcast, and then a busy
+    host is split.
     """
     host, paths = unused_name(pages, "host"), unused_name(pages, "paths")
     lookup = host_paths.select(F.col("host").alias(host), F.col("paths").alias(paths))

@@ -77,8 +77,8 @@ def identify_languages(
     more common language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Repeated rows stay repeated, and input columns with the added names are
-    replaced. Nothing is shuffled.
+    knows no language. Repeated rows stay repeated, an empty table stays empty, and input columns
+    with the added names are replaced. Nothing is shuffled.
     """
     languages = model.languages
     shared = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)

@@ -72,8 +72,8 @@ def score_quality(
     """Add ``score``, the probability of label 1, and ``predicted``, 1 from ``threshold`` up.
 
     The score depends on the whole text and on nothing else, so equal texts tie. A null text is
-    scored as an empty one, repeated rows stay repeated, and input columns with the added names
-    are replaced. Nothing is shuffled.
+    scored as an empty one, repeated rows stay repeated, an empty table stays empty, and input
+    columns with the added names are replaced. Nothing is shuffled.
     """
     score = _on_pooled(docs.sparkSession, model.vectors, model.network.probabilities, pa.float64())
     scored = docs.withColumn("score", score(text_col))

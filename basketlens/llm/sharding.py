@@ -65,7 +65,8 @@ def _file_name(version: int) -> str:
 def describe_records(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``size`` (UTF-8 bytes plus one for a separator), ``text_crc32`` and ``text_hash``.
 
-    A null text counts as empty. Input columns with these names are replaced.
+    Texts of any length are measured whole, and a null one counts as empty. Input columns with these
+    names are replaced.
     """
     content = F.coalesce(text_col, F.lit("")).cast("binary")
     return docs.withColumns(

@@ -32,9 +32,10 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path. Hosts compare as written but
     for the case of A to Z, so a port is part of the last label. A rule with a null path covers
-    all paths; one without a host or a known verdict is ignored. Every input row gives one output
-    row, and input columns with the added names are replaced. Pass only the columns that are
-    needed afterwards, since the rows are joined to their verdicts.
+    all paths; one without a host or a known verdict is ignored. URLs of any length are judged
+    whole, repeated rows stay repeated, an empty table stays empty, and input columns with the added
+    names are replaced. Pass only the columns that are needed afterwards, since the rows are joined
+    to their verdicts.
     """
     rules = materialize(_distinct_rules(rules), "url-rules")
     located = pages.withColumns({"host": url_host(url_col), "path": url_path(url_col)})
