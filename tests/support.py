@@ -63,7 +63,7 @@ def files_in(folder: Path) -> dict[str, int]:
 
 @contextmanager
 def unreadable(folder: Path, chosen: Callable[[Path], bool]) -> Iterator[None]:
-    """Fill the chosen data files with junk for a while, so that a job that opens one fails."""
+    """Fill the chosen data files with made-up junk for a while, so that opening one fails."""
     saved = {path: path.read_bytes() for path in folder.rglob("part-*") if chosen(path)}
     assert saved
     for path, content in saved.items():
