@@ -5,9 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.baskets import in_baskets
 from basketlens.operators.components import both_directions, connected_components
-from basketlens.operators.dimensions import with_product
+from basketlens.operators.dimensions import basket_contents
 from basketlens.operators.itemsets import frequent_sets
 from basketlens.operators.pairs import frequent_pairs
 from basketlens.sources.storage import materialize
@@ -58,9 +57,9 @@ def frequent_commodity_sets(
     However many lines a basket has, its list holds each commodity of the range at most once.
     """
     tables = open_tables(spark, source)
-    lines = with_product(tables["transaction_data"], tables["product"], "commodity_desc")
+    lines = basket_contents(tables["transaction_data"], tables["product"], "commodity_desc")
     items = F.collect_set("commodity_desc").alias("items")
-    baskets = in_baskets(lines).groupBy("basket_id").agg(items).drop("basket_id")
+    baskets = lines.groupBy("basket_id").agg(items).drop("basket_id")
     baskets = materialize(baskets, "basket-commodities")
     all_baskets = baskets.count()
     return frequent_sets(baskets, max(min_baskets, math.ceil(all_baskets / one_in))).select(

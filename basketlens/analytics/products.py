@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.coupons import is_coupon_line
 from basketlens.functions.money import AMOUNTS, dollars, in_dollars, sum_cents, sum_where
 from basketlens.operators.baskets import in_baskets
-from basketlens.operators.dimensions import with_product
+from basketlens.operators.dimensions import basket_contents, with_product
 from basketlens.sources.tables import Source, open_tables, read_lines
 
 HIERARCHY = ["department", "commodity_desc", "sub_commodity_desc"]
@@ -79,7 +79,7 @@ def product_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
         sum_cents().alias("sales"),
         sum_cents(where=is_coupon_line()).alias("coupon_sales"),
     )
-    baskets = _additive_basket_counts(with_product(in_baskets(lines), product, *HIERARCHY))
+    baskets = _additive_basket_counts(basket_contents(lines, product, *HIERARCHY))
     measures = ["line_count", "baskets", "sales", "coupon_sales"]
 
     depth = F.col("depth")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.joins import splittable_join
+from basketlens.operators.joins import salted_join, splittable_join
 from basketlens.operators.keys import drop_null_keys, one_row_per_key
 
+PRODUCT_PARTS = 4
+
 
 def attributes_of(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     """One row per key with the ``attributes`` of its least row.
@@ -22,6 +24,17 @@ def with_product(rows: DataFrame, product: DataFrame, *attributes: str) -> DataF
     return splittable_join(rows, attributes_of(product, "product_id", *attributes), "product_id")
 
 
+def basket_contents(lines: DataFrame, product: DataFrame, *attributes: str) -> DataFrame:
+    """The ``basket_id`` of each line that has one, with its product's attributes.
+
+    Such narrow rows of one staple compress so well that Spark, which judges skew by bytes, can
+    overlook them. So every product is dealt out in a few parts to begin with.
+    """
+    held = lines.select("basket_id", "product_id").dropna(subset="basket_id")
+    described = attributes_of(product, "product_id", *attributes)
+    return salted_join(held, described, "product_id", ways=PRODUCT_PARTS)
+
+
 def with_demographics(rows: DataFrame, hh_demographic: DataFrame, *attributes: str) -> DataFrame:
     """Add demographics by ``household_key``; unknown and null households get nulls."""
     households = attributes_of(hh_demographic, "household_key", *attributes)

@@ -28,8 +28,8 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "
 def salted_join(rows: DataFrame, lookup: DataFrame, *keys: str, ways: int) -> DataFrame:
     """Left-join ``rows`` to ``lookup`` with each key's rows dealt out in ``ways`` parts.
 
-    This is for streams with state, which run without adaptive execution. A row's part follows from
-    its content, so a retry deals it the same way, and ``lookup`` is repeated for every part.
+    This needs no adaptive execution, which streams with state lack. A row's part follows from its
+    content, so a retry deals it the same way, and ``lookup`` is repeated for every part.
     """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
