@@ -70,12 +70,15 @@ def keep_current(
 ) -> DataFrame:
     """Upsert a streaming aggregation into ``table`` under ``root``, and return that table.
 
-    ``finish`` turns the aggregates of a micro-batch into the table's rows.
+    ``finish`` turns the aggregates of a micro-batch into the table's rows. In complete mode it sees
+    all aggregates every time, and only the rows that differ from the stored ones are written.
     """
     spark = aggregates.sparkSession
     table = KeyedTable(spark, f"{root}/table", finish(aggregates).schema, keys)
-    writer = aggregates.writeStream.outputMode(output_mode).foreachBatch(
-        lambda rows, batch_no: table.upsert(finish(rows), batch_no)
-    )
-    run(spark, writer, root, every)
+
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        rows = finish(batch)
+        table.upsert(rows.exceptAll(table.read()) if output_mode == "complete" else rows, batch_no)
+
+    run(spark, aggregates.writeStream.outputMode(output_mode).foreachBatch(upsert), root, every)
     return table.read()
