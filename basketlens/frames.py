@@ -14,6 +14,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def fetch_bounded(summary: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a summary that should be small, and fail instead of truncating it if it is not."""
     rows = summary.limit(limit + 1).collect()

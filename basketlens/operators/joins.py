@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.frames import unused_name
+
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` in a shape that lets Spark split a hot key.
@@ -18,10 +20,11 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "
     """
     # Equal numbers of different widths hash differently.
     comparable = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    key_hash = unused_name(rows, "key_hash")
     return (
-        rows.withColumn("_key_hash", F.hash(*keys))
-        .join(lookup.withColumn("_key_hash", F.hash(*comparable)), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
+        rows.withColumn(key_hash, F.hash(*keys))
+        .join(lookup.withColumn(key_hash, F.hash(*comparable)), [*keys, key_hash], how)
+        .drop(key_hash)
     )
 
 
