@@ -250,7 +250,7 @@ PATTERNS = {
     "ssn": rf"{START}\d{{3}}-\d\d-\d{{4}}{END}",
     "phone": rf"{START}(?:(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}"
     rf"|\+[1-9](?:[ .-]?\(\d{{1,4}}\)|(?! {IPV4})[ .-]?\d){{7,14}}(?<=\d)){END}",
-    "secret": rf"{START}(?:{KEY_PREFIXES})(?=[A-Za-z-]{{0,64}}\d|[A-Z]{{16}})[0-9A-Za-z-]{{16,}}+",
+    "secret": rf"{START}(?=A[KS]IA|[\w-]{{0,64}}\d)(?:{KEY_PREFIXES})[0-9A-Za-z-]{{16,}}+",
 }
 
 # A value that only its label gives away. The mention includes the label, which stays as it is.

@@ -94,7 +94,7 @@ def full_name_pattern() -> str:
     given = "|".join(name.capitalize() for name in common_names(FEMALE) + common_names(MALE))
     titled = rf"(?:{TITLES})\.?(?: {NAME_WORD}){{1,3}}"
     two_capitals = r"(?=\p{Lu}\p{Ll}{1,15}+\.? \p{Lu})"
-    return rf"{WORD_START}{two_capitals}(?:{titled}|(?:{given})(?: {NAME_WORD}){{1,2}})"
+    return rf"{two_capitals}{WORD_START}(?:{titled}|(?:{given})(?: {NAME_WORD}){{1,2}})"
 
 
 def name_words(full_names: Column) -> Column:
@@ -103,22 +103,32 @@ def name_words(full_names: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(listed, F.lit(WORD_START + NAME_WORD), 0))
 
 
-def name_kind(word: Column, full_names: Column) -> Column:
+def titled_given_names(full_names: Column) -> Column:
+    """The words that stand between a title and a surname, in a list for each title's gender."""
+    listed = F.array_join(full_names, "\n")
+    return F.struct(
+        *(
+            F.regexp_extract_all(listed, F.lit(rf"(?m)^(?:{titles})\.? (\S+) "), 1).alias(kind)
+            for kind, titles in {FEMALE: FEMALE_TITLES, MALE: MALE_TITLES}.items()
+        )
+    )
+
+
+def name_kind(word: Column, titled: Column) -> Column:
     """A word's kind: a woman's or a man's given name, by the lists or its title, or a surname."""
-    lower, listed = F.lower(word), F.lower(F.array_join(full_names, "\n"))
+    lower = F.lower(word)
 
     def is_listed(kind: str) -> Column:
         return F.array_contains(constant(common_names(kind), "array<string>"), lower)
 
-    def follows(titles: str) -> Column:
-        title = F.lit(rf"(?m)^(?:{titles.lower()})\.? ")
-        return F.rlike(listed, F.concat(title, lower, F.lit(" ")))
+    def is_titled(kind: str) -> Column:
+        return F.exists(titled[kind], lambda name: F.lower(name) == lower)
 
     return (
         F.when(is_listed(FEMALE), FEMALE)
         .when(is_listed(MALE), MALE)
-        .when(follows(FEMALE_TITLES), FEMALE)
-        .when(follows(MALE_TITLES), MALE)
+        .when(is_titled(FEMALE), FEMALE)
+        .when(is_titled(MALE), MALE)
         .when(lower.rlike(FEMININE_SURNAME), FEMALE_FAMILY)
         .otherwise(FAMILY)
     )

@@ -29,6 +29,7 @@ from basketlens.llm.person_names import (
     full_name_pattern,
     name_kind,
     name_words,
+    titled_given_names,
 )
 from basketlens.llm.steps import settle
 from basketlens.operators.joins import splittable_join
@@ -36,8 +37,11 @@ from basketlens.operators.joins import splittable_join
 ATTEMPTS_PER_PASS = 16
 MAX_PASSES = 24
 
-# Every pattern begins with this test, and making it once rejects most positions at once.
-FORMATTED = f"{START}(?:{'|'.join([*PATTERNS.values(), LABELLED_SECRET])})"
+# Every formatted mention has one of these signs in or right after its first word, unless it is a
+# key of capitals only. Testing that first rejects plain words without trying each pattern.
+SIGNS = r"\d@:="
+HAS_SIGN = rf"(?=[^\s{SIGNS}]{{0,256}}+ ?[{SIGNS}]|A[KS]IA)"
+FORMATTED = f"{START}{HAS_SIGN}(?:{'|'.join([*PATTERNS.values(), LABELLED_SECRET])})"
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -55,7 +59,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     row, edits = unused_name(docs, "row"), unused_name(docs, "edits")
     text = F.col(text_col)
-    is_suspect = F.coalesce(text.rlike(f"{FORMATTED}|{full_name_pattern()}"), F.lit(False))
+    is_suspect = F.coalesce(_has_mention(text), F.lit(False))
     suspects = docs.where(is_suspect).withColumn(row, F.monotonically_increasing_id())
     suspects = settle(suspects, "documents-with-mentions")
 
@@ -91,14 +95,15 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     """
     named = texts.withColumn("full_names", _full_names(F.col("text")))
     matches = F.regexp_extract_all("text", _mention_pattern(F.col("full_names")), 0)
-    found = named.select("row", "full_names", F.posexplode(matches).alias("place", "match"))
+    named = named.withColumn("titled", titled_given_names(F.col("full_names")))
+    found = named.select("row", "titled", F.posexplode(matches).alias("place", "match"))
 
     match = F.col("match")
     label = F.regexp_extract(match, f"^{SECRET_LABEL}", 0)
     kind = F.coalesce(
         F.when(label != "", "secret"),
         *(F.when(match.rlike(rf"\A(?:{pattern})\z"), name) for name, pattern in PATTERNS.items()),
-        name_kind(match, F.col("full_names")),
+        name_kind(match, F.col("titled")),
     )
     mention = F.substr(match, F.length(label) + 1)
     typed = found.select(
@@ -158,6 +163,11 @@ def _by_kind(build: Callable[[Kind], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == name, build(kind)) for name, kind in KINDS.items()))
 
 
+def _has_mention(text: Column) -> Column:
+    has_sign = text.rlike(f"[{SIGNS}]") | text.contains("AKIA") | text.contains("ASIA")
+    return has_sign & text.rlike(FORMATTED) | text.rlike(full_name_pattern())
+
+
 def _full_names(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(full_name_pattern()), 0))
 
