@@ -1,23 +1,14 @@
-"""Column expressions and names that several corpus operators share."""
+"""Column expressions that several corpus operators share."""
 
 import json
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    name = f"_{name}"
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested constant as a single literal, which stays cheap to plan however long it is."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.frames import union_all
+from basketlens.frames import union_all, unused_name
 from basketlens.llm.batches import as_strings, fold, sliced_udf
-from basketlens.llm.columns import unused_name
 from basketlens.llm.qgram_index import PassageIndex
 from basketlens.operators.joins import splittable_join
 from basketlens.sources.storage import materialize

@@ -4,8 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.frames import unused_name
 from basketlens.llm.batches import as_strings, sliced_udf, with_fields
-from basketlens.llm.columns import unused_name, url_host
+from basketlens.llm.columns import url_host
 from basketlens.llm.html_outline import Outline
 from basketlens.operators.joins import splittable_join
 from basketlens.sources.storage import materialize

@@ -10,8 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.frames import union_all
-from basketlens.llm.columns import unused_name
+from basketlens.frames import union_all, unused_name
 from basketlens.llm.entity_kinds import (
     KINDS,
     LABELLED_SECRET,
