@@ -49,9 +49,11 @@ MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+
 # Classes that state a fact about a page, such as "has-sidebar", instead of naming a part of it.
 DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # What an element is taken for. A suspect looks like furniture, but may wrap the whole article.
 CONTENT, SUSPECT, HEADER, FURNITURE = range(4)
@@ -112,7 +114,7 @@ class Outline:
         for element, block, text in self._runs:
             if wanted[element] and shown[element]:
                 blocks[block].append(text)
-        joined = (" ".join("".join(map(unescape, runs)).split()) for runs in blocks.values())
+        joined = (" ".join("".join(map(_decode, runs)).split()) for runs in blocks.values())
         return "\n\n".join(filter(None, joined))
 
     def _with_parents(self) -> Iterator[tuple[int, int]]:
@@ -208,6 +210,11 @@ class Outline:
         return scores
 
 
+def _decode(text: str) -> str:
+    """Resolve character references. Eight digits are out of range already, and thousands fail."""
+    return unescape(NUMERIC_REFERENCE.sub(r"&#\1", text))
+
+
 def _describe(tag: str, source: str) -> tuple[str, int]:
     """An element's step in a generalised path, empty unless it is a container, and its role."""
     attributes = {name: "".join(value) for name, *value in ATTRIBUTE.findall(source.lower())}

@@ -51,6 +51,7 @@ def test_hostile_markup_is_read_in_linear_time():
     assert main_text("<div>" * 100_000 + "deep") == "deep"
     assert main_text("text" + '<a b="' * 100_000) == "text"
     assert main_text("<b>" * 50_000 + "text" + "</i>" * 50_000 + "<!--" * 50_000) == "text"
+    assert main_text(f"&#{'9' * 5_000};&#{'0' * 5_000}65;") == "\ufffdA"
 
 
 def test_the_host_overrules_a_page_that_would_choose_the_wrong_container(spark):
