@@ -75,11 +75,15 @@ SCRIPTS = {
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Госпожа|Κυρία"
 MALE_TITLES = "Mr|Sir|Herr|Monsieur|Señor|Sr|Господин|Κύριος"
 TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|Dr|Prof"
+
+# Words that headlines capitalise, and that must not be taken for the surname after a given name.
+FUNCTION_WORDS = "And|At|By|For|From|Has|In|Is|Of|On|The|To|Was|With|Das|Der|Die|Und|Et|La|Les|El"
+
 FEMININE_SURNAME = r"(?:ова|ева|ёва|ина|ая|ου|η)\z"
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 NAME_WORD = (
-    rf"(?!(?:{TITLES}){WORD_END})(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}{{1,30}}+"
+    rf"(?!(?:{TITLES}|{FUNCTION_WORDS}){WORD_END})(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}{{1,30}}+"
     rf"(?:-?\p{{Lu}}\p{{Ll}}{{1,30}}+)?{WORD_END}"
 )
 
