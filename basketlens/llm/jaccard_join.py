@@ -66,6 +66,7 @@ def similarity_components(
     firsts = linkable.groupBy("digest").agg(F.min(F.struct("id", "set_id")).alias("first"))
     firsts = settle(firsts, "distinct-sets")
     copies = splittable_join(linkable, firsts, "digest").select("id", F.col("first.id").alias("to"))
+    copies = settle(copies, "equal-sets")
     sets = shingled.join(id_list(firsts.select("first.set_id")), "set_id", "left_semi")
 
     links = union_all([copies, _links(sets, min_percent)]).where(F.col("id") != F.col("to"))
@@ -96,7 +97,8 @@ def drop_near_duplicates(
     affected = settle(ids.where(F.col("is_copy") | (F.col("count") > 1)), "duplicate-ids")
     single = docs.join(id_list(affected.select(id_col)), id_col, "left_anti")
     repeated = docs.join(id_list(affected.where("NOT is_copy").select(id_col)), id_col, "left_semi")
-    return single.unionByName(repeated.dropDuplicates([id_col, text_col])).select(docs.columns)
+    kept = single.unionByName(repeated.dropDuplicates([id_col, text_col]))
+    return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
 def _screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -248,7 +250,9 @@ def _verify(residents: DataFrame, guests: DataFrame, sets: DataFrame, percent: i
         side.select("tile", "set_id", "novelty", F.lit(side is residents).alias("resident"))
         for side in (residents, guests)
     )
-    seated = splittable_join(seats, sets.select("set_id", "id", "tokens"), "set_id", how="inner")
+    seats = settle(seats, "tile-members")
+    needed = sets.join(id_list(seats.select("set_id")), "set_id", "left_semi")
+    seated = splittable_join(seats, needed.select("set_id", "id", "tokens"), "set_id", how="inner")
     seated = seated.withColumn("label", F.struct("novelty", "set_id"))
 
     def connect(tile: pa.Table) -> pa.Table:
