@@ -35,6 +35,9 @@ SIGNATURE = pa.struct([("signature", pa.int64()), ("largest_partner", pa.int64()
 BLOCK_TOKENS = 1 << 19
 BLOCK_SETS = 128
 
+# Where the sets of one home fill several tiles, so many of them sit in all and tie them together.
+ANCHORS = 3
+
 
 def similarity_components(
     docs: DataFrame,
@@ -113,9 +116,9 @@ def _screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def describe(tokens: np.ndarray) -> tuple:
         return len(tokens), tokens[tokens <= highest]
 
-    sampled = _on_sets(describe, width, size=pa.int64(), tokens=TOKENS)
+    in_range = _on_sets(describe, width, size=pa.int64(), tokens=TOKENS)
     isolated = (
-        with_fields(texts, sampled)
+        with_fields(texts, in_range)
         .select("id", "size", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
@@ -163,14 +166,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     home = F.coalesce(F.min(F.when(in_reach, F.col("pivot")))["set_id"], "set_id")
     homes = shared.groupBy("set_id", "size", "novelty").agg(home.alias("host"))
     residents = _seat(homes)
-    hosts = splittable_join(
-        residents.select("tile", F.col("host").alias("set_id")).distinct(),
-        residents.select("set_id", "novelty"),
-        "set_id",
-    )
-    at_home = settle(_verify(residents, hosts, sets, percent), "home-tiles")
+    at_home = settle(_verify(residents, _anchors(residents), sets, percent), "home-tiles")
 
-    placed = at_home.where("resident").select("set_id", "novelty", "tile", "label")
+    placed = settle(_label(at_home), "set-labels")
     visitors = _seat(_visits(shared.drop("novelty").join(placed, "set_id")))
     visited = splittable_join(
         visitors.select("tile", "host").distinct(), placed.withColumnRenamed("tile", "host"), "host"
@@ -207,6 +205,28 @@ def _sign(sets: DataFrame, percent: int) -> DataFrame:
     return signed.select("set_id", "size", "novelty", F.inline("signatures"))
 
 
+def _anchors(residents: DataFrame) -> DataFrame:
+    """The guests of each home tile: its host, and a few sets of the home if that has more tiles."""
+    drawn = F.array(*(F.min_by("set_id", F.xxhash64("set_id", F.lit(no))) for no in range(ANCHORS)))
+    crowded = residents.where("blocks > 1").groupBy("host").agg(drawn.alias("drawn"))
+    tiles = splittable_join(residents.select("tile", "host").distinct(), crowded, "host")
+    anchors = F.array_append(F.coalesce("drawn", F.array()), F.col("host"))
+    guests = tiles.select("tile", F.explode(anchors).alias("set_id"))
+    return splittable_join(guests, residents.select("set_id", "novelty"), "set_id")
+
+
+def _label(at_home: DataFrame) -> DataFrame:
+    """Each set's home ``tile`` and a ``label`` that only connected sets share, largest group first.
+
+    A set's leader may have found a better leader in another tile, which unites the tiles of a home.
+    """
+    best = at_home.groupBy("set_id").agg(F.min("leader")["set_id"]).toDF("leader", "root")
+    residents = at_home.where("resident").withColumn("leader", F.col("leader.set_id"))
+    rooted = splittable_join(residents, best, "leader")
+    labels = rooted.groupBy("root").agg(F.struct(-F.count("*"), "root").alias("label"))
+    return splittable_join(rooted, labels, "root").select("set_id", "novelty", "tile", "label")
+
+
 def _visits(postings: DataFrame) -> DataFrame:
     """Each set with every other tile (``host``) that may hold a partner it is not connected to.
 
@@ -243,8 +263,8 @@ def _seat(callers: DataFrame) -> DataFrame:
 def _verify(residents: DataFrame, guests: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the sets of each tile exactly.
 
-    Every set gets the most typical one that it is connected to there: as a ``label``, and as that
-    set's document id in ``to``.
+    Every set gets a ``leader`` among those it is connected to there, a guest if possible and the
+    most typical one otherwise, and that set's document id in ``to``.
     """
     seats = union_all(
         side.select("tile", "set_id", "novelty", F.lit(side is residents).alias("resident"))
@@ -253,16 +273,17 @@ def _verify(residents: DataFrame, guests: DataFrame, sets: DataFrame, percent: i
     seats = settle(seats, "tile-members")
     needed = sets.join(id_list(seats.select("set_id")), "set_id", "left_semi")
     seated = splittable_join(seats, needed.select("set_id", "id", "tokens"), "set_id", how="inner")
-    seated = seated.withColumn("label", F.struct("novelty", "set_id"))
+    precedence = ["resident", "novelty", "set_id"]
+    seated = seated.withColumn("leader", F.struct(*precedence))
 
     def connect(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("novelty", "ascending"), ("set_id", "ascending")])
+        tile = tile.sort_by([(name, "ascending") for name in precedence])
         tokens = tile["tokens"].combine_chunks()
         sizes = tokens.value_lengths().to_numpy()
         firsts = first_connected(tokens.flatten().to_numpy(), sizes, percent)
-        labelled = tile.drop_columns(["tokens", "label"])
-        labelled = labelled.append_column("label", tile["label"].take(firsts))
-        return labelled.append_column("to", tile["id"].take(firsts))
+        led = tile.drop_columns(["tokens", "leader"])
+        led = led.append_column("leader", tile["leader"].take(firsts))
+        return led.append_column("to", tile["id"].take(firsts))
 
     schema = seated.drop("tokens").withColumn("to", F.col("id")).schema
     return seated.groupBy("tile").applyInArrow(connect, schema)

@@ -85,6 +85,27 @@ def test_crowded_groups_chains_and_boilerplate(spark, monkeypatch, width, percen
     assert_rows(similarity_components(docs, width, percent), expected)
 
 
+def test_a_large_group_is_united_at_home_even_if_its_most_typical_set_is_no_member(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    seat, seated = jaccard_join._seat, []
+
+    def counting_seat(callers):
+        seats = seat(callers)
+        seated.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(jaccard_join, "_seat", counting_seat)
+    base = [f"w{number}" for number in range(100)]
+    copies = [[*base[: no % 80], f"own{no}", *base[no % 80 + 1 :]] for no in range(2_000)]
+    docs = documents(spark, map(" ".join, [*copies, base[:80]]))
+    groups = similarity_components(docs, width=1).groupBy("component_id").count()
+    assert_rows(groups, [(0, 2_000), (2_000, 1)])
+    residents, visitors = seated
+    assert residents == 2_001 and visitors < 200
+
+
 def test_one_document_of_each_group_stays(spark):
     # With single words, these two share four of five: exactly the threshold.
     rows = [(5, "a b c d"), (3, "a b c d e"), (3, "a b c d e"), (7, "other"), (7, "other")]
