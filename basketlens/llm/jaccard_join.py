@@ -181,7 +181,7 @@ def _sign(sets: DataFrame, percent: int) -> DataFrame:
     entries = sets.select("set_id", "size", F.explode("tokens").alias("token"))
     counts = entries.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
     gathered = (
-        splittable_join(entries, counts, "token", how="inner")
+        splittable_join(entries, settle(counts, "shared-shingles"), "token", how="inner")
         .groupBy("set_id", "size")
         .agg(F.collect_list(F.struct("token", "frequency")).alias("shared"))
         .where(100 * F.size("shared").cast("long") >= percent * F.col("size"))
