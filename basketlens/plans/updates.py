@@ -11,7 +11,7 @@ from basketlens.operators.reloads import day_owners, owned_rows
 from basketlens.plans.publishing import MODEL_SCHEMA, Publication, declare_model
 from basketlens.plans.staging import STAGE_SCHEMA, declare_stage, read_stage, stage_delivery
 from basketlens.sources.range_folders import select_days
-from basketlens.sources.storage import materialize
+from basketlens.sources.storage import materialize, read_note, write_note
 from basketlens.sources.tables import Source, ZoneTables, open_tables
 
 LOOKUPS = ["campaign_desc", "campaign_table", "coupon", "hh_demographic", "product"]
@@ -40,9 +40,12 @@ def publish_delivery(
     declare_stage(spark, stage_root, stage_schema)
     per_day = staged.groupBy("day").agg(F.count("*").alias("new_lines"))
     delivered = fetch_bounded(per_day, MAX_DAYS, "days in one delivery")
-    dated = [day for day, _ in delivered if day is not None]
 
-    days = DaySet.of(dated) if dated else None
+    # An earlier version of this delivery may have brought days that this one takes back.
+    record = f"{stage_root}/reports/deliveries/{delivery}.json"
+    touched = {*(day for day, _ in delivered), *(read_note(spark, record) or [])} - {None}
+    write_note(spark, record, sorted(touched))
+    days = DaySet.of(touched) if touched else None
     lines = read_stage(spark, stage_root)["transaction_data"] if days else staged
     zone = ZoneTables({name: tables[name] for name in LOOKUPS}, transaction_data=lines)
     Publication(spark, zone, model_root, days, Matches.ONE).run()

@@ -151,6 +151,9 @@ def test_a_nightly_run_opens_only_its_own_periods_and_can_be_repeated(spark, tmp
     assert_rows(deliver("empty"), [])
     assert_rows(spark.table("prod.transactions").select("day"), days)
 
+    deliver("second", 2)
+    assert_rows(spark.table("prod.transactions").select("day"), days[:-1])
+
 
 def test_reports_from_the_model_equal_those_from_the_source(spark, awkward, tmp_path):
     publish_model(spark, awkward, str(tmp_path / "model"), matches=Matches.ONE)
