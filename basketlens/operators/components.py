@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.joins import splittable_join
-from basketlens.sources.storage import materialize
+from basketlens.sources.storage import materialize, materialize_outcome
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -21,8 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the member of its neighbourhood with the lowest hash. The
     hash changes from pass to pass, which shrinks any graph by a constant share on average, so
     even a long chain takes only logarithmically many passes. A hub is handled by aggregates and
-    splittable joins, and each pass is stored, which keeps the lineage short.
+    splittable joins. Each pass is stored, which keeps the lineage short, and removed at the end.
     """
+    labels = materialize_outcome(edges.sparkSession, lambda: _contract(edges), "component-labels")
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    return splittable_join(labels, components, "label").drop("label")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with the ``label`` that its whole component has merged into."""
     merges = []
     edges = edges.toDF("one", "other")
     for pass_no in count():
@@ -45,11 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         labels = _relabel(merges.pop(), "label", labels)
-    labels = materialize(labels, "component-labels")
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return splittable_join(labels, components, "label").drop("label")
+    return labels
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

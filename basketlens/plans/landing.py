@@ -13,7 +13,7 @@ from basketlens.session import run_together
 from basketlens.sources.csv_files import as_text, read_csv
 from basketlens.sources.downloads import is_archive, unpack
 from basketlens.sources.records import fields_by_name, split_records
-from basketlens.sources.storage import exists, materialize, store, work_folder
+from basketlens.sources.storage import exists, interim_tables, materialize, store, work_folder
 from basketlens.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)
@@ -41,10 +41,14 @@ def land(source_files: DataFrame, stage_root: str, partial: bool = False) -> Dat
     in ``reports/exports`` under the stage root and returned. A dataset without any usable file is
     emptied, with a warning, unless the delivery is marked ``partial``: then it stays as it was.
     """
-    spark = source_files.sparkSession
     known = source_files.where(F.col("dataset").isin(*DATASETS))
-    pieces = materialize(unpack(known), "unpacked", partition_by="dataset")
+    with interim_tables(source_files.sparkSession):
+        pieces = materialize(unpack(known), "unpacked", partition_by="dataset")
+        return _land_pieces(pieces, stage_root, partial)
 
+
+def _land_pieces(pieces: DataFrame, stage_root: str, partial: bool) -> DataFrame:
+    spark = pieces.sparkSession
     report = f"{stage_root}/reports/exports"
     exports = store(choose_files(pieces), report)
     if unusable := exports.where(F.isnull("file_id")).count():

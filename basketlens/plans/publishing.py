@@ -25,7 +25,13 @@ from basketlens.sources.catalog import declare_tables, declared_name
 from basketlens.sources.csv_files import read_csv, write_csv
 from basketlens.sources.published_fact import PublishedFact, Run
 from basketlens.sources.range_folders import select_days
-from basketlens.sources.storage import make_folder, read_note, work_folder, write_note
+from basketlens.sources.storage import (
+    interim_tables,
+    make_folder,
+    read_note,
+    work_folder,
+    write_note,
+)
 from basketlens.sources.tables import ModelTables, Source, Tables, lines_of_days, open_tables
 
 log = logging.getLogger(__name__)
@@ -173,8 +179,9 @@ class Publication:
             write_csv(cleaned, f"{folder}/{dataset}.csv", replace=True)
         elif self.days:
             offers = Offers.from_tables(self.tables, self.matches, self.days)
-            rows = enrich(lines_of_days(self.tables, self.days), offers)
-            self.fact.replace(rows, Run(self.days, self.matches))
+            with interim_tables(self.spark):
+                rows = enrich(lines_of_days(self.tables, self.days), offers)
+                self.fact.replace(rows, Run(self.days, self.matches))
         else:
             make_folder(self.spark, folder)
 

@@ -9,12 +9,13 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.frames import fetch_bounded
 from basketlens.functions.csv_text import parse_as
-from basketlens.functions.days import DayRange, period_start
+from basketlens.functions.days import MAX_DAYS, DayRange, period_start
 from basketlens.schemas import INT, TEXT
 from basketlens.session import run_together
 from basketlens.sources.csv_files import write_csv
-from basketlens.sources.storage import exists, list_names, make_folder, store, work_folder
+from basketlens.sources.storage import exists, interim_tables, make_folder, materialize
 
 FOLDER_NAME = re.compile(r"day(-?\d+)-day(-?\d+)_transactions\.csv")
 PERIOD = "from_day"
@@ -35,16 +36,17 @@ def write_ranges(lines: DataFrame, root: str, range_days: int) -> None:
     spark = lines.sparkSession
     if exists(spark, root):
         raise FileExistsError(f"{root} already exists")
-    by_range = f"{work_folder(spark, 'ranges')}/rows"
     dated = lines.dropna(subset="day").withColumn(PERIOD, period_start(F.col("day"), range_days))
-    stored = store(dated, by_range, partition_by=PERIOD)
+    with interim_tables(spark):
+        stored = materialize(dated, "ranges", partition_by=PERIOD)
+        starts = fetch_bounded(stored.select(PERIOD).distinct(), MAX_DAYS, "day ranges")
 
-    def write(first: int) -> None:
-        folder = range_folder(DayRange(first, first + range_days - 1))
-        write_csv(stored.where(F.col(PERIOD) == first).drop(PERIOD), f"{root}/{folder}")
+        def write(first: int) -> None:
+            folder = range_folder(DayRange(first, first + range_days - 1))
+            write_csv(stored.where(F.col(PERIOD) == first).drop(PERIOD), f"{root}/{folder}")
 
-    make_folder(spark, root)
-    run_together(spark, write, period_starts(list_names(spark, by_range)))
+        make_folder(spark, root)
+        run_together(spark, write, [first for (first,) in starts])
 
 
 def period_starts(names: list[str]) -> list[int]:

@@ -4,8 +4,9 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Where replaced output is kept. Spark's readers skip names that begin with an underscore.
 SUPERSEDED = "_superseded"
 
+# The folders of the tables materialized so far in this thread's innermost ``interim_tables`` block.
+_interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -145,5 +149,39 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     """Compute ``rows`` once into a work folder, and read them from there.
 
     The stored table outlives any executor, cuts the lineage, and tells the planner its true size.
+    It lasts until the enclosing ``interim_tables`` block ends, or else the application.
+    """
+    return store(rows, _new_table_path(rows.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materializes within the block, however the block ends.
+
+    No frame that reads them may be used afterwards. Other work folders and outputs are not touched.
     """
-    return store(rows, f"{work_folder(rows.sparkSession, purpose)}/rows", partition_by)
+    folders: list[str] = []
+    enclosing = _interim_folders.set(folders)
+    try:
+        yield
+    finally:
+        _interim_folders.reset(enclosing)
+        for folder in folders:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def materialize_outcome(
+    spark: SparkSession, steps: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the tables that it materialized on the way."""
+    path = _new_table_path(spark, purpose)
+    with interim_tables(spark):
+        return store(steps(), path)
+
+
+def _new_table_path(spark: SparkSession, purpose: str) -> str:
+    folder = work_folder(spark, purpose)
+    _interim_folders.get([]).append(folder)
+    return f"{folder}/rows"

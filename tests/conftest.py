@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from basketlens.session import build_session
-from basketlens.sources.storage import CHECKPOINT_SETTING
+from basketlens.sources.storage import CHECKPOINT_SETTING, list_names
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -46,6 +46,19 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def new_work_folders(spark) -> Callable[[], list[str]]:
+    """Lists the purposes of the work folders that were made during the test and still exist."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    before = set(list_names(spark, shared))
+
+    def purposes() -> list[str]:
+        added = set(list_names(spark, shared)) - before
+        return sorted(name.partition("-")[2].rpartition("-")[0] for name in added)
+
+    return purposes
+
+
 def sample_folder(name: str) -> str:
     """One of the folders of sample tables."""
     if "TEST_DATA_DIR" not in os.environ:

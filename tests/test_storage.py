@@ -9,13 +9,24 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from basketlens.frames import fetch_bounded
+from basketlens.operators.components import connected_components
 from basketlens.plans.exports import export_day_ranges, headerless_csv_export
+from basketlens.plans.landing import land_datasets
+from basketlens.plans.publishing import publish_model
 from basketlens.plans.staging import STAGE_TABLES, declare_stage, store_stage
 from basketlens.schemas import INT, TEXT, layout
 from basketlens.sources.catalog import declared_tables, drop_schema, drop_tables
 from basketlens.sources.csv_files import read_csv, write_csv
 from basketlens.sources.keyed_table import KeyedTable
-from basketlens.sources.storage import CHECKPOINT_SETTING, read_note, work_folder, write_note
+from basketlens.sources.storage import (
+    CHECKPOINT_SETTING,
+    interim_tables,
+    materialize,
+    materialize_outcome,
+    read_note,
+    work_folder,
+    write_note,
+)
 from basketlens.sources.tables import open_tables
 from tests.support import assert_rows, files_in, frame_of, rows_of, sql_rows
 
@@ -138,6 +149,36 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_a_failing_block_removes_its_interim_tables_and_nothing_else(spark, new_work_folders):
+    earlier = materialize(spark.range(3), "earlier")
+    with pytest.raises(ZeroDivisionError), interim_tables(spark):
+        materialize(earlier, "interim")
+        work_folder(spark, "output")
+        raise ZeroDivisionError
+    materialize(earlier, "later")
+    assert new_work_folders() == ["earlier", "later", "output"]
+
+
+def test_an_outcome_outlives_its_steps_but_not_the_enclosing_block(spark, new_work_folders):
+    with interim_tables(spark):
+        outcome = materialize_outcome(spark, lambda: materialize(spark.range(2), "step"), "outcome")
+        assert new_work_folders() == ["outcome"]
+        assert_rows(outcome, [(0,), (1,)])
+    assert new_work_folders() == []
+
+
+@pytest.mark.parametrize("job", [land_datasets, export_day_ranges, publish_model])
+def test_a_writing_job_leaves_no_interim_copy(spark, small_sample, tmp_path, new_work_folders, job):
+    assert not job(spark, small_sample, str(tmp_path / "out")).isEmpty()
+    assert new_work_folders() == []
+
+
+def test_only_the_labels_of_connected_components_stay_stored(spark, new_work_folders):
+    chain = spark.range(20).selectExpr("id", "id + 1 AS next")
+    assert_rows(connected_components(chain), [(node, 0, 21) for node in range(21)])
+    assert new_work_folders() == ["component-labels"]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
