@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from basketlens.llm.columns import constant
-from basketlens.llm.person_names import FAMILY, NAME_KINDS, SCRIPTS
+from basketlens.llm.person_names import FAMILY, NAME_KINDS, NAME_WORD, SCRIPTS, WORD_END, Script
 
 # After so many collisions a format counts as crowded, and its surrogates get longer.
 ATTEMPTS_PER_LENGTH = 32
@@ -42,6 +42,9 @@ SECRET_WORDS = "token|secret|password|passwd|api[_-]?key|access[_-]?key|secret[_
 # The leading digits of the major payment card networks.
 CARD_PREFIXES = "2[2-7]|3[04-8]|4|5[1-5]|6011|62|64[4-9]|65"
 
+# The words that end an English street name.
+STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|Terrace"
+
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
 START, END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
@@ -218,21 +221,37 @@ def _dress_secret(surrogate: Column, mention: Column) -> Column:
     return F.when(_secret_identity(mention) == mention, surrogate).otherwise(F.upper(surrogate))
 
 
+def _coin_name(script: Script, kind: str, dice: Dice) -> Column:
+    """Random syllables and a typical ending. Later attempts have more syllables."""
+    syllables = [first + second for first in script.consonants for second in script.vowels]
+    places = F.sequence(F.lit(1), F.greatest(F.ceil(dice.attempt / 12), F.lit(1)))
+    stem = F.array_join(F.transform(places, partial(dice.choice, syllables)), "")
+    return F.concat(stem, dice.choice(script.endings.get(kind, script.endings[FAMILY]).split(), 0))
+
+
 def _invent_name(kind: str, name: Column, dice: Dice) -> Column:
     """A common name of the same kind and script or, once those are taken, one made of syllables."""
     invented = {}
     for script_name, script in SCRIPTS.items():
-        syllables = [first + second for first in script.consonants for second in script.vowels]
-        places = F.sequence(F.lit(1), F.greatest(F.ceil(dice.attempt / 12), F.lit(1)))
-        stem = F.array_join(F.transform(places, partial(dice.choice, syllables)), "")
-        ending = dice.choice(script.endings.get(kind, script.endings[FAMILY]).split(), 0)
         common = dice.choice(script.common.get(kind, script.common[FAMILY]).split(), 0)
         is_early = dice.attempt < ATTEMPTS_AT_COMMON_NAMES
-        invented[script_name] = F.when(is_early, common).otherwise(F.concat(stem, ending))
+        invented[script_name] = F.when(is_early, common).otherwise(_coin_name(script, kind, dice))
     by_script = (F.when(name.rlike(rf"^\p{{Is{key}}}"), new) for key, new in invented.items())
     return F.coalesce(*by_script, _scramble(name, dice))
 
 
+def _invent_street(address: Column, dice: Dice) -> Column:
+    """The length of the house number, its letter and the street's type are kept."""
+    number = F.regexp_extract(address, r"^\d+", 0)
+    house = F.concat(
+        dice.below(9, -1) + 1,
+        F.substr(_random_digits(F.length(number), dice), F.lit(2)),
+        F.regexp_extract(address, r"^\d+(\S*)", 1),
+    )
+    name = F.initcap(_coin_name(SCRIPTS["Latin"], FAMILY, dice))
+    return F.concat_ws(" ", house, name, F.substring_index(address, " ", -1))
+
+
 def _dress_name(surrogate: Column, mention: Column) -> Column:
     return F.when(mention.rlike(r"\p{Ll}"), F.initcap(surrogate)).otherwise(F.upper(surrogate))
 
@@ -251,6 +270,7 @@ PATTERNS = {
     "phone": rf"{START}(?:(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}"
     rf"|\+[1-9](?:[ .-]?\(\d{{1,4}}\)|(?! {IPV4})[ .-]?\d){{7,14}}(?<=\d)){END}",
     "secret": rf"{START}(?=A[KS]IA|[\w-]{{0,64}}\d)(?:{KEY_PREFIXES})[0-9A-Za-z-]{{16,}}+",
+    "street": rf"{START}[1-9]\d{{0,4}}+[A-Z]?(?: {NAME_WORD}){{1,3}}? (?:{STREET_TYPES}){WORD_END}",
 }
 
 # A value that only its label gives away. The mention includes the label, which stays as it is.
@@ -266,5 +286,6 @@ KINDS = {
     "ssn": Kind(_alphanumerics, _invent_ssn, _match_layout),
     "phone": Kind(_national_number, _invent_phone, _match_layout),
     "secret": Kind(_secret_identity, _invent_secret, _dress_secret),
+    "street": Kind(lambda mention: mention, _invent_street),
     **{kind: Kind(F.lower, partial(_invent_name, kind), _dress_name) for kind in NAME_KINDS},
 }

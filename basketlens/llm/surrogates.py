@@ -47,10 +47,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """Rewrite each whole text with surrogates, and add ``n_replaced``, the mentions changed.
 
     Covered are e-mail addresses, phone numbers, IP addresses, payment cards and IBANs with right
-    check digits, social security numbers, keys and labelled secrets, and names that have a title
-    or begin with a common given name. The parts of such a name are also replaced where they stand
-    alone in the same document. A surrogate keeps its mention's layout, case and script, and a
-    name's gender. Whoever holds ``key`` can test guesses at the originals, so keep it secret.
+    check digits, social security numbers, keys and labelled secrets, English street addresses with
+    a house number, and names that have a title or begin with a common given name. The parts of
+    such a name are also replaced where they stand alone in the same document. A surrogate keeps
+    its mention's layout, case and script, and a name's gender. Whoever holds ``key`` can test
+    guesses at the originals, so keep it secret.
 
     Null, empty and clean texts pass through unchanged and are never shuffled. No id is needed:
     repeated rows stay repeated and get equal texts, and an empty table gives an empty result. An
