@@ -1,9 +1,11 @@
 """Steps that keep jobs over whole corpora within bounded disk and memory."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.sources.storage import materialize
+from basketlens.sources.storage import materialize_outcome
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BROADCAST_IDS = 1_000_000
@@ -14,13 +16,17 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
 
     Otherwise those files stay until the next garbage collection, and add up over a long job.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    return settle_outcome(rows.sparkSession, lambda: rows, purpose)
+
+
+def settle_outcome(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``settle`` what ``steps`` returns, and remove the tables that it stored on the way."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, purpose)
+        return materialize_outcome(spark, steps, purpose)
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def id_list(ids: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ from basketlens.llm.entity_kinds import (
     interleave,
 )
 from basketlens.llm.person_names import (
+    FAMILY,
+    FEMALE,
+    FEMALE_FAMILY,
+    MALE,
     NAME_KINDS,
     WORD_END,
     WORD_START,
@@ -30,7 +34,7 @@ from basketlens.llm.person_names import (
     name_words,
     titled_given_names,
 )
-from basketlens.llm.steps import settle
+from basketlens.llm.steps import settle, settle_outcome
 from basketlens.operators.joins import splittable_join
 
 ATTEMPTS_PER_PASS = 16
@@ -64,7 +68,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     suspects = settle(suspects, "documents-with-mentions")
 
     texts = suspects.select(F.col(row).alias("row"), text.alias("text"))
-    mentions = settle(find_mentions(texts), "mentions")
+    mentions = settle_outcome(
+        docs.sparkSession, lambda: _agree_on_given_names(find_mentions(texts)), "mentions"
+    )
     surrogates = assign_surrogates(mentions.select("kind", "identity"), key)
     dressed = _by_kind(lambda kind: kind.dress(F.col("surrogate"), F.col("mention")))
     piece = F.concat("label", F.coalesce(F.when(F.isnotnull("surrogate"), dressed), "mention"))
@@ -159,6 +165,19 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise ValueError(f"no distinct surrogates are left for the kind {waiting.first().kind}")
 
 
+def _agree_on_given_names(mentions: DataFrame) -> DataFrame:
+    """Take a word for a given name everywhere once a title has shown it to be one somewhere.
+
+    Otherwise "Mrs. Zelda Fox" and "Dr. Zelda Fox" would become two people. A mention that has its
+    own gender keeps it, and the others take the one that the word has more often, female in a tie.
+    """
+    mentions, kind = settle(mentions, "found-mentions"), F.col("kind")
+    usual = F.when(F.count_if(kind == MALE) > F.count_if(kind == FEMALE), MALE).otherwise(FEMALE)
+    given = mentions.where(kind.isin(FEMALE, MALE)).groupBy("identity").agg(usual.alias("usual"))
+    agreed = F.coalesce(F.when(kind.isin(FAMILY, FEMALE_FAMILY), F.col("usual")), kind)
+    return splittable_join(mentions, given, "identity").withColumn("kind", agreed).drop("usual")
+
+
 def _by_kind(build: Callable[[Kind], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == name, build(kind)) for name, kind in KINDS.items()))
 
