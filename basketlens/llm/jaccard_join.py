@@ -14,6 +14,7 @@ from others with one of its signatures goes on to visit their tiles, so no link
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from xxhash import xxh3_128_digest
 from basketlens.frames import union_all
 from basketlens.llm.batches import as_bytes, sliced_udf, with_fields
 from basketlens.llm.shingle_sets import first_connected, prefix_signatures, shingle_set
-from basketlens.llm.steps import id_list, settle
+from basketlens.llm.steps import id_list, settle, settle_outcome
 from basketlens.operators.components import connected_components
 from basketlens.operators.joins import splittable_join
 
@@ -55,31 +56,14 @@ def similarity_components(
     A text with fewer words has them all as one shingle; a null or wordless one has none and links
     with nothing. Rows that share an id are all returned, in one component. A row with a null id
     links with nothing and has a null component. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. Only the result stays stored; sets, signatures and tiles are removed.
     """
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("expected a width of at least 1 and a percentage from 1 to 100")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    screened = settle(_screen(texts, width, min_percent), "screened-documents")
-    open_ids = id_list(screened.where(F.col("size").isNull()).select("id"))
-    remaining = texts.join(open_ids, "id", "left_semi").union(texts.where(F.col("id").isNull()))
-    shingled = settle(_shingle(remaining, width), "shingle-sets")
-
-    linkable = shingled.where(F.col("id").isNotNull() & (F.col("size") > 0))
-    firsts = linkable.groupBy("digest").agg(F.min(F.struct("id", "set_id")).alias("first"))
-    firsts = settle(firsts, "distinct-sets")
-    copies = splittable_join(linkable, firsts, "digest").select("id", F.col("first.id").alias("to"))
-    copies = settle(copies, "equal-sets")
-    sets = shingled.join(id_list(firsts.select("first.set_id")), "set_id", "left_semi")
-
-    links = union_all([copies, _links(sets, min_percent)]).where(F.col("id") != F.col("to"))
-    components = connected_components(settle(links, "links")).withColumnRenamed("node", "id")
-    measured = screened.dropna(subset="size").unionByName(shingled.select("id", "size"))
-    return splittable_join(measured, components, "id").select(
-        F.col("id").alias(id_col),
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"),
-    )
+    steps = partial(_components, texts, width, min_percent)
+    grouped = settle_outcome(docs.sparkSession, steps, "similarity-components")
+    return grouped.withColumnRenamed("id", id_col)
 
 
 def drop_near_duplicates(
@@ -104,6 +88,28 @@ def drop_near_duplicates(
     return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
+def _components(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The five steps, from rows of ``id`` and ``text``."""
+    screened = settle(_screen(texts, width, percent), "screened-documents")
+    open_ids = id_list(screened.where(F.col("size").isNull()).select("id"))
+    remaining = texts.join(open_ids, "id", "left_semi").union(texts.where(F.col("id").isNull()))
+    shingled = settle(_shingle(remaining, width), "shingle-sets")
+
+    linkable = shingled.where(F.col("id").isNotNull() & (F.col("size") > 0))
+    firsts = linkable.groupBy("digest").agg(F.min(F.struct("id", "set_id")).alias("first"))
+    firsts = settle(firsts, "distinct-sets")
+    copies = splittable_join(linkable, firsts, "digest").select("id", F.col("first.id").alias("to"))
+    copies = settle(copies, "equal-sets")
+    sets = shingled.join(id_list(firsts.select("first.set_id")), "set_id", "left_semi")
+
+    links = union_all([copies, _links(sets, percent)]).where(F.col("id") != F.col("to"))
+    components = connected_components(settle(links, "links")).withColumnRenamed("node", "id")
+    measured = screened.dropna(subset="size").unionByName(shingled.select("id", "size"))
+    return splittable_join(measured, components, "id").select(
+        "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+    )
+
+
 def _screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per ``id``, with its set's ``size`` only if it is sure to link with nothing.
 

@@ -5,6 +5,8 @@ tables. All but the last return the columns of ``documents``, whatever other col
 Texts of any length are processed whole, and no documents in gives none out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from basketlens.llm.decontamination import find_leaks
 from basketlens.llm.jaccard_join import drop_near_duplicates
 from basketlens.llm.quality_classifier import fit_quality_model, score_quality
 from basketlens.llm.queries import multilingual_ranks, surrogate_key
-from basketlens.llm.steps import settle
+from basketlens.llm.steps import settle_outcome
 from basketlens.llm.surrogates import replace_personal_data
 from basketlens.llm.tables import read_corpus_table
 
@@ -74,8 +76,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
+    """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
+
+    A stage's own intermediate tables are removed as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        docs = settle_outcome(spark, partial(stage, spark, docs, sf_dir), name)
     return docs

@@ -106,13 +106,14 @@ def test_a_large_group_is_united_at_home_even_if_its_most_typical_set_is_no_memb
     assert residents == 2_001 and visitors < 200
 
 
-def test_one_document_of_each_group_stays(spark):
+def test_one_document_of_each_group_stays(spark, new_work_folders):
     # With single words, these two share four of five: exactly the threshold.
     rows = [(5, "a b c d"), (3, "a b c d e"), (3, "a b c d e"), (7, "other"), (7, "other")]
     rows += [(None, "a b c d"), (8, None), (9, None)]
     docs = with_clashes(frame_of(spark, "doc_id long, text string", rows), "count", "is_copy")
     kept = [(3, "a b c d e"), (7, "other"), (None, "a b c d"), (8, None), (9, None)]
     assert_rows(drop_near_duplicates(docs, width=1), [(*row, "mine", "mine") for row in kept])
+    assert new_work_folders() == ["duplicate-ids", "similarity-components"]
 
 
 def test_an_empty_table(spark):

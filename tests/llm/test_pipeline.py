@@ -64,5 +64,6 @@ def test_the_tokens_are_those_of_the_pseudonymised_texts(outputs):
         assert count == len(ids) and round_trips
 
 
-def test_no_documents_give_no_tokens(spark, tmp_path):
+def test_no_documents_give_no_tokens_and_only_stage_results_stay(spark, tmp_path, new_work_folders):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
+    assert new_work_folders() == sorted(name for name, _ in corpus_pipeline.STAGES)
