@@ -39,6 +39,8 @@ def sliced_udf(
         compute = prepare()
         for batch in batches:
             yield from map(compute, slices(batch, max_bytes))
+            # Workers are reused, and would carry the pool's largest size into all later tasks.
+            pa.default_memory_pool().release_unused()
 
     # The mark stops the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(apply_to_slices, from_arrow_type(returns)).asNondeterministic()

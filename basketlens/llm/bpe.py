@@ -2,7 +2,7 @@
 
 import base64
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import count
 from pathlib import Path
 
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from basketlens.llm.batches import as_strings, sliced_udf, with_fields
+from basketlens.llm.batches import as_strings, sliced_udf, slices, with_fields
 from basketlens.llm.rank_queue import RankQueue
 
 Ranks = Mapping[bytes, int]
@@ -59,8 +59,10 @@ def encode_texts(
         encoder, tokens = Encoder(shared.value, pattern), _tokens_by_id(shared.value)
 
         def encode(texts: pa.Array) -> pa.Array:
-            ids = encoder.encode(as_strings(texts))
-            fields = [ids, _decode(ids, tokens)] if decode_back else [ids]
+            ids = encoder.encode(text for part in slices(texts) for text in as_strings(part))
+            fields = [ids]
+            if decode_back:
+                fields.append(pa.concat_arrays([_decode(part, tokens) for part in slices(ids)]))
             return pa.StructArray.from_arrays(fields, fields=list(result))
 
         return encode
@@ -104,17 +106,21 @@ class Encoder:
         self._pair_keys = keys[order]
         self._merged = merged[order].astype(np.min_scalar_type(self._none))
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The token ids of each text. Each distinct pre-token is merged once."""
+        pieces, numbers, bounds = self._split(texts)
+        in_order = self._encode_pieces(pieces).take(numbers)
+        return pa.ListArray.from_arrays(in_order.offsets.take(bounds), in_order.values)
+
+    def _split(self, texts: Iterable[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The distinct pre-tokens, all texts as a run of their numbers, and each text's bounds."""
         numbers = defaultdict(count().__next__)
         pre_tokens = [
             np.fromiter(map(numbers.__getitem__, self._pattern.findall(text)), np.int32)
             for text in texts
         ]
-        distinct = self._encode_pieces([piece.encode() for piece in numbers])
-        in_order = distinct.take(np.concatenate(pre_tokens))
-        offsets = in_order.offsets.take(np.cumsum([0, *map(len, pre_tokens)]))
-        return pa.ListArray.from_arrays(offsets, in_order.values)
+        bounds = np.cumsum([0, *map(len, pre_tokens)])
+        return [piece.encode() for piece in numbers], np.concatenate(pre_tokens), bounds
 
     def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
         """Lay the pre-tokens end to end, between barriers that nothing merges with."""
