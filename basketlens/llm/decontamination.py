@@ -1,6 +1,5 @@
 """Finding documents that contain passages of a benchmark, even in lightly edited form."""
 
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlens.frames import union_all, unused_name
 from basketlens.llm.batches import as_strings, fold, sliced_udf
-from basketlens.llm.qgram_index import PassageIndex
+from basketlens.llm.qgram_index import Matches, PassageIndex
 from basketlens.operators.joins import splittable_join
 from basketlens.sources.storage import materialize
 
@@ -32,12 +31,13 @@ LEAKS = pa.list_(
 class LeakRule:
     """What counts as a leak. Lengths are taken after case, punctuation and spacing are folded.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, or is one passage if it
-    is shorter. A document leaks the item if it holds any of them with at most ``edit_percent``
-    character edits. Items under ``min_chars`` would occur by chance and are not looked for.
+    A document leaks an item if it holds any passage of it, wherever in the item that begins, with
+    at most ``edit_percent`` character edits. A passage has at least ``passage_chars``, by default
+    about 13 words, or is all of a shorter item. One of twice that length is found by the better of
+    its halves. Items under ``min_chars`` would occur by chance and are not looked for.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 75
     edit_percent: int = 10
     min_chars: int = 20
     q: int = 8
@@ -52,13 +52,6 @@ class LeakRule:
         """The edits allowed in passages of these lengths, always few enough to leave a q-gram."""
         return np.minimum(lengths * self.edit_percent // 100, lengths // self.q - 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        """Where the passages of an item of this length begin."""
-        if length < self.min_chars:
-            return []
-        last = max(0, length - self.passage_chars)
-        return [*range(0, last, (self.passage_chars + 1) // 2), last]
-
 
 def find_leaks(
     docs: DataFrame,
@@ -71,7 +64,8 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. An entry gives the item, the span of code points
     from its first matched passage to its last, the fewest ``edits`` in one of them, and the share
-    of its passages that matched as ``coverage``. Of equally good places the first counts.
+    of the offsets where a passage can begin that matched, as ``coverage``. From each offset the
+    passage with the fewest edits counts, then the longest, and of equally good places the first.
 
     Documents are searched whole, where they lie. The benchmark is broadcast in blocks of about
     ``block_chars``, with one pass over the documents for each, and only the hits of the further
@@ -110,30 +104,46 @@ class LeakFinder:
     """Searches texts for one block of ``(item_id, text)`` items."""
 
     def __init__(self, items: list[tuple[int | None, str]], rule: LeakRule) -> None:
-        self._ids = [item_id for item_id, _ in items]
         folded = fold([text for _, text in items], str.isalnum)
-        passages = [
-            (item, folded.bounds[item] + start, min(length, rule.passage_chars))
-            for item, length in enumerate(np.diff(folded.bounds) - 1)
-            for start in rule.passage_starts(length)
-        ]
-        self._item_of, starts, lengths = np.array(passages, np.int64).reshape(-1, 3).T
-        self._passages_in = np.bincount(self._item_of)
-        self._index = PassageIndex(folded.points, starts, lengths, rule.budgets(lengths), rule.q)
+        lengths = np.diff(folded.bounds) - 1
+        sought = np.flatnonzero(lengths >= rule.min_chars)
+        self._ids = [items[item][0] for item in sought]
+        self._offsets_in = np.maximum(lengths[sought] - rule.passage_chars, 0) + 1
+        self._index = PassageIndex(
+            folded.points,
+            folded.bounds[sought],
+            lengths[sought],
+            rule.passage_chars,
+            rule.budgets(np.arange(2 * rule.passage_chars)),
+            rule.q,
+        )
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
         folded = fold(as_strings(texts), str.isalnum)
-        best = defaultdict(dict)
+        best = Matches(*np.empty((len(Matches._fields), 0), np.int64))
         for matches in self._index.search(folded):
-            for text, passage, edits, start, end in zip(*matches):
-                place = (edits, folded.offsets[start], folded.offsets[end - 1] + 1)
-                places = best[text, self._item_of[passage]]
-                places[passage] = min(place, places.get(passage, place))
+            best = _best_per_offset(Matches(*map(np.append, best, matches)))
 
+        firsts = _run_starts(best.text, best.item)
         leaks = [[] for _ in range(len(texts))]
-        for (text, item), places in best.items():
-            edits, starts, ends = zip(*places.values())
-            coverage = len(places) / self._passages_in[item]
-            leaks[text].append((self._ids[item], min(starts), max(ends), min(edits), coverage))
+        for first, last in zip(firsts, [*firsts[1:], len(best.text)]):
+            item, edits = best.item[first], best.edits[first:last].min()
+            start = folded.offsets[best.start[first:last].min()]
+            end = folded.offsets[best.end[first:last].max() - 1] + 1
+            coverage = (last - first) / self._offsets_in[item]
+            leaks[best.text[first]].append((self._ids[item], start, end, edits, coverage))
         return pa.array(leaks, LEAKS)
+
+
+def _best_per_offset(matches: Matches) -> Matches:
+    """One match for each text, item and offset, in that order."""
+    text, item, offset, length, edits, start, end = matches
+    order = np.lexsort((-start, end, -length, edits, offset, item, text))
+    chosen = order[_run_starts(text[order], item[order], offset[order])]
+    return Matches(*(column[chosen] for column in matches))
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins. No key is negative."""
+    return np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))

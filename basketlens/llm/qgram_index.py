@@ -3,26 +3,35 @@
 A passage of m characters that occurs with at most k edits shares at least m - q + 1 - k * q of its
 q-grams with that place (Jokinen and Ukkonen, 1991), and all of them lie on k + 1 neighbouring
 diagonals (Rasmussen, Stoye and Myers, 2006). The filter therefore loses no match.
+
+A passage may begin at any offset of an item. The bound is applied twice: to whole sections of the
+items, which overlap so that every passage lies in one, and then with shorter grams to a window that
+slides over every offset of the sections that are left.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from basketlens.llm.batches import FoldedTexts, spread
 
 HASH_BITS = 22
 MULTIPLIER = np.uint32(0x9E3779B1)
 HITS_AT_ONCE = 1 << 19
+BANDS_AT_ONCE = 128
 ALIGNMENTS_AT_ONCE = 4096
+SECTION_OFFSETS = 256
 
 
 class Matches(NamedTuple):
-    """Parallel arrays: which passage lies in which text, at ``points[start:end]``."""
+    """Parallel arrays: which passage of which item lies in which text, at ``points[start:end]``."""
 
     text: np.ndarray
-    passage: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+    length: np.ndarray
     edits: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -39,40 +48,57 @@ def qgram_hashes(points: np.ndarray, q: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of the passages ``points[starts[i]:starts[i] + lengths[i]]``."""
+    """The q-grams of the items ``points[starts[i]:starts[i] + lengths[i]]``.
+
+    A passage is any part of an item with ``shortest`` to ``len(budgets) - 1`` characters, or all of
+    a shorter item. One of m characters is allowed ``budgets[m]`` edits.
+    """
 
     def __init__(
         self,
         points: np.ndarray,
         starts: np.ndarray,
         lengths: np.ndarray,
+        shortest: int,
         budgets: np.ndarray,
         q: int,
     ) -> None:
-        self._points, self._starts, self._lengths = points, starts, lengths
-        self._budgets, self._q = budgets, q
-        self._least_shared = lengths - q + 1 - budgets * q
-        self._longest, self._slack = int(lengths.max(initial=0)), int(budgets.max(initial=0))
+        self._points, self._budgets, self._q = points, budgets, q
+        self._shortest, self._longest, self._slack = shortest, len(budgets) - 1, int(budgets[-1])
+        self._widest = SECTION_OFFSETS - 1 + self._longest
+
+        sections = np.maximum(lengths - shortest, 0) // SECTION_OFFSETS + 1
+        self._item = np.repeat(np.arange(len(starts)), sections)
+        self._base = spread(np.zeros_like(sections), sections) * SECTION_OFFSETS
+        self._starts = starts = starts[self._item] + self._base
+        self._lengths = lengths = np.minimum(lengths[self._item] - self._base, self._widest)
+
+        shared = np.arange(len(budgets)) - q + 1 - budgets * q
+        shared[shortest:] = np.minimum.accumulate(shared[shortest:])
+        self._least_shared = shared.take(lengths, mode="clip")
+        # Of the lengths with one budget, the least matches wherever any of them does.
+        self._windows = shortest + np.unique(budgets[shortest:], return_index=True)[1]
 
         places = spread(starts, lengths - q + 1)
         hashes = qgram_hashes(points, q)[places]
         order = np.argsort(hashes, kind="stable")
-        self._passage = np.repeat(np.arange(len(starts)), lengths - q + 1)[order]
-        self._offset = places[order] - starts[self._passage]
+        self._section = np.repeat(np.arange(len(starts)), lengths - q + 1)[order]
+        self._offset = places[order] - starts[self._section]
         self._first = np.zeros((1 << HASH_BITS) + 1, np.int32)
         np.add.at(self._first, hashes + 1, 1)
         self._occurs = self._first[1:] > 0
         np.cumsum(self._first, out=self._first)
 
     def search(self, texts: FoldedTexts) -> Iterator[Matches]:
-        """Every passage that a text holds within its budget, once or more for each place."""
-        for text, passage, diagonal in self.candidates(texts):
-            for first in range(0, len(text), ALIGNMENTS_AT_ONCE):
-                part = slice(first, first + ALIGNMENTS_AT_ONCE)
-                yield from self._align(texts, text[part], passage[part], diagonal[part])
+        """The best passage from each offset that has a match, once or more for each place."""
+        for bands in self.candidates(texts):
+            by_length = np.argsort(self._lengths[bands[1]])
+            for first in range(0, len(by_length), BANDS_AT_ONCE):
+                part = by_length[first : first + BANDS_AT_ONCE]
+                yield from self._search_bands(texts, *(column[part] for column in bands))
 
     def candidates(self, texts: FoldedTexts) -> Iterator[tuple[np.ndarray, ...]]:
-        """The text, passage and lowest diagonal of each band that meets the q-gram bound.
+        """The text, section and lowest diagonal of each band that meets the q-gram bound.
 
         Repetitive text can have very many hits, so they are taken in stretches that overlap by
         the length of a match.
@@ -96,49 +122,103 @@ class PassageIndex:
     ) -> tuple[np.ndarray, ...]:
         """Count hits in strips of k + 1 diagonals; a band is a strip together with the next."""
         width, n_texts = self._slack + 1, len(texts.bounds) - 1
-        n_strips = (len(texts.points) + self._longest) // width + 2
+        n_strips = (len(texts.points) + self._widest) // width + 2
         text = np.searchsorted(texts.bounds, places, side="right") - 1
-        shifted = text * n_strips * width + places - texts.bounds[text] + self._longest
+        shifted = text * n_strips * width + places - texts.bounds[text] + self._widest
 
         entries = spread(first, counts)
         strips = (np.repeat(shifted, counts) - self._offset.take(entries)) // width
-        strips += self._passage.take(entries) * (n_texts * n_strips)
+        strips += self._section.take(entries) * (n_texts * n_strips)
         strips, shared = np.unique(strips, return_counts=True)
         shared[:-1] += np.where(np.diff(strips) == 1, shared[1:], 0)
 
         dense = strips[shared >= self._least_shared.take(strips // (n_texts * n_strips))]
-        passage, text, strip = np.unravel_index(dense, (len(self._starts), n_texts, n_strips))
-        return text, passage, strip * width - self._longest
+        section, text, strip = np.unravel_index(dense, (len(self._starts), n_texts, n_strips))
+        return text, section, strip * width - self._widest
 
-    def _align(
-        self, texts: FoldedTexts, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+    def _search_bands(
+        self, texts: FoldedTexts, text: np.ndarray, section: np.ndarray, diagonal: np.ndarray
     ) -> Iterator[Matches]:
-        """Align each passage within its band, one passage character at a time for all of them.
+        """Compare each section with its text on every diagonal (lane) of its band, and align."""
+        lengths, lanes = self._lengths[section], 3 * self._slack + 1
+        rows = np.arange(max(lengths.max(), self._shortest) + 1)
+        wanted = self._points.take(self._starts[section, None] + rows, mode="clip").view(np.int32)
+        wanted[rows >= lengths[:, None]] = -1
+
+        low, high = texts.bounds[text], texts.bounds[text + 1] - 1
+        origin = low + diagonal - self._slack
+        at = origin[:, None] + np.arange(len(rows) + lanes - 1)
+        found = texts.points.take(at, mode="clip").view(np.int32)
+        found[(at < low[:, None]) | (at >= high[:, None])] = -2
+        same = sliding_window_view(found, len(rows), axis=1) == wanted[:, None]
+
+        hopeful = self._hopeful_offsets(same, lengths)
+        kept = np.flatnonzero(hopeful.any(axis=1))
+        mismatches = np.where(same[kept], rows[-1], rows)
+        stops = np.minimum.accumulate(mismatches[..., ::-1], axis=2)[..., ::-1]
+        tables, offsets = np.nonzero(hopeful[kept])
+        for first in range(0, len(tables), ALIGNMENTS_AT_ONCE):
+            part = slice(first, first + ALIGNMENTS_AT_ONCE)
+            aligned = self._align(stops, lengths[kept], tables[part], offsets[part])
+            table, offset, length, edits, start, end = map(np.concatenate, zip(*aligned))
+            band = kept[table]
+            yield Matches(
+                text[band],
+                self._item[section[band]],
+                self._base[section[band]] + offset,
+                length,
+                edits,
+                np.maximum(origin[band] + start, low[band]),
+                np.minimum(origin[band] + end, high[band]),
+            )
+
+    def _hopeful_offsets(self, same: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each band and offset, whether a passage from there keeps enough half-length grams."""
+        size = (self._q + 1) // 2
+        count = same.shape[2] - size
+        intact = same[..., :count].copy()
+        for shift in range(1, size):
+            intact &= same[..., shift : shift + count]
+        inside = np.arange(count) + size <= lengths[:, None]
+        lost = np.zeros((len(same), count + 1), np.int32)
+        np.cumsum(inside & ~intact.any(axis=1), axis=1, out=lost[:, 1:])
+
+        offsets = np.arange(min(SECTION_OFFSETS, same.shape[2] - self._shortest))
+        room = np.maximum(lengths, self._shortest)[:, None] - offsets
+        hopeful = np.zeros(room.shape, bool)
+        for window in self._windows:
+            within = lost.take(offsets + window - size + 1, axis=1, mode="clip") - lost[:, offsets]
+            hopeful |= (window <= room) & (within <= size * self._budgets[window])
+        return hopeful
+
+    def _align(
+        self, stops: np.ndarray, lengths: np.ndarray, band: np.ndarray, offset: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """From each offset, the longest of the passages that match with the fewest edits.
 
-        A cell holds ``edits * width + lane``, where ``lane`` is the diagonal on which its
-        alignment began, so a single minimum yields both. Hopeless candidates drop out early.
+        ``stops[band, lane, row]`` is the next row that differs, so each further edit takes one step
+        for all lanes (Landau and Vishkin, 1989). A cell holds ``row * width + lane``: the row it
+        has reached and the lane on which it began, so a single maximum yields both.
         """
-        width = 3 * self._slack + 1
+        width = stops.shape[1]
         lanes = np.arange(width)
-        origin = texts.bounds[text] + diagonal - self._slack
-        cells = np.tile(lanes, (len(text), 1))
-        row = 0
-        while len(text):
-            low, high = texts.bounds[text], texts.bounds[text + 1] - 1
-            at = (origin + row)[:, None] + lanes
-            wanted = self._points[self._starts[passage] + row]
-            differs = texts.points.take(at, mode="clip") != wanted[:, None]
-            stepped = cells + (differs | (at < low[:, None]) | (at >= high[:, None])) * width
-            np.minimum(stepped[:, :-1], cells[:, 1:] + width, out=stepped[:, :-1])
-            cells = np.minimum.accumulate(stepped - lanes * width, axis=1) + lanes * width
-            row += 1
-
-            edits, lane = np.divmod(cells.min(axis=1), width)
-            alive = edits <= self._budgets[passage]
-            done = alive & (self._lengths[passage] == row)
-            if done.any():
-                start = np.maximum(origin + lane, low)
-                end = np.minimum(origin + row + cells.argmin(axis=1), high)
-                yield Matches(text[done], passage[done], edits[done], start[done], end[done])
-            alive &= ~done
-            text, passage, origin, cells = text[alive], passage[alive], origin[alive], cells[alive]
+        cells = offset[:, None] * width + lanes
+        for edits in range(self._slack + 1):
+            limit = np.minimum(offset + self._longest, lengths[band])[:, None]
+            rows, began = np.divmod(cells, width)
+            rows = np.minimum(stops[band[:, None], lanes, np.minimum(rows, limit)], limit)
+
+            length, lane = rows.max(axis=1) - offset, rows.argmax(axis=1)
+            done = length >= np.minimum(lengths[band], self._shortest)
+            done &= edits <= self._budgets[length]
+            start, end = offset + began[np.arange(len(band)), lane], offset + length + lane
+            results = band, offset, length, np.full(len(band), edits), start, end
+            yield tuple(column[done] for column in results)
+
+            alive = ~done & (edits < self._budgets[limit[:, 0] - offset])
+            if not alive.any():
+                return
+            band, offset, reached = band[alive], offset[alive], rows[alive] * width + began[alive]
+            cells = reached + width
+            np.maximum(cells[:, :-1], reached[:, 1:] + width, out=cells[:, :-1])
+            np.maximum(cells[:, 1:], reached[:, :-1], out=cells[:, 1:])

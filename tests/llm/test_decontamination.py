@@ -10,7 +10,7 @@ from basketlens.llm import qgram_index
 from basketlens.llm.decontamination import LeakFinder, LeakRule, find_leaks
 from basketlens.llm.queries import benchmark_leaks
 from basketlens.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 from tests.support import assert_rows, frame_of, rows_of
 
 
@@ -23,6 +23,21 @@ def fewest_edits(passage: str, text: str) -> int:
     return row.min()
 
 
+def matched_offsets(item: str, text: str, rule: LeakRule) -> dict[int, int]:
+    """The fewest edits of a passage from each offset that has a match, by full alignment."""
+    characters, steps = np.array([*text], str), np.arange(len(text) + 1)
+    least, matched = min(len(item), rule.passage_chars), {}
+    for offset in range(len(item) - least + 1):
+        row = np.zeros(len(text) + 1, int)
+        for length, wanted in enumerate(item[offset : offset + 2 * rule.passage_chars - 1], 1):
+            row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (characters != wanted)))
+            row = np.minimum.accumulate(row - steps) + steps
+            if length >= least and 100 * row.min() <= rule.edit_percent * length:
+                matched[offset] = row.min()
+                break
+    return matched
+
+
 def corrupt(dice: random.Random, text: str, edits: int) -> str:
     """The text with made-up typing errors."""
     for _ in range(edits):
@@ -63,6 +78,47 @@ def test_the_filter_loses_no_match_and_the_band_no_alignment(monkeypatch, hits_a
         assert fewest_edits(items[leak["item_id"]], span) == leak["edits"]
 
 
+@pytest.mark.parametrize("chars", [75, 100, 110, 120])
+def test_a_quote_is_found_wherever_in_the_item_it_begins(chars):
+    dice = random.Random(chars)
+    item = "".join(words(dice, 150))
+    texts = [f"{'0' * 30}{item[at : at + chars]}{'1' * 30}" for at in range(len(item) - chars + 1)]
+    found = LeakFinder([(1, item)], LeakRule()).leaks(pa.array(texts)).to_pylist()
+    spans = [[(leak["start"], leak["end"], leak["edits"]) for leak in leaks] for leaks in found]
+    assert spans == [[(30, 30 + chars, 0)]] * len(texts)
+
+
+def test_a_longer_passage_is_allowed_more_edits_than_any_short_one_within_it():
+    item = "".join(words(random.Random(3), 60))
+    # Made-up damage in the middle of a quote of 100 characters.
+    texts = [item[25:70] + "0" * edits + item[70 + edits : 125] for edits in (10, 12)]
+    [leak], clean = LeakFinder([(1, item)], LeakRule()).leaks(pa.array(texts)).to_pylist()
+    assert (leak["start"], leak["end"], leak["edits"]) == (0, 100, 10) and clean == []
+
+
+@pytest.mark.parametrize("section_offsets, hits_at_once", [(7, 40), (256, 1 << 19)])
+def test_edited_quotes_match_from_the_same_offsets_as_in_a_full_alignment(
+    monkeypatch, section_offsets, hits_at_once
+):
+    monkeypatch.setattr(qgram_index, "SECTION_OFFSETS", section_offsets)
+    monkeypatch.setattr(qgram_index, "HITS_AT_ONCE", hits_at_once)
+    dice = random.Random(section_offsets)
+    rule = LeakRule(passage_chars=22, edit_percent=15, min_chars=12, q=4)
+    item, noise = ("".join(dice.choices("abcé", k=chars)) for chars in (80, 200))
+    texts = [
+        noise[at : at + dice.randrange(9)]
+        + corrupt(dice, item[at : at + dice.randint(18, 45)], dice.randrange(10))
+        + noise[at + 99 : at + 99 + dice.randrange(9)]
+        for at in range(len(item) - 17)
+    ]
+    matched = [matched_offsets(item, text, rule) for text in texts]
+    offsets = len(item) - rule.passage_chars + 1
+    expected = [[(min(of.values()), len(of) / offsets)] if of else [] for of in matched]
+    found = LeakFinder([(1, item)], rule).leaks(pa.array(texts)).to_pylist()
+    assert [[(leak["edits"], leak["coverage"]) for leak in leaks] for leaks in found] == expected
+    assert 15 < sum(map(bool, expected)) < len(texts) - 5
+
+
 @pytest.mark.parametrize("block_chars", [400, 1_000_000])
 def test_planted_passages_are_found_and_clean_texts_left_alone(spark, block_chars):
     dice = random.Random(2)
