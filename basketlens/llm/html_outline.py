@@ -13,6 +13,7 @@ BLOCK_TAGS = CONTAINER_TAGS | HEADINGS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
     "header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
+PROSE_TAGS = HEADINGS | frozenset("blockquote dl figcaption li p pre section table".split())
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
@@ -63,6 +64,9 @@ PARENT_SHARE = 0.7
 TITLE_BONUS = 1.5
 TAG_BONUS = {"article": 1.6, "main": 1.2}
 
+# Bare text that is short and ends no sentence, such as "Menu" or "Page 2 of 3".
+LABEL = re.compile(r"[^.!?…。！？؟।]{0,40}")
+
 
 class Outline:
     """A page as parallel lists of elements, parents before children, and its runs of text.
@@ -92,7 +96,8 @@ class Outline:
     def text_at(self, path: str) -> str:
         """The blocks of text in the containers with this path, less the furniture inside them.
 
-        Containers without a class need have nothing in common, so only the best of those counts.
+        Containers without a class need have nothing in common, so besides the best of those, only
+        the ones that hold prose count.
         """
         matched = [0]
         for element, parent in self._with_parents():
@@ -105,7 +110,8 @@ class Outline:
         }
         if len(chosen) > 1 and "." not in self._steps[min(chosen)]:
             scores = self._scores()
-            chosen = {max(sorted(chosen), key=lambda element: scores.get(element, 0))}
+            best = max(sorted(chosen), key=lambda element: scores.get(element, 0))
+            chosen = {best} | self._with_prose(chosen)
         wanted = [0 in chosen]
         for element, parent in self._with_parents():
             wanted.append(wanted[parent] or element in chosen)
@@ -120,6 +126,27 @@ class Outline:
     def _with_parents(self) -> Iterator[tuple[int, int]]:
         return enumerate(self._parents[1:], 1)
 
+    def _with_prose(self, containers: set[int]) -> set[int]:
+        """Those of the containers that show words outside links, other than a bare label."""
+        owners, marked = [None], [False]
+        for element, parent in self._with_parents():
+            tag, is_owner = self._tags[element], element in containers
+            owners.append(element if is_owner else None if tag == "a" else owners[parent])
+            marked.append(tag in PROSE_TAGS or marked[parent] and not is_owner)
+
+        shown, found, bare = self._shown(), set(), defaultdict(list)
+        for element, _, text in self._runs:
+            if owners[element] is not None and shown[element]:
+                if not marked[element]:
+                    bare[owners[element]].append(_decode(text))
+                elif any(map(str.isalnum, _decode(text))):
+                    found.add(owners[element])
+        for container, runs in bare.items():
+            text = " ".join("".join(runs).split())
+            if any(map(str.isalnum, text)) and not LABEL.fullmatch(text):
+                found.add(container)
+        return found
+
     def _read(self, html: str) -> None:
         tags, stack, open_tags, block, read = self._tags, [0], Counter(), 0, 0
 

@@ -47,6 +47,16 @@ def test_one_page_on_its_own(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "part", ["<section>{}</section>", "<div>{}</div>", "<div class=row><div>{}</div></div>"]
+)
+def test_an_article_split_over_containers_without_a_class_is_kept_whole(part):
+    links = "<ul><li><a href=/>Home.</a> | <a href=/more>More</a></ul>"
+    parts = ["A lead.", f"<h1>T</h1>{STORY * 20}", links, f"<aside>{STORY}</aside>", "<p>The end"]
+    page = f"<div class=post>{''.join(map(part.format, parts))}</div>"
+    assert main_text(page) == f"A lead.\n\nT\n\n{STORY * 20}\n\nThe end"
+
+
 def test_hostile_markup_is_read_in_linear_time():
     assert main_text("<div>" * 100_000 + "deep") == "deep"
     assert main_text("text" + '<a b="' * 100_000) == "text"
