@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.batches import as_bytes, sliced_udf
 from basketlens.llm.network import Network, fit_network
-from basketlens.llm.random_indexing import DIMENSIONS, POOLED_SIZE, learn_word_vectors, pool
+from basketlens.llm.random_indexing import (
+    DIMENSIONS,
+    POOLED_SIZE,
+    ROW_BITS,
+    learn_word_vectors,
+    pool,
+)
 
 # The mean vector as a whole weighs as much as the few numbers that follow it. Otherwise a rare kind
 # of junk is learned by its words instead of its shape.
@@ -19,7 +25,7 @@ EMPHASIS = np.where(np.arange(POOLED_SIZE) < DIMENSIONS, (POOLED_SIZE / DIMENSIO
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The word vectors, whose table has a fixed size, and the network on top of them."""
+    """The word vectors, in a table of hashed rows, and the network on top of them."""
 
     vectors: np.ndarray
     network: Network
@@ -32,6 +38,7 @@ def fit_quality_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_examples: int = 20_000,
+    row_bits: int = ROW_BITS,
 ) -> QualityModel:
     """Learn word vectors from every text, and the network from the documents in ``labels``.
 
@@ -39,8 +46,11 @@ def fit_quality_model(
     their pooled vectors are fetched. Labels other than 0 and 1, null ids and documents with
     contradictory labels are left out, and repeated labels count once. Unless both labels occur,
     the model gives every text the smoothed share of label 1, which is one half without labels.
+
+    Words share ``2 ** row_bits`` vectors by hash. Each further bit halves the words to a vector and
+    doubles the table, which every task holds.
     """
-    vectors = learn_word_vectors(docs, text_col)
+    vectors = learn_word_vectors(docs, text_col, row_bits)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     draw = F.xxhash64("id")
     chosen = (

@@ -2,8 +2,8 @@
 
 Every token has a sparse index vector of a few +1 and -1 entries, read off its hash. Its word
 vector is the sum of the index vectors of its neighbours throughout the corpus, so tokens that are
-used alike get similar vectors without any training. Tokens share a fixed number of rows by hash,
-which keeps the table the same size for any corpus.
+used alike get similar vectors without any training. Tokens share a chosen number of rows by hash,
+which bounds the table's memory; tokens in one row have one vector.
 """
 
 import re
@@ -31,17 +31,25 @@ def token_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, TOKEN.findall(text)), "<u8")
 
 
-def learn_word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """One unit vector per row of the table, from all texts; zero for a row that no token has."""
-    sums = count_cells(docs.select(text_col), _add_neighbours, DIMENSIONS << ROW_BITS)
+def learn_word_vectors(
+    docs: DataFrame, text_col: str = "text", row_bits: int = ROW_BITS
+) -> np.ndarray:
+    """One unit vector for each of ``2 ** row_bits`` rows, from all texts; zero for an unused row.
+
+    While counting, every task holds the whole table, at 512 bytes a row.
+    """
+    if not 0 < row_bits <= 32:
+        raise ValueError("row_bits must be between 1 and 32")
+    sums = count_cells(docs.select(text_col), _add_neighbours, DIMENSIONS << row_bits)
     vectors = sums.reshape(-1, DIMENSIONS).astype(np.float32)
     # The root keeps the few commonest neighbours from making all vectors point the same way.
     vectors = np.sign(vectors) * np.sqrt(np.abs(vectors))
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
-def _rows(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - ROW_BITS)).astype(np.intp)
+def _rows(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    row_bits = (table.size // DIMENSIONS).bit_length() - 1
+    return (hashes >> (64 - row_bits)).astype(np.intp)
 
 
 def _add_neighbours(table: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -54,7 +62,7 @@ def _add_neighbours(table: np.ndarray, batch: pa.RecordBatch) -> None:
     seconds = np.concatenate([text[1:] for text in hashes])
     for side, (own, neighbour) in enumerate([(seconds, firsts), (firsts, seconds)]):
         entries = neighbour.view(np.uint8).reshape(-1, 2, INDEX_ENTRIES)[:, side]
-        cells = _rows(own)[:, None] * DIMENSIONS + entries % DIMENSIONS
+        cells = _rows(own, table)[:, None] * DIMENSIONS + entries % DIMENSIONS
         np.add.at(table, cells.ravel(), np.where(entries < 128, 1, -1).ravel())
 
 
@@ -64,7 +72,7 @@ def pool(text: bytes, vectors: np.ndarray) -> np.ndarray:
     They are the mean vector, its length, the mean cosine between neighbours, the share of
     neighbours that point the same way, and the logarithm of the token count.
     """
-    rows = _rows(token_hashes(text))
+    rows = _rows(token_hashes(text), vectors)
     total, likeness = np.zeros(DIMENSIONS), np.zeros(2)
     for first in range(0, len(rows), TOKENS_AT_ONCE):
         stretch = vectors.take(rows[first : first + TOKENS_AT_ONCE + 1], axis=0)

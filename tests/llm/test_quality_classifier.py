@@ -33,6 +33,20 @@ def test_words_used_alike_get_alike_vectors_however_the_corpus_is_split(spark, m
     assert pool(b"the cat cat eats salt", vectors) == pytest.approx(whole, abs=1e-6)
 
 
+def test_a_larger_table_tells_apart_words_that_share_a_row(spark):
+    names = [b"w%d" % number for number in range(2_000)]
+    rows = dict(zip((random_indexing.token_hashes(b" ".join(names)) >> 48).tolist(), names))
+    one, other = next((rows[row], rows[row ^ 1]) for row in rows if row ^ 1 in rows)
+    docs = documents(spark, [f"the {one.decode()} naps", f"add {other.decode()} slowly"])
+
+    def likeness(vectors: np.ndarray) -> float:
+        return pool(one, vectors)[:DIMENSIONS] @ pool(other, vectors)[:DIMENSIONS]
+
+    larger = fit_quality_model(docs, labels_of(spark, []), row_bits=16).vectors
+    assert likeness(learn_word_vectors(docs)) > 0.99
+    assert len(larger) == 1 << 16 and abs(likeness(larger)) < 0.5
+
+
 def test_the_hidden_layer_learns_what_no_line_separates():
     points = np.random.default_rng(1).normal(size=(3_000, 2))
     labels = (points.prod(axis=1) > 0).astype(float)
