@@ -11,6 +11,9 @@
 Step 4 never lists the pairs of a large group. Each set first meets the most typical set that it
 shares a signature with, and some others that chose the same one. Only a set that is still apart
 from others with one of its signatures goes on to visit their tiles, so no link is lost.
+
+If links are to be counted, every set visits all tiles that may hold a partner, connected or not,
+and each tile reports one sum per visitor.
 """
 
 from collections.abc import Callable
@@ -24,7 +27,12 @@ from xxhash import xxh3_128_digest
 
 from basketlens.frames import union_all
 from basketlens.llm.batches import as_bytes, sliced_udf, with_fields
-from basketlens.llm.shingle_sets import first_connected, prefix_signatures, shingle_set
+from basketlens.llm.shingle_sets import (
+    first_connected,
+    prefix_signatures,
+    shingle_set,
+    similar_pairs,
+)
 from basketlens.llm.steps import id_list, settle, settle_outcome
 from basketlens.operators.components import connected_components
 from basketlens.operators.joins import splittable_join
@@ -46,6 +54,7 @@ def similarity_components(
     min_percent: int = 80,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row: its id, ``n_shingles``, and ``component_id``, the least id that links reach.
 
@@ -57,11 +66,14 @@ def similarity_components(
     with nothing. Rows that share an id are all returned, in one component. A row with a null id
     links with nothing and has a null component. Other columns are ignored, and an empty table
     gives an empty result. Only the result stays stored; sets, signatures and tiles are removed.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. Equal
+    sets are compared once, but the work grows with the square of a group's different sets.
     """
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("expected a width of at least 1 and a percentage from 1 to 100")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    steps = partial(_components, texts, width, min_percent)
+    steps = partial(_components, texts, width, min_percent, count_links)
     grouped = settle_outcome(docs.sparkSession, steps, "similarity-components")
     return grouped.withColumnRenamed("id", id_col)
 
@@ -88,7 +100,7 @@ def drop_near_duplicates(
     return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
-def _components(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _components(texts: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
     """The five steps, from rows of ``id`` and ``text``."""
     screened = settle(_screen(texts, width, percent), "screened-documents")
     open_ids = id_list(screened.where(F.col("size").isNull()).select("id"))
@@ -102,12 +114,20 @@ def _components(texts: DataFrame, width: int, percent: int) -> DataFrame:
     copies = settle(copies, "equal-sets")
     sets = shingled.join(id_list(firsts.select("first.set_id")), "set_id", "left_semi")
 
-    links = union_all([copies, _links(sets, percent)]).where(F.col("id") != F.col("to"))
+    shared, residents = _homes(sets, percent)
+    links = union_all([copies, _links(shared, residents, sets, percent)])
+    links = links.where(F.col("id") != F.col("to"))
     components = connected_components(settle(links, "links")).withColumnRenamed("node", "id")
-    measured = screened.dropna(subset="size").unionByName(shingled.select("id", "size"))
-    return splittable_join(measured, components, "id").select(
-        "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
-    )
+    component_id = F.coalesce("component", "id").alias("component_id")
+    columns = [F.col("size").alias("n_shingles"), component_id]
+    compared = shingled.select("id", "size")
+    if count_links:
+        totals = _count_similar(shared, residents, linkable, sets, percent)
+        compared = splittable_join(shingled, totals, "digest").select("id", "size", "similar")
+        others = F.when(F.col("id").isNotNull(), F.col("similar") - 1)
+        columns.append(F.coalesce(others, F.lit(0)).alias("n_links"))
+    measured = screened.dropna(subset="size").unionByName(compared, allowMissingColumns=True)
+    return splittable_join(measured, components, "id").select("id", *columns)
 
 
 def _screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -158,8 +178,8 @@ def _on_sets(describe: Callable[[np.ndarray], tuple], width: int, **fields: pa.D
     return sliced_udf(lambda: compute, result)("text")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``id`` and ``to`` that connect exactly the sets which similar pairs connect."""
+def _homes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The signatures that sets share, and one home ``tile`` for each set that has any of them."""
     postings = settle(_sign(sets, percent), "signatures")
     pivots = postings.groupBy("signature").agg(
         F.min(F.struct("novelty", "set_id", "size")).alias("pivot"), F.count("*").alias("holders")
@@ -171,7 +191,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     in_reach = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     home = F.coalesce(F.min(F.when(in_reach, F.col("pivot")))["set_id"], "set_id")
     homes = shared.groupBy("set_id", "size", "novelty").agg(home.alias("host"))
-    residents = _seat(homes)
+    return shared, _seat(homes)
+
+
+def _links(shared: DataFrame, residents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``id`` and ``to`` that connect exactly the sets which similar pairs connect."""
     at_home = settle(_verify(residents, _anchors(residents), sets, percent), "home-tiles")
 
     placed = settle(_label(at_home), "set-labels")
@@ -182,6 +206,45 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return at_home.unionByName(_verify(visited, visitors, sets, percent)).select("id", "to")
 
 
+def _count_similar(
+    shared: DataFrame, residents: DataFrame, rows: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
+    """For each ``digest``, how many of ``rows`` are ``similar`` to its set, its own included.
+
+    A set lives in one tile and visits a tile once at most, so no partner is counted twice.
+    """
+    cells = shared.join(residents.select("set_id", F.col("tile").alias("host")), "set_id")
+    cells = cells.groupBy("signature", "host").agg(
+        F.min("size").alias("host_size"), F.max("largest_partner").alias("host_partner")
+    )
+    visitors = _seat(
+        splittable_join(shared, cells, "signature", how="inner")
+        .where("host_size <= largest_partner AND size <= host_partner")
+        .select("set_id", "size", "host")
+        .distinct()
+    )
+    hosts = residents.select(F.col("tile").alias("host"), "set_id")
+    visited = splittable_join(visitors.select("tile", "host").distinct(), hosts, "host")
+    seats = union_all(
+        side.select("tile", "set_id", F.lit(side is visited).alias("resident"))
+        for side in (visited, visitors)
+    )
+    copies = settle(rows.groupBy("digest").agg(F.count("*").alias("copies")), "set-copies")
+    needed = sets.join(id_list(residents.select("set_id")), "set_id", "left_semi")
+    weighted = needed.select("set_id", "digest", "tokens").join(copies, "digest")
+    seated = splittable_join(settle(seats, "tile-members"), weighted, "set_id", how="inner")
+
+    def count(tile: pa.Table) -> pa.Table:
+        tokens, ids = tile["tokens"].combine_chunks(), tile["set_id"].to_numpy()
+        sizes, resident = tokens.value_lengths().to_numpy(), tile["resident"].to_numpy()
+        similar = similar_pairs(tokens.flatten().to_numpy(), sizes, percent) & (ids[:, None] != ids)
+        partners = similar @ (tile["copies"].to_numpy() * resident)
+        return pa.table({"digest": tile["digest"], "copies": partners}).filter(~resident)
+
+    near = seated.groupBy("tile").applyInArrow(count, copies.schema)
+    return copies.union(near).groupBy("digest").agg(F.sum("copies").alias("similar"))
+
+
 def _sign(sets: DataFrame, percent: int) -> DataFrame:
     """A row for each signature of each set. The lower a set's ``novelty``, the more typical."""
     entries = sets.select("set_id", "size", F.explode("tokens").alias("token"))

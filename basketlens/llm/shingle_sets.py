@@ -88,8 +88,8 @@ def _class_layout(smallest: int, percent: int) -> tuple[int, int]:
     return lanes, max(arity for arity in arities if lanes * arity * (arity - 1) // 2 < overlap)
 
 
-def first_connected(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """For each of a few sets laid end to end, the first that a chain of similar sets leads to."""
+def similar_pairs(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For a few sets laid end to end, the matrix of which are similar; each is so to itself."""
     order = np.argsort(tokens)
     owners = np.repeat(np.arange(len(sizes)), sizes)[order]
     repeats = np.append(False, np.diff(tokens[order]) == 0)
@@ -103,8 +103,12 @@ def first_connected(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> np.n
         incidence[owners[part], columns[part] - first] = 1
         overlaps += incidence @ incidence.T
     np.fill_diagonal(overlaps, sizes)
-    similar = 100 * overlaps >= percent * (sizes[:, None] + sizes - overlaps)
+    return 100 * overlaps >= percent * (sizes[:, None] + sizes - overlaps)
+
 
+def first_connected(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each of a few sets laid end to end, the first that a chain of similar sets leads to."""
+    similar = similar_pairs(tokens, sizes, percent)
     firsts = np.arange(len(sizes))
     while True:
         lowest = np.where(similar, firsts, len(sizes)).min(axis=1)

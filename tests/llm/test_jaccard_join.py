@@ -106,6 +106,24 @@ def test_a_large_group_is_united_at_home_even_if_its_most_typical_set_is_no_memb
     assert residents == 2_001 and visitors < 200
 
 
+def test_links_are_counted_across_tiles_and_weighted_by_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    dice = random.Random(5)
+    base, chain, twin, single = (words(dice, 60) for _ in range(4))
+    texts = [edited(dice, base, dice.randrange(14)) for _ in range(60)]
+    texts += [chain := edited(dice, chain, 4) for _ in range(10)]
+    texts += [*texts[::7], *[base] * 9, twin, twin, single, [], []]
+    rows = [*enumerate(texts), (0, texts[0]), (None, base)]
+    sets = [set() if no is None else set(text) for no, text in rows]
+    expected = [
+        (no, sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) - 1 if one else 0)
+        for (no, _), one in zip(rows, sets)
+    ]
+    docs = frame_of(spark, "doc_id long, text string", [(no, " ".join(text)) for no, text in rows])
+    counted = similarity_components(docs.coalesce(2), width=1, count_links=True)
+    assert_rows(counted.select("doc_id", "n_links"), expected)
+
+
 def test_one_document_of_each_group_stays(spark, new_work_folders):
     # With single words, these two share four of five: exactly the threshold.
     rows = [(5, "a b c d"), (3, "a b c d e"), (3, "a b c d e"), (7, "other"), (7, "other")]
