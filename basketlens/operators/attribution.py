@@ -80,11 +80,15 @@ class Offers:
         )
 
     def stored(self) -> "Offers":
-        """Compute both lookups once, for jobs that match many batches against them."""
+        """Compute both lookups once, for jobs that match many batches against them.
+
+        They are never broadcast. Their lists repeat a few campaigns, so the files by which Spark
+        would judge them are a small fraction of their size in memory.
+        """
         return replace(
             self,
-            by_household=materialize(self.by_household, "household-offers"),
-            by_product=materialize(self.by_product, "product-offers"),
+            by_household=materialize(self.by_household, "household-offers").hint("merge"),
+            by_product=materialize(self.by_product, "product-offers").hint("merge"),
         )
 
     def salted(self, ways: int) -> "Offers":

@@ -33,10 +33,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, *keys: str, ways: int) -> Da
 
     This needs no adaptive execution, which streams with state lack. A row's part follows from its
     content, so a retry deals it the same way, and ``lookup`` is repeated for every part.
+
+    The repeated lookup is never broadcast: Spark would judge it by the size of a single copy.
     """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    return dealt.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
