@@ -36,3 +36,9 @@ def test_basket_flags_broadcast_no_offers(spark, awkward, batch_plans):
     flags = campaigns.stream_basket_flags(spark, awkward)
     assert_matches_definition(flags, awkward, "stream_basket_flags")
     assert "Broadcast" not in batch_plans[0]
+
+
+def test_responder_counts_broadcast_no_offers(spark, awkward, batch_plans):
+    responders = campaigns.stream_campaign_responders(spark, awkward)
+    assert_matches_definition(responders, awkward, "stream_campaign_responders")
+    assert "Broadcast" not in batch_plans[0]
