@@ -6,7 +6,7 @@ just those others whose bound on the cosine exceeds what it has found so far.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,9 @@ MAX_INDEX_BYTES = 1 << 30
 FIRST_CANDIDATES_PER_NEIGHBOUR = 4
 TILE_ROWS = 2_048
 
+# Dense intermediate results cover this many rows at a time, however large the batch or tile.
+SLICE_ROWS = 256
+
 MATCHES = layout(key=TEXT, neighbour=TEXT, similarity=DOUBLE)
 NEIGHBOURS = layout(key=TEXT, rank=INT, neighbour=TEXT, similarity=DOUBLE)
 
@@ -98,10 +101,14 @@ def _build_index(
         raise ValueError(f"the statistics of {cells} cells are too large to broadcast")
 
     @F.pandas_udf("array<double>")
-    def folded(features: pd.Series, weights: pd.Series) -> pd.Series:
-        return pd.Series(list(_fold(features, weights)))
+    def folded(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for features, weights in batches:
+            for at in _slices(len(features)):
+                yield pd.Series(list(_fold(features[at], weights[at])))
 
+    # Clustering reads its input twice side by side, which would take two Python workers a task.
     points = candidates.withColumn("point", array_to_vector(folded("features", "weights")))
+    points = materialize(points, "folded-candidates")
     settings = {"initMode": "random", "maxIter": 5, "distanceMeasure": "cosine"}
     clusters = fit_clusters(points, cells, featuresCol="point", predictionCol="cell", **settings)
     placed = materialize(clusters.transform(points), "placed-candidates")
@@ -119,11 +126,14 @@ def _build_index(
     return placed.drop("point"), cell_bounds, sizes
 
 
+def _slices(rows: int) -> Iterator[slice]:
+    return (slice(start, start + SLICE_ROWS) for start in range(0, rows, SLICE_ROWS))
+
+
 def _listed(choose: Callable[[slice], np.ndarray], rows: pd.Series) -> pd.Series:
-    """For each row, the cells that ``choose`` marks, asking it about one tile of rows at a time."""
+    """For each row, the cells that ``choose`` marks, asking it about a slice of rows at a time."""
     lists = []
-    for start in range(0, len(rows), TILE_ROWS):
-        chosen = choose(slice(start, start + TILE_ROWS))
+    for chosen in map(choose, _slices(len(rows))):
         lists += np.split(chosen.nonzero()[1].astype(np.int32), chosen.sum(axis=1).cumsum()[:-1])
     return pd.Series(lists)
 
@@ -188,14 +198,17 @@ def _top_matches(seekers: pd.DataFrame, candidates: pd.DataFrame, count: int) ->
         dense[rows[kept], np.searchsorted(shared, ids[kept])] = values[kept]
         return dense
 
-    similarity = matrix(*sides[0]) @ matrix(*sides[1]).T
+    sought, offered = matrix(*sides[0]), matrix(*sides[1]).T
     taken = min(count, len(candidates))
-    best = np.argpartition(-similarity, taken - 1, axis=1)[:, :taken].ravel()
-    seeker = np.repeat(np.arange(len(seekers)), taken)
+    best, cosines = np.empty((len(seekers), taken), int), np.empty((len(seekers), taken))
+    for at in _slices(len(seekers)):
+        similarity = sought[at] @ offered
+        best[at] = np.argpartition(-similarity, taken - 1, axis=1)[:, :taken]
+        cosines[at] = np.take_along_axis(similarity, best[at], axis=1)
     return pd.DataFrame(
         {
-            "key": seekers["key"].to_numpy()[seeker],
-            "neighbour": candidates["key"].to_numpy()[best],
-            "similarity": similarity[seeker, best].clip(max=1),
+            "key": seekers["key"].to_numpy().repeat(taken),
+            "neighbour": candidates["key"].to_numpy()[best.ravel()],
+            "similarity": cosines.ravel().clip(max=1),
         }
     )
