@@ -1,14 +1,21 @@
 """Exact counts of the products that are bought together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.baskets import flag_coupon_baskets
+from basketlens.functions.coupons import is_coupon_line
+from basketlens.operators.baskets import in_baskets
 from basketlens.operators.joins import splittable_join
-from basketlens.session import task_count
+from basketlens.operators.ranking import number_rows
+from basketlens.session import tasks_for
 from basketlens.sources.storage import materialize
 
 BLOCK_PRODUCTS = 512
+FLAG = "basket_with_disc"
+
+# A task that counts pairs holds them all, while one that lists them holds only their baskets.
+PAIRS_COUNTED_PER_TASK = 2_000_000
+PAIRS_LISTED_PER_TASK = 8_000_000
 
 
 def frequent_pairs(
@@ -19,78 +26,113 @@ def frequent_pairs(
     Gives ``baskets`` and ``coupon_baskets`` with both, and ``baskets_a`` and ``baskets_b`` with
     each. With ``max_ratio``, pairs in which one product is more than that many times as common as
     the other are not wanted, and are skipped before the shuffle. Baskets of every size count, and
-    three exact steps keep the work in check:
+    four exact steps keep the work in check:
 
     - A product in too few baskets cannot be part of a frequent pair, and is dropped first.
     - Of the baskets wider than ``block``, each product sits out its ``min_baskets - 1`` widest. A
       frequent pair still meets in its narrowest basket, and is then looked up in those.
     - What is left of a wide basket is cut into blocks, which separate tasks pair up.
+    - Pairs are never shuffled one by one. A product's commoner partners in a basket travel as one
+      list, to the task that counts all pairs of that product and drops the rare ones.
     """
     held = lines.select("basket_id", "product_id").dropna().distinct()
-    held = materialize(flag_coupon_baskets(held, lines), "basket-products")
-
-    # Pairs are counted on numbers instead of text. Storing the numbers keeps them fixed on retry.
-    products = (
-        held.groupBy("product_id")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-        .withColumn("item", F.monotonically_increasing_id())
-    )
+    held = materialize(held, "basket-products")
+    summary = F.count("product_id").alias("lines"), F.bool_or(is_coupon_line()).alias(FLAG)
+    baskets = materialize(in_baskets(lines).groupBy("basket_id").agg(*summary), "basket-sizes")
+
+    # Pairs are counted on numbers instead of text, and the rarer product has the lower number.
+    supports = held.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    frequent = supports.where(F.col("baskets") >= min_baskets)
+    products = number_rows(frequent, "item", "baskets", "product_id")
+    products = products.withColumn("item", F.col("item").cast("int"))
     products = materialize(products, "frequent-products")
-    entries = splittable_join(held, products, "product_id", how="inner").drop("product_id")
+    wide = _wide_baskets(held, baskets, block)
 
-    wide = held.groupBy("basket_id").agg(F.count("*").alias("width")).where(F.col("width") > block)
-    widest_first = Window.partitionBy("item").orderBy(F.desc("width"), F.desc("basket_id"))
-    aside = (
-        splittable_join(entries, wide, "basket_id", how="inner")
-        .withColumn("place", F.row_number().over(widest_first))
-        .where(F.col("place") < min_baskets)
-    )
-    aside = materialize(aside, "entries-set-aside")
+    def entries(how: str) -> DataFrame:
+        chosen = splittable_join(held, wide, "basket_id", how=how)
+        return splittable_join(chosen, products, "product_id", how="inner").drop("product_id")
 
-    paired = entries.join(aside, ["basket_id", "item"], "left_anti")
-    pairs = _count_pairs(splittable_join(paired, wide, "basket_id"), block, max_ratio)
-    most_aside = aside.agg(F.max("place")).first()[0] or 0
-    pairs = materialize(pairs.where(F.col("baskets") + most_aside >= min_baskets), "pairs")
+    in_wide = materialize(entries("inner"), "wide-entries")
+    widest_first = Window.partitionBy("item").orderBy(F.desc("width"), F.desc("basket_id"))
+    placed = in_wide.withColumn("place", F.row_number().over(widest_first))
+    aside = materialize(placed.where(F.col("place") < min_baskets), "entries-set-aside")
+    remaining = in_wide.join(aside, ["basket_id", "item"], "left_anti")
+
+    # An ordinary basket learns of its coupon from one more row, which spares its entries a join.
+    coupon_marks = baskets.where(FLAG).drop("lines")
+    ordinary = entries("left_anti").unionByName(coupon_marks, allowMissingColumns=True)
+    paired = ordinary.unionByName(remaining, allowMissingColumns=True)
+    pairs = _count_pairs(paired, _most_pairs(baskets, remaining, block), block, max_ratio)
+
+    sat_out = aside.groupBy(F.col("item").alias("low")).agg(F.count("*").alias("sat_out"))
+    at_most = F.col("baskets") + F.coalesce("sat_out", F.lit(0))
+    pairs = pairs.join(sat_out, "low", "left").where(at_most >= min_baskets).drop("sat_out")
+    pairs = materialize(pairs, "pairs")
     totals = (
-        pairs.unionByName(_meetings_aside(pairs, aside, entries, min_baskets))
+        pairs.unionByName(_meetings_aside(pairs, aside, in_wide, min_baskets))
         .groupBy("low", "high")
         .agg(F.sum("baskets").alias("baskets"), F.sum("coupon_baskets").alias("coupon_baskets"))
     )
     return _name_products(totals.where(F.col("baskets") >= min_baskets), products)
 
 
-def _count_pairs(entries: DataFrame, block: int, max_ratio: int | None) -> DataFrame:
+def _wide_baskets(held: DataFrame, baskets: DataFrame, block: int) -> DataFrame:
+    """The baskets of more than ``block`` products, with that ``width`` and their coupon flag."""
+    long = materialize(baskets.where(F.col("lines") > block), "long-baskets")
+    widths = (
+        splittable_join(held, long, "basket_id", how="inner")
+        .groupBy("basket_id", FLAG)
+        .agg(F.count("*").alias("width"))
+    )
+    return materialize(widths.where(F.col("width") > block), "wide-baskets")
+
+
+def _most_pairs(baskets: DataFrame, wide_entries: DataFrame, block: int) -> int:
+    """An upper bound on the entries and pairs in all baskets, by which the tasks are sized."""
+    sizes = baskets.select(F.least("lines", F.lit(block)).alias("count"))
+    sizes = sizes.unionByName(wide_entries.groupBy("basket_id").count().select("count"))
+    return int(sizes.agg(F.sum(F.col("count") * (F.col("count") + 1) / 2)).first()[0] or 0)
+
+
+def _count_pairs(
+    entries: DataFrame, most_pairs: int, block: int, max_ratio: int | None
+) -> DataFrame:
     """Count pairs block against block; ``width`` is null for baskets that fit in one block.
 
     An entry goes to the tile of its own block with each block of its basket, so one shuffle
     serves both the ordinary basket, which is a single tile, and the wide one.
     """
+    spark = entries.sparkSession
     blocks = F.coalesce(F.ceil(F.col("width") / block), F.lit(1))
     own = F.pmod(F.xxhash64("item"), blocks)
-    tile = ["basket_id", "basket_with_disc", "row", "column"]
-    member = F.struct("item", "baskets")
+    tile = ["basket_id", "row", "column"]
+    member = F.when(F.isnotnull("item"), F.struct("item", "baskets", "in_row"))
     tiles = (
         entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"row": F.least(own, "other"), "column": F.greatest(own, "other")})
-        .repartition(task_count(entries.sparkSession), *tile)
+        .withColumn("in_row", own == F.col("row"))
+        .repartition(tasks_for(spark, most_pairs, PAIRS_LISTED_PER_TASK), *tile)
         .groupBy(*tile)
-        .agg(
-            F.collect_list(F.when(own == F.col("row"), member)).alias("firsts"),
-            F.collect_list(F.when(own == F.col("column"), member)).alias("seconds"),
-        )
+        .agg(F.collect_list(member).alias("members"), F.bool_or(FLAG).alias(FLAG))
     )
-    met = (
-        tiles.withColumn("first", F.explode("firsts"))
-        .withColumn("second", F.explode("seconds"))
-        .where((F.col("row") < F.col("column")) | (F.col("first.item") < F.col("second.item")))
-    )
-    if max_ratio is not None:
-        supports = ["first.baskets", "second.baskets"]
-        met = met.where(F.greatest(*supports) <= max_ratio * F.least(*supports))
-    items = ["first.item", "second.item"]
-    return met.groupBy(F.least(*items).alias("low"), F.greatest(*items).alias("high")).agg(
-        F.count("*").alias("baskets"), F.count_if("basket_with_disc").alias("coupon_baskets")
+
+    def is_partner(other: Column) -> Column:
+        facing = (F.col("row") == F.col("column")) | (other["in_row"] != F.col("in_row"))
+        wanted = (other["item"] > F.col("item")) & facing
+        if max_ratio is None:
+            return wanted
+        return wanted & (other["baskets"] <= max_ratio * F.col("baskets"))
+
+    # Coming out of a generator, the list is not computed again for each filter on it.
+    partners = F.explode(F.array(F.filter("members", is_partner)["item"]))
+    return (
+        tiles.select("*", F.inline("members"))
+        .select(F.col("item").alias("low"), FLAG, partners.alias("partners"))
+        .where(F.size("partners") > 0)
+        .repartition(tasks_for(spark, most_pairs, PAIRS_COUNTED_PER_TASK), "low")
+        .withColumn("high", F.explode("partners"))
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("baskets"), F.count_if(FLAG).alias("coupon_baskets"))
     )
 
 
@@ -108,7 +150,7 @@ def _meetings_aside(
 
     All of those are among the baskets of the end whose narrowest such basket is the narrower.
     """
-    basket = F.struct("width", "basket_id", "basket_with_disc")
+    basket = F.struct("width", "basket_id", FLAG)
     end = F.struct(F.min(basket).alias("narrowest"), "item", F.collect_list(basket).alias("aside"))
     ends = ["low_end", "high_end"]
     at_most = F.least(F.size("low_end.aside"), F.size("high_end.aside"))
@@ -122,7 +164,7 @@ def _meetings_aside(
         "low",
         "high",
         F.lit(1).alias("baskets"),
-        F.col("basket_with_disc").cast("int").alias("coupon_baskets"),
+        F.col(FLAG).cast("int").alias("coupon_baskets"),
     )
 
 

@@ -1,5 +1,6 @@
 """Session settings that suit the jobs, and a way to run independent Spark actions together."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -20,6 +21,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# So many rows of a few columns take about 100 MB to sort or to group.
+ROWS_PER_TASK = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +41,14 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int, per_task: int | None = None) -> int:
+    """How many tasks to give a step that holds ``rows`` in memory, so that each has a fixed share.
+
+    Spark sizes tasks by compressed bytes, which say little if rows repeat or are yet to multiply.
+    """
+    return max(math.ceil(rows / (per_task or ROWS_PER_TASK)), spark.sparkContext.defaultParallelism)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -4,9 +4,10 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.session import build_session
+from basketlens.sources import storage
 from basketlens.sources.storage import CHECKPOINT_SETTING, list_names
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -59,6 +60,23 @@ def new_work_folders(spark) -> Callable[[], list[str]]:
     return purposes
 
 
+@pytest.fixture
+def watch_stored(monkeypatch) -> Callable[[Callable[[DataFrame], object]], list]:
+    """Starts a list of what a function says about each frame that is materialized from then on."""
+
+    def watch(describe: Callable[[DataFrame], object]) -> list:
+        seen, store = [], storage.store
+
+        def describe_and_store(rows: DataFrame, *arguments) -> DataFrame:
+            seen.append(describe(rows))
+            return store(rows, *arguments)
+
+        monkeypatch.setattr(storage, "store", describe_and_store)
+        return seen
+
+    return watch
+
+
 def sample_folder(name: str) -> str:
     """One of the folders of sample tables."""
     if "TEST_DATA_DIR" not in os.environ:

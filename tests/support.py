@@ -117,3 +117,21 @@ def final_plan(frame: DataFrame) -> str:
     execution = frame._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run a frame and return the number of rows that each of its shuffles wrote."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    written, nodes = [], [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        elif name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [children.apply(at) for at in range(children.size())]
+    return written
