@@ -1,9 +1,12 @@
 """Small helpers for combining and fetching DataFrames."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +26,25 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+@contextmanager
+def with_default_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows, to be computed with ``settings`` wherever their session has made no choice.
+
+    They belong to a session of their own, so jobs that run meanwhile keep their settings.
+    """
+    spark, session = rows.sparkSession, rows.sparkSession.newSession()
+    for name, value in {**settings, **spark.conf.getAll}.items() - session.conf.getAll.items():
+        # Spark refuses only the settings that were fixed for all sessions when it started.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    view = f"basketlens_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def fetch_bounded(summary: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a summary that should be small, and fail instead of truncating it if it is not."""
     rows = summary.limit(limit + 1).collect()

@@ -28,11 +28,19 @@ from basketlens.sources.range_folders import select_days
 from basketlens.sources.storage import (
     interim_tables,
     make_folder,
+    materialize,
     read_note,
     work_folder,
     write_note,
 )
-from basketlens.sources.tables import ModelTables, Source, Tables, lines_of_days, open_tables
+from basketlens.sources.tables import (
+    ModelTables,
+    Source,
+    Tables,
+    ZoneTables,
+    lines_of_days,
+    open_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -180,8 +188,11 @@ class Publication:
         elif self.days:
             offers = Offers.from_tables(self.tables, self.matches, self.days)
             with interim_tables(self.spark):
-                rows = enrich(lines_of_days(self.tables, self.days), offers)
-                self.fact.replace(rows, Run(self.days, self.matches))
+                lines = lines_of_days(self.tables, self.days)
+                if isinstance(self.tables, ZoneTables):
+                    # The lines are read more than once, and CSV is slow to parse and check.
+                    lines = materialize(lines, "typed-lines")
+                self.fact.replace(enrich(lines, offers), Run(self.days, self.matches))
         else:
             make_folder(self.spark, folder)
 

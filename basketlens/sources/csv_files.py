@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.frames import with_default_settings
 from basketlens.sources.storage import replacing
 
 DIALECT = {"escape": '"', "lineSep": "\n"}
@@ -18,9 +19,12 @@ DIALECT = {"escape": '"', "lineSep": "\n"}
 WRITE_OPTIONS = DIALECT | {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "2000000",
+    "maxRecordsPerFile": "250000",
 }
 
+# A task keeps a file open in each subfolder, up to this many, instead of sorting all its rows.
+PARTITION_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 # The reader turns empty fields into ``nullValue`` and then every ``nullValue`` into null. Setting
 # it to a text that no file holds keeps a quoted empty string apart from null.
 READ_OPTIONS = DIALECT | {
@@ -47,8 +51,11 @@ def write_csv(
     if replace:
         with replacing(table.sparkSession, folder) as incoming:
             write_csv(table, incoming, header=header, partition_by=partition_by)
+    elif header and partition_by:
+        with with_default_settings(table, PARTITION_SETTINGS) as rows:
+            rows.write.save(folder, "csv", partitionBy=partition_by, header=True, **WRITE_OPTIONS)
     elif header:
-        table.write.save(folder, "csv", partitionBy=partition_by, header=True, **WRITE_OPTIONS)
+        table.write.save(folder, "csv", header=True, **WRITE_OPTIONS)
     else:
         records = table.select(F.concat_ws(",", *map(_quoted_field, table.schema)))
         records.write.save(folder, "text", partitionBy=partition_by, **WRITE_OPTIONS)
