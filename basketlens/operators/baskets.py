@@ -13,10 +13,14 @@ from basketlens.functions.coupons import is_coupon_line
 from basketlens.functions.money import sum_cents
 from basketlens.operators.attribution import Offers, split_by_coupon
 from basketlens.operators.joins import flag_members, splittable_join
+from basketlens.operators.screening import screen
 from basketlens.sources.storage import materialize
 
 FLAGS = ["basket_with_disc", "basket_with_camp"]
 
+# Spark broadcasts the flags of up to about this many coupon lines, and then shuffles no line.
+FEW_COUPON_LINES = 50_000
+
 
 def in_baskets(lines: DataFrame) -> DataFrame:
     """The lines that belong to a basket."""
@@ -58,6 +62,9 @@ def assemble_fact(
     ``basket_with_disc`` marks every line of a basket with a coupon line and ``basket_with_camp``
     every line of one with a campaign; both are false without a basket. The columns ``within``
     tell separate loads apart, whose baskets must not see each other.
+
+    Where there are many coupon lines, only the lines that may share a basket with one are joined
+    to the flags. ``attributed`` is read several times, so it should be a stored table.
     """
     basket = [*within, "basket_id"]
     flags = (
@@ -66,9 +73,18 @@ def assemble_fact(
         .agg(F.bool_or(F.isnotnull("campaign")).alias("basket_with_camp"))
         .withColumn("basket_with_disc", F.lit(True))
     )
-    lines = attributed.unionByName(without_coupon, allowMissingColumns=True)
-    flagged = splittable_join(lines, flags, *basket).fillna(False, FLAGS)
-    return flagged.select(*attributed.columns, *FLAGS)
+
+    def with_flags(others: DataFrame) -> DataFrame:
+        lines = attributed.unionByName(others, allowMissingColumns=True)
+        return splittable_join(lines, flags, *basket)
+
+    coupon_lines = attributed.count()
+    if coupon_lines <= FEW_COUPON_LINES:
+        flagged = with_flags(without_coupon)
+    else:
+        possible, plain = screen(without_coupon, in_baskets(attributed), "basket_id", coupon_lines)
+        flagged = with_flags(possible).unionByName(plain, allowMissingColumns=True)
+    return flagged.fillna(False, FLAGS).select(*attributed.columns, *FLAGS)
 
 
 def enrich(lines: DataFrame, offers: Offers, within: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +92,8 @@ def enrich(lines: DataFrame, offers: Offers, within: Sequence[str] = ()) -> Data
 
     The few coupon lines are attributed at once and stored. That saves matching them again for
     the flags, and it lets Spark see their size before it plans the join: flags that are small
-    enough to broadcast are attached without shuffling the lines, and others cost one shuffle.
+    enough to broadcast are attached without shuffling the lines, and others cost one shuffle of
+    little more than the coupon baskets.
     """
     with_coupon, without_coupon = split_by_coupon(lines)
     attributed = materialize(offers.attribute(with_coupon), "attributed-lines")
