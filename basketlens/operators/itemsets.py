@@ -1,25 +1,129 @@
-"""Frequent sets of items, by Spark's parallel FP-growth."""
+"""Frequent sets of items, found size by size (Apriori) and counted on bitmaps.
 
-from pyspark.ml.fpm import FPGrowth
+Joining the frequent sets of one size gives the candidates of the next. They are counted in tiles
+of a block of baskets and a part of the candidates, and the tiles' counts are added up. So the work
+grows in proportion to the baskets, and what a task holds does not grow at all.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.frames import empty_frame
+from basketlens.frames import empty_frame, union_all
 from basketlens.schemas import BIGINT, TEXT, layout
-from basketlens.session import task_count
+from basketlens.session import tasks_for
+from basketlens.sources.storage import materialize, materialize_outcome
 
 ITEMSETS = layout(items=T.ArrayType(TEXT), baskets=BIGINT)
 
+BLOCK_BASKETS = 1 << 17
+TILE_SETS = 100_000
+
+# Blocks shrink if the bitmaps of all frequent items would have more bits than this.
+MAX_BLOCK_BITS = 1 << 29
+SETS_AT_ONCE = 64
 
-def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+
+def frequent_sets(
+    baskets: DataFrame, min_baskets: int, block: int = BLOCK_BASKETS, tile_sets: int = TILE_SETS
+) -> DataFrame:
     """All sets of ``items`` that at least ``min_baskets`` baskets hold, with their ``baskets``.
 
     ``items`` is an array of distinct text per basket. The result stays on the executors.
     """
-    all_baskets = baskets.count()
+    spark, all_baskets = baskets.sparkSession, baskets.count()
+    min_baskets = max(min_baskets, 1)
     if all_baskets < min_baskets:
-        return empty_frame(baskets.sparkSession, ITEMSETS)
-    # The miner takes a share and raises it to a whole count; aiming half a basket low is exact.
-    support = (min_baskets - 0.5) / all_baskets
-    miner = FPGrowth(minSupport=support, numPartitions=task_count(baskets.sparkSession))
-    return miner.fit(baskets).freqItemsets.toDF(*ITEMSETS.names)
+        return empty_frame(spark, ITEMSETS)
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        return materialize(totals.where(F.col("baskets") >= min_baskets), "sets-of-one-size")
+
+    def all_sizes() -> DataFrame:
+        singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+        levels = [frequent(singles.select(F.array("item"), "count").toDF(*ITEMSETS.names))]
+        blocks = math.ceil(all_baskets * max(1 / block, levels[0].count() / MAX_BLOCK_BITS))
+        holders = _holders(baskets, levels[0], blocks)
+        while True:
+            candidates = materialize(_next_candidates(levels[-1], len(levels)), "candidate-sets")
+            parts = math.ceil(candidates.count() / tile_sets)
+            if not parts:
+                return union_all(levels)
+            levels.append(frequent(_count_in_tiles(candidates, holders, blocks, parts)))
+
+    return materialize_outcome(spark, all_sizes, "frequent-sets")
+
+
+def _holders(baskets: DataFrame, singles: DataFrame, blocks: int) -> DataFrame:
+    """For each ``block`` and frequent ``item``, the numbers of the baskets that hold it."""
+    # Storing the numbers keeps them fixed on retry.
+    numbered = baskets.select("items", F.monotonically_increasing_id().alias("basket"))
+    holders = (
+        materialize(numbered, "numbered-baskets")
+        .withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(blocks)).cast("int"))
+        .repartitionById(blocks, "block")
+        .select("block", "basket", F.explode("items").alias("item"))
+        .groupBy("block", "item")
+        .agg(F.collect_list("basket").alias("holders"))
+        .join(singles.select(F.explode("items").alias("item")), "item", "left_semi")
+    )
+    return materialize(holders, "item-holders")
+
+
+def _next_candidates(sets: DataFrame, size: int) -> DataFrame:
+    """Unite sorted frequent sets that differ in their last item, if the tail is frequent too."""
+    ends = sets.select(F.slice("items", 1, size - 1), F.element_at("items", size))
+    return (
+        ends.toDF("stem", "one")
+        .join(ends.toDF("stem", "other"), "stem")
+        .where(F.col("one") < F.col("other"))
+        .select(F.concat("stem", F.array("one", "other")).alias("items"))
+        .withColumn("tail", F.slice("items", 2, size))
+        .join(sets.select(F.col("items").alias("tail")), "tail", "left_semi")
+        .select("items")
+    )
+
+
+def _count_in_tiles(
+    candidates: DataFrame, holders: DataFrame, blocks: int, parts: int
+) -> DataFrame:
+    """One row for each candidate and block of baskets that holds it."""
+    tile, tasks = ["block", "part"], tasks_for(holders.sparkSession, blocks * parts, per_task=1)
+    sets = candidates.select(
+        "items",
+        F.pmod(F.xxhash64("items"), F.lit(parts)).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    )
+    held = holders.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    sets, held = (side.repartition(tasks, *tile).groupBy(*tile) for side in (sets, held))
+    return sets.cogroup(held).applyInArrow(_count_tile, ITEMSETS)
+
+
+def _count_tile(sets: pa.Table, held: pa.Table) -> pa.Table:
+    """Count equally large sets by intersecting their items' bitmaps, which have a bit a basket."""
+    counts = np.zeros(len(sets), np.int64)
+    if len(sets) and len(held):
+        bitmaps = _bitmaps(held["holders"].combine_chunks())
+        found = pc.index_in(pc.list_flatten(sets["items"]), held["item"].combine_chunks())
+        members = found.fill_null(len(held)).to_numpy().reshape(len(sets), -1)
+        for start in range(0, len(sets), SETS_AT_ONCE):
+            some = slice(start, start + SETS_AT_ONCE)
+            shared = np.bitwise_and.reduce(bitmaps[members[some]], axis=1)
+            counts[some] = np.bitwise_count(shared).sum(axis=1)
+    return pa.table({"items": sets["items"], "baskets": counts}).filter(counts > 0)
+
+
+def _bitmaps(holders: pa.ListArray) -> np.ndarray:
+    """One bitmap per list of baskets, and a last, empty one for the items that the block lacks."""
+    baskets = holders.flatten().dictionary_encode()
+    words, bits = np.divmod(baskets.indices.to_numpy(), 64)
+    bitmaps = np.zeros((len(holders) + 1, len(baskets.dictionary) // 64 + 1), np.uint64)
+    items = pc.list_parent_indices(holders).to_numpy()
+    np.bitwise_or.at(bitmaps, (items, words), np.uint64(1) << bits.astype(np.uint64))
+    return bitmaps
