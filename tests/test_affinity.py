@@ -28,3 +28,10 @@ def test_pair_counts_shuffle_rows_by_the_line_not_by_the_pair(spark, grid, watch
     pairs = product_pair_affinity(spark, grid, min_baskets=2)
     assert_rows(pairs, [("0/0", "0/1", 2, 1, 3, 3, 2 * (2 * SIDE + 1) / 9)])
     assert max(sum(shuffles, [])) <= LINES + 1
+
+
+def test_groups_shuffle_rows_by_the_line_not_by_the_pair(spark, grid, watch_stored):
+    shuffles = watch_stored(shuffled_rows)
+    groups = product_affinity_groups(spark, grid, min_baskets=2)
+    assert_rows(groups, [("0/0", "0/0", 2, 1), ("0/1", "0/0", 2, 1)])
+    assert max(sum(shuffles, [])) <= LINES + 1
