@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.money import dollars
 from basketlens.operators.dimensions import with_product
+from basketlens.session import tasks_for
+from basketlens.sources.storage import materialize
 
 # Stands in for the days since the last visit of a household that has not shopped yet.
 NEVER_SEEN_DAYS = 1_000
@@ -31,13 +33,22 @@ def with_history(subjects: DataFrame, visits: DataFrame, **stretches: Column | i
     for as many up to it if the number is negative.
 
     Every total is the difference of a household's running totals at two days, which one sorted
-    pass looks up. So the work grows with subjects plus visits, not with their product.
+    pass looks up. So the work grows with subjects plus visits, not with their product. The
+    households are dealt to as many tasks as keep each one's sort at a fixed size.
     """
     visits = visits.withColumns({"visits": F.lit(1), "visit_day": F.col("day")})
     measures = visits.drop("household_key", "day", "visit_day").columns
     offsets = {"so_far": 0, "month": -28, "quarter": -91} | stretches
     days = F.array(*(F.col("as_of").cast("long") + offset for offset in offsets.values()))
-    probes = subjects.select("*", F.posexplode(days).alias("probe", "day"))
+    events = subjects.withColumn("is_subject", F.lit(True))
+    events = materialize(events.unionByName(visits, allowMissingColumns=True), "household-events")
+    rows = events.agg(F.count("*") + F.count("is_subject") * (len(offsets) - 1)).first()[0]
+    probes = F.posexplode_outer(F.when(F.col("is_subject"), days)).alias("probe", "probe_day")
+    timeline = (
+        events.repartition(tasks_for(events.sparkSession, rows), "household_key")
+        .select("*", probes)
+        .withColumn("day", F.coalesce("probe_day", "day"))
+    )
 
     to_date = (
         Window.partitionBy("household_key")
@@ -54,8 +65,7 @@ def with_history(subjects: DataFrame, visits: DataFrame, **stretches: Column | i
         for probe, name in enumerate(offsets)
     )
     looked_up = (
-        probes.unionByName(visits, allowMissingColumns=True)
-        .withColumn("running", running)
+        timeline.withColumn("running", running)
         .where(F.isnotnull("probe"))
         .groupBy(*subjects.columns)
         .agg(*at_probes)
