@@ -20,6 +20,8 @@ from basketlens.operators.baskets import (
 from basketlens.operators.dimensions import with_demographics
 from basketlens.operators.joins import splittable_join
 from basketlens.schemas import DATASETS
+from basketlens.session import tasks_for
+from basketlens.sources.storage import materialize
 from basketlens.sources.tables import Source, open_tables, read_lines
 
 DEMOGRAPHICS = [name for name in DATASETS["hh_demographic"].names if name != "household_key"]
@@ -100,28 +102,40 @@ def coupon_kpis(lines: DataFrame, by: Mapping[str, str]) -> DataFrame:
 
     ``by`` maps each dimension's name to its column in ``lines``. ``grain`` joins the names that
     apply to a row, or is ``total``, which tells a subtotal from a null value. Distinct counts are
-    exact at each grain.
+    exact at each grain: a basket's or a household's visits meet in one task, of a fixed size, and
+    are repeated for the grains only there.
     """
     columns, flag = list(by.values()), "basket_with_disc"
     visits = lines.groupBy("basket_id", "household_key", *columns).agg(
         F.count("*").alias("line_count"), *_units_and_amounts()
     )
-    # In this order, a combination's place in the list is its grouping id.
+    visits = materialize(flag_coupon_baskets(visits, lines), "flagged-visits")
     combinations = list(product([True, False], repeat=len(by)))
     grains = ["_".join(compress(by, chosen)) or "total" for chosen in combinations]
-    grouping_sets = [[flag, *compress(columns, chosen)] for chosen in combinations]
+    tasks = tasks_for(lines.sparkSession, visits.count() * len(grains))
+    group = ["grain_no", *columns, flag]
+
+    def at_every_grain(rows: DataFrame) -> DataFrame:
+        numbers = list(range(len(grains)))
+        kept = {
+            column: F.when(F.col("grain_no").isin(*compress(numbers, applies)), F.col(column))
+            for column, applies in zip(columns, zip(*combinations))
+        }
+        return rows.withColumn("grain_no", F.explode(F.lit(numbers))).withColumns(kept)
+
+    sums = (F.sum(name).alias(name) for name in ["line_count", "units", *AMOUNTS])
+    parts = at_every_grain(visits.groupBy(*columns, flag).agg(*sums))
+    for name, key in {"baskets": "basket_id", "households": "household_key"}.items():
+        members = visits.select(key, *columns, flag).dropna(subset=key).repartition(tasks, key)
+        counted = at_every_grain(members).distinct().select(*group, F.lit(1).alias(name))
+        parts = parts.unionByName(counted, allowMissingColumns=True)
+
+    measures = ["line_count", "baskets", "households", "units", *AMOUNTS]
     return (
-        flag_coupon_baskets(visits, lines)
-        .groupingSets(grouping_sets, flag, *columns)
-        .agg(
-            F.lit(grains)[F.grouping_id()].alias("grain"),
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("basket_id").alias("baskets"),
-            F.count_distinct("household_key").alias("households"),
-            F.sum("units").alias("units"),
-            *(dollars(F.sum(name)).alias(name) for name in AMOUNTS),
-        )
-        .select("grain", *columns, flag, "line_count", "baskets", "households", "units", *AMOUNTS)
+        parts.groupBy(*group)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
+        .select(F.lit(grains)[F.col("grain_no")].alias("grain"), *columns, flag, *measures)
+        .withColumns(in_dollars(*AMOUNTS))
     )
 
 
