@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.joins import salted_join, splittable_join
 from basketlens.operators.keys import drop_null_keys, one_row_per_key
+from basketlens.session import tasks_for
 
 PRODUCT_PARTS = 4
 
@@ -28,11 +29,13 @@ def basket_contents(lines: DataFrame, product: DataFrame, *attributes: str) -> D
     """The ``basket_id`` of each line that has one, with its product's attributes.
 
     Such narrow rows of one staple compress so well that Spark, which judges skew by bytes, can
-    overlook them. So every product is dealt out in a few parts to begin with.
+    overlook them. So every product is dealt out in a few parts to begin with, and the tasks are
+    sized by the number of lines.
     """
     held = lines.select("basket_id", "product_id").dropna(subset="basket_id")
     described = attributes_of(product, "product_id", *attributes)
-    return salted_join(held, described, "product_id", ways=PRODUCT_PARTS)
+    tasks = tasks_for(lines.sparkSession, lines.count())
+    return salted_join(held, described, "product_id", ways=PRODUCT_PARTS, tasks=tasks)
 
 
 def with_demographics(rows: DataFrame, hh_demographic: DataFrame, *attributes: str) -> DataFrame:

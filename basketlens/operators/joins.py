@@ -28,16 +28,21 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "
     )
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, *keys: str, ways: int) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, *keys: str, ways: int, tasks: int | None = None
+) -> DataFrame:
     """Left-join ``rows`` to ``lookup`` with each key's rows dealt out in ``ways`` parts.
 
     This needs no adaptive execution, which streams with state lack. A row's part follows from its
     content, so a retry deals it the same way, and ``lookup`` is repeated for every part.
 
     The repeated lookup is never broadcast: Spark would judge it by the size of a single copy.
+    The join runs in the given number of ``tasks``, or else in as many as Spark chooses.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    if tasks:
+        dealt, repeated = (side.repartition(tasks, *keys, "_salt") for side in (dealt, repeated))
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
