@@ -9,13 +9,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.frames import fetch_bounded
 from basketlens.functions.csv_text import parse_as
-from basketlens.functions.days import MAX_DAYS, DayRange, period_start
+from basketlens.functions.days import DayRange, period_start
 from basketlens.schemas import INT, TEXT
-from basketlens.session import run_together
 from basketlens.sources.csv_files import write_csv
-from basketlens.sources.storage import exists, interim_tables, make_folder, materialize
+from basketlens.sources.storage import exists, list_names, rename
 
 FOLDER_NAME = re.compile(r"day(-?\d+)-day(-?\d+)_transactions\.csv")
 PERIOD = "from_day"
@@ -30,23 +28,16 @@ def range_folder(days: DayRange) -> str:
 def write_ranges(lines: DataFrame, root: str, range_days: int) -> None:
     """Cut the lines that have a day into consecutive ranges, under a new ``root``.
 
-    The lines are sorted into ranges once, and then all ranges are written side by side, each
-    straight to its final name.
+    All ranges are written in one pass over the lines, and their folders are then given their names.
     """
     spark = lines.sparkSession
     if exists(spark, root):
         raise FileExistsError(f"{root} already exists")
     dated = lines.dropna(subset="day").withColumn(PERIOD, period_start(F.col("day"), range_days))
-    with interim_tables(spark):
-        stored = materialize(dated, "ranges", partition_by=PERIOD)
-        starts = fetch_bounded(stored.select(PERIOD).distinct(), MAX_DAYS, "day ranges")
-
-        def write(first: int) -> None:
-            folder = range_folder(DayRange(first, first + range_days - 1))
-            write_csv(stored.where(F.col(PERIOD) == first).drop(PERIOD), f"{root}/{folder}")
-
-        make_folder(spark, root)
-        run_together(spark, write, [first for (first,) in starts])
+    write_csv(dated, root, partition_by=PERIOD)
+    for first in period_starts(list_names(spark, root)):
+        folder = range_folder(DayRange(first, first + range_days - 1))
+        rename(spark, f"{root}/{PERIOD}={first}", f"{root}/{folder}")
 
 
 def period_starts(names: list[str]) -> list[int]:
