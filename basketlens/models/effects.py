@@ -4,6 +4,8 @@ Audiences were not drawn at random, so these estimates hold only as far as shopp
 demographics explain who was targeted.
 """
 
+from itertools import compress
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,11 +139,21 @@ def matched_control_lift(spark: SparkSession, source: Source, strata: int = 5) -
     )
 
 
+def _without_constants(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Set the ``features`` that never vary to 0, so that a regression gives them no weight.
+
+    Rounding can leave any other constant with a tiny variance, and scaling by that ruins the fit.
+    """
+    flat = rows.agg(*(F.min(name) == F.max(name) for name in features)).first()
+    return rows.withColumns({name: F.lit(0.0) for name in compress(features, flat)})
+
+
 def _with_expected_spend(panel: DataFrame) -> DataFrame:
     """Add ``expected``: ``spend`` as history predicts it, rescaled to each campaign's season."""
-    examples = assemble(panel, ["usual_spend", "propensity", *HISTORY_FEATURES])
+    features = ["usual_spend", "propensity", *HISTORY_FEATURES]
     regression = LinearRegression(labelCol="spend", weightCol="days", regParam=0.01)
-    predicted = regression.fit(examples).transform(examples).drop("features")
+    model = regression.fit(assemble(_without_constants(panel, features), features))
+    predicted = model.transform(assemble(panel, features)).drop("features")
     seasons = predicted.groupBy("campaign").agg(
         F.coalesce(F.regr_slope("spend", "prediction"), F.lit(0.0)).alias("slope"),
         F.coalesce(F.regr_intercept("spend", "prediction"), F.avg("spend")).alias("intercept"),
@@ -225,17 +237,17 @@ def household_uplift_model(
     def score_type(description: str) -> DataFrame:
         offered = f"so_far.offered_{types.index(description)}"
         fit = F.coalesce(F.try_divide(offered, "so_far.line_count"), F.lit(0.0))
-
-        def described(rows: DataFrame) -> DataFrame:
-            fitted = rows.withColumn("offer_fit", fit)
-            return assemble(fitted, [*UPLIFT_FEATURES, "offer_fit"], BANDS, BAND_SLOTS)
+        features = [*UPLIFT_FEATURES, "offer_fit"]
+        described = assemble(households.withColumn("offer_fit", fit), features, BANDS, BAND_SLOTS)
 
         if sides.get(description) == 2:
+            observed = residuals.where(F.col("description") == description)
+            examples = _without_constants(observed.withColumn("offer_fit", fit), features)
             learner = LinearRegression(weightCol="weight", regParam=1.0, predictionCol="effect")
-            model = learner.fit(described(residuals.where(F.col("description") == description)))
-            scored = model.transform(described(households))
+            model = learner.fit(assemble(examples, features, BANDS, BAND_SLOTS))
+            scored = model.transform(described)
         else:
-            scored = described(households).withColumn("effect", F.lit(None).cast("double"))
+            scored = described.withColumn("effect", F.lit(None).cast("double"))
         return scored.select(
             "household_key",
             F.lit(description).alias("description"),

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from basketlens import session
+from basketlens.models.effects import household_uplift_model
 from basketlens.models.features import with_history
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_tables
 
 
 def test_more_households_get_more_tasks(spark, monkeypatch):
@@ -15,3 +16,19 @@ def test_more_households_get_more_tasks(spark, monkeypatch):
     loads = rows_of(described.groupBy(F.spark_partition_id(), "recency_days").count())
     assert max(count for _, _, count in loads) < 200
     assert sum(count for _, recency, count in loads if recency == 2) == 2_000
+
+
+def test_the_uplift_model_deals_out_both_histories(spark, tmp_path, monkeypatch, watch_stored):
+    def history_tasks(rows) -> int | None:
+        is_history = "so_far" in rows.columns and "propensity" not in rows.columns
+        return rows.rdd.getNumPartitions() if is_history else None
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1, raising=False)
+    source = write_tables(
+        tmp_path,
+        transaction_data=[{"household_key": key, "day": 1} for key in "abcd"],
+        campaign_desc=[("TypeA", "1", 1, 9)],
+    )
+    seen = watch_stored(history_tasks)
+    assert_rows(household_uplift_model(spark, source).select("household_key"), zip("abcd"))
+    assert [tasks >= 16 for tasks in seen if tasks] == [True, True]
