@@ -1,11 +1,12 @@
 """Exact counts of the products that are bought together."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.coupons import is_coupon_line
 from basketlens.operators.baskets import in_baskets
 from basketlens.operators.joins import splittable_join
+from basketlens.operators.pair_packs import count_tile_pairs
 from basketlens.operators.ranking import number_rows
 from basketlens.session import tasks_for
 from basketlens.sources.storage import materialize
@@ -25,34 +26,36 @@ def frequent_pairs(
 
     Gives ``baskets`` and ``coupon_baskets`` with both, and ``baskets_a`` and ``baskets_b`` with
     each. With ``max_ratio``, pairs in which one product is more than that many times as common as
-    the other are not wanted, and are skipped before the shuffle. Baskets of every size count, and
-    four exact steps keep the work in check:
+    the other are left out. Baskets of every size count, and four exact steps keep the work in
+    check:
 
-    - A product in too few baskets cannot be part of a frequent pair, and is dropped first.
+    - A product on too few lines cannot be part of a frequent pair, and is dropped first.
     - Of the baskets wider than ``block``, each product sits out its ``min_baskets - 1`` widest. A
       frequent pair still meets in its narrowest basket, and is then looked up in those.
     - What is left of a wide basket is cut into blocks, which separate tasks pair up.
-    - Pairs are never shuffled one by one. A product's commoner partners in a basket travel as one
-      list, to the task that counts all pairs of that product and drops the rare ones.
+    - Pairs are never shuffled one by one. They travel in compressed packs, to the task that counts
+      all pairs of the rarer product and drops the rare ones.
+
+    The lines are never stored. Repeated ones merge when their basket is gathered, and the baskets
+    of a single product are counted as those of its pair with itself.
     """
-    held = lines.select("basket_id", "product_id").dropna().distinct()
-    held = materialize(held, "basket-products")
+    held = lines.select("basket_id", "product_id").dropna()
     summary = F.count("product_id").alias("lines"), F.bool_or(is_coupon_line()).alias(FLAG)
     baskets = materialize(in_baskets(lines).groupBy("basket_id").agg(*summary), "basket-sizes")
 
     # Pairs are counted on numbers instead of text, and the rarer product has the lower number.
-    supports = held.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    frequent = supports.where(F.col("baskets") >= min_baskets)
-    products = number_rows(frequent, "item", "baskets", "product_id")
-    products = products.withColumn("item", F.col("item").cast("int"))
+    sold = held.groupBy("product_id").count().where(F.col("count") >= min_baskets)
+    products = number_rows(sold, "item", "count", "product_id")
+    products = products.select("product_id", F.col("item").cast("int"))
     products = materialize(products, "frequent-products")
     wide = _wide_baskets(held, baskets, block)
 
     def entries(how: str) -> DataFrame:
         chosen = splittable_join(held, wide, "basket_id", how=how)
-        return splittable_join(chosen, products, "product_id", how="inner").drop("product_id")
+        # This join neither sorts the lines nor broadcasts the whole range of products.
+        return chosen.join(products.hint("shuffle_hash"), "product_id").drop("product_id")
 
-    in_wide = materialize(entries("inner"), "wide-entries")
+    in_wide = materialize(entries("inner").distinct(), "wide-entries")
     widest_first = Window.partitionBy("item").orderBy(F.desc("width"), F.desc("basket_id"))
     placed = in_wide.withColumn("place", F.row_number().over(widest_first))
     aside = materialize(placed.where(F.col("place") < min_baskets), "entries-set-aside")
@@ -62,18 +65,24 @@ def frequent_pairs(
     coupon_marks = baskets.where(FLAG).drop("lines")
     ordinary = entries("left_anti").unionByName(coupon_marks, allowMissingColumns=True)
     paired = ordinary.unionByName(remaining, allowMissingColumns=True)
-    pairs = _count_pairs(paired, _most_pairs(baskets, remaining, block), block, max_ratio)
+    spark, most_pairs = lines.sparkSession, _most_pairs(baskets, remaining, block)
+    tiles = _tiles(paired, block, tasks_for(spark, most_pairs, PAIRS_LISTED_PER_TASK))
 
-    sat_out = aside.groupBy(F.col("item").alias("low")).agg(F.count("*").alias("sat_out"))
-    at_most = F.col("baskets") + F.coalesce("sat_out", F.lit(0))
-    pairs = pairs.join(sat_out, "low", "left").where(at_most >= min_baskets).drop("sat_out")
+    sat_out = aside.groupBy("item").agg(F.count("*").alias("sat_out"))
+    shares = tasks_for(spark, most_pairs, PAIRS_COUNTED_PER_TASK)
+    pairs = count_tile_pairs(tiles, sat_out, products.count(), shares, min_baskets)
     pairs = materialize(pairs, "pairs")
     totals = (
         pairs.unionByName(_meetings_aside(pairs, aside, in_wide, min_baskets))
         .groupBy("low", "high")
         .agg(F.sum("baskets").alias("baskets"), F.sum("coupon_baskets").alias("coupon_baskets"))
     )
-    return _name_products(totals.where(F.col("baskets") >= min_baskets), products)
+    totals = materialize(totals.where(F.col("baskets") >= min_baskets), "pair-totals")
+    named = _name_products(totals, products)
+    if max_ratio is None:
+        return named
+    supports = "baskets_a", "baskets_b"
+    return named.where(F.greatest(*supports) <= max_ratio * F.least(*supports))
 
 
 def _wide_baskets(held: DataFrame, baskets: DataFrame, block: int) -> DataFrame:
@@ -82,7 +91,7 @@ def _wide_baskets(held: DataFrame, baskets: DataFrame, block: int) -> DataFrame:
     widths = (
         splittable_join(held, long, "basket_id", how="inner")
         .groupBy("basket_id", FLAG)
-        .agg(F.count("*").alias("width"))
+        .agg(F.count_distinct("product_id").alias("width"))
     )
     return materialize(widths.where(F.col("width") > block), "wide-baskets")
 
@@ -94,45 +103,29 @@ def _most_pairs(baskets: DataFrame, wide_entries: DataFrame, block: int) -> int:
     return int(sizes.agg(F.sum(F.col("count") * (F.col("count") + 1) / 2)).first()[0] or 0)
 
 
-def _count_pairs(
-    entries: DataFrame, most_pairs: int, block: int, max_ratio: int | None
-) -> DataFrame:
-    """Count pairs block against block; ``width`` is null for baskets that fit in one block.
+def _tiles(entries: DataFrame, block: int, tasks: int) -> DataFrame:
+    """Gather baskets block against block; ``width`` is null for baskets that fit in one block.
 
     An entry goes to the tile of its own block with each block of its basket, so one shuffle
     serves both the ordinary basket, which is a single tile, and the wide one.
     """
-    spark = entries.sparkSession
     blocks = F.coalesce(F.ceil(F.col("width") / block), F.lit(1))
     own = F.pmod(F.xxhash64("item"), blocks)
     tile = ["basket_id", "row", "column"]
-    member = F.when(F.isnotnull("item"), F.struct("item", "baskets", "in_row"))
-    tiles = (
+    members = F.collect_set(F.when(F.col("in_row"), F.col("item")))
+    facing = F.collect_set(F.when(~F.col("in_row"), F.col("item")))
+    return (
         entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"row": F.least(own, "other"), "column": F.greatest(own, "other")})
-        .withColumn("in_row", own == F.col("row"))
-        .repartition(tasks_for(spark, most_pairs, PAIRS_LISTED_PER_TASK), *tile)
+        .select(*tile, (own == F.col("row")).alias("in_row"), FLAG, "item")
+        .repartition(tasks, *tile)
         .groupBy(*tile)
-        .agg(F.collect_list(member).alias("members"), F.bool_or(FLAG).alias(FLAG))
-    )
-
-    def is_partner(other: Column) -> Column:
-        facing = (F.col("row") == F.col("column")) | (other["in_row"] != F.col("in_row"))
-        wanted = (other["item"] > F.col("item")) & facing
-        if max_ratio is None:
-            return wanted
-        return wanted & (other["baskets"] <= max_ratio * F.col("baskets"))
-
-    # Coming out of a generator, the list is not computed again for each filter on it.
-    partners = F.explode(F.array(F.filter("members", is_partner)["item"]))
-    return (
-        tiles.select("*", F.inline("members"))
-        .select(F.col("item").alias("low"), FLAG, partners.alias("partners"))
-        .where(F.size("partners") > 0)
-        .repartition(tasks_for(spark, most_pairs, PAIRS_COUNTED_PER_TASK), "low")
-        .withColumn("high", F.explode("partners"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("baskets"), F.count_if(FLAG).alias("coupon_baskets"))
+        .agg(
+            F.sort_array(members).alias("members"),
+            F.when(F.col("row") != F.col("column"), facing).alias("facing"),
+            (F.count_if(FLAG) > 0).alias("coupon"),
+        )
+        .drop(*tile)
     )
 
 
@@ -169,7 +162,10 @@ def _meetings_aside(
 
 
 def _name_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    named = _with_both_ends(pairs, products.select("item", F.struct("product_id", "baskets")))
+    single = F.col("low") == F.col("high")
+    supports = pairs.where(single).select(F.col("low").alias("item"), "baskets")
+    described = products.join(supports, "item").select("item", F.struct("product_id", "baskets"))
+    named = _with_both_ends(pairs.where(~single), described)
     first, second = F.least("low_end", "high_end"), F.greatest("low_end", "high_end")
     return named.select(
         first["product_id"].alias("product_a"),

@@ -121,6 +121,15 @@ def final_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> list[int]:
     """Run a frame and return the number of rows that each of its shuffles wrote."""
+    return _shuffle_metric(frame, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(frame: DataFrame) -> list[int]:
+    """Run a frame and return the number of bytes that each of its shuffles wrote."""
+    return _shuffle_metric(frame, "shuffleBytesWritten")
+
+
+def _shuffle_metric(frame: DataFrame, metric: str) -> list[int]:
     execution = frame._jdf.queryExecution()
     execution.toRdd().count()
     written, nodes = [], [execution.executedPlan()]
@@ -128,7 +137,7 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
         node = nodes.pop()
         name, children = node.nodeName(), node.children()
         if name == "Exchange":
-            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+            written.append(node.metrics().apply(metric).value())
         elif name == "AdaptiveSparkPlan":
             nodes.append(node.executedPlan())
         elif name.endswith("QueryStage"):

@@ -1,9 +1,15 @@
 """Joint purchases are counted without shuffling a row for every pair."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from basketlens.analytics.affinity import product_affinity_groups, product_pair_affinity
-from tests.support import assert_rows, shuffled_rows, write_tables
+from basketlens.operators import pair_packs
+from basketlens.operators.pairs import frequent_pairs
+from tests.support import assert_rows, frame_of, shuffled_bytes, shuffled_rows, write_tables
 
 SIDE = 30
 LINES = 2 * SIDE**2 + 2
@@ -35,3 +41,51 @@ def test_groups_shuffle_rows_by_the_line_not_by_the_pair(spark, grid, watch_stor
     groups = product_affinity_groups(spark, grid, min_baskets=2)
     assert_rows(groups, [("0/0", "0/0", 2, 1), ("0/1", "0/0", 2, 1)])
     assert max(sum(shuffles, [])) <= LINES + 1
+
+
+def test_groups_store_no_copy_of_the_lines(spark, grid, watch_stored):
+    stored = watch_stored(lambda rows: rows.count())
+    assert product_affinity_groups(spark, grid, min_baskets=2).count() == 2
+    assert max(stored) <= SIDE**2 + 1
+
+
+def test_groups_shuffle_less_than_a_byte_for_a_pair(spark, tmp_path, watch_stored):
+    dice, baskets, width = random.Random(1), 200, 80
+    lines = [
+        {"basket_id": str(basket), "product_id": str(product)}
+        for basket in range(baskets)
+        for product in [*dice.sample(range(800), width - 2), "bread", "butter"]
+    ]
+    source = write_tables(tmp_path, transaction_data=lines)
+    shuffles = watch_stored(shuffled_bytes)
+    groups = product_affinity_groups(spark, source, min_baskets=10, one_in=2)
+    assert_rows(groups, [("bread", "bread", 2, 1), ("butter", "bread", 2, 1)])
+    assert max(sum(shuffles, [])) < baskets * width * (width - 1) / 2
+
+
+def test_pairs_are_exact_in_small_portions_and_with_repeated_lines(spark, monkeypatch):
+    monkeypatch.setattr(pair_packs, "PAIRS_AT_ONCE", 7)
+    dice = random.Random(2)
+    widths = [dice.randrange(1, 9) for _ in range(120)] + [40] * 4
+    baskets = [dice.choices("abcdefghijklmnopqrst", range(1, 21), k=width) for width in widths]
+    baskets += [["a"] * 200 + ["only here"] * 9]
+    lines = [
+        (str(number), product, -float(number % 3 == 0))
+        for number, basket in enumerate(baskets)
+        for product in [*basket, None]
+    ]
+    held = [sorted(set(basket)) for basket in baskets]
+    singles = Counter(product for basket in held for product in basket)
+    pairs, coupon_pairs = (
+        Counter(pair for basket in held[::step] for pair in combinations(basket, 2))
+        for step in (1, 3)
+    )
+    table = frame_of(spark, "basket_id string, product_id string, coupon_disc double", lines)
+    assert_rows(
+        frequent_pairs(table, min_baskets=3, max_ratio=2, block=8),
+        [
+            (a, b, count, coupon_pairs[a, b], singles[a], singles[b])
+            for (a, b), count in pairs.items()
+            if count >= 3 and singles[a] <= 2 * singles[b] and singles[b] <= 2 * singles[a]
+        ],
+    )
